@@ -13,15 +13,17 @@ from docmart.functions.times import parse_time
 _KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let the last of an object's repeated member names count. By default Spark rejects such objects."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_value(text: Column) -> Column:
     """The JSON value that makes up the whole of ``text``; null if there is none.
 
-    Of repeated member names the last counts, which this switches on for the active session.
-
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first element
     of a list whose second is the text's own hash: any trailing content displaces or hides that hash.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
 

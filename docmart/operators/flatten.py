@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docmart.functions.json_values import kind_of, parse_object
+from docmart.functions.json_values import allow_repeated_members, kind_of, parse_object
 
 
 def flatten(rows: DataFrame, separator: str = ".", keep: Sequence[str] = ()) -> DataFrame:
@@ -26,11 +26,31 @@ def flatten(rows: DataFrame, separator: str = ".", keep: Sequence[str] = ()) ->
     )
 
 
-def json_fields(text: Column) -> Column:
-    """All members of the JSON object in ``text``, at any depth, as a list of (path, kind, value).
+def json_leaves(rows: DataFrame, column: str) -> DataFrame:
+    """Replace JSON text by a row for each member, at any depth, that is not an object: ``path``, ``kind``, ``value``.
 
-    Nested objects are listed as well as their members. Null if the text is not exactly one object.
+    Text that is not exactly one JSON object gives no row.
     """
+    return _spread(rows, column, _fields(F.col(column))).filter(F.col("kind") != "object")
+
+
+def json_shapes(rows: DataFrame, column: str) -> DataFrame:
+    """Replace JSON text by a row for each distinct ``path`` and ``kind`` among its members, objects included.
+
+    The document itself is listed with a null path. Text that is not exactly one JSON object gives no row.
+    """
+    shapes = F.array_distinct(F.transform(_fields(F.col(column)), lambda field: field.dropFields("value")))
+    root = F.struct(F.lit(None).cast("string").alias("path"), F.lit("object").alias("kind"))
+    return _spread(rows, column, F.array_append(shapes, root))
+
+
+def _spread(rows: DataFrame, column: str, fields: Column) -> DataFrame:
+    allow_repeated_members(rows.sparkSession)
+    return rows.select(*rows.drop(column).columns, F.inline(fields))
+
+
+def _fields(text: Column) -> Column:
+    """All members of an object as a list, found level by level within the row, so depth costs no extra pass."""
 
     def members(prefix: Column, parent: Column) -> Column:
         return F.transform(

@@ -28,25 +28,38 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` that has a bounded number of rows for each key.
 
-    A table that is measured to be within the session's broadcast threshold is broadcast. Of a larger
-    one only the hot keys' entries are, so that their rows are never shuffled; the other rows take an
-    ordinary join. Null matches null, and ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
+    Null matches null, and ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
     """
-    table = checkpointed(table)
-    if _fits_broadcast(table):
-        return join_on(rows, F.broadcast(table), keys, how)
-    hot = F.broadcast(checkpointed(hot_keys(rows, keys)))
-    hot_entries = F.broadcast(join_on(table, hot, keys, "left_semi"))
-    hot_rows = join_on(join_on(rows, hot, keys, "left_semi"), hot_entries, keys, how)
-    other_rows = join_on(join_on(rows, hot, keys, "left_anti"), table, keys, how)
-    return hot_rows.unionByName(other_rows)
+    return LookupTable(table, keys, rows).join(rows, how)
+
+
+class LookupTable:
+    """A table computed once for joining to frames whose keys are spread like those of ``rows``.
+
+    If it is measured to be within the session's broadcast threshold, it is broadcast. Otherwise only
+    the hot keys' entries are, so that their rows are never shuffled, and the rest take an ordinary join.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], rows: DataFrame):
+        self.table = checkpointed(table)
+        self._keys = keys
+        self._hot = None if _fits_broadcast(self.table) else checkpointed(hot_keys(rows, keys))
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        keys = self._keys
+        if self._hot is None:
+            return join_on(rows, F.broadcast(self.table), keys, how)
+        hot = F.broadcast(self._hot)
+        hot_entries = F.broadcast(join_on(self.table, hot, keys, "left_semi"))
+        hot_rows = join_on(join_on(rows, hot, keys, "left_semi"), hot_entries, keys, how)
+        other_rows = join_on(join_on(rows, hot, keys, "left_anti"), self.table, keys, how)
+        return hot_rows.unionByName(other_rows)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that are too large to send to one task."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    large = sizes.filter(F.col("_rows") >= HOT_KEY_ROWS)
-    return large.orderBy(F.desc("_rows"), *keys).limit(HOT_KEYS).select(*keys)
+    """The keys that are too large to send to one task, with their number of ``key_rows``."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
+    return sizes.filter(F.col("key_rows") >= HOT_KEY_ROWS).orderBy(F.desc("key_rows"), *keys).limit(HOT_KEYS)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docmart.functions.json_values import int_of, payload_from_text, payload_from_value
+from docmart.functions.json_values import allow_repeated_members, int_of, payload_from_text, payload_from_value
 from docmart.functions.numbers import parse_int
 from docmart.functions.times import instant, parse_time
 
@@ -64,6 +64,7 @@ def normalize_json(rows: DataFrame, column: str) -> DataFrame:
     A string that is exactly one JSON object or array is taken as that value. Every other string,
     even ``42`` or ``true``, becomes a JSON string.
     """
+    allow_repeated_members(rows.sparkSession)
     value = F.col(column)
     match rows.schema[column].dataType:
         case T.StringType():

@@ -41,6 +41,11 @@ def highest(values: Column) -> Measure:
     return Measure(F.max, values, F.greatest)
 
 
+def lowest(values: Column) -> Measure:
+    """The smallest non-null value so far."""
+    return Measure(F.min, values, F.least)
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],

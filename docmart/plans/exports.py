@@ -9,11 +9,11 @@ from docmart.entities import ENTITIES, EVENTS, MAX_CODE_LENGTH, TEXT, Entity
 from docmart.functions.json_values import kind_of, member, payload_from_value, string_of, text_of
 from docmart.functions.shop import payload_page
 from docmart.functions.times import parse_time
-from docmart.operators.flatten import json_fields
+from docmart.operators.flatten import json_leaves
 from docmart.operators.normalize import evaluate_once
 from docmart.plans.quarantine import set_aside
 from docmart.plans.tables import table_rows
-from docmart.sources.feeds import export_feed, key_member, line_problem, parse_lines, typed_documents
+from docmart.sources.feeds import export_feed, key_member, line_problem, parse_bodies, typed_documents
 from docmart.sources.warehouse import Warehouse
 
 SORTED_LINES = "sorted_export_lines"
@@ -32,7 +32,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         F.when(F.char_length(string_of(key_member())) > MAX_CODE_LENGTH, "long_key"),
         F.when(F.exists(times, lambda text: text.isNotNull() & parse_time(text).isNull()), "bad_time"),
     )
-    return evaluate_once(parse_lines(lines), "reason", reason).drop("document")
+    return evaluate_once(parse_bodies(lines), "reason", reason).drop("document")
 
 
 def sort_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -48,20 +48,20 @@ def sort_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 def exported_rows(lines: DataFrame, entity: Entity) -> DataFrame:
     """Each readable line of one collection in the shape of its table, with ``line_id``. Nothing is merged."""
-    return table_rows(entity, typed_documents(parse_lines(lines), entity), keep=["line_id"])
+    return table_rows(entity, typed_documents(parse_bodies(lines), entity), keep=["line_id"])
 
 
 def read_export(warehouse: Warehouse, lines: DataFrame, entity: Entity) -> DataFrame:
     """``exported_rows``, after moving the collection's unreadable lines to the quarantine."""
     feed = export_feed(lines.filter(F.col("collection") == entity.collection))
     with warehouse.transaction() as transaction:
-        set_aside(transaction, "export", feed.filter(F.col("reason") == "malformed"))
+        set_aside(transaction, "export_lines", feed.filter(F.col("reason") == "malformed"))
     return exported_rows(lines, entity)
 
 
 def exported_payloads(lines: DataFrame) -> DataFrame:
     """Each exported event's payload as valid JSON, with its JSON type before and after, and its page."""
-    events = typed_documents(parse_lines(lines), EVENTS)
+    events = typed_documents(parse_bodies(lines), EVENTS)
     details, payload = F.col("details"), F.col("payload")
     return evaluate_once(events, "payload", payload_from_value(details)).select(
         "line_id",
@@ -75,8 +75,7 @@ def exported_payloads(lines: DataFrame) -> DataFrame:
 def document_leaves(lines: DataFrame) -> DataFrame:
     """One row for each member, at any depth, that is not itself an object, with its value in a typed column."""
     kind, value = F.col("kind"), F.col("value")
-    fields = lines.select("line_id", F.inline(json_fields(F.col("body"))))
-    return fields.filter(kind != "object").select(
+    return json_leaves(lines, "body").select(
         "line_id",
         "path",
         "kind",

@@ -46,7 +46,7 @@ def load_feed(transaction: Transaction, source: str, feed: DataFrame) -> DataFra
 def load_bundles(warehouse: Warehouse, bundles: DataFrame) -> None:
     """Upsert the documents of all bundles, in order of ``bundle_id`` and then of list position."""
     with cached(bundle_feed(bundles)) as feed, warehouse.transaction() as transaction:
-        load_feed(transaction, "bundles", feed)
+        load_feed(transaction, "staged_bundles", feed)
 
 
 def load_waiting_bundles(
@@ -68,7 +68,7 @@ def load_waiting_bundles(
                 return
             taken = waiting.filter(F.col("bundle_id") <= last_id)
             with cached(bundle_feed(taken)) as feed:
-                inserted = load_feed(transaction, "bundles", feed)
+                inserted = load_feed(transaction, "staged_bundles", feed)
                 transaction.append(BUNDLE_LOG, _log_rows(taken, feed, inserted, log))
 
 

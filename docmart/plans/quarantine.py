@@ -1,4 +1,7 @@
-"""The table of everything that a load set aside, with the reason and the text as it came."""
+"""What loads set aside, with the reason and the text as it came.
+
+Each source has a table of its own, so that jobs on different sources can run side by side.
+"""
 
 from __future__ import annotations
 
@@ -8,36 +11,36 @@ from pyspark.sql import types as T
 
 from docmart.entities import TEXT, Entity, schema_of
 from docmart.operators.joins import join_on
-from docmart.operators.normalize import conform
 from docmart.sources.snapshot import as_json_documents
 from docmart.sources.warehouse import Transaction
 
-QUARANTINE = "quarantine"
-QUARANTINE_SCHEMA = schema_of(
-    source=TEXT, collection=TEXT, seq=T.LongType(), position=T.IntegerType(), reason=TEXT, rejected_text=TEXT
-)
+QUARANTINE_SCHEMA = schema_of(collection=TEXT, seq=T.LongType(), position=T.IntegerType(), reason=TEXT, rejected_text=TEXT)
+
+
+def quarantine_table(source: str) -> str:
+    return f"{source}_quarantine"
 
 
-def set_aside(transaction: Transaction, source: str, judged: DataFrame) -> None:
-    """Add the rows that have a ``reason``. A row that comes again, in this load or a later one, is kept once."""
-    transaction.create(QUARANTINE, QUARANTINE_SCHEMA)
-    rejected = judged.filter(F.col("reason").isNotNull()).withColumn("source", F.lit(source))
-    entries = conform(rejected, QUARANTINE_SCHEMA).distinct()
-    transaction.append(QUARANTINE, join_on(entries, transaction.read(QUARANTINE), entries.columns, "left_anti"))
+def set_aside(transaction: Transaction, source: str, feed: DataFrame) -> None:
+    """Quarantine the rows that have a ``reason``. One that comes again, now or in a later load, is kept once."""
+    table, columns = quarantine_table(source), QUARANTINE_SCHEMA.names
+    transaction.create(table, QUARANTINE_SCHEMA)
+    entries = feed.filter(F.col("reason").isNotNull()).select(columns).distinct()
+    transaction.append(table, join_on(entries, transaction.read(table), columns, "left_anti"))
 
 
-def rejected_documents(entity: Entity, documents: DataFrame, reason: Column) -> DataFrame:
-    """Typed documents in the form that ``set_aside`` takes."""
-    rejected = documents.withColumn("_reason", reason).filter(F.col("_reason").isNotNull())
-    staged = as_json_documents(rejected)
-    return staged.select(
+def set_aside_documents(transaction: Transaction, entity: Entity, documents: DataFrame, reason: Column) -> None:
+    """Quarantine, as JSON, the typed documents for which ``reason`` is not null."""
+    rejected = as_json_documents(documents.withColumn("_reason", reason))
+    entries = rejected.select(
         F.lit(entity.collection).alias("collection"),
         "seq",
         F.lit(0).alias("position"),
         F.col("_reason").alias("reason"),
-        F.to_json(F.struct(*staged.drop("_reason").columns)).alias("rejected_text"),
+        F.to_json(F.struct(*rejected.drop("_reason").columns)).alias("rejected_text"),
     )
+    set_aside(transaction, entity.dataset, entries)
 
 
-def keyless_documents(entity: Entity, documents: DataFrame) -> DataFrame:
-    return rejected_documents(entity, documents.filter(F.col(entity.key).isNull()), F.lit("missing_key"))
+def set_aside_keyless(transaction: Transaction, entity: Entity, documents: DataFrame) -> None:
+    set_aside_documents(transaction, entity, documents.filter(F.col(entity.key).isNull()), F.lit("missing_key"))

@@ -13,7 +13,7 @@ from docmart.entities import ENTITIES, RECOMMENDATIONS, Entity
 from docmart.operators.combine import union_all
 from docmart.operators.constraints import compare_keys
 from docmart.operators.upsert import TRACKING, upsert, upsert_newest
-from docmart.plans.quarantine import keyless_documents, set_aside
+from docmart.plans.quarantine import set_aside_keyless
 from docmart.plans.tables import table_rows
 from docmart.session import checkpointed, run_together
 from docmart.sources.extracts import read_collections
@@ -76,11 +76,9 @@ def load_documents(warehouse: Warehouse, collections: Mapping[Entity, DataFrame]
             batch = table_rows(entity, collections[entity])
             transaction.replace(entity.table, upsert(before[entity], batch, entity.key, entity.updated))
 
-        def quarantine() -> None:
-            set_aside(transaction, "collections", union_all(keyless_documents(*item) for item in collections.items()))
-
-        if collections:
-            run_together(warehouse.spark, [*(partial(load, entity) for entity in collections), quarantine])
+        loads = [partial(load, entity) for entity in collections]
+        quarantines = [partial(set_aside_keyless, transaction, *item) for item in collections.items()]
+        run_together(warehouse.spark, loads + quarantines)
     return Load(collections, before, transaction)
 
 
@@ -99,7 +97,7 @@ def load_newest_recommendations(warehouse: Warehouse, documents: DataFrame) -> D
             warehouse.spark,
             [
                 lambda: transaction.replace(entity.table, merged.select(stored.columns)),
-                lambda: set_aside(transaction, "collections", keyless_documents(entity, documents)),
+                lambda: set_aside_keyless(transaction, entity, documents),
             ],
         )
     return merged

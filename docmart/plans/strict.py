@@ -10,7 +10,7 @@ from docmart.entities import EVENTS, MAX_CODE_LENGTH, SESSIONS, TEXT, Entity
 from docmart.operators import constraints
 from docmart.operators.normalize import conform, stamp
 from docmart.operators.upsert import upsert
-from docmart.plans.quarantine import rejected_documents, set_aside
+from docmart.plans.quarantine import set_aside_documents
 from docmart.plans.tables import table_rows
 from docmart.session import run_together
 from docmart.sources.warehouse import Warehouse
@@ -47,6 +47,6 @@ def load_strictly(warehouse: Warehouse, entity: Entity, documents: DataFrame, lo
             warehouse.spark,
             [
                 lambda: transaction.replace(entity.table, upsert(stored, batch, entity.key, entity.updated)),
-                lambda: set_aside(transaction, "collections", rejected_documents(entity, documents, broken_rule)),
+                lambda: set_aside_documents(transaction, entity, documents, broken_rule),
             ],
         )

@@ -56,4 +56,4 @@ def merge_increment(transaction: Transaction, entity: Entity, documents: DataFra
     batch = table_rows(entity, documents, _ARRIVAL)
     before = touched_rows(transaction.read(entity.table), batch, entity.key)
     merged = upsert_tracked(before, batch, entity.key, entity.updated, F.struct(*_ARRIVAL))
-    return before, transaction.patch(entity.table, merged, entity.key)
+    return before, transaction.patch(entity.table, merged, [entity.key])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docmart.entities import ENTITIES, TEXT, TIME, Entity, schema_of
-from docmart.functions.json_values import member, parse_object, text_of
+from docmart.functions.json_values import allow_repeated_members, member, parse_object, text_of
 from docmart.operators.normalize import evaluate_once
 
 EXPORT_SCHEMA = schema_of(line_id=T.LongType(), collection=TEXT, body=TEXT)
@@ -37,9 +37,10 @@ def read_bundle_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Export lines with their ``document``, which is null unless the body is exactly one JSON object."""
-    return evaluate_once(lines, "document", parse_object(F.col("body")))
+def parse_bodies(rows: DataFrame) -> DataFrame:
+    """The rows with their parsed ``document``, which is null unless ``body`` is exactly one JSON object."""
+    allow_repeated_members(rows.sparkSession)
+    return evaluate_once(rows, "document", parse_object(F.col("body")))
 
 
 def key_member() -> Column:
@@ -60,7 +61,7 @@ def line_problem() -> Column:
 
 def export_feed(lines: DataFrame) -> DataFrame:
     """Export lines as a feed."""
-    judged = parse_lines(lines).withColumn("reason", line_problem())
+    judged = parse_bodies(lines).withColumn("reason", line_problem())
     return judged.select(
         F.col("line_id").alias("seq"),
         F.lit(0).alias("position"),
@@ -84,7 +85,8 @@ def bundle_feed(bundles: DataFrame) -> DataFrame:
     ]
     placeholder = listing(F.lit(None).cast("string"), F.array(bundle))
     documents = (
-        evaluate_once(bundles, "bundle", parse_object(F.col("body")))
+        parse_bodies(bundles)
+        .withColumnRenamed("document", "bundle")
         .select(
             F.col("bundle_id").alias("seq"),
             F.when(bundle.isNull(), F.col("body")).alias("unreadable"),

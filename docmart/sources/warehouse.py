@@ -61,11 +61,11 @@ class Tables:
         rows = self._scan(schema, table["folders"], table["format"])
         if not table["patches"]:
             return rows
-        key = table["key"]
+        keys = table["keys"]
         changes = self._scan(T.StructType(schema.fields + _PATCH_COLUMNS), table["patches"])
-        untouched = join_on(rows, changes.select(key), [key], "left_anti")
+        untouched = join_on(rows, changes.select(keys), keys, "left_anti")
         if len(table["patches"]) > 1:
-            age = F.rank().over(Window.partitionBy(key).orderBy(F.desc("_patch")))
+            age = F.rank().over(Window.partitionBy(keys).orderBy(F.desc("_patch")))
             changes = changes.withColumn("_age", age).filter(F.col("_age") == 1)
         return untouched.unionByName(changes.filter(F.col("_removed").isNull()).select(schema.names))
 
@@ -109,8 +109,8 @@ class Transaction(Tables):
         else:
             self._tables[name] = table | {"folders": [*table["folders"], self._write(name, rows)]}
 
-    def patch(self, name: str, rows: DataFrame, key: str, cleared: DataFrame | None = None) -> DataFrame:
-        """Replace the rows of the keys in ``rows``, writing only those, and return them as written.
+    def patch(self, name: str, rows: DataFrame, keys: list[str], cleared: DataFrame | None = None) -> DataFrame:
+        """Replace the rows that have the same ``keys`` as any of ``rows``, writing only those, and return them as written.
 
         Keys in ``cleared`` lose their rows even if ``rows`` has none for them. Null is a key.
         """
@@ -120,10 +120,10 @@ class Transaction(Tables):
             return self.replace(name, rows)
         changes = rows.withColumn("_removed", F.lit(None).cast("boolean"))
         if cleared is not None:
-            changes = union_all([changes, cleared.select(key, F.lit(True).alias("_removed"))])
+            changes = union_all([changes, cleared.select(*keys, F.lit(True).alias("_removed"))])
         changes = changes.withColumn("_patch", F.lit(len(table["patches"])))
         patches = [*table["patches"], self._write(name, changes)]
-        self._tables[name] = table | {"schema": rows.schema.jsonValue(), "key": key, "patches": patches}
+        self._tables[name] = table | {"schema": rows.schema.jsonValue(), "keys": keys, "patches": patches}
         if len(patches) >= MAX_FOLDERS:
             self.replace(name, self.read(name))
         return self._scan(changes.schema, patches[-1:]).filter(F.col("_removed").isNull()).select(rows.columns)
@@ -173,7 +173,7 @@ class Warehouse:
 
 
 def _entry(schema: T.StructType, folders: list[str], file_format: str = "parquet") -> dict:
-    return {"format": file_format, "folders": folders, "key": None, "patches": [], "schema": schema.jsonValue()}
+    return {"format": file_format, "folders": folders, "keys": [], "patches": [], "schema": schema.jsonValue()}
 
 
 def _merge(begun: dict, ours: dict, latest: dict) -> dict:
