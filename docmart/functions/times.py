@@ -78,4 +78,6 @@ def parse_utc_time(text: Column) -> Column:
 def format_time(time: Column | str) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` in UTC, with six decimals unless the fraction is zero."""
     wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    return F.replace(F.date_format(wall_clock, "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit(".000000"), F.lit(""))
+    # date_format would pass through the session's zone and lose the hour that summer time skips.
+    text = wall_clock.cast("string")
+    return F.when(F.unix_micros(time) % SECOND == 0, text).otherwise(F.rpad(text, len("YYYY-MM-DD HH:MM:SS.ffffff"), "0"))

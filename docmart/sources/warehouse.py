@@ -36,7 +36,7 @@ class ConflictError(RuntimeError):
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return conform(spark.range(0).limit(0), schema)
+    return conform(spark.range(0).limit(0).drop("id"), schema)
 
 
 class Tables:
