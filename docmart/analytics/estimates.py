@@ -8,6 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docmart.functions.predicates import present
 from docmart.functions.shop import device_label
 from docmart.functions.times import seconds_between, utc_date
 from docmart.operators.combine import union_all
@@ -29,7 +30,7 @@ def write_daily_user_sketches(warehouse: Warehouse, sessions: DataFrame) -> Data
     Returns the sketches of all days.
     """
     days = (
-        sessions.dropna(subset=["user_id", "start_time"])
+        sessions.filter(present("user_id", "start_time"))
         .groupBy(utc_date("start_time").alias("day"))
         .agg(F.count("*").alias("source_rows"), F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS).alias("users"))
     )
@@ -54,9 +55,10 @@ def active_users(daily_sketches: DataFrame) -> DataFrame:
 
 def session_lengths(sessions: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Percentiles of session length in seconds, for each device and for 'all'."""
-    lengths = sessions.select(device_label().alias("device"), seconds_between("start_time", "end_time").alias("seconds"))
+    timed = sessions.filter(present("start_time", "end_time"))
+    lengths = timed.select(device_label().alias("device"), seconds_between("start_time", "end_time").alias("seconds"))
     estimates = F.percentile_approx("seconds", [percentile / 100 for percentile in percentiles], RANK_ACCURACY)
-    devices = lengths.dropna().rollup("device").agg(F.count("*").alias("sessions"), estimates.alias("seconds"))
+    devices = lengths.rollup("device").agg(F.count("*").alias("sessions"), estimates.alias("seconds"))
     rows = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "seconds")
     return devices.select(F.coalesce("device", F.lit("all")).alias("device"), "sessions", F.inline(rows)).select(
         "device", "percentile", "sessions", "seconds"
@@ -65,7 +67,7 @@ def session_lengths(sessions: DataFrame, percentiles: tuple[int, ...] = (50, 90,
 
 def frequent_pages(sessions: DataFrame, share: float = 0.0015) -> DataFrame:
     """The pages whose estimated share of all visits is at least ``share``, from one pass without a shuffle by page."""
-    visits = sessions.select(F.explode("pages_visited").alias("page")).dropna()
+    visits = sessions.select(F.explode("pages_visited").alias("page")).filter(present("page"))
     leaders = F.call_function("approx_top_k", F.col("page"), F.lit(PAGE_COUNTERS), F.lit(PAGE_COUNTERS))
     return (
         visits.agg(leaders.alias("leaders"), F.count("*").alias("total_visits"))
@@ -76,7 +78,9 @@ def frequent_pages(sessions: DataFrame, share: float = 0.0015) -> DataFrame:
 
 def user_overlap(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each two tables, their distinct users and the users that they share."""
-    users = union_all(rows.dropna(subset=["user_id"]).select(F.xxhash64("user_id").alias(name)) for name, rows in tables.items())
+    users = union_all(
+        rows.filter(present("user_id")).select(F.xxhash64("user_id").alias(name)) for name, rows in tables.items()
+    )
     sketches = users.agg(*[F.theta_sketch_agg(name, SKETCH_BITS).alias(name) for name in tables])
 
     def compared(left: str, right: str) -> Column:

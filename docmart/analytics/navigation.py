@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docmart.functions.predicates import present
 from docmart.functions.shop import CHECKOUT_PAGE, device_label, is_product_page
 from docmart.operators.graph import page_rank, reach
 from docmart.operators.joins import LookupTable
@@ -50,7 +51,7 @@ def transitions(sessions: DataFrame) -> DataFrame:
 def importance(sessions: DataFrame) -> DataFrame:
     """Each page's PageRank, with links weighted by the moves along them, and the moves that end on it."""
     moves, pages = _move_graph(sessions)
-    inside = moves.dropna(subset=["to_page"])
+    inside = moves.filter(present("to_page"))
     links = inside.select("from_page", "to_page", F.col("moves") / F.col("onward")).toDF("sender", "receiver", "weight")
     ranks = page_rank(pages.select(F.col("from_page").alias("node")), links).toDF("page", "importance")
     arrivals = inside.groupBy(F.col("to_page").alias("page")).agg(F.sum("moves").alias("moves_in"))
@@ -60,7 +61,7 @@ def importance(sessions: DataFrame) -> DataFrame:
 def checkout_reach(sessions: DataFrame, clicks: int = 10) -> DataFrame:
     """For each page, the chance of reaching checkout within ``clicks`` moves, and the fewest that it takes."""
     moves, pages = _move_graph(sessions)
-    chain = moves.dropna(subset=["to_page"]).select("from_page", "to_page", F.col("moves") / F.col("visits"))
+    chain = moves.filter(present("to_page")).select("from_page", "to_page", F.col("moves") / F.col("visits"))
     visits = pages.select(F.col("from_page").alias("node"), "visits")
     outlook = reach(visits, chain.toDF("origin", "destination", "probability"), CHECKOUT_PAGE, clicks)
     return visits.join(outlook, "node").toDF("page", "visits", "reach_probability", "fewest_clicks")

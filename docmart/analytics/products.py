@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docmart.entities import WAITING_STATUSES
 from docmart.functions.numbers import from_hundredths, parse_int, rounded_quotient
+from docmart.functions.predicates import present
 from docmart.functions.shop import product_shown, products_viewed
 from docmart.operators.baskets import top_partners
 
@@ -18,7 +19,7 @@ def rating_summary(reviews: DataFrame) -> DataFrame:
     approved = F.col("moderation_status") == "approved"
     rating, stars = F.col("rating"), F.col("stars")
     return (
-        reviews.dropna(subset=["product_id"])
+        reviews.filter(present("product_id"))
         .withColumn("rating", parse_int(rating.cast("string")))
         .withColumn("stars", F.when(approved & rating.isin(*STARS), rating))
         .groupBy("product_id")
@@ -36,7 +37,7 @@ def flag_outcomes(review_documents: DataFrame) -> DataFrame:
     status = F.col("moderation_status")
     approved, rejected = status == "approved", status == "rejected"
     reviews = (
-        review_documents.dropna(subset=["review_id"])
+        review_documents.filter(present("review_id"))
         .groupBy("review_id")
         .agg(
             F.max_by(F.struct(status, "flags"), "seq").alias("last"),
@@ -64,14 +65,14 @@ def recommendation_hits(recommendations: DataFrame, sessions: DataFrame) -> Data
     Only a user's latest view of a product matters, so both sides of the join have one row for each pair.
     """
     offers = (
-        recommendations.dropna(subset=["last_updated"])
+        recommendations.filter(present("last_updated"))
         .withColumn("product_id", F.explode(F.array_distinct("recommended_products")))
-        .dropna(subset=["product_id"])
+        .filter(present("product_id"))
     )
     last_views = (
         sessions.select("user_id", "start_time", F.explode("pages_visited").alias("page"))
         .withColumn("product_id", product_shown(F.col("page")))
-        .dropna()
+        .filter(present("user_id", "start_time", "product_id"))
         .groupBy("user_id", "product_id")
         .agg(F.max("start_time").alias("last_view"))
     )

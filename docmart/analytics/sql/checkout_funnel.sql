@@ -18,4 +18,5 @@ counted AS (
     FROM spelt GROUP BY device
 ),
 steps AS (SELECT *, unnest([1, 2, 3, 4, 5]) AS step FROM counted)
-SELECT device, step, reached[step + 1] AS sessions, reached[step + 1] / nullif(reached[step], 0) AS "conversion" FROM steps
+SELECT device, step, reached[step + 1] AS sessions, reached[step + 1] / nullif(reached[step], 0) AS "conversion"
+FROM steps

@@ -11,7 +11,8 @@ turned AS (
     SELECT review_id FROM review_docs WHERE moderation_status = 'rejected'
 ),
 flagged AS (
-    SELECT status, review_id IN (FROM turned) AS was_turned, unnest(if(len(flags) > 0, flags, [NULL])) AS flag FROM lasts
+    SELECT status, review_id IN (FROM turned) AS was_turned, unnest(if(len(flags) > 0, flags, [NULL])) AS flag
+    FROM lasts
 )
 SELECT flag, count(*) AS reviews, count(*) FILTER (status IN ('pending', 'flagged')) AS waiting,
     count(*) FILTER (status = 'approved') AS approved, count(*) FILTER (status = 'rejected') AS rejected,

@@ -4,7 +4,9 @@ WITH spans AS (
     FROM stored_sessions WHERE end_time > start_time
 ),
 hours AS (SELECT hour_start, count(*) AS started FROM spans GROUP BY hour_start),
-moments (hour_start, moment) AS (SELECT hour_start, start_time FROM spans UNION SELECT hour_start, hour_start FROM spans),
+moments (hour_start, moment) AS (
+    SELECT hour_start, start_time FROM spans UNION SELECT hour_start, hour_start FROM spans
+),
 levels AS (
     SELECT m.hour_start, moment, count(s.start_time) AS open_sessions
     FROM moments m LEFT JOIN spans s ON s.start_time <= moment AND moment < s.end_time

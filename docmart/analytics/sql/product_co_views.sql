@@ -7,7 +7,8 @@ WITH paths AS (
 ),
 visits AS (SELECT session_id, unnest(pages) AS page FROM paths),
 viewings AS (
-    SELECT DISTINCT session_id, 'prod_' || page[11:] AS product_id FROM visits WHERE regexp_full_match(page, '/products/[0-9]+')
+    SELECT DISTINCT session_id, 'prod_' || page[11:] AS product_id
+    FROM visits WHERE regexp_full_match(page, '/products/[0-9]+')
 )
 SELECT one.product_id,
     (row_number() OVER (PARTITION BY one.product_id ORDER BY count(*) DESC, other.product_id))::INTEGER AS partner_rank,

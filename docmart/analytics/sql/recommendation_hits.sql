@@ -5,7 +5,8 @@ WITH offers AS (
 ),
 visits AS (SELECT user_id, start_time, unnest(pages_visited) AS page FROM stored_sessions),
 viewings AS (
-    SELECT user_id, start_time, 'prod_' || page[11:] AS product_id FROM visits WHERE regexp_full_match(page, '/products/[0-9]+')
+    SELECT user_id, start_time, 'prod_' || page[11:] AS product_id
+    FROM visits WHERE regexp_full_match(page, '/products/[0-9]+')
 ),
 judged AS (
     SELECT product_id, EXISTS (
@@ -13,6 +14,7 @@ judged AS (
     ) AS hit
     FROM offers o
 )
-SELECT product_id, count(*) AS recommended_to, count(*) FILTER (hit) AS viewed_by, viewed_by / recommended_to AS hit_rate
+SELECT product_id, count(*) AS recommended_to, count(*) FILTER (hit) AS viewed_by,
+    viewed_by / recommended_to AS hit_rate
 FROM judged
 GROUP BY product_id

@@ -1,7 +1,8 @@
 -- Ticket counts and handling hours at three levels, from each group's sorted list of hundredths.
 WITH timed AS (SELECT issue_type, status, epoch_us(updated_at) - epoch_us(created_at) AS micros FROM stored_tickets),
 rounded AS (
-    SELECT *, status IN ('open', 'pending') AS is_open, sign(micros) * ((abs(micros) + 18000000) // 36000000) AS hundredths
+    SELECT *, status IN ('open', 'pending') AS is_open,
+        sign(micros) * ((abs(micros) + 18000000) // 36000000) AS hundredths
     FROM timed
 ),
 grouped AS (

@@ -23,6 +23,7 @@ threads AS (
 )
 SELECT ticket_id, coalesce(len(t.messages), 0)::INTEGER AS message_count,
     coalesce(from_support, 0)::INTEGER AS support_messages, q.sent_at AS asked_at, a.sent_at AS answered_at,
-    (epoch_us(a.sent_at) - epoch_us(q.sent_at)) / 1e6 AS first_response_seconds, coalesce(awaiting, false) AS awaiting_reply
+    (epoch_us(a.sent_at) - epoch_us(q.sent_at)) / 1e6 AS first_response_seconds,
+    coalesce(awaiting, false) AS awaiting_reply
 FROM stored_tickets t
 LEFT JOIN threads USING (ticket_id) LEFT JOIN questions q USING (ticket_id) LEFT JOIN answers a USING (ticket_id)

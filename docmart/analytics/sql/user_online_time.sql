@@ -6,7 +6,9 @@ WITH spans AS (
 marked AS (
     SELECT *, coalesce(begins > max(ends) OVER earlier, true) AS opens
     FROM spans
-    WINDOW earlier AS (PARTITION BY user_id ORDER BY begins, session_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (
+        PARTITION BY user_id ORDER BY begins, session_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
 ),
 counted AS (SELECT *, count_if(opens) OVER (PARTITION BY user_id ORDER BY begins, session_id) AS stretch FROM marked),
 merged AS (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docmart.entities import FINISHED_STATUSES
 from docmart.functions.lists import length_or_zero
 from docmart.functions.numbers import from_hundredths, rounded_quotient, wide_sum
+from docmart.functions.predicates import present
 from docmart.functions.shop import is_open
 from docmart.functions.times import parse_utc_time, seconds_between, utc_date
 from docmart.operators.combine import union_all
@@ -33,7 +34,8 @@ def summary(tickets: DataFrame) -> DataFrame:
     )
     timed = F.sum(F.when(hundredths.isNotNull(), count))
     whole_group = Window.partitionBy(*group)
-    ranked = histogram.withColumns({"up_to": timed.over(whole_group.orderBy(hundredths)), "out_of": timed.over(whole_group)})
+    so_far = whole_group.orderBy(hundredths)
+    ranked = histogram.withColumns({"up_to": timed.over(so_far), "out_of": timed.over(whole_group)})
 
     def percentile(percent: int) -> Column:
         return from_hundredths(F.min(F.when(F.col("up_to") * 100 >= F.col("out_of") * percent, hundredths)))
@@ -79,11 +81,11 @@ def response_times(tickets: DataFrame) -> DataFrame:
 def daily_backlog(tickets: DataFrame) -> DataFrame:
     """Tickets opened, finished and still unfinished for each issue type, on each day that changes them."""
     finish = F.when(F.col("status").isin(*FINISHED_STATUSES), F.greatest("created_at", "updated_at"))
-    moments = tickets.dropna(subset=["created_at"]).select(
+    moments = tickets.filter(present("created_at")).select(
         "issue_type", F.posexplode(F.array("created_at", finish)).alias("stage", "time")
     )
     days = (
-        moments.dropna(subset=["time"])
+        moments.filter(present("time"))
         .groupBy("issue_type", utc_date("time").alias("day"))
         .agg(F.count_if(F.col("stage") == 0).alias("opened"), F.count_if(F.col("stage") == 1).alias("finished"))
     )
@@ -98,8 +100,10 @@ def preceding_sessions(tickets: DataFrame, sessions: DataFrame) -> DataFrame:
     """
     last_page = F.try_element_at("pages_visited", F.lit(-1)).alias("last_page")
     newest_first = (-F.unix_micros("start_time")).alias("age")
-    starts = sessions.dropna(subset=["user_id", "start_time"]).select(
-        "user_id", F.col("start_time").alias("time"), F.struct(newest_first, "session_id", "end_time", last_page).alias("session")
+    starts = sessions.filter(present("user_id", "start_time")).select(
+        "user_id",
+        F.col("start_time").alias("time"),
+        F.struct(newest_first, "session_id", "end_time", last_page).alias("session"),
     )
     timeline = union_all([starts, tickets.select("user_id", F.col("created_at").alias("time"), "ticket_id")])
     # At equal times sessions come first, having no ticket id.
@@ -116,9 +120,10 @@ def preceding_sessions(tickets: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def status_history(documents: DataFrame) -> DataFrame:
     """One row for each run of a ticket's consecutive documents that have the same status."""
-    versions = documents.dropna(subset=["ticket_id"]).select("ticket_id", "seq", "status", "updated_at").distinct()
+    versions = documents.filter(present("ticket_id")).select("ticket_id", "seq", "status", "updated_at").distinct()
     previous, opens, number = F.col("previous"), F.col("opens"), F.col("number")
-    compared = running(versions, ["ticket_id"], ["seq"], include_current=False, previous=highest(F.struct("seq", "status")))
+    latest = highest(F.struct("seq", "status"))
+    compared = running(versions, ["ticket_id"], ["seq"], include_current=False, previous=latest)
     marked = compared.withColumn("opens", previous.isNull() | ~previous["status"].eqNullSafe(F.col("status")))
     counted = running(marked.drop("previous"), ["ticket_id"], ["seq"], number=total(opens.cast("int")))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docmart.entities import EVENTS
 from docmart.functions.json_values import allow_repeated_members, member, parse_object, string_of
+from docmart.functions.predicates import present
 from docmart.functions.times import hour_number, hour_start, utc_date
 from docmart.operators.normalize import evaluate_once
 from docmart.operators.running import running, total
@@ -54,7 +55,7 @@ def volume_spikes(events: DataFrame) -> DataFrame:
     so that a flat week gives a null score instead of a huge one.
     """
     hours = (
-        events.dropna(subset=["timestamp"])
+        events.filter(present("timestamp"))
         .groupBy("event_type", hour_number("timestamp").alias("hour"))
         .agg(F.count("*").alias("events"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docmart.entities import DEVICES
 from docmart.functions.numbers import wide_sum
+from docmart.functions.predicates import present
 from docmart.functions.shop import device_label, has_purchase, is_open
 from docmart.functions.times import SECOND, micros_between, utc_date
 from docmart.operators.combine import union_all
@@ -37,7 +38,7 @@ def profiles(sessions: DataFrame, tickets: DataFrame, reviews: DataFrame, recomm
     uses = {device: F.count_if(F.col("device") == device) for device in sorted(DEVICES)}
     most_uses = F.nullif(F.greatest(*uses.values()), F.lit(0))
     return (
-        facts.dropna(subset=["user_id"])
+        facts.filter(present("user_id"))
         .groupBy("user_id")
         .agg(
             F.count("device").alias("sessions"),
@@ -60,7 +61,7 @@ def daily_activity(sessions: DataFrame) -> DataFrame:
     """
     day = F.col("day")
     visits = (
-        sessions.dropna(subset=["start_time"])
+        sessions.filter(present("start_time"))
         .groupBy("user_id", utc_date("start_time").alias("day"))
         .agg(F.count("*").alias("sessions"))
     )
@@ -81,14 +82,14 @@ def daily_activity(sessions: DataFrame) -> DataFrame:
             F.count_if(active & known & F.col("is_first")).alias("new_users"),
             F.count_if(known).alias("users_7d"),
         )
-        .dropna(subset=["sessions"])
+        .filter(present("sessions"))
     )
 
 
 def retention(sessions: DataFrame) -> DataFrame:
     """For the users first seen in each week, the share who start a session in each later week."""
     weeks = (
-        sessions.dropna(subset=["user_id", "start_time"])
+        sessions.filter(present("user_id", "start_time"))
         .select("user_id", F.trunc(utc_date("start_time"), "week").alias("week"))
         .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
@@ -126,7 +127,7 @@ def account_groups(session_versions: DataFrame) -> DataFrame:
     Each owner of a session is linked to its smallest owner only, which connects the same users as all
     their pairs would.
     """
-    owners = session_versions.select("session_id", "user_id").dropna()
+    owners = session_versions.filter(present("session_id", "user_id"))
     shared = (
         owners.groupBy("session_id")
         .agg(F.min("user_id").alias("neighbour"), F.max("user_id").alias("largest"))
@@ -135,7 +136,7 @@ def account_groups(session_versions: DataFrame) -> DataFrame:
     )
     links = lookup(owners, shared, ["session_id"], "inner").select(F.col("user_id").alias("node"), "neighbour")
     groups = connected_components(links).withColumnRenamed("node", "user_id")
-    users = session_versions.select("user_id").dropna().distinct()
+    users = session_versions.filter(present("user_id")).select("user_id").distinct()
     return users.join(groups, "user_id", "left").select(
         "user_id", F.coalesce("smallest", "user_id").alias("group_id"), F.coalesce("size", F.lit(1)).alias("group_size")
     )

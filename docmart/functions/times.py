@@ -80,4 +80,5 @@ def format_time(time: Column | str) -> Column:
     wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
     # date_format would pass through the session's zone and lose the hour that summer time skips.
     text = wall_clock.cast("string")
-    return F.when(F.unix_micros(time) % SECOND == 0, text).otherwise(F.rpad(text, len("YYYY-MM-DD HH:MM:SS.ffffff"), "0"))
+    with_six_decimals = F.rpad(text, len("YYYY-MM-DD HH:MM:SS.ffffff"), "0")
+    return F.when(F.unix_micros(time) % SECOND == 0, text).otherwise(with_six_decimals)

@@ -1,7 +1,7 @@
-"""Classifiers on hashed terms.
+"""Classifiers on terms: words, or values of categorical inputs.
 
 Each takes examples with a list of ``terms`` and the flag ``in_training``, learns from the flagged rows
-alone and predicts for all. Hashing fixes the model's size, however large the vocabulary grows.
+alone and predicts for all.
 """
 
 from __future__ import annotations
@@ -9,18 +9,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docmart.functions.predicates import present
 from docmart.session import checkpointed
 
-HASH_BUCKETS = 2**15
+# A model knows at most this many terms, the commonest, so its size does not grow with the data.
+VOCABULARY = 2**16
 # The L2 penalty on the summed loss. It keeps rare terms from dominating and fades as examples grow.
 PENALTY = 5.0
-# The count that naive Bayes adds to each bucket. Most are empty, so it is well below the usual 1.
-SMOOTHING = 0.1
+# Rarer terms than this get no weight in a regression. They say little and make it slow to converge.
+FEWEST_EXAMPLES = 5
 
 
 def words(text: Column | str) -> Column:
@@ -42,7 +44,8 @@ def with_probability(examples: DataFrame, label: str, name: str, numbers: Sequen
     seen, positive = examples.filter("in_training").agg(F.count("*"), F.count_if(label)).first()
     if positive in (0, seen):
         return examples.withColumn(name, F.lit((positive + 1) / (seen + 2)))
-    vectors = VectorAssembler(inputCols=["hashed", *numbers], outputCol="features").transform(_hashed(examples))
+    assembler = VectorAssembler(inputCols=["term_flags", *numbers], outputCol="features")
+    vectors = assembler.transform(_with_term_flags(examples, FEWEST_EXAMPLES))
     learner = LogisticRegression(regParam=PENALTY / seen, standardization=False, maxIter=50, tol=1e-4)
     model = learner.fit(vectors.filter("in_training").select("features", F.col(label).cast("double").alias("label")))
     return model.transform(vectors).select(*examples.columns, vector_to_array(F.col("probability"))[1].alias(name))
@@ -51,16 +54,21 @@ def with_probability(examples: DataFrame, label: str, name: str, numbers: Sequen
 def with_class(examples: DataFrame, label: str, name: str, default: str) -> DataFrame:
     """Add ``name``, the likeliest of the few values of ``label``, by naive Bayes; ``default`` if none was seen."""
     examples = checkpointed(examples)
-    vectors = _hashed(examples)
-    training = vectors.filter("in_training").dropna(subset=[label])
-    classes = sorted(training.agg(F.collect_set(label)).first()[0])
+    classes = sorted(examples.filter("in_training").agg(F.collect_set(label)).first()[0])
     if len(classes) < 2:
         return examples.withColumn(name, F.lit(classes[0] if classes else default))
+    # One term that every example has keeps the vocabulary from being empty when all texts are.
+    vectors = _with_term_flags(examples.withColumn("terms", F.array_append("terms", "")), fewest_examples=1)
+    training = vectors.filter("in_training").filter(present(label))
     class_number = (F.array_position(F.lit(classes), F.col(label)) - 1).alias("label")
-    model = NaiveBayes(featuresCol="hashed", smoothing=SMOOTHING).fit(training.select("hashed", class_number))
+    model = NaiveBayes(featuresCol="term_flags").fit(training.select("term_flags", class_number))
     predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))
     return model.transform(vectors).select(*examples.columns, predicted.alias(name))
 
 
-def _hashed(examples: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="terms", outputCol="hashed", numFeatures=HASH_BUCKETS, binary=True).transform(examples)
+def _with_term_flags(examples: DataFrame, fewest_examples: int) -> DataFrame:
+    """Add a vector that says which terms of the training vocabulary each example has."""
+    vocabulary = CountVectorizer(
+        inputCol="terms", outputCol="term_flags", vocabSize=VOCABULARY, minDF=fewest_examples, binary=True
+    )
+    return vocabulary.fit(examples.filter("in_training")).transform(examples)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from docmart.entities import FINISHED_STATUSES, ISSUE_TYPES
 from docmart.functions.numbers import parse_int
+from docmart.functions.predicates import present
 from docmart.functions.shop import device_label, has_purchase
 from docmart.functions.times import HOUR, hour_number, instant, micros_between
 from docmart.models.learning import term, with_class, with_probability, words
@@ -25,6 +26,8 @@ PRIOR_EXAMPLES = 5
 # How many pages into a session its purchase is predicted.
 OPENING_PAGES = 3
 
+_HISTORY = ("earlier_sessions", "earlier_purchases")
+
 
 def purchase_chances(sessions: DataFrame, train_before: datetime) -> DataFrame:
     """The chance that each session ends in a purchase, from its opening pages, device, hour and user's history."""
@@ -36,7 +39,7 @@ def purchase_chances(sessions: DataFrame, train_before: datetime) -> DataFrame:
         term("device", device_label()),
         term("hour", F.pmod(hour_number("start_time"), F.lit(24))),
     )
-    examples = sessions.dropna(subset=["start_time"]).select(
+    examples = sessions.filter(present("start_time")).select(
         "session_id",
         "user_id",
         "start_time",
@@ -44,7 +47,7 @@ def purchase_chances(sessions: DataFrame, train_before: datetime) -> DataFrame:
         _in_training(purchased, "start_time", train_before),
         terms.alias("terms"),
     )
-    scored = with_probability(_with_history(examples), "purchased", "probability", ["earlier_sessions", "earlier_purchases"])
+    scored = with_probability(_with_history(examples), "purchased", "probability", _HISTORY)
     return scored.select("session_id", "purchased", "in_training", "probability")
 
 
@@ -64,7 +67,8 @@ def rejection_risks(reviews: DataFrame, train_before: datetime) -> DataFrame:
     # A training review is taken out of its author's record, or the record would give its outcome away.
     rejections = F.zeroifnull("rejections") - (in_training & rejected).cast("int")
     decisions = F.zeroifnull("decisions") - in_training.cast("int")
-    examples = lookup(examples, authors, ["user_id"]).withColumn("author_record", rejections / (decisions + PRIOR_EXAMPLES))
+    record = rejections / (decisions + PRIOR_EXAMPLES)
+    examples = lookup(examples, authors, ["user_id"]).withColumn("author_record", record)
     scored = with_probability(examples, "rejected", "risk", ["author_record"])
     return scored.select("review_id", "rejected", "in_training", "risk")
 
@@ -96,7 +100,8 @@ def resolution_hours(tickets: DataFrame, train_before: datetime) -> DataFrame:
         _known_issue().alias("known_issue"),
         words(F.get("messages", 0)["message"]).alias("terms"),
     )
-    typed = with_class(examples, "known_issue", "guess", ISSUE_TYPES[0]).withColumn("issue", F.coalesce("known_issue", "guess"))
+    guessed = with_class(examples, "known_issue", "guess", ISSUE_TYPES[0])
+    typed = guessed.withColumn("issue", F.coalesce("known_issue", "guess"))
 
     # One row for each of the five types, and one without a type for all together.
     median = F.percentile_approx(F.log1p("actual_hours"), 0.5)
@@ -133,4 +138,4 @@ def _with_history(sessions: DataFrame) -> DataFrame:
         earlier_sessions=total(outcome.isNotNull().cast("int")),
         earlier_purchases=total(outcome),
     )
-    return timeline.filter(outcome.isNull()).withColumns({name: F.log1p(name) for name in ("earlier_sessions", "earlier_purchases")})
+    return timeline.filter(outcome.isNull()).withColumns({name: F.log1p(name) for name in _HISTORY})

@@ -13,7 +13,9 @@ from docmart.session import checkpointed
 from docmart.sources.data_folder import DataFolder
 
 
-def learn_recommendations(spark: SparkSession, data_dir: str, train_before: datetime = datetime(2024, 2, 10)) -> DataFrame:
+def learn_recommendations(
+    spark: SparkSession, data_dir: str, train_before: datetime = datetime(2024, 2, 10)
+) -> DataFrame:
     """Five unseen products for each user, best first. The lists are also written as a recommendation table."""
     data = DataFolder(spark, data_dir)
     lists = checkpointed(recommender.recommend(data.stored(SESSIONS), train_before))
@@ -26,19 +28,25 @@ def predict_purchase(spark: SparkSession, data_dir: str, train_before: datetime
     return predictions.purchase_chances(DataFolder(spark, data_dir).stored(SESSIONS), train_before)
 
 
-def predict_review_rejection(spark: SparkSession, data_dir: str, train_before: datetime = datetime(2024, 3, 15)) -> DataFrame:
+def predict_review_rejection(
+    spark: SparkSession, data_dir: str, train_before: datetime = datetime(2024, 3, 15)
+) -> DataFrame:
     """Each review's risk of rejection from what is known at submission, so that moderators see the riskiest first."""
     columns = ("user_id", "review_text", "rating", "submitted_at", "moderation_status")
     reviews = current_values(REVIEWS, DataFolder(spark, data_dir).documents(REVIEWS), *columns)
     return predictions.rejection_risks(reviews, train_before)
 
 
-def predict_ticket_issue(spark: SparkSession, data_dir: str, train_before: datetime = datetime(2024, 2, 10)) -> DataFrame:
+def predict_ticket_issue(
+    spark: SparkSession, data_dir: str, train_before: datetime = datetime(2024, 2, 10)
+) -> DataFrame:
     """A suggested issue type for each stored ticket, to route tickets and fill missing types."""
     return predictions.suggested_issues(DataFolder(spark, data_dir).stored(TICKETS), train_before)
 
 
-def predict_resolution_hours(spark: SparkSession, data_dir: str, train_before: datetime = datetime(2024, 3, 1)) -> DataFrame:
+def predict_resolution_hours(
+    spark: SparkSession, data_dir: str, train_before: datetime = datetime(2024, 3, 1)
+) -> DataFrame:
     """The hours that each ticket will take, from what is known when it is created."""
     columns = ("issue_type", "created_at", "status", "messages", "updated_at")
     tickets = current_values(TICKETS, DataFolder(spark, data_dir).documents(TICKETS), *columns)

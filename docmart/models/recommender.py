@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmart.entities import RECOMMENDATIONS
+from docmart.functions.predicates import present
 from docmart.functions.shop import products_viewed
 from docmart.functions.times import instant
 from docmart.operators.combine import union_all
@@ -25,6 +26,8 @@ NEIGHBOURS = 20
 # Added to a product's related views, so that one seen only a few times has a weaker vote.
 SHRINKAGE = 5
 
+_PLACES_PER_ROW = 10_000
+
 
 def recommend(sessions: DataFrame, train_before: datetime, count: int = 5) -> DataFrame:
     """For each user with a product view before ``train_before``, the best ``count`` products they have not viewed.
@@ -39,7 +42,7 @@ def recommend(sessions: DataFrame, train_before: datetime, count: int = 5) -> Da
     users = seen.groupBy("user_id").agg(F.count("*").alias("products_seen"))
 
     votes = lookup(seen, _neighbours(trails), ["product"], "inner").select("user_id", F.inline("neighbours"))
-    places = users.select("user_id", F.explode(F.sequence(F.lit(1), F.col("products_seen") + count)).alias("place"))
+    places = _places_up_to(users, F.col("products_seen") + count)
     popular = lookup(places, _popularity(seen), ["place"], "inner").drop("place")
     candidates = (
         union_all([votes, popular, seen.withColumn("is_seen", F.lit(True))])
@@ -64,21 +67,34 @@ def store_lists(warehouse: Warehouse, lists: DataFrame, made_at: datetime | None
 def _neighbours(trails: DataFrame) -> DataFrame:
     """Each ``product`` with its list of ``neighbours``, as (product, score)."""
     distances = [distance for distance in range(-VIEW_DISTANCE, VIEW_DISTANCE + 1) if distance]
-    surroundings = F.transform(
-        "products",
-        lambda product, place: F.struct(
-            product.alias("product"), F.array(*[F.get("products", place + distance) for distance in distances]).alias("near")
-        ),
+
+    def with_surroundings(product: Column, place: Column) -> Column:
+        near = F.array(*[F.get("products", place + distance) for distance in distances])
+        return F.struct(product.alias("product"), near.alias("near"))
+
+    def scored(entry: Column) -> Column:
+        return F.struct(entry["neighbour"].alias("product"), (entry["count"] / F.col("weight")).alias("score"))
+
+    counts = (
+        trails.select(F.inline(F.transform("products", with_surroundings)))
+        .select("product", F.explode("near").alias("neighbour"))
+        .filter(present("neighbour"))
+        .groupBy("product", "neighbour")
+        .count()
     )
-    related = trails.select(F.inline(surroundings)).select("product", F.explode("near").alias("neighbour")).dropna()
-    counts = related.groupBy("product", "neighbour").count()
     closest = top_rows(counts, ["product"], [F.desc("count"), "neighbour"], NEIGHBOURS)
-    weight = F.sum("count") + SHRINKAGE
-    lists = closest.groupBy("product").agg(F.collect_list(F.struct("neighbour", "count")).alias("counts"), weight.alias("weight"))
-    scored = F.transform(
-        "counts", lambda entry: F.struct(entry["neighbour"].alias("product"), (entry["count"] / F.col("weight")).alias("score"))
+    lists = closest.groupBy("product").agg(
+        F.collect_list(F.struct("neighbour", "count")).alias("counts"), (F.sum("count") + SHRINKAGE).alias("weight")
     )
-    return lists.select("product", scored.alias("neighbours"))
+    return lists.select("product", F.transform("counts", scored).alias("neighbours"))
+
+
+def _places_up_to(users: DataFrame, last: Column) -> DataFrame:
+    """Each user with every ``place`` from 1 to ``last``. A long count is cut into runs that tasks share out."""
+    firsts = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))
+    runs = users.withColumn("first", F.explode(firsts)).repartition("user_id", "first")
+    places = F.sequence("first", F.least(F.col("first") + _PLACES_PER_ROW - 1, last))
+    return runs.select("user_id", F.explode(places).alias("place"))
 
 
 def _popularity(seen: DataFrame) -> DataFrame:

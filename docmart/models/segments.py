@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmart.functions.lists import length_or_zero
+from docmart.functions.predicates import present
 from docmart.functions.shop import has_purchase
-from docmart.session import checkpointed
+from docmart.session import checkpointed, run_together
+
+# K-means can settle in a poor optimum, such as a segment for one outlier, so the best of several runs is kept.
+RESTARTS = 3
 
 _MEASURES = ("sessions", "mean_pages", "mean_actions", "purchase_sessions")
 
 
-def segment_users(sessions: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
+def segment_users(sessions: DataFrame, segments: int = 4) -> DataFrame:
     """Each user's activity measures and ``segment``, numbered from 0 by falling size.
 
     Segments come from k-means on the standardised logarithms of the measures, so that one very busy
     account does not outweigh all others.
     """
     users = checkpointed(
-        sessions.dropna(subset=["user_id"])
+        sessions.filter(present("user_id"))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("sessions"),
@@ -37,7 +43,8 @@ def segment_users(sessions: DataFrame, segments: int = 4, seed: int = 0) -> Data
         return users.withColumn("segment", F.lit(0))
 
     points = users.withColumn("features", array_to_vector(F.array(*coordinates)))
-    model = KMeans(k=segments, seed=seed, maxIter=200, tol=1e-3).fit(points)
+    fits = [partial(KMeans(k=segments, seed=seed, maxIter=200, tol=2e-3).fit, points) for seed in range(RESTARTS)]
+    model = min(run_together(users.sparkSession, fits), key=lambda fitted: fitted.summary.trainingCost)
     sizes = model.summary.clusterSizes
     largest_first = sorted(range(len(sizes)), key=lambda cluster: -sizes[cluster])
     segment = F.array_position(F.lit(largest_first), F.col("prediction")) - 1

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docmart.functions.predicates import present
 from docmart.functions.times import shifted
 from docmart.operators.joins import lookup
 
@@ -17,7 +18,7 @@ def keep_latest(rows: DataFrame, key: str, time: str) -> DataFrame:
     Rows tied for the latest time all survive, as does any row with a null key or time. Only keys that
     have something to lose are looked up, so a table that is mostly clean is not shuffled.
     """
-    spans = rows.dropna(subset=[key]).groupBy(key).agg(F.min(time).alias("_earliest"), F.max(time).alias("_latest"))
+    spans = rows.filter(present(key)).groupBy(key).agg(F.min(time).alias("_earliest"), F.max(time).alias("_latest"))
     contested = spans.filter(F.col("_earliest") < F.col("_latest")).select(key, "_latest")
     superseded = (F.col(time) < F.col("_latest")).eqNullSafe(True)
     return lookup(rows, contested, [key]).filter(~superseded).drop("_latest")

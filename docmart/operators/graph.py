@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docmart.operators.combine import union_all
 from docmart.operators.joins import HOT_KEY_ROWS, LookupTable, hot_keys, lookup
-from docmart.session import cached, checkpointed
+from docmart.session import cached, checkpointed, written
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -26,12 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     node, neighbour, label = F.col("node"), F.col("neighbour"), F.col("label")
     merges = []
-    while not (edges := checkpointed(_both_ways(edges))).isEmpty():
-        lots = [F.struct(F.xxhash64(F.lit(len(merges)), end).alias("lot"), end.alias("id")) for end in (node, neighbour)]
+    while not (edges := written(_both_ways(edges))).isEmpty():
+        seed = F.lit(len(merges))
+        lots = [F.struct(F.xxhash64(seed, end).alias("lot"), end.alias("id")) for end in (node, neighbour)]
         chosen = edges.groupBy(node).agg(F.min(F.least(*lots))["id"].alias("label"))
         labels = LookupTable(chosen, ["node"], edges)
         merges.append(labels.table)
-        for _ in ("one end", "the other"):
+        # Relabel one end and reverse the edge, twice.
+        for _ in range(2):
             edges = labels.join(edges).select(neighbour.alias("node"), label.alias("neighbour"))
 
     members = merges.pop() if merges else edges.toDF("node", "label")
@@ -54,19 +56,20 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         return scores
     # If a step changes no score by more than a share d, no score is further than d * horizon from its limit.
     horizon = math.log(node_count / (1 - damping), 1 / damping) + 2 / (1 - damping)
-    score, passed_on = F.col("score"), F.col("passed_on")
+    score, previous, received = F.col("score"), F.col("previous"), F.col("received")
+    progress = [F.max(F.abs(score / previous - 1)), F.sum(score), F.sum(previous - received)]
     even_share = (1 - damping) / node_count
     with _network(nodes, edges) as network:
         scores = network.attach(scores)
         while True:
             for _ in range(STEPS_PER_CHECKPOINT):
-                scores = network.step(scores, passed_on=damping * F.sum(F.col("weight") * score), previous=_own(score))
-                scores = scores.withColumn("score", passed_on + even_share)
+                scores = network.step(scores, received=damping * F.sum(F.col("weight") * score), previous=_own(score))
+                scores = scores.withColumn("score", received + even_share)
             scores = checkpointed(scores)
-            change = F.abs(score / F.col("previous") - 1)
-            worst_change, mass, unsent = scores.agg(F.max(change), F.sum(score), F.sum(F.col("previous") - passed_on)).first()
+            worst_change, mass, unsent = scores.agg(*progress).first()
             if worst_change * horizon <= tolerance:
                 return scores.select("node", (score / mass).alias("score"))
+            # What no link carried, through damping or dead ends, is shared evenly in the next steps.
             even_share = unsent / node_count
 
 
@@ -82,12 +85,13 @@ def reach(nodes: DataFrame, moves: DataFrame, target: str, within: int) -> DataF
     one_move_more = F.when(at_target, 1.0).otherwise(F.sum(F.col("weight") * probability))
     nearest = F.min(F.when(F.col("is_own"), distance).otherwise(distance + 1))
     with _network(nodes, backwards) as network:
-        start = nodes.select("node", at_target.cast("double").alias("probability"), F.when(at_target, 0).alias("distance"))
-        state, steps = network.attach(start), 0
+        start = nodes.select("node", at_target.cast("double"), F.when(at_target, 0))
+        state, steps = network.attach(start.toDF("node", "probability", "distance")), 0
         while steps < within or not state.filter(distance == steps).isEmpty():
             for _ in range(STEPS_PER_CHECKPOINT):
                 steps += 1
-                state = network.step(state, probability=one_move_more if steps <= within else _own(probability), distance=nearest)
+                chance = one_move_more if steps <= within else _own(probability)
+                state = network.step(state, probability=chance, distance=nearest)
             state = checkpointed(state)
         return state.select("node", "probability", "distance")
 
@@ -105,9 +109,9 @@ class _Network:
         own = nodes.select("node", "node", F.lit(0.0), F.lit(True)).toDF("sender", "receiver", "weight", "is_own")
         links = union_all([own, edges.select("sender", "receiver", "weight", F.lit(False).alias("is_own"))])
         by_sender = self.attach(links.withColumnRenamed("sender", "node"))
-        shard = F.pmod(F.hash("receiver"), "shards").alias("shard")
-        sharded = by_sender.select(F.col("node").alias("sender"), shard, F.col("receiver").alias("node"), "weight", "is_own")
-        self.links = self.attach(sharded).repartition("sender", "shard")
+        sharded = by_sender.withColumn("shard", F.pmod(F.hash("receiver"), "shards")).drop("shards")
+        by_receiver = sharded.withColumnRenamed("node", "sender").withColumnRenamed("receiver", "node")
+        self.links = self.attach(by_receiver).repartition("sender", "shard")
 
     def attach(self, state: DataFrame) -> DataFrame:
         """Add each node's number of ``shards``."""
@@ -124,6 +128,8 @@ class _Network:
 def _network(nodes: DataFrame, edges: DataFrame) -> Iterator[_Network]:
     network = _Network(nodes, edges)
     with cached(network.links):
+        # Filled at once, so that the planner knows the links' real size from the first step on.
+        network.links.count()
         yield network
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmart.operators.combine import union_all
+from docmart.operators.joins import join_on
 
 # What a tracked table remembers of each key: its first and last arrival, and how many there were.
 FIRST_ARRIVAL = "_first_arrival"
@@ -31,10 +32,11 @@ def collapse(
 def upsert(target: DataFrame, batch: DataFrame, key: str, updated: Sequence[str], order: str = "seq") -> DataFrame:
     """``target`` after inserting the batch's new keys and overwriting ``updated`` for the known ones.
 
-    The batch has the target's columns and ``order``, its arrival order. Stored rows come before it.
+    The batch has ``order``, its arrival order, and is null in any target column that it lacks. Stored
+    rows come before it.
     """
     kept = [name for name in target.columns if name != key and name not in updated]
-    versions = union_all([target, batch.select(*target.columns, order)])
+    versions = union_all([target, batch])
     # A stored row has a null order, which sorts first inside a struct.
     return collapse(versions, key, kept, updated, F.struct(order)).select(target.columns)
 
@@ -49,7 +51,7 @@ def upsert_tracked(target: DataFrame, batch: DataFrame, key: str, updated: Seque
     kept = [name for name in columns if name != key and name not in updated]
     stamps = [arrival.alias(FIRST_ARRIVAL), arrival.alias(LAST_ARRIVAL), F.lit(1).alias(ARRIVALS)]
     merged = _collapse(
-        union_all([target, batch.select(*columns, *stamps)]),
+        union_all([target, batch.select("*", *stamps)]),
         key,
         [*kept, FIRST_ARRIVAL],
         F.struct(FIRST_ARRIVAL),
@@ -106,7 +108,7 @@ def changed_rows(
 
 def touched_rows(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows that a batch can change. A merge need not move any others."""
-    return target.join(batch.select(key).distinct(), key, "left_semi")
+    return join_on(target, batch.select(key).distinct(), [key], "left_semi")
 
 
 def _collapse(

@@ -17,6 +17,7 @@ from docmart.sources.warehouse import Transaction, Warehouse
 
 # How long a session is taken to have lasted if only its end is known.
 ASSUMED_SESSION_LENGTH = HOUR
+SESSION_LISTS = ("pages_visited", "actions")
 
 
 def without_superseded(entity: Entity, rows: DataFrame) -> DataFrame:
@@ -27,12 +28,16 @@ def with_start_times(sessions: DataFrame) -> DataFrame:
     return backfill_time(sessions, "start_time", "end_time", -ASSUMED_SESSION_LENGTH)
 
 
+def with_gaps_filled(sessions: DataFrame) -> DataFrame:
+    return fill_empty_arrays(with_start_times(sessions), SESSION_LISTS)
+
+
 def clean_table(transaction: Transaction, entity: Entity) -> DataFrame:
     """Replace one table by its cleaned rows. Gaps are filled last, so a guessed time supersedes nothing."""
     transaction.create(entity.table, entity.columns)
     rows = without_superseded(entity, transaction.read(entity.table))
     if entity is SESSIONS:
-        rows = fill_empty_arrays(with_start_times(rows), ["pages_visited", "actions"])
+        rows = with_gaps_filled(rows)
     return transaction.replace(entity.table, rows)
 
 

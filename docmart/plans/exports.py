@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from docmart.entities import ENTITIES, EVENTS, MAX_CODE_LENGTH, TEXT, Entity
+from docmart.entities import ENTITIES, EVENTS, MAX_CODE_LENGTH, SESSIONS, TEXT, TEXT_LIST, Entity, schema_of
 from docmart.functions.json_values import kind_of, member, payload_from_value, string_of, text_of
+from docmart.functions.predicates import present
 from docmart.functions.shop import payload_page
 from docmart.functions.times import parse_time
-from docmart.operators.flatten import json_leaves
+from docmart.operators.flatten import flatten, json_leaves
 from docmart.operators.normalize import evaluate_once
 from docmart.plans.quarantine import set_aside
 from docmart.plans.tables import table_rows
@@ -18,6 +20,13 @@ from docmart.sources.warehouse import Warehouse
 
 SORTED_LINES = "sorted_export_lines"
 
+# What the shop's apps say about themselves in a session. Builds are numbers in some versions and text in others.
+CLIENT = schema_of(
+    app=schema_of(name=TEXT, build=TEXT),
+    screen=schema_of(width=T.IntegerType()),
+    consent=schema_of(ads=T.BooleanType(), topics=TEXT_LIST),
+)
+
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """The lines with ``reason``, the first check that each fails, or null.
@@ -72,6 +81,15 @@ def exported_payloads(lines: DataFrame) -> DataFrame:
     )
 
 
+def session_clients(lines: DataFrame) -> DataFrame:
+    """The nested ``client`` object of each exported session that has one, as flat columns. A load drops it."""
+    document = F.col("document")
+    sessions = parse_bodies(lines.filter(F.col("collection") == SESSIONS.collection))
+    with_client = evaluate_once(sessions, "client", member(document, "client", CLIENT)).filter(present("client"))
+    session_id = member(document, SESSIONS.key, TEXT).alias(SESSIONS.key)
+    return flatten(with_client.select("line_id", session_id, "client"), separator="_")
+
+
 def document_leaves(lines: DataFrame) -> DataFrame:
     """One row for each member, at any depth, that is not itself an object, with its value in a typed column."""
     kind, value = F.col("kind"), F.col("value")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +23,6 @@ BUNDLE_LOG_SCHEMA = schema_of(
     bundle_id=T.LongType(), status=TEXT, documents=T.LongType(), inserted=T.LongType(), rows_after=T.LongType()
 )
 
-# How many bundles one commit takes unless told otherwise. A stop loses at most one such load's work.
-BUNDLES_PER_LOAD = 100_000
-
 
 def load_feed(transaction: Transaction, source: str, feed: DataFrame) -> DataFrame:
     """Route a cached feed to the five tables and the quarantine.
@@ -50,26 +46,27 @@ def load_bundles(warehouse: Warehouse, bundles: DataFrame) -> None:
 
 
 def load_waiting_bundles(
-    warehouse: Warehouse, bundles: DataFrame, bundles_per_load: int = BUNDLES_PER_LOAD, max_loads: int | None = None
+    warehouse: Warehouse, bundles: DataFrame, loads: int = 1, stop_after: int | None = None
 ) -> None:
     """Load the bundles that ``bundle_log`` does not list yet, oldest first, and list them there.
 
-    Each load commits its tables and its log rows together, so a bundle is applied wholly and once,
-    wherever a run stops. ``max_loads`` ends the run early; the next one carries on.
+    The backlog is cut into ``loads`` of about equal size. Each commits its tables and its log rows
+    together, so a bundle is applied wholly and once, wherever a run stops. ``stop_after`` ends the run
+    after that many loads; the next run carries on.
     """
-    for _ in count() if max_loads is None else range(max_loads):
+    with warehouse.transaction() as transaction:
+        transaction.create(BUNDLE_LOG, BUNDLE_LOG_SCHEMA)
+    shares = [load / loads for load in range(1, loads + 1)]
+    backlog = _waiting(bundles, transaction).agg(F.percentile_approx("bundle_id", shares), F.max("bundle_id"))
+    cuts, newest = backlog.first()
+    if newest is None:
+        return
+    for last_id in sorted({*cuts[:-1], newest})[:stop_after]:
         with warehouse.transaction() as transaction:
-            transaction.create(BUNDLE_LOG, BUNDLE_LOG_SCHEMA)
-            log = transaction.read(BUNDLE_LOG)
-            waiting = bundles.join(log, "bundle_id", "left_anti")
-            oldest = waiting.select("bundle_id").orderBy("bundle_id").limit(bundles_per_load)
-            last_id = oldest.agg(F.max("bundle_id")).first()[0]
-            if last_id is None:
-                return
-            taken = waiting.filter(F.col("bundle_id") <= last_id)
+            taken = _waiting(bundles, transaction).filter(F.col("bundle_id") <= last_id)
             with cached(bundle_feed(taken)) as feed:
                 inserted = load_feed(transaction, "staged_bundles", feed)
-                transaction.append(BUNDLE_LOG, _log_rows(taken, feed, inserted, log))
+                transaction.append(BUNDLE_LOG, _log_rows(taken, feed, inserted, transaction.read(BUNDLE_LOG)))
 
 
 def key_origins(tables: Tables) -> DataFrame:
@@ -86,6 +83,10 @@ def key_origins(tables: Tables) -> DataFrame:
     ).filter(F.col("documents").isNotNull())
 
 
+def _waiting(bundles: DataFrame, tables: Tables) -> DataFrame:
+    return bundles.join(tables.read(BUNDLE_LOG), "bundle_id", "left_anti")
+
+
 def _log_rows(bundles: DataFrame, feed: DataFrame, inserted: DataFrame, log: DataFrame) -> DataFrame:
     facts = union_all(
         [

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from urllib.parse import unquote, urlparse
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from docmart.entities import EVENTS, REVIEWS, SESSIONS, TICKETS, Entity
 from docmart.functions.times import utc_date
 from docmart.operators.combine import union_all
 from docmart.session import run_together
-from docmart.sources.files import Files
 from docmart.sources.warehouse import Warehouse
 
 _STATUS_COLUMNS = {TICKETS: "status", REVIEWS: "moderation_status"}
@@ -113,11 +112,7 @@ def _queue_name(status: Column) -> Column:
     return F.coalesce(F.concat(label, F.lit("-"), F.sha2(status, 224)), F.lit("none"))
 
 
-def _refuse_own_input(rows: DataFrame, destination: str) -> None:
-    def place(uri: str) -> str:
-        parts = urlparse(uri)
-        return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}/"
-
-    root = place(Files(rows.sparkSession).uri(destination))
-    if any(place(file).startswith(root) for file in rows.inputFiles()):
-        raise ValueError(f"The destination {destination} holds the input; a copy needs a folder of its own.")
+def _refuse_own_input(rows: DataFrame, root: str) -> None:
+    files = (unquote(address).replace(":///", ":/", 1) for address in rows.inputFiles())
+    if any(f"{file}/".startswith(f"{root}/") for file in files):
+        raise ValueError(f"The destination {root} holds the input; a copy needs a folder of its own.")

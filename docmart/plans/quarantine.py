@@ -14,7 +14,9 @@ from docmart.operators.joins import join_on
 from docmart.sources.snapshot import as_json_documents
 from docmart.sources.warehouse import Transaction
 
-QUARANTINE_SCHEMA = schema_of(collection=TEXT, seq=T.LongType(), position=T.IntegerType(), reason=TEXT, rejected_text=TEXT)
+QUARANTINE_SCHEMA = schema_of(
+    collection=TEXT, seq=T.LongType(), position=T.IntegerType(), reason=TEXT, rejected_text=TEXT
+)
 
 
 def quarantine_table(source: str) -> str:

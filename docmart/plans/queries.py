@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import math
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmart.entities import AUDIT_LOG, EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, TICKETS, Entity
+from docmart.entities import AUDIT_LOG, ENTITIES, EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, TICKETS, Entity
 from docmart.functions.json_values import kind_of
 from docmart.functions.shop import payload_page
 from docmart.operators.combine import union_all
@@ -20,7 +21,7 @@ from docmart.operators.joins import join_on
 from docmart.operators.normalize import evaluate_once
 from docmart.plans import cleaning, exports, feed_loads, full_run, layouts, marts, replication, seeding, strict
 from docmart.plans.tables import loaded_table
-from docmart.session import checkpointed, new_work_folder
+from docmart.session import checkpointed, new_work_folder, run_together
 from docmart.sources import jdbc, live, snapshot
 from docmart.sources.data_folder import REPORTING_TIME, DataFolder
 from docmart.sources.extracts import read_collection, read_collections
@@ -83,12 +84,24 @@ def strict_session_load(spark: SparkSession, data_dir: str, loaded_at: datetime
     return warehouse.read(SESSIONS.table)
 
 
+def strict_collections_load(spark: SparkSession, data_dir: str, loaded_at: datetime = REPORTING_TIME) -> DataFrame:
+    """Load all five collections under the strict definitions. Returns the rows loaded and what each rule refused."""
+    data = DataFolder(spark, data_dir)
+    warehouse = data.new_warehouse()
+
+    def load(entity: Entity) -> DataFrame:
+        strict.load_strictly(warehouse, entity, data.documents(entity), loaded_at)
+        return strict.outcomes(warehouse, entity)
+
+    return union_all(run_together(spark, [partial(load, entity) for entity in ENTITIES]))
+
+
 def extract_live_collections(spark: SparkSession, data_dir: str, scan: live.Scan | None = None) -> DataFrame:
     """Each collection's documents as JSON, numbered from 1 in arrival order.
 
     Pass ``live.connector_scan`` to read a running database; without it the folder is scanned.
     """
-    extracted = live.extract_collections(scan or (lambda entity: read_collection(spark, data_dir, entity)))
+    extracted = live.extract_collections(spark, scan or (lambda entity: read_collection(spark, data_dir, entity)))
 
     def listed(entity: Entity, documents: DataFrame) -> DataFrame:
         return snapshot.as_json_documents(documents).select(
@@ -123,8 +136,7 @@ def resume_staged_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the bundles in two runs, the first stopping with bundles still waiting. Returns the bundle log."""
     data = DataFolder(spark, data_dir)
     warehouse, bundles = data.new_warehouse(), data.bundles()
-    first_load = min(feed_loads.BUNDLES_PER_LOAD, bundles.count() // 2)
-    feed_loads.load_waiting_bundles(warehouse, bundles, first_load, max_loads=1)
+    feed_loads.load_waiting_bundles(warehouse, bundles, loads=2, stop_after=1)
     feed_loads.load_waiting_bundles(warehouse, bundles)
     return warehouse.read(feed_loads.BUNDLE_LOG)
 
@@ -132,7 +144,7 @@ def resume_staged_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_to_database(spark: SparkSession, data_dir: str, database: jdbc.Database | None = None) -> DataFrame:
     """Deliver the ticket table to a database, by default an in-process one, and return what it then holds."""
     database = database or jdbc.in_process_database(spark)
-    jdbc.write_table(DataFolder(spark, data_dir).stored(TICKETS), database, TICKETS.table, TICKETS.key)
+    jdbc.write_table(DataFolder(spark, data_dir).stored(TICKETS), database, TICKETS.table)
     delivered = checkpointed(jdbc.read_table(spark, database, TICKETS.table, split_by="created_at"))
     message_count = F.json_array_length("messages").alias("message_count")
     return delivered.select(
@@ -244,3 +256,8 @@ def normalize_mixed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every exported document under its dotted path."""
     return exports.document_leaves(DataFolder(spark, data_dir).export_lines())
+
+
+def flatten_session_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The app, screen and consent details nested in the exported sessions, one typed column for each."""
+    return exports.session_clients(DataFolder(spark, data_dir).export_lines())

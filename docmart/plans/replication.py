@@ -47,12 +47,16 @@ class Load:
         )
 
 
-def replicate(warehouse: Warehouse, source: str, source_format: str = "parquet", staging_format: str = "parquet") -> Load:
+def replicate(
+    warehouse: Warehouse, source: str, source_format: str = "parquet", staging_format: str = "parquet"
+) -> Load:
     """Stage the collections found under ``source`` and upsert the staged documents into the warehouse."""
     return stage_and_load(warehouse, read_collections(warehouse.spark, source, source_format), staging_format)
 
 
-def stage_and_load(warehouse: Warehouse, collections: Mapping[Entity, DataFrame], staging_format: str = "parquet") -> Load:
+def stage_and_load(
+    warehouse: Warehouse, collections: Mapping[Entity, DataFrame], staging_format: str = "parquet"
+) -> Load:
     """Load from a snapshot, so that tables, quarantine and report agree even while the source changes."""
     staging = Warehouse(warehouse.spark, f"{warehouse.root}/_staging")
     write_snapshot(staging, collections, staging_format)

@@ -2,7 +2,9 @@
 WITH sizes AS (
     SELECT 1 AS place, 'user_sessions' AS table_name, count(*) AS rows_left
     FROM stored_sessions s
-    WHERE NOT EXISTS (FROM stored_sessions later WHERE later.session_id = s.session_id AND later.start_time > s.start_time)
+    WHERE NOT EXISTS (
+        FROM stored_sessions later WHERE later.session_id = s.session_id AND later.start_time > s.start_time
+    )
     UNION ALL
     SELECT 2, 'user_recommendations', count(*)
     FROM stored_recommendations r

@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docmart.entities import EVENTS, MAX_CODE_LENGTH, SESSIONS, TEXT, Entity
 from docmart.operators import constraints
 from docmart.operators.normalize import conform, stamp
 from docmart.operators.upsert import upsert
-from docmart.plans.quarantine import set_aside_documents
+from docmart.plans.quarantine import quarantine_table, set_aside_documents
 from docmart.plans.tables import table_rows
 from docmart.session import run_together
 from docmart.sources.warehouse import Warehouse
@@ -31,7 +32,9 @@ def strict_rules(entity: Entity) -> list[constraints.Rule]:
     ]
 
 
-def load_strictly(warehouse: Warehouse, entity: Entity, documents: DataFrame, loaded_at: datetime | None = None) -> None:
+def load_strictly(
+    warehouse: Warehouse, entity: Entity, documents: DataFrame, loaded_at: datetime | None = None
+) -> None:
     """Upsert the documents that keep every rule, and quarantine the others with the first rule they break.
 
     A refused document counts as never having arrived. A row keeps the load time of its first load.
@@ -50,3 +53,11 @@ def load_strictly(warehouse: Warehouse, entity: Entity, documents: DataFrame, lo
                 lambda: set_aside_documents(transaction, entity, documents, broken_rule),
             ],
         )
+
+
+def outcomes(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """The rows 'loaded' into the entity's table, and the quarantined documents under the rule that they broke."""
+    loaded = warehouse.read(entity.table).select(F.lit("loaded").alias("outcome"))
+    refused = warehouse.read(quarantine_table(entity.dataset)).select("reason")
+    groups = loaded.union(refused).groupBy(F.lit(entity.table).alias("table_name"), "outcome")
+    return groups.agg(F.count("*").alias("row_count"))

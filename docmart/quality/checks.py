@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmart.entities import Entity
+from docmart.functions.predicates import present
+from docmart.functions.times import utc_date
 from docmart.operators.flatten import json_shapes
 from docmart.operators.joins import lookup
+from docmart.plans.cleaning import SESSION_LISTS, with_gaps_filled
 from docmart.session import checkpointed
 
 
@@ -18,7 +21,7 @@ def ignored_edits(entity: Entity, documents: DataFrame) -> DataFrame:
     """
     key = entity.key
     kept = [name for name in entity.fields.names if name != key and name not in entity.updated]
-    versions = documents.dropna(subset=[key]).select(key, "seq", F.struct(*kept).alias("kept"))
+    versions = documents.filter(present(key)).select(key, "seq", F.struct(*kept).alias("kept"))
     per_key = versions.groupBy(key).agg(
         F.min_by("kept", "seq").alias("first"),
         F.max("seq").alias("last_seq"),
@@ -29,7 +32,7 @@ def ignored_edits(entity: Entity, documents: DataFrame) -> DataFrame:
     return (
         lookup(versions, edited, [key], "inner")
         .withColumn("column_name", F.explode(F.array(*differing)))
-        .dropna(subset=["column_name"])
+        .filter(present("column_name"))
         .groupBy(F.col(key).alias("doc_key"), "column_name")
         .agg(
             F.count_distinct("seq").alias("ignored_documents"),
@@ -39,6 +42,26 @@ def ignored_edits(entity: Entity, documents: DataFrame) -> DataFrame:
     )
 
 
+def stale_last_arrivals(documents: DataFrame, key: str, time: str) -> DataFrame:
+    """The keys that a load sets back in time, because their last document has an older ``time`` or none."""
+    per_key = (
+        documents.filter(present(key))
+        .groupBy(F.col(key).alias("doc_key"))
+        .agg(
+            F.max("seq").alias("last_seq"), F.max_by(time, "seq").alias("loaded_time"), F.max(time).alias("newest_time")
+        )
+    )
+    return per_key.filter(~F.col("loaded_time").eqNullSafe(F.col("newest_time")))
+
+
+def gaps_by_day(sessions: DataFrame) -> DataFrame:
+    """For each day, how many values cleaning would fill in each column. Sessions without any time form a null day."""
+    columns = ("start_time", *SESSION_LISTS)
+    cleaned = with_gaps_filled(sessions.withColumn("raw", F.struct(*columns)))
+    filled = [(F.count(name) - F.count(f"raw.{name}")).alias(f"{name}_filled") for name in columns]
+    return cleaned.groupBy(utc_date("start_time").alias("day")).agg(F.count("*").alias("sessions"), *filled)
+
+
 def field_census(lines: DataFrame) -> DataFrame:
     """Each path and JSON type that a collection's readable lines hold: how many do, and the first and last."""
     fields = json_shapes(lines, "body")

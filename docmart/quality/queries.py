@@ -68,6 +68,21 @@ def session_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions, tickets and recommendations in which a late document overwrites a newer one."""
+    change_times = {SESSIONS: "end_time", TICKETS: "updated_at", RECOMMENDATIONS: "last_updated"}
+
+    def check(entity: Entity, documents: DataFrame) -> DataFrame:
+        return checks.stale_last_arrivals(documents, entity.key, change_times[entity])
+
+    return _for_each(DataFolder(spark, data_dir), check, list(change_times))
+
+
+def cleaning_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps that cleaning would fill in each day's stored sessions. The audit log records only table sizes."""
+    return checks.gaps_by_day(DataFolder(spark, data_dir).stored(SESSIONS))
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that each exported collection really holds, and when they first appeared."""
     return checks.field_census(DataFolder(spark, data_dir).export_lines())

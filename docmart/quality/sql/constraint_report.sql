@@ -37,7 +37,8 @@ WITH columns_checked (source_table, column_name, null_rule, rows_checked, filled
     SELECT 'recommendation_docs', 'user_id', 'null_key', count(*), count(user_id),
         count(*) FILTER (length(user_id) > 50) FROM recommendation_docs
     UNION ALL
-    SELECT 'recommendation_docs', 'last_updated', 'required', count(*), count(last_updated), NULL FROM recommendation_docs
+    SELECT 'recommendation_docs', 'last_updated', 'required', count(*), count(last_updated),
+        NULL FROM recommendation_docs
     UNION ALL
     SELECT 'review_docs', 'review_id', 'null_key', count(*), count(review_id),
         count(*) FILTER (length(review_id) > 50) FROM review_docs
@@ -53,6 +54,7 @@ WITH columns_checked (source_table, column_name, null_rule, rows_checked, filled
     UNION ALL
     SELECT 'review_docs', 'submitted_at', 'required', count(*), count(submitted_at), NULL FROM review_docs
 )
-SELECT source_table, column_name, null_rule AS rule, rows_checked - filled AS violations, rows_checked FROM columns_checked
+SELECT source_table, column_name, null_rule AS rule, rows_checked - filled AS violations, rows_checked
+FROM columns_checked
 UNION ALL
 SELECT source_table, column_name, 'too_long', too_long, rows_checked FROM columns_checked WHERE too_long IS NOT NULL

@@ -22,10 +22,10 @@ class Files:
         system, path = self._locate(location)
         return system.exists(path)
 
-    def uri(self, location: str) -> str:
-        """The absolute, percent-encoded address of a path."""
+    def absolute(self, location: str) -> str:
+        """The full address of a path, with its file system."""
         system, path = self._locate(location)
-        return system.makeQualified(path).toUri().toString()
+        return system.makeQualified(path).toString().rstrip("/")
 
     def last_match(self, pattern: str) -> str | None:
         """The last path in name order that matches a glob pattern."""
@@ -51,4 +51,4 @@ class Files:
         finally:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):
-            raise FileExistsError(location)
+            raise FileExistsError(location) if system.exists(path) else OSError(f"Could not create {location}")

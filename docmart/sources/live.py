@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from docmart.entities import ENTITIES, TEXT, Entity, schema_of
 from docmart.operators.running import numbered
+from docmart.session import run_together
 
 Scan = Callable[[Entity], DataFrame | None]
 
@@ -27,17 +29,20 @@ def connector_scan(spark: SparkSession, options: Mapping[str, str], connector: s
     return scan
 
 
-def extract_collections(scan: Scan) -> dict[Entity, DataFrame]:
+def extract_collections(spark: SparkSession, scan: Scan) -> dict[Entity, DataFrame]:
     """The collections that have documents, with ``seq`` counting each one's documents from 1 as they arrived.
 
     A source that knows its own arrival order gives it as ``seq``. Otherwise the object ids decide, which
     begin with the time of insertion. A document that a scan meets twice counts once.
     """
-    extracted = {}
-    for entity in ENTITIES:
+
+    def extract(entity: Entity) -> DataFrame | None:
         documents = scan(entity)
-        if documents is not None and not documents.isEmpty():
-            order = "seq" if "seq" in documents.columns else "object_id"
-            counted = numbered(documents.dropDuplicates([order]), [], [order], "_number").drop("seq")
-            extracted[entity] = counted.withColumnRenamed("_number", "seq")
-    return extracted
+        if documents is None or documents.isEmpty():
+            return None
+        order = "seq" if "seq" in documents.columns else "object_id"
+        counted = numbered(documents.dropDuplicates([order]), [], [order], "_number")
+        return counted.drop("seq").withColumnRenamed("_number", "seq")
+
+    extracted = run_together(spark, [partial(extract, entity) for entity in ENTITIES])
+    return {entity: documents for entity, documents in zip(ENTITIES, extracted) if documents is not None}

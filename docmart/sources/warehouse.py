@@ -3,7 +3,7 @@
 Parquet cannot be updated in place, and overwriting a folder loses its rows if the write fails. So every
 write is an ordinary Spark write into a new folder, and a small numbered JSON file then lists the folders
 that make up each table. Until that file exists, readers see the earlier tables. No file is ever
-overwritten or deleted; folders that the latest list no longer names are left to a retention policy.
+overwritten or deleted; ``superseded_folders`` tells a retention policy what it may remove.
 """
 
 from __future__ import annotations
@@ -51,6 +51,9 @@ class Tables:
     def names(self) -> list[str]:
         return sorted(self._tables)
 
+    def listing(self) -> dict:
+        return {"tables": self._tables, "progress": self.progress}
+
     def folders(self, name: str) -> list[str]:
         """Every folder that the table needs."""
         return self._tables[name]["folders"] + self._tables[name]["patches"]
@@ -110,9 +113,10 @@ class Transaction(Tables):
             self._tables[name] = table | {"folders": [*table["folders"], self._write(name, rows)]}
 
     def patch(self, name: str, rows: DataFrame, keys: list[str], cleared: DataFrame | None = None) -> DataFrame:
-        """Replace the rows that have the same ``keys`` as any of ``rows``, writing only those, and return them as written.
+        """Put ``rows`` in place of those with the same ``keys``, and return them as written.
 
-        Keys in ``cleared`` lose their rows even if ``rows`` has none for them. Null is a key.
+        No other row is rewritten. Keys in ``cleared`` lose their rows even if ``rows`` has none for
+        them. Null is a key.
         """
         self.create(name, rows.schema)
         table = self._tables[name]
@@ -139,8 +143,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
         self._files = Files(spark)
+        self.root = self._files.absolute(root)
         # Spark's default encoding of times has no statistics, so filters on time could skip nothing.
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
@@ -157,20 +161,42 @@ class Warehouse:
         transaction = Transaction(self.spark, begun, self.root)
         yield transaction
         with _COMMITTING:
-            latest = self._latest()
-            merged = {
-                "tables": _merge(begun["tables"], transaction._tables, latest["tables"]),
-                "progress": _merge(begun["progress"], transaction.progress, latest["progress"]),
-            }
-            if latest | merged != latest:
-                version = latest["version"] + 1
-                listing = json.dumps({"version": version} | merged, indent=1)
-                self._files.create_text(f"{self.root}/_versions/{version:012d}.json", listing)
+            while not self._commit(begun, transaction.listing()):
+                pass
+
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that the warehouse wrote and that none of its last ``keep_versions`` states needs."""
+        if keep_versions < 1:
+            raise ValueError("The present state must be kept.")
+        listings = [self._listing(version) for version in range(self._latest()["version"], 0, -1)]
+        states = [Tables(self.spark, listing) for listing in listings]
+        needs = [{folder for name in state.names for folder in state.folders(name)} for state in states]
+        unused = set().union(*needs[keep_versions:]).difference(*needs[:keep_versions])
+        return sorted(folder for folder in unused if folder.startswith(f"{self.root}/") and self._files.exists(folder))
+
+    def _commit(self, begun: dict, ours: dict) -> bool:
+        """Add our changes to the latest state. False if another process took the next version first."""
+        latest = self._latest()
+        merged = {part: _merge(begun[part], entries, latest[part]) for part, entries in ours.items()}
+        if latest | merged != latest:
+            version = latest["version"] + 1
+            text = json.dumps({"version": version} | merged, indent=1)
+            try:
+                self._files.create_text(self._listing_path(version), text)
+            except FileExistsError:
+                return False
+        return True
 
     def _latest(self) -> dict:
         path = self._files.last_match(f"{self.root}/_versions/*.json")
         return json.loads(self._files.read_text(path)) if path else {"version": 0, "tables": {}, "progress": {}}
 
+    def _listing(self, version: int) -> dict:
+        return json.loads(self._files.read_text(self._listing_path(version)))
+
+    def _listing_path(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:012d}.json"
+
 
 def _entry(schema: T.StructType, folders: list[str], file_format: str = "parquet") -> dict:
     return {"format": file_format, "folders": folders, "keys": [], "patches": [], "schema": schema.jsonValue()}

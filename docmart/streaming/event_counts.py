@@ -8,42 +8,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from docmart.functions.predicates import present
+from docmart.operators.joins import join_on
+from docmart.session import checkpointed, session_settings
 from docmart.sources.warehouse import Transaction, Warehouse
 from docmart.streaming import runner
 
 EVENT_COUNTS = "event_counts"
 
+_WINDOW = ["window_start", "window_end", "event_type"]
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """A stream of events without its retries.
+
+    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a storm of retries does
+    not land in one task. An event is new if all its deliveries carry the time of one and the same batch.
+    """
+    identity = ("event_id", "timestamp", "event_type")
+    return (
+        events.filter(present("event_id", "timestamp"))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*identity)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .filter("is_new")
+        .select(*identity)
+    )
+
+
 def window_counts(events: DataFrame) -> DataFrame:
-    """Events of each type in one-hour windows that begin every 15 minutes. Retries count once."""
+    """Events of each type in one-hour windows that begin every 15 minutes."""
     return (
-        events.select("event_id", "timestamp", "event_type")
-        .dropna(subset=["event_id", "timestamp"])
-        .dropDuplicates()
-        .groupBy(F.window("timestamp", "1 hour", "15 minutes"), "event_type")
+        events.groupBy(F.window("timestamp", "1 hour", "15 minutes"), "event_type")
         .count()
         .select("window.start", "window.end", "event_type", "count")
-        .toDF("window_start", "window_end", "event_type", "events")
+        .toDF(*_WINDOW, "events")
     )
 
 
 def count_events(
-    warehouse: Warehouse, events: DataFrame, max_lateness: str | None = None, trigger: Mapping = runner.UNTIL_CAUGHT_UP
+    warehouse: Warehouse,
+    events: DataFrame,
+    max_lateness: str | None = None,
+    state_partitions: int | None = None,
+    trigger: Mapping = runner.UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keep ``event_counts`` current, writing after each batch only the windows that it changed.
 
     By default no event is too late, so the state remembers every event; it is kept on disk unless the
     session names a state store. A ``max_lateness`` such as '30 days' bounds it and ignores older events.
+    The first start fixes ``state_partitions`` for good, by default at the session's shuffle partitions.
     """
-    settings = warehouse.spark.conf
-    settings.set(_STATE_STORE, settings.get(_STATE_STORE, _ON_DISK))
+    settings = {_STATE_STORE: events.sparkSession.conf.get(_STATE_STORE, _ON_DISK)}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     if max_lateness:
         events = events.withWatermark("timestamp", max_lateness)
+    with session_settings(events.sparkSession, settings):
+        return runner.start(warehouse, EVENT_COUNTS, first_deliveries(events), _add_to_counts, trigger)
 
-    def apply(transaction: Transaction, counts: DataFrame) -> None:
-        transaction.patch(EVENT_COUNTS, counts, ["window_start", "event_type"])
 
-    return runner.start(warehouse, EVENT_COUNTS, window_counts(events), apply, trigger)
+def _add_to_counts(transaction: Transaction, new_events: DataFrame) -> None:
+    added = checkpointed(window_counts(new_events))
+    transaction.create(EVENT_COUNTS, added.schema)
+    stored = join_on(transaction.read(EVENT_COUNTS), added, _WINDOW, "left_semi")
+    transaction.patch(EVENT_COUNTS, stored.union(added).groupBy(_WINDOW).agg(F.sum("events").alias("events")), _WINDOW)

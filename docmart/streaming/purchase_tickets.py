@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from docmart.functions.predicates import present
 from docmart.functions.shop import has_purchase
 from docmart.functions.times import HOUR, hour_number, shifted
 from docmart.operators.combine import union_all
@@ -34,10 +35,9 @@ def match_streams(
     warehouse: Warehouse, tickets: DataFrame, sessions: DataFrame, trigger: Mapping = runner.UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep ``tickets_after_purchase`` current. Every version counts, and either side may come first."""
-    both = union_all(
-        [_moments(tickets, "ticket_id", "created_at"), _moments(sessions.filter(has_purchase()), "session_id", "start_time")]
-    )
-    return runner.start(warehouse, TICKETS_AFTER_PURCHASE, both, _apply, trigger)
+    raised = _moments(tickets, "ticket_id", "created_at")
+    begun = _moments(sessions.filter(has_purchase()), "session_id", "start_time")
+    return runner.start(warehouse, TICKETS_AFTER_PURCHASE, union_all([raised, begun]), _apply, trigger)
 
 
 def matches(tickets: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -54,7 +54,8 @@ def matches(tickets: DataFrame, purchases: DataFrame) -> DataFrame:
     )
     # At equal times sessions come first, having no ticket id.
     order = ["time", "ticket_id", "session_id"]
-    walked = running(timeline, ["user_id"], order, sessions=total(F.col("change")), latest_start=highest(F.col("start")))
+    measures = {"sessions": total(F.col("change")), "latest_start": highest(F.col("start"))}
+    walked = running(timeline, ["user_id"], order, **measures)
     hits = checkpointed(walked.filter(F.col("ticket_id").isNotNull() & (F.col("sessions") > 0)))
     per_ticket = hits.groupBy("ticket_id").agg(
         F.count("*").alias("hits"), F.max("sessions").alias("sessions"), F.max("latest_start").alias("latest_start")
@@ -66,7 +67,8 @@ def matches(tickets: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def _moments(documents: DataFrame, key: str, time: str) -> DataFrame:
-    return documents.select(key, "user_id", F.col(time).alias("time"), hour_number(time).alias("hour")).dropna()
+    complete = documents.filter(present(key, "user_id", time))
+    return complete.select(key, "user_id", F.col(time).alias("time"), hour_number(time).alias("hour"))
 
 
 def _with_neighbour_hour(moments: DataFrame, direction: int) -> DataFrame:
@@ -75,6 +77,7 @@ def _with_neighbour_hour(moments: DataFrame, direction: int) -> DataFrame:
 
 
 def _near(moments: DataFrame, others: DataFrame, direction: int) -> DataFrame:
+    """The moments whose user has one of ``others`` in the same hour, or one hour against ``direction``."""
     return lookup(moments, _with_neighbour_hour(others.select(_CELL), direction).distinct(), _CELL, "left_semi")
 
 
@@ -110,6 +113,7 @@ def _open_and_close(purchases: DataFrame) -> DataFrame:
 
 def _distinct_sessions(hits: DataFrame, purchases: DataFrame) -> DataFrame:
     """Count by a join, for the rare tickets whose versions differ in owner or time and match in more than one."""
-    spans = hits.groupBy("ticket_id", *_CELL).agg(shifted(F.min("time"), -HOUR).alias("since"), F.max("time").alias("until"))
-    met = _with_neighbour_hour(spans, -1).join(purchases, _CELL).filter(F.col("time").between(F.col("since"), F.col("until")))
+    spans = hits.groupBy("ticket_id", *_CELL).agg(F.min("time").alias("first"), F.max("time").alias("last"))
+    in_reach = F.col("time").between(shifted("first", -HOUR), F.col("last"))
+    met = _with_neighbour_hour(spans, -1).join(purchases, _CELL).filter(in_reach)
     return met.groupBy("ticket_id").agg(F.count_distinct("session_id").alias("distinct_sessions"))

@@ -69,7 +69,9 @@ def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     warehouse = data.new_warehouse()
     events = data.documents(EVENTS).select("seq", "event_id", "timestamp", "event_type")
-    backfill([events], partial(event_counts.count_events, warehouse))
+    # The state is about as large as the input, so it gets as many partitions, and at least one for each core.
+    partitions = max(events.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    backfill([events], partial(event_counts.count_events, warehouse, state_partitions=partitions))
     return warehouse.read(event_counts.EVENT_COUNTS)
 
 

@@ -16,14 +16,15 @@ from docmart.sources.warehouse import Transaction, Warehouse
 # Work off what has landed, then stop. Pass {"processingTime": "5 minutes"} instead to keep running.
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
-# A backlog is worked off in batches of at most this size, so that a failure repeats little work.
-BYTES_PER_BATCH = 256 * 1024**3
 
+def landed_files(
+    spark: SparkSession, folder: str, schema: T.StructType, file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """The rows of the files that land in ``folder``, as a stream.
 
-def landed_files(spark: SparkSession, folder: str, schema: T.StructType, file_format: str = "parquet") -> DataFrame:
-    """The rows of the files that land in ``folder``, as a stream."""
-    reader = spark.readStream.format(file_format).schema(schema)
-    return reader.options(maxBytesPerTrigger=BYTES_PER_BATCH, timeZone="UTC").load(folder)
+    A batch takes all that has landed, unless an option such as ``maxBytesPerTrigger`` limits it.
+    """
+    return spark.readStream.format(file_format).schema(schema).options(timeZone="UTC", **options).load(folder)
 
 
 def start(

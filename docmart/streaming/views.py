@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmart.entities import REVIEWS, TICKETS, WAITING_STATUSES
+from docmart.functions.predicates import present
 from docmart.functions.shop import is_open
 from docmart.functions.times import HOUR, shifted
 from docmart.plans.marts import SUPPORT_MART, refresh_groups, refresh_users, support_efficiency
@@ -58,7 +59,7 @@ def overdue_tickets(transaction: Transaction, change: Change) -> None:
     The clock is the latest update in any document so far. As it moves on, tickets join the list without
     a document of their own; a filter on their update time finds them, which the scan can use to skip files.
     """
-    newest = change.documents.dropna(subset=[TICKETS.key]).agg(F.unix_micros(F.max("updated_at"))).first()[0]
+    newest = change.documents.filter(present(TICKETS.key)).agg(F.unix_micros(F.max("updated_at"))).first()[0]
     earlier_clock = transaction.progress.get(_CLOCK)
     clock = max((micros for micros in (earlier_clock, newest) if micros is not None), default=None)
     transaction.progress[_CLOCK] = clock

@@ -9,12 +9,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import types as T
 
-from docmart.entities import DEVICES, ENTITIES, Entity
+from docmart.entities import DEVICES, ENTITIES, SESSIONS, Entity
 from docmart.sources.warehouse import Warehouse
 from tests.helpers import assert_rows, dataset, rows
 
 ENTITY_OF = {entity.collection: entity for entity in ENTITIES}
-KINDS = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
+KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+KINDS |= {int: "number", float: "number"}
+TIME_FORM = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?([+-]\d\d:\d\d)?"
 
 
 def parse(text: str | None, wanted: type | tuple[type, ...] = dict):
@@ -39,7 +41,7 @@ def text(value: object) -> str | None:
 
 
 def time(value: object) -> datetime | None:
-    if not isinstance(value, str) or not re.fullmatch(r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?([+-]\d\d:\d\d)?", value):
+    if not isinstance(value, str) or not re.fullmatch(TIME_FORM, value):
         return None
     try:
         moment = datetime.fromisoformat(value)
@@ -80,7 +82,10 @@ def table_row(entity: Entity, document: dict) -> dict:
         "rating": rating(document.get("rating")),
         "review_text": text(document.get("review_text")) or None,
     }
-    return {column.name: special.get(column.name, _typed(document.get(column.name), column.dataType)) for column in entity.columns}
+    return {
+        column.name: special.get(column.name, _typed(document.get(column.name), column.dataType))
+        for column in entity.columns
+    }
 
 
 def upsert(arrivals: Iterable[dict], key: str, updated: Iterable[str]) -> list[dict]:
@@ -96,6 +101,11 @@ def current(data_dir: str, entity: Entity) -> list[dict]:
     return upsert(sorted(dataset(data_dir, entity.dataset), key=lambda row: row["seq"]), entity.key, entity.updated)
 
 
+def paths(data_dir: str) -> list[list[str]]:
+    """The pages of each session's last version, without nulls."""
+    return [[page for page in row["pages_visited"] or [] if page is not None] for row in current(data_dir, SESSIONS)]
+
+
 def readable_lines(data_dir: str) -> Iterator[tuple[int, str, dict]]:
     """(line id, collection, document) for each export line that is one JSON object, in arrival order."""
     for line in sorted(dataset(data_dir, "export_lines"), key=lambda row: row["line_id"]):

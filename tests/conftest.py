@@ -6,10 +6,13 @@ from pathlib import Path
 import pytest
 
 from docmart.operators import graph, joins
-from docmart.session import create_session
+from docmart.session import create_session, session_settings
 from docmart.sources.warehouse import Warehouse
 from tests import odd_shop
-from tests.helpers import session_settings, write_data_folder
+from tests.helpers import write_data_folder
+
+# On tiny tables the optimising compiler costs more time than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -18,8 +21,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # On tiny tables the optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with a half-hour offset and summer time exposes any reliance on the session's zone.

@@ -9,18 +9,24 @@ import json
 import random
 from datetime import datetime, timedelta
 
-from docmart.entities import DEVICE_FLAGS, ENTITIES, RECOMMENDATIONS, SESSIONS, TICKETS, Entity
+from docmart.entities import DEVICE_FLAGS, ENTITIES, MODERATION_STATUSES, RECOMMENDATIONS, SESSIONS, TICKETS, Entity
 from tests.helpers import utc
 
 PAGES = ["/home", "/products", "/products/1", "/cart", "/checkout"]
-OTHER_PAGES = ["/products/2", "/products/02", "/products/3", "/products/7\n", "/products/٣", "/Home", "", "/🎁", "/Ａ", None]
+OTHER_PAGES = [f"/products/{ending}" for ending in ("2", "02", "3", "7\n", "٣")] + ["/Home", "", "/🎁", "/Ａ", None]
 PAYLOADS = [
     *["/home", "", " ", "42", "true", "null", '"quoted"', "{bad}", "[1] [2]", "[1],[2]", "[1]]", '[1],"end"]', None],
     *["{}", "[]", '\t{"page": "/help"}\n', '{"page": "/a", "page": "/b"}', '{"page": 7}', '{"Page": "/a"}', "[NaN]"],
-    *['{"page": null, "x": {"y": [null]}}', '{"page": "\\/\\u0436"}', "{'page': '/a'}", '{"page": "/a",}', '{"a": 1} x'],
+    *['{"page": null, "x": {"y": [null]}}', '{"page": "\\/\\u0436"}', "{'page': '/a'}", '{"page": "/a",}'],
+    '{"a": 1} x',
 ]
 RATINGS = ["1", "3", "5", " 4", "+5", "05", "2\t", "-1", "9", "4.7", "5.0", "n/a", "", "99999999999", "٣", "1_0", None]
 JUNK_TIMES = ["", "unknown", "2024-02-30 10:00:00", "2024-03-10 24:00:00", "2024-03-10T10:00:00", "2024-03-10", 17, []]
+EXTRA_MEMBERS = [
+    {"a": {"b": {"c": {"d": {"e": {"f": [{"g": 1}]}}}}}, "client": "kiosk"},
+    {"a.b": 1, "a": {"b": 2, "": {}}, "client": {"app": {"name": "kiosk", "build": 7}, "screen": None}},
+    {"User_Id": "{", "client": {"screen": {"width": 640}, "consent": {"ads": False, "topics": [None]}}},
+]
 # Days around the models' cut-off dates, a leap day, and the night on which North America's clocks jump.
 DAYS = ["2024-01-28", "2024-02-09", "2024-02-29", "2024-03-10", "2024-03-10", "2024-03-31", "2024-04-02"]
 
@@ -73,7 +79,7 @@ class _Shop:
             "recommended_products": lambda: self.list_of(lambda: self.code("prod", 6)),
             "review_text": lambda: self.pick("Fine.", "Ужасно!\n", "", " ", None),
             "rating": lambda: self.pick(*RATINGS),
-            "moderation_status": lambda: self.pick("pending", "approved", "approved", "rejected", "flagged", "a/b", "", None),
+            "moderation_status": lambda: self.pick(*MODERATION_STATUSES, "approved", "a/b", "", None),
             "flags": lambda: self.list_of(lambda: self.pick("spam", "profanity", None), 3),
         }
         if field in DEVICE_FLAGS:
@@ -82,7 +88,8 @@ class _Shop:
 
     def documents(self, entity: Entity) -> list[dict]:
         made = [
-            {"seq": 3 * place - 20, "object_id": f"{place:024x}"} | {name: self.value(name) for name in entity.fields.names}
+            {"seq": 3 * place - 20, "object_id": f"{place:024x}"}
+            | {name: self.value(name) for name in entity.fields.names}
             for place in range(240)
         ]
         delivered = made + self.random.sample(made, 30)
@@ -97,17 +104,18 @@ class _Shop:
         for name in entity.fields.names:
             value = self.value(name)
             if isinstance(value, datetime):
-                value = self.pick(_time_text(value), _time_text(value), _time_text(value) + "-03:30", self.pick(*JUNK_TIMES))
+                text = _time_text(value)
+                value = self.pick(text, text, text + "-03:30", self.pick(*JUNK_TIMES))
             if self.random.random() < (0.5 if name in ("details", "rating") else 0.1):
                 value = self.pick(404, 4.7, -1.5, 10**11, True, False, [5, None, "x"], {"page": "/a"}, {})
             document[name] = value
         document = {name: value for name, value in document.items() if self.random.random() > 0.05}
-        extras = [{"a": {"b": {"c": {"d": {"e": {"f": [{"g": 1}]}}}}}}, {"a.b": 1, "a": {"b": 2, "": {}}}, {"User_Id": "{"}]
-        text = json.dumps(document | self.pick({}, {}, *extras), ensure_ascii=self.pick(True, False))
+        text = json.dumps(document | self.pick({}, {}, *EXTRA_MEMBERS), ensure_ascii=self.pick(True, False))
         return self.pick(*[text] * 5, f'{{"{entity.key}": "overridden", {text[1:]}')
 
     def damaged(self, text: str) -> str:
-        return self.pick(*[text] * 14, f" \n{text}\t", text[:-2], text + text, text + "]", f"[{text}]", "", "null", "{}")
+        broken = [text[:-2], text + text, text + "]", f"[{text}]", "", "null"]
+        return self.pick(*[text] * 14, f" \n{text}\t", *broken, "{}")
 
     def export_line(self, line_id: int) -> dict:
         entity = self.pick(*ENTITIES)
@@ -116,7 +124,8 @@ class _Shop:
 
     def bundle(self, bundle_id: int) -> dict:
         def listed(entity: Entity) -> str:
-            elements = [self.pick(*[self.loose_document(entity)] * 9, "null", "7") for _ in range(self.random.randint(0, 5))]
+            count = self.random.randint(0, 5)
+            elements = [self.pick(*[self.loose_document(entity)] * 9, "null", "7") for _ in range(count)]
             return self.pick(*[f"[{', '.join(elements)}]"] * 9, "null", self.loose_document(entity))
 
         members = [f'"{entity.collection}": {listed(entity)}' for entity in self.random.choices(ENTITIES, k=4)]

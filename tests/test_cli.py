@@ -26,7 +26,8 @@ def test_from_seeding_to_publishing(spark, run, warehouse, tmp_path, capsys):
     assert warehouse.read(AUDIT_LOG).count() == 4
 
     streamed = Warehouse(spark, str(tmp_path / "streamed"))
-    run("stream", "--table", TICKETS.table, "--source", collection_path(source, TICKETS), "--warehouse", streamed.root, *as_of)
+    landing = collection_path(source, TICKETS)
+    run("stream", "--table", TICKETS.table, "--source", landing, "--warehouse", streamed.root, *as_of)
     assert_rows(streamed.read(SUPPORT_MART), rows(warehouse.read(SUPPORT_MART)))
 
     run("lay-out", *target, "--destination", tmp_path / "copies")
@@ -34,8 +35,9 @@ def test_from_seeding_to_publishing(spark, run, warehouse, tmp_path, capsys):
 
     database, settings = jdbc.in_process_database(spark), tmp_path / "database.json"
     settings.write_text(json.dumps({"url": database.url}))
-    run("publish", "--table", REVIEWS.table, *target, "--settings", settings)
+    run("publish", REVIEWS.table, ACTIVITY_MART, *target, "--settings", settings)
     assert jdbc.read_table(spark, database, REVIEWS.table, "rating").count() == 160
+    assert_rows(jdbc.read_table(spark, database, ACTIVITY_MART, "session_count"), rows(warehouse.read(ACTIVITY_MART)))
 
     capsys.readouterr()
     run("show", *target)

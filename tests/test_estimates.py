@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from docmart.analytics import estimates, queries
-from docmart.entities import SESSIONS
 from tests import by_hand
 from tests.helpers import dataset, rows
 
@@ -59,7 +58,7 @@ def assert_frequent_pages(result, visits):
 
 
 def test_approx_frequent_pages(spark, data_dir):
-    pages = [page for row in by_hand.current(data_dir, SESSIONS) for page in row["pages_visited"] or [] if page is not None]
+    pages = [page for path in by_hand.paths(data_dir) for page in path]
     assert_frequent_pages(queries.approx_frequent_pages(spark, data_dir), Counter(pages))
 
 

@@ -54,8 +54,13 @@ def test_dates_and_hours_are_those_of_utc(check):
 
 def test_whole_days_count_periods_and_not_midnights(check):
     as_of = times.instant(datetime(2024, 1, 10, 1))
-    cases = [("2024-01-09 23:00", 0), ("2024-01-01 01:00", 9), ("2024-01-01 01:00:00.000001", 8), ("2024-01-11 13:00", -1)]
-    check(lambda time: times.whole_days_between(time, as_of), "timestamp", [(utc(text), days) for text, days in cases])
+    cases = [
+        (utc("2024-01-09 23:00"), 0),
+        (utc("2024-01-01 01:00"), 9),
+        (utc("2024-01-01 01:00:00.000001"), 8),
+        (utc("2024-01-11 13:00"), -1),
+    ]
+    check(lambda time: times.whole_days_between(time, as_of), "timestamp", cases)
 
 
 def test_rounded_quotient_rounds_once_and_halves_away_from_zero(check):

@@ -6,16 +6,11 @@ import numpy as np
 import pytest
 
 from docmart.analytics import navigation, queries
-from docmart.entities import SESSIONS
 from docmart.operators.graph import connected_components
 from tests import by_hand
 from tests.helpers import assert_rows, frame, rows
 
 
-def paths_in(data_dir):
-    return [[page for page in row["pages_visited"] or [] if page is not None] for row in by_hand.current(data_dir, SESSIONS)]
-
-
 def as_sessions(spark, paths):
     return frame(spark, "session_id bigint, pages_visited array<string>", enumerate(paths))
 
@@ -53,7 +48,7 @@ def expected_reach(paths):
 
 
 def test_page_importance(spark, data_dir):
-    assert_exact_page_rank(queries.page_importance(spark, data_dir), paths_in(data_dir))
+    assert_exact_page_rank(queries.page_importance(spark, data_dir), by_hand.paths(data_dir))
 
 
 def test_page_importance_with_a_trap_a_chain_and_dead_ends(spark):
@@ -62,7 +57,7 @@ def test_page_importance_with_a_trap_a_chain_and_dead_ends(spark):
 
 
 def test_checkout_reach_probability(spark, data_dir):
-    assert_rows(queries.checkout_reach_probability(spark, data_dir), expected_reach(paths_in(data_dir)))
+    assert_rows(queries.checkout_reach_probability(spark, data_dir), expected_reach(by_hand.paths(data_dir)))
 
 
 def test_fewest_clicks_go_on_beyond_the_ten_moves(spark):

@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 
 from docmart.analytics.queries import event_page_traffic
-from docmart.entities import ENTITIES, EVENTS, REVIEWS, SESSIONS
+from docmart.entities import EVENTS, REVIEWS, SESSIONS
 from docmart.plans import exports, feed_loads, queries
 from docmart.plans.quarantine import quarantine_table
 from docmart.quality.queries import schema_drift_report
@@ -20,7 +20,8 @@ from tests.helpers import assert_rows, column, contents, dataset, rows
 
 
 def lines_of(data_dir, entity):
-    return [(line, document) for line, collection, document in by_hand.readable_lines(data_dir) if collection == entity.collection]
+    lines = by_hand.readable_lines(data_dir)
+    return [(line, document) for line, collection, document in lines if collection == entity.collection]
 
 
 def fields_of(document, prefix=""):
@@ -63,7 +64,8 @@ def test_normalize_mixed_payloads(spark, data_dir):
 
 
 def test_read_export_sessions(spark, data_dir):
-    expected = [(line, *by_hand.table_row(SESSIONS, document).values()) for line, document in lines_of(data_dir, SESSIONS)]
+    lines = lines_of(data_dir, SESSIONS)
+    expected = [(line, *by_hand.table_row(SESSIONS, document).values()) for line, document in lines]
     assert_rows(queries.read_export_sessions(spark, data_dir), expected)
 
 
@@ -92,13 +94,28 @@ def test_flatten_documents(spark, data_dir):
     assert_rows(with_canonical_json(rows(queries.flatten_documents(spark, data_dir)), "list_json"), expected)
 
 
+def test_flatten_session_clients(spark, data_dir):
+    paths = ("app.name", "app.build", "screen.width", "consent.ads", "consent.topics")
+    expected = []
+    for line, document in lines_of(data_dir, SESSIONS):
+        if isinstance(document.get("client"), dict):
+            name, build, *rest = map(dict(fields_of(document["client"])).get, paths)
+            expected.append((line, by_hand.text(document.get("session_id")), name, by_hand.text(build), *rest))
+    result = queries.flatten_session_clients(spark, data_dir)
+    assert result.columns[2:] == ["client_" + path.replace(".", "_") for path in paths]
+    assert_rows(result, expected)
+
+
 def test_schema_drift_report(spark, data_dir):
     readable, holders = Counter(), defaultdict(set)
     for line, collection, document in by_hand.readable_lines(data_dir):
         readable[collection] += 1
         for path, value in fields_of(document):
             holders[collection, path, KINDS[type(value)]].add(line)
-    expected = [(*field, len(lines), len(lines) / readable[field[0]], min(lines), max(lines)) for field, lines in holders.items()]
+    expected = [
+        (*field, len(lines), len(lines) / readable[field[0]], min(lines), max(lines))
+        for field, lines in holders.items()
+    ]
     assert_rows(schema_drift_report(spark, data_dir), expected)
 
 
@@ -157,8 +174,9 @@ def expected_bundle_log(data_dir):
     documents = Counter(bundle for found in arrivals for bundle, _ in found)
     inserted = Counter(found[0][0] for found in arrivals)
     bodies = dict(sorted((row["bundle_id"], row["body"]) for row in dataset(data_dir, "staged_bundles")))
+    statuses = {bundle: "FAILED" if by_hand.parse(body) is None else "LOADED" for bundle, body in bodies.items()}
     return [
-        (bundle, "FAILED" if by_hand.parse(bodies[bundle]) is None else "LOADED", documents[bundle], inserted[bundle], after)
+        (bundle, statuses[bundle], documents[bundle], inserted[bundle], after)
         for bundle, after in zip(bodies, accumulate(inserted[bundle] for bundle in bodies))
     ]
 
@@ -169,16 +187,16 @@ def test_resume_staged_loads(spark, data_dir):
 
 def test_bundles_survive_a_failure_and_a_restart(spark, odd_dir, warehouse, monkeypatch):
     bundles = DataFolder(spark, odd_dir).bundles()
-    feed_loads.load_waiting_bundles(warehouse, bundles, bundles_per_load=7, max_loads=1)
+    feed_loads.load_waiting_bundles(warehouse, bundles, loads=5, stop_after=1)
     after_first_load = contents(warehouse)
-    assert len(after_first_load[feed_loads.BUNDLE_LOG]) == 7
+    assert len(after_first_load[feed_loads.BUNDLE_LOG]) == 10
 
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
         broken.setattr(feed_loads, "_log_rows", lambda *_: 1 / 0)
         feed_loads.load_waiting_bundles(warehouse, bundles)
     assert contents(warehouse) == after_first_load
 
-    feed_loads.load_waiting_bundles(warehouse, bundles, bundles_per_load=25)
+    feed_loads.load_waiting_bundles(warehouse, bundles, loads=2)
     assert_rows(warehouse.read(feed_loads.BUNDLE_LOG), expected_bundle_log(odd_dir))
     assert_tables_hold(warehouse, by_hand.bundled_documents(odd_dir))
 
@@ -191,8 +209,8 @@ def test_bundle_files_load_in_the_order_of_their_numbers(spark, tmp_path, wareho
     folder = tmp_path / "staged"
     folder.mkdir()
     for number, status in ((9, "open"), (10, "closed")):
-        bundle = {"SupportTickets": [{"ticket_id": "t1", "status": status, "user_id": f"u{number}"}, {"status": status}]}
-        (folder / f"v2-bundle-{number}.json").write_text(json.dumps(bundle, indent=2))
+        tickets = [{"ticket_id": "t1", "status": status, "user_id": f"u{number}"}, {"status": status}]
+        (folder / f"v2-bundle-{number}.json").write_text(json.dumps({"SupportTickets": tickets}, indent=2))
     # A file cut off on purpose.
     (folder / "v2-bundle-11.json").write_text('{"SupportTickets": [{"ticket_id": "t2"}')
 

@@ -1,6 +1,5 @@
 from datetime import date
 from itertools import groupby
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,12 +9,12 @@ from docmart.plans import layouts
 from docmart.plans.tables import loaded_table
 from docmart.sources.data_folder import DataFolder
 from docmart.sources.warehouse import Warehouse
-from tests.helpers import assert_rows, dataset, frame, rows
+from tests.helpers import assert_rows, dataset, frame, local_path, rows
 
 
 def files_of(warehouse, entity):
     (folder,) = warehouse.tables().folders(entity.table)
-    return sorted(Path(folder).rglob("*.parquet"))
+    return sorted(local_path(folder).rglob("*.parquet"))
 
 
 def values_in(file, name):

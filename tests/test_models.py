@@ -38,7 +38,8 @@ def test_predict_purchase(spark, data_dir, sample_dir):
     for row in dataset(data_dir, "stored_sessions"):
         purchased = None if row["actions"] is None else "purchase" in row["actions"]
         if row["start_time"]:
-            expected.append((row["session_id"], purchased, purchased is not None and before(row["start_time"], "2024-02-15")))
+            in_training = purchased is not None and before(row["start_time"], "2024-02-15")
+            expected.append((row["session_id"], purchased, in_training))
     result = rows(queries.predict_purchase(spark, data_dir))
     assert_rows(without(result, "probability"), expected)
     assert all(0 <= row["probability"] <= 1 for row in result)
@@ -63,7 +64,8 @@ def test_purchase_chances_do_not_look_at_what_happens_later(spark, odd_dir):
 
 def test_predict_review_rejection(spark, data_dir, sample_dir):
     reviews = {row["review_id"]: row for row in by_hand.current(data_dir, REVIEWS)}
-    outcomes = {key: {"rejected": True, "approved": False}.get(row["moderation_status"]) for key, row in reviews.items()}
+    decisions = {"rejected": True, "approved": False}
+    outcomes = {key: decisions.get(row["moderation_status"]) for key, row in reviews.items()}
     expected = [
         (key, rejected, rejected is not None and before(reviews[key]["submitted_at"], "2024-03-15"))
         for key, rejected in outcomes.items()
@@ -80,7 +82,9 @@ def test_predict_review_rejection(spark, data_dir, sample_dir):
 def test_predict_ticket_issue(spark, data_dir, sample_dir):
     tickets = {row["ticket_id"]: row for row in dataset(data_dir, "stored_tickets")}
     known = {key: row["issue_type"] for key, row in tickets.items() if row["issue_type"] in ISSUE_TYPES}
-    expected = [(key, known.get(key), key in known and before(row["created_at"], "2024-02-10")) for key, row in tickets.items()]
+    expected = [
+        (key, known.get(key), key in known and before(row["created_at"], "2024-02-10")) for key, row in tickets.items()
+    ]
     result = rows(queries.predict_ticket_issue(spark, data_dir))
     assert_rows(without(result, "predicted_issue"), expected)
 
@@ -90,7 +94,8 @@ def test_predict_ticket_issue(spark, data_dir, sample_dir):
         by_text[next(questions, None)].add(predicted[key])
     assert all(len(issues) == 1 and issues <= set(ISSUE_TYPES) for issues in by_text.values())
     if data_dir == sample_dir:
-        assert mean(predicted[key] == known[key] for key in known if since(tickets[key]["created_at"], "2024-02-10")) >= 0.7
+        held_out = [key for key in known if since(tickets[key]["created_at"], "2024-02-10")]
+        assert mean(predicted[key] == known[key] for key in held_out) >= 0.7
 
 
 def test_issue_types_that_training_lacks_are_never_suggested(spark):
@@ -147,7 +152,8 @@ def test_user_segments(spark, data_dir, sample_dir):
     if data_dir == sample_dir:
         points = np.log1p([list(row.values())[1:5] for row in result])
         points = (points - points.mean(axis=0)) / points.std(axis=0)
-        distances = np.stack([((points - points[segment == number].mean(axis=0)) ** 2).sum(axis=1) for number in range(4)])
+        centres = [points[segment == number].mean(axis=0) for number in range(4)]
+        distances = np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
         assert min(sizes) > 0
         assert np.mean(distances.argmin(axis=0) == segment) >= 0.98
         assert distances[segment, np.arange(len(segment))].sum() <= 0.5 * (points**2).sum()

@@ -13,7 +13,7 @@ from tests.helpers import assert_rows, column, frame, rows, utc
 from tests.odd_shop import PAYLOADS
 
 # Scraps of JSON that are glued together at random, to make text that is mostly broken.
-SCRAPS = ["[", "]", "{", "}", ",", ":", " ", "\n", "1", "-", '"', "\\", '"a"', '"a":', "[1]", '{"a":1}', "null", "//", "é"]
+SCRAPS = [*'[]{},: \n1-"\\', '"a"', '"a":', "[1]", '{"a":1}', "null", "//", "é"]
 
 
 def assert_normalized_like_python(spark, texts):
@@ -33,7 +33,8 @@ def test_json_is_judged_as_strictly_as_python_judges_it(spark, random):
 
 
 def test_typed_values_become_json_with_their_nulls(spark):
-    typed = frame(spark, "entries array<struct<a:int>>, flag boolean, number double", [([{"a": None}, None], True, 0.5)])
+    schema = "entries array<struct<a:int>>, flag boolean, number double"
+    typed = frame(spark, schema, [([{"a": None}, None], True, 0.5)])
     for name in typed.columns:
         typed = normalize.normalize_json(typed, name)
     assert_rows(typed, [('[{"a":null},null]', "true", "0.5")])

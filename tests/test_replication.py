@@ -51,13 +51,15 @@ def test_a_failure_in_one_collection_changes_no_table(spark, warehouse):
 
 def test_absent_and_empty_collections_are_skipped_and_an_absent_device_gives_null_flags(warehouse, tmp_path):
     source = str(tmp_path)
-    sessions = arrow_table(SESSIONS.document_schema, [{"seq": 1, "session_id": "s"}]).drop_columns(["device", "actions"])
-    pq.write_table(sessions.append_column("extra", [[1]]), collection_path(source, SESSIONS))
+    sessions = arrow_table(SESSIONS.document_schema, [{"seq": 1, "session_id": "s"}])
+    sessions = sessions.drop_columns(["device", "actions"]).append_column("extra", [[1]])
+    pq.write_table(sessions, collection_path(source, SESSIONS))
     pq.write_table(arrow_table(EVENTS.document_schema, []), collection_path(source, EVENTS))
     Path(collection_path(source, TICKETS)).mkdir()
 
     report = replication.replicate(warehouse, source, staging_format="json").report()
-    assert_rows(report.select("table_name", "rows_after"), [(entity.table, int(entity is SESSIONS)) for entity in ENTITIES])
+    sizes = [(entity.table, int(entity is SESSIONS)) for entity in ENTITIES]
+    assert_rows(report.select("table_name", "rows_after"), sizes)
     assert_rows(warehouse.read(SESSIONS.table).select("actions", *DEVICE_FLAGS), [(None,) * 5])
 
 
@@ -86,7 +88,8 @@ def test_an_old_list_that_comes_late_wins_only_in_arrival_order(spark, warehouse
 
 def test_strict_loads_name_the_broken_rule_and_keep_the_first_load_time(spark, warehouse):
     def session(key, **fields):
-        return {"session_id": key, "user_id": "u", "start_time": utc("2024-01-01"), "end_time": utc("2024-01-02")} | fields
+        times = {"start_time": utc("2024-01-01"), "end_time": utc("2024-01-02")}
+        return {"session_id": key, "user_id": "u"} | times | fields
 
     refused = [session(None), session("a", end_time=None), session("a", user_id="🎁" * 51)]
     strict.load_strictly(warehouse, SESSIONS, documents(spark, SESSIONS, session("a"), *refused), utc("2024-02-01"))
@@ -98,6 +101,9 @@ def test_strict_loads_name_the_broken_rule_and_keep_the_first_load_time(spark, w
     reasons = column(warehouse.read(quarantine_table(SESSIONS.dataset)).orderBy("seq"), "reason")
     assert reasons == ["null_key:session_id", "required:end_time", "too_long:user_id"]
 
+    replication.load_documents(warehouse, {SESSIONS: documents(spark, SESSIONS, session("a"))})
+    assert sorted(column(warehouse.read(SESSIONS.table), "created_at")) == [utc("2024-02-01"), utc("2024-02-02")]
+
 
 def staged_form(row):
     def without_nulls(value):
@@ -111,7 +117,7 @@ def staged_form(row):
 
 def test_stage_snapshot(spark, data_dir):
     expected = [
-        (entity.collection, row["seq"], row["_id"], row.get(entity.key), row.get(entity.time_field), by_hand.canonical(row))
+        (entity.collection, *map(row.get, ("seq", "_id", entity.key, entity.time_field)), by_hand.canonical(row))
         for entity in ENTITIES
         for row in map(staged_form, dataset(data_dir, entity.dataset))
     ]
@@ -154,7 +160,7 @@ def test_a_connector_is_scanned_by_collection_and_ordered_by_object_id(spark, wa
             return TicketReader(self.options)
 
     spark.dataSource.register(StandIn)
-    extracted = live.extract_collections(live.connector_scan(spark, {"database": "shop"}, "StandIn"))
+    extracted = live.extract_collections(spark, live.connector_scan(spark, {"database": "shop"}, "StandIn"))
     assert list(extracted) == [TICKETS]
     replication.stage_and_load(warehouse, extracted)
     assert_rows(warehouse.read(TICKETS.table).select("user_id", "status"), [("user of open", "closed")])

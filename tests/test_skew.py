@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from docmart.operators import joins
 from docmart.operators.baskets import top_partners
 from docmart.operators.running import highest, lowest, numbered, running, total
-from tests.helpers import assert_rows, column, frame, physical_plan, rows, session_settings
+from docmart.session import session_settings
+from tests.helpers import assert_rows, column, frame, physical_plan, rows
 
 
 @pytest.fixture
@@ -30,7 +31,8 @@ def largest_share(result):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_of_a_large_table_equals_a_plain_join(spark, skewed, as_if_large, how):
-    table = frame(spark, "key bigint, label string", [(50, "hot"), (50, "twice"), (None, "none"), (7, "cold"), (-1, "unused")])
+    labels = [(50, "hot"), (50, "twice"), (None, "none"), (7, "cold"), (-1, "unused")]
+    table = frame(spark, "key bigint, label string", labels)
     assert_rows(joins.lookup(skewed, table, ["key"], how), rows(joins.join_on(skewed, table, ["key"], how)))
 
 
@@ -50,10 +52,10 @@ def test_lookup_broadcasts_a_table_only_if_its_measured_size_allows(spark, skewe
 @pytest.mark.parametrize("include_current", [True, False])
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_equals_a_window(skewed, as_if_large, keys, include_current):
-    value = F.col("value")
-    so_far = Window.partitionBy(*keys).orderBy("id").rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    expected = skewed.withColumns(
-        {"sum": F.zeroifnull(F.sum(value).over(so_far)), "max": F.max(value).over(so_far), "min": F.min(value).over(so_far)}
+    value, last_row = F.col("value"), 0 if include_current else -1
+    so_far = Window.partitionBy(*keys).orderBy("id").rowsBetween(Window.unboundedPreceding, last_row)
+    expected = skewed.select(
+        "*", F.zeroifnull(F.sum(value).over(so_far)), F.max(value).over(so_far), F.min(value).over(so_far)
     )
     measures = {"sum": total(value), "max": highest(value), "min": lowest(value)}
     assert_rows(running(skewed, keys, ["id"], include_current=include_current, **measures), rows(expected))
@@ -76,10 +78,11 @@ def test_top_partners_are_exact_wherever_the_line_between_small_and_large_lies(s
         for item, counts in partners.items()
         for rank, (_, partner) in enumerate(sorted((-count, other) for other, count in counts.items())[:3], start=1)
     ]
-    assert_rows(top_partners(frame(spark, "basket int, items array<int>", enumerate(baskets)), 3, small_basket), expected)
+    numbered_baskets = frame(spark, "basket int, items array<int>", enumerate(baskets))
+    assert_rows(top_partners(numbered_baskets, 3, small_basket), expected)
 
 
 def test_a_basket_of_the_whole_catalogue_is_not_paired(spark):
-    whole_catalogue = spark.range(1).select(F.col("id").alias("basket"), F.sequence(F.lit(1), F.lit(100_000)).alias("items"))
+    whole_catalogue = spark.range(1).select("id", F.sequence(F.lit(1), F.lit(100_000))).toDF("basket", "items")
     partners = top_partners(whole_catalogue, 2).groupBy("partner").count()
     assert_rows(partners, [(1, 99_999), (2, 99_999), (3, 2)])

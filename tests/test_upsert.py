@@ -30,7 +30,8 @@ def test_a_first_null_stays_and_a_last_null_overwrites(spark):
 
 
 def test_an_upsert_is_one_shuffle_after_a_partial_aggregate(spark):
-    plan = physical_plan(upsert(frame(spark, TABLE, [("a", 1, 1)]), frame(spark, BATCH, [("a", 1, 1, 1)]), "id", ["updated"]))
+    stored, batch = frame(spark, TABLE, [("a", 1, 1)]), frame(spark, BATCH, [("a", 1, 1, 1)])
+    plan = physical_plan(upsert(stored, batch, "id", ["updated"]))
     assert plan.count("Exchange") == 1
     assert plan.index("Exchange") < plan.index("partial_")
 

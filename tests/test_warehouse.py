@@ -1,4 +1,3 @@
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +6,7 @@ from pyspark.sql import functions as F
 from docmart.session import shared_folder
 from docmart.sources import warehouse as warehouse_module
 from docmart.sources.warehouse import ConflictError, Warehouse
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, local_path
 
 SCHEMA = "id string, value int"
 
@@ -44,12 +43,12 @@ def test_a_failed_write_leaves_every_table_as_it_was(spark, warehouse, put):
 
 def test_a_table_can_be_replaced_from_itself_while_earlier_readers_go_on(warehouse, put):
     put("table", [("a", 1)])
-    earlier, files = warehouse.read("table"), set(Path(warehouse.root).rglob("*"))
+    earlier, files = warehouse.read("table"), set(local_path(warehouse.root).rglob("*"))
     with warehouse.transaction() as transaction:
         transaction.replace("table", earlier.withColumn("value", F.col("value") + 1))
     assert_rows(warehouse.read("table"), [("a", 2)])
     assert_rows(earlier, [("a", 1)])
-    assert all(path.exists() for path in files)
+    assert files and all(path.exists() for path in files)
 
 
 @pytest.mark.parametrize("max_folders", [2, 24])
@@ -62,8 +61,9 @@ def test_patches_replace_and_clear_keys_whether_or_not_they_are_folded(spark, wa
         ([("back", 3)], []),
     ]
     for values, cleared in steps:
+        cleared_keys = frame(spark, "id string", zip(cleared))
         with warehouse.transaction() as transaction:
-            written = transaction.patch("table", frame(spark, SCHEMA, values), ["id"], frame(spark, "id string", zip(cleared)))
+            written = transaction.patch("table", frame(spark, SCHEMA, values), ["id"], cleared_keys)
         assert_rows(written, values)
     assert_rows(warehouse.read("table"), [("kept", 0), ("twice", 2), ("twice", 2), ("back", 3), (None, 1)])
     assert len(warehouse.tables().folders("table")) <= max_folders
@@ -92,6 +92,27 @@ def test_the_later_of_two_writers_of_one_table_fails(spark, warehouse, put):
     assert_rows(warehouse.read("table"), [("b", 2)])
 
 
+def test_a_commit_that_loses_the_race_for_a_version_takes_the_next(spark, warehouse, put, monkeypatch):
+    with warehouse.transaction() as slow:
+        slow.replace("ours", frame(spark, SCHEMA, [("a", 1)]))
+        stale, latest = [warehouse._latest()], warehouse._latest
+        put("theirs", [("b", 2)])
+        monkeypatch.setattr(warehouse, "_latest", lambda: stale.pop() if stale else latest())
+    assert warehouse.tables().names == ["ours", "theirs"]
+
+
+def test_superseded_folders_leave_out_those_in_use_and_those_of_others(warehouse, put, odd_dir):
+    put("steady", [("a", 1)])
+    with warehouse.transaction() as transaction:
+        transaction.create("changing", warehouse.read("steady").schema, f"{odd_dir}/stored_log.parquet")
+    written = []
+    for value in range(3):
+        put("changing", [("a", value)])
+        written += warehouse.tables().folders("changing")
+    assert warehouse.superseded_folders() == sorted(written[:2])
+    assert warehouse.superseded_folders(keep_versions=2) == written[:1]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session_on_cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
