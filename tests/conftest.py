@@ -1,15 +1,20 @@
 from __future__ import annotations
 
 import os
+import re
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
+from docmart.catalog import all_queries
 from docmart.operators import graph, joins
-from docmart.session import create_session, session_settings
+from docmart.session import checkpointed, create_session, session_settings
 from docmart.sources.warehouse import Warehouse
 from tests import odd_shop
-from tests.helpers import write_data_folder
+from tests.helpers import physical_plan, write_data_folder
 
 # On tiny tables the optimising compiler costs more time than it saves.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -48,25 +53,54 @@ def empty_dir(tmp_path_factory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"))
 
 
+@contextmanager
+def _large_data_paths(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "HOT_KEYS", 3)
+        for module in (joins, graph):
+            patch.setattr(module, "HOT_KEY_ROWS", 4)
+        yield
+
+
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def as_if_large(spark):
     """Make small data take the paths of large data: no broadcasts, many ranges and hot keys."""
-    for module in (joins, graph):
-        monkeypatch.setattr(module, "HOT_KEY_ROWS", 4)
-    monkeypatch.setattr(joins, "HOT_KEYS", 3)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with _large_data_paths(spark):
         yield
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(scope="session", params=["sample", "odd", "empty"])
 def data_dir(request) -> str:
-    """Each kind of data folder in turn. The odd one is processed as if it were large."""
-    if request.param == "odd":
-        request.getfixturevalue("as_if_large")
+    """Each kind of data folder in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def query_runs(request, spark, data_dir, odd_dir) -> dict[str, Future]:
+    """The queries that the selected tests need, run several at a time. The odd folder is treated as large."""
+    queries = all_queries()
+
+    def run(name: str) -> DataFrame:
+        rows = queries[name](spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(rows))
+        return checkpointed(rows)
+
+    names = {_query_name(test) for test in request.session.items if "result" in test.fixturenames}
+    with _large_data_paths(spark) if data_dir == odd_dir else nullcontext(), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
+
+
+@pytest.fixture
+def result(request, query_runs) -> DataFrame:
+    """The result on ``data_dir`` of the query that the test is named after, or that its ``name`` parameter names."""
+    return query_runs[_query_name(request.node)].result()
+
+
+def _query_name(test: pytest.Function) -> str:
+    return test.callspec.params.get("name") or test.originalname.removeprefix("test_")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

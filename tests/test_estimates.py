@@ -8,12 +8,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from docmart.analytics import estimates, queries
+from docmart.analytics import estimates
 from tests import by_hand
 from tests.helpers import dataset, rows
 
 
-def test_approx_active_users(spark, data_dir):
+def test_approx_active_users(result, data_dir):
     periods = defaultdict(list)
     for row in dataset(data_dir, "session_docs"):
         if row["user_id"] is not None and row["start_time"]:
@@ -21,25 +21,25 @@ def test_approx_active_users(spark, data_dir):
             starts = {"day": day, "week": day - timedelta(day.weekday()), "month": day.replace(day=1), "all": None}
             for period in starts.items():
                 periods[period].append(row["user_id"])
-    result = rows(queries.approx_active_users(spark, data_dir))
-    assert Counter((row["grain"], row["period_start"]) for row in result) == Counter(periods.keys())
-    for row in result:
+    records = rows(result)
+    assert Counter((row["grain"], row["period_start"]) for row in records) == Counter(periods.keys())
+    for row in records:
         users = periods[row["grain"], row["period_start"]]
         assert row["source_rows"] == len(users)
         assert row["users_estimate"] == pytest.approx(len(set(users)), rel=0.05, abs=2)
 
 
-def test_approx_session_lengths(spark, data_dir):
+def test_approx_session_lengths(result, data_dir):
     lengths = defaultdict(list)
     for row in dataset(data_dir, "stored_sessions"):
         if row["start_time"] and row["end_time"]:
             device = next((name for name in ("mobile", "desktop", "tablet") if row[f"device_{name}"]), "other")
             for group in (device, "all"):
                 lengths[group].append((row["end_time"] - row["start_time"]).total_seconds())
-    result = rows(queries.approx_session_lengths(spark, data_dir))
+    records = rows(result)
     expected = [(device, percentile) for device in sorted(lengths) for percentile in (50, 90, 99)]
-    assert sorted((row["device"], row["percentile"]) for row in result) == expected
-    for row in result:
+    assert sorted((row["device"], row["percentile"]) for row in records) == expected
+    for row in records:
         ordered = sorted(lengths[row["device"]])
         lowest = max(math.floor(len(ordered) * (row["percentile"] - 0.5) / 100), 1)
         highest = math.ceil(len(ordered) * (row["percentile"] + 0.5) / 100)
@@ -57,9 +57,9 @@ def assert_frequent_pages(result, visits):
         assert abs(row["visits_estimate"] - visits[page]) <= 0.0005 * total
 
 
-def test_approx_frequent_pages(spark, data_dir):
+def test_approx_frequent_pages(result, data_dir):
     pages = [page for path in by_hand.paths(data_dir) for page in path]
-    assert_frequent_pages(queries.approx_frequent_pages(spark, data_dir), Counter(pages))
+    assert_frequent_pages(result, Counter(pages))
 
 
 def test_frequent_pages_among_far_more_pages_than_counters(spark):
@@ -81,10 +81,10 @@ def assert_overlap(result, users):
         assert 0 <= row["shared_users"] <= min(row["left_users"], row["right_users"])
 
 
-def test_approx_user_overlap(spark, data_dir):
+def test_approx_user_overlap(result, data_dir):
     names = ("session_docs", "ticket_docs", "recommendation_docs", "review_docs")
     users = {name: {row["user_id"] for row in dataset(data_dir, name)} - {None} for name in names}
-    assert_overlap(queries.approx_user_overlap(spark, data_dir), users)
+    assert_overlap(result, users)
 
 
 def test_user_overlap_beyond_the_size_at_which_sketches_are_exact(spark):

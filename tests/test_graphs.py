@@ -5,7 +5,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from docmart.analytics import navigation, queries
+from docmart.analytics import navigation
 from docmart.operators.graph import connected_components
 from tests import by_hand
 from tests.helpers import assert_rows, frame, rows
@@ -47,8 +47,8 @@ def expected_reach(paths):
     return [(page, count, chance[page], clicks.get(page)) for page, count in visits.items()]
 
 
-def test_page_importance(spark, data_dir):
-    assert_exact_page_rank(queries.page_importance(spark, data_dir), by_hand.paths(data_dir))
+def test_page_importance(result, data_dir):
+    assert_exact_page_rank(result, by_hand.paths(data_dir))
 
 
 def test_page_importance_with_a_trap_a_chain_and_dead_ends(spark):
@@ -56,8 +56,8 @@ def test_page_importance_with_a_trap_a_chain_and_dead_ends(spark):
     assert_exact_page_rank(navigation.importance(as_sessions(spark, paths)), paths)
 
 
-def test_checkout_reach_probability(spark, data_dir):
-    assert_rows(queries.checkout_reach_probability(spark, data_dir), expected_reach(by_hand.paths(data_dir)))
+def test_checkout_reach_probability(result, data_dir):
+    assert_rows(result, expected_reach(by_hand.paths(data_dir)))
 
 
 def test_fewest_clicks_go_on_beyond_the_ten_moves(spark):

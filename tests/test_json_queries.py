@@ -6,14 +6,11 @@ from itertools import accumulate
 
 import pytest
 
-from docmart.analytics.queries import event_page_traffic
 from docmart.entities import EVENTS, REVIEWS, SESSIONS
 from docmart.plans import exports, feed_loads, queries
 from docmart.plans.quarantine import quarantine_table
-from docmart.quality.queries import schema_drift_report
 from docmart.sources.data_folder import DataFolder
 from docmart.sources.feeds import read_bundle_files
-from docmart.streaming.queries import stream_route_export
 from tests import by_hand
 from tests.by_hand import KINDS, assert_tables_hold, with_canonical_json
 from tests.helpers import assert_rows, column, contents, dataset, rows
@@ -38,15 +35,15 @@ def described(details):
     return by_hand.canonical(value), KINDS[type(value)], by_hand.page(value)
 
 
-def test_replicate_events(spark, data_dir):
+def test_replicate_events(result, data_dir):
     expected = [
         (event["event_id"], event["timestamp"], event["event_type"], *described(event["details"]))
         for event in by_hand.current(data_dir, EVENTS)
     ]
-    assert_rows(with_canonical_json(rows(queries.replicate_events(spark, data_dir)), "details"), expected)
+    assert_rows(with_canonical_json(rows(result), "details"), expected)
 
 
-def test_event_page_traffic(spark, data_dir):
+def test_event_page_traffic(result, data_dir):
     def page(details):
         return details if details and details.startswith("/") else by_hand.page(by_hand.parse(details))
 
@@ -54,28 +51,28 @@ def test_event_page_traffic(spark, data_dir):
         (event["timestamp"] and event["timestamp"].date(), event["event_type"], page(event["details"]))
         for event in by_hand.current(data_dir, EVENTS)
     )
-    assert_rows(event_page_traffic(spark, data_dir), [(*group, count) for group, count in counts.items()])
+    assert_rows(result, [(*group, count) for group, count in counts.items()])
 
 
-def test_normalize_mixed_payloads(spark, data_dir):
+def test_normalize_mixed_payloads(result, data_dir):
     payloads = [(line, document.get("details")) for line, document in lines_of(data_dir, EVENTS)]
     expected = [(line, None if raw is None else KINDS[type(raw)], *described(raw)) for line, raw in payloads]
-    assert_rows(with_canonical_json(rows(queries.normalize_mixed_payloads(spark, data_dir)), "details"), expected)
+    assert_rows(with_canonical_json(rows(result), "details"), expected)
 
 
-def test_read_export_sessions(spark, data_dir):
+def test_read_export_sessions(result, data_dir):
     lines = lines_of(data_dir, SESSIONS)
     expected = [(line, *by_hand.table_row(SESSIONS, document).values()) for line, document in lines]
-    assert_rows(queries.read_export_sessions(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_coerce_mixed_reviews(spark, data_dir):
+def test_coerce_mixed_reviews(result, data_dir):
     reviews = [(line, by_hand.table_row(REVIEWS, document)) for line, document in lines_of(data_dir, REVIEWS)]
     expected = [(line, row["review_id"], row["rating"], row["review_text"]) for line, row in reviews]
-    assert_rows(queries.coerce_mixed_reviews(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_flatten_documents(spark, data_dir):
+def test_flatten_documents(result, data_dir):
     def cells(value):
         kind = KINDS[type(value)]
         return (
@@ -91,22 +88,21 @@ def test_flatten_documents(spark, data_dir):
         for path, value in fields_of(document)
         if not isinstance(value, dict)
     ]
-    assert_rows(with_canonical_json(rows(queries.flatten_documents(spark, data_dir)), "list_json"), expected)
+    assert_rows(with_canonical_json(rows(result), "list_json"), expected)
 
 
-def test_flatten_session_clients(spark, data_dir):
+def test_flatten_session_clients(result, data_dir):
     paths = ("app.name", "app.build", "screen.width", "consent.ads", "consent.topics")
     expected = []
     for line, document in lines_of(data_dir, SESSIONS):
         if isinstance(document.get("client"), dict):
             name, build, *rest = map(dict(fields_of(document["client"])).get, paths)
             expected.append((line, by_hand.text(document.get("session_id")), name, by_hand.text(build), *rest))
-    result = queries.flatten_session_clients(spark, data_dir)
     assert result.columns[2:] == ["client_" + path.replace(".", "_") for path in paths]
     assert_rows(result, expected)
 
 
-def test_schema_drift_report(spark, data_dir):
+def test_schema_drift_report(result, data_dir):
     readable, holders = Counter(), defaultdict(set)
     for line, collection, document in by_hand.readable_lines(data_dir):
         readable[collection] += 1
@@ -116,10 +112,10 @@ def test_schema_drift_report(spark, data_dir):
         (*field, len(lines), len(lines) / readable[field[0]], min(lines), max(lines))
         for field, lines in holders.items()
     ]
-    assert_rows(schema_drift_report(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_validate_export_lines(spark, data_dir):
+def test_validate_export_lines(result, data_dir):
     time_fields = ["start_time", "end_time", "timestamp", "created_at", "updated_at", "last_updated", "submitted_at"]
 
     def reason(line):
@@ -136,7 +132,7 @@ def test_validate_export_lines(spark, data_dir):
         return None
 
     judged = [(line["line_id"], line["collection"], reason(line)) for line in dataset(data_dir, "export_lines")]
-    assert_rows(queries.validate_export_lines(spark, data_dir), [line for line in judged if line[2]])
+    assert_rows(result, [line for line in judged if line[2]])
 
 
 def test_every_line_is_sorted_into_exactly_one_folder_unchanged(spark, odd_dir, warehouse):
@@ -157,16 +153,16 @@ def test_reading_an_export_quarantines_its_unreadable_lines(spark, odd_dir, ware
     assert_rows(warehouse.read(quarantine_table("export_lines")).select("seq", "rejected_text"), unreadable)
 
 
-def test_stream_route_export(spark, data_dir):
+def test_stream_route_export(result, data_dir):
     arrivals = by_hand.by_key(by_hand.readable_lines(data_dir))
     expected = [(*key, len(lines), lines[0][0], lines[-1][0]) for key, lines in arrivals.items()]
-    assert_rows(stream_route_export(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_load_staged_bundles(spark, data_dir):
+def test_load_staged_bundles(result, data_dir):
     arrivals = by_hand.by_key(by_hand.bundled_documents(data_dir))
     expected = [(*key, len(found), found[0][1].get("_id"), found[-1][1].get("_id")) for key, found in arrivals.items()]
-    assert_rows(queries.load_staged_bundles(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
 def expected_bundle_log(data_dir):
@@ -181,8 +177,8 @@ def expected_bundle_log(data_dir):
     ]
 
 
-def test_resume_staged_loads(spark, data_dir):
-    assert_rows(queries.resume_staged_loads(spark, data_dir), expected_bundle_log(data_dir))
+def test_resume_staged_loads(result, data_dir):
+    assert_rows(result, expected_bundle_log(data_dir))
 
 
 def test_bundles_survive_a_failure_and_a_restart(spark, odd_dir, warehouse, monkeypatch):

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from docmart.entities import ISSUE_TYPES, RECOMMENDATIONS, REVIEWS, SESSIONS, TICKETS
-from docmart.models import predictions, queries, recommender, segments
+from docmart.models import predictions, recommender, segments
 from tests import by_hand
 from tests.helpers import assert_rows, column, dataset, frame, rows, utc
 
@@ -33,18 +33,18 @@ def share_of_pairs_ranked_right(records, outcome, score):
     return (ranks[positive].sum() - count * (count + 1) / 2) / (count * (len(records) - count))
 
 
-def test_predict_purchase(spark, data_dir, sample_dir):
+def test_predict_purchase(result, data_dir, sample_dir):
     expected = []
     for row in dataset(data_dir, "stored_sessions"):
         purchased = None if row["actions"] is None else "purchase" in row["actions"]
         if row["start_time"]:
             in_training = purchased is not None and before(row["start_time"], "2024-02-15")
             expected.append((row["session_id"], purchased, in_training))
-    result = rows(queries.predict_purchase(spark, data_dir))
-    assert_rows(without(result, "probability"), expected)
-    assert all(0 <= row["probability"] <= 1 for row in result)
+    records = rows(result)
+    assert_rows(without(records, "probability"), expected)
+    assert all(0 <= row["probability"] <= 1 for row in records)
     if data_dir == sample_dir:
-        held_out = [row for row in result if row["purchased"] is not None and not row["in_training"]]
+        held_out = [row for row in records if row["purchased"] is not None and not row["in_training"]]
         assert share_of_pairs_ranked_right(held_out, "purchased", "probability") >= 0.8
 
 
@@ -62,7 +62,7 @@ def test_purchase_chances_do_not_look_at_what_happens_later(spark, odd_dir):
     assert chances(map(with_another_ending, sessions)) == pytest.approx(chances(sessions), abs=1e-6)
 
 
-def test_predict_review_rejection(spark, data_dir, sample_dir):
+def test_predict_review_rejection(result, data_dir, sample_dir):
     reviews = {row["review_id"]: row for row in by_hand.current(data_dir, REVIEWS)}
     decisions = {"rejected": True, "approved": False}
     outcomes = {key: decisions.get(row["moderation_status"]) for key, row in reviews.items()}
@@ -70,25 +70,25 @@ def test_predict_review_rejection(spark, data_dir, sample_dir):
         (key, rejected, rejected is not None and before(reviews[key]["submitted_at"], "2024-03-15"))
         for key, rejected in outcomes.items()
     ]
-    result = rows(queries.predict_review_rejection(spark, data_dir))
-    assert_rows(without(result, "risk"), expected)
-    assert all(0 <= row["risk"] <= 1 for row in result)
+    records = rows(result)
+    assert_rows(without(records, "risk"), expected)
+    assert all(0 <= row["risk"] <= 1 for row in records)
     if data_dir == sample_dir:
-        decided = [row for row in result if row["rejected"] is not None]
+        decided = [row for row in records if row["rejected"] is not None]
         held_out = [row for row in decided if since(reviews[row["review_id"]]["submitted_at"], "2024-03-15")]
         assert share_of_pairs_ranked_right(held_out, "rejected", "risk") >= 0.8
 
 
-def test_predict_ticket_issue(spark, data_dir, sample_dir):
+def test_predict_ticket_issue(result, data_dir, sample_dir):
     tickets = {row["ticket_id"]: row for row in dataset(data_dir, "stored_tickets")}
     known = {key: row["issue_type"] for key, row in tickets.items() if row["issue_type"] in ISSUE_TYPES}
     expected = [
         (key, known.get(key), key in known and before(row["created_at"], "2024-02-10")) for key, row in tickets.items()
     ]
-    result = rows(queries.predict_ticket_issue(spark, data_dir))
-    assert_rows(without(result, "predicted_issue"), expected)
+    records = rows(result)
+    assert_rows(without(records, "predicted_issue"), expected)
 
-    predicted, by_text = {row["ticket_id"]: row["predicted_issue"] for row in result}, defaultdict(set)
+    predicted, by_text = {row["ticket_id"]: row["predicted_issue"] for row in records}, defaultdict(set)
     for key, row in tickets.items():
         questions = (entry["message"] for entry in row["messages"] or [] if entry and entry["sender"] == "user")
         by_text[next(questions, None)].add(predicted[key])
@@ -109,16 +109,16 @@ def test_issue_types_that_training_lacks_are_never_suggested(spark):
     assert column(suggested.orderBy("ticket_id"), "predicted_issue") == ["shipping", "technical", "technical"]
 
 
-def test_predict_resolution_hours(spark, data_dir, sample_dir):
+def test_predict_resolution_hours(result, data_dir, sample_dir):
     tickets, hours = {row["ticket_id"]: row for row in by_hand.current(data_dir, TICKETS)}, {}
     for key, row in tickets.items():
         created, updated = row["created_at"], row["updated_at"]
         if row["status"] in ("closed", "resolved") and created and updated and created <= updated:
             hours[key] = (updated - created).total_seconds() / 3600
     training = {key for key in hours if before(tickets[key]["updated_at"], "2024-03-01")}
-    result = rows(queries.predict_resolution_hours(spark, data_dir))
-    assert_rows(without(result, "predicted_hours"), [(key, hours.get(key), key in training) for key in tickets])
-    predicted = {row["ticket_id"]: row["predicted_hours"] for row in result}
+    records = rows(result)
+    assert_rows(without(records, "predicted_hours"), [(key, hours.get(key), key in training) for key in tickets])
+    predicted = {row["ticket_id"]: row["predicted_hours"] for row in records}
     assert all(0 <= value < math.inf for value in predicted.values())
     if data_dir == sample_dir:
         held_out = [key for key in hours if since(tickets[key]["created_at"], "2024-03-01")]
@@ -129,7 +129,7 @@ def test_predict_resolution_hours(spark, data_dir, sample_dir):
         assert error(predicted) <= 0.8 * error(dict.fromkeys(held_out, median(hours[key] for key in training)))
 
 
-def test_user_segments(spark, data_dir, sample_dir):
+def test_user_segments(result, data_dir, sample_dir):
     by_user = defaultdict(list)
     for row in dataset(data_dir, "stored_sessions"):
         if row["user_id"] is not None:
@@ -144,13 +144,13 @@ def test_user_segments(spark, data_dir, sample_dir):
         )
         for user, own in by_user.items()
     ]
-    result = rows(queries.user_segments(spark, data_dir))
-    assert_rows(without(result, "segment"), expected)
-    segment = np.array([row["segment"] for row in result], dtype=int)
+    records = rows(result)
+    assert_rows(without(records, "segment"), expected)
+    segment = np.array([row["segment"] for row in records], dtype=int)
     sizes = list(np.bincount(segment, minlength=4))
     assert len(sizes) == 4 and sizes == sorted(sizes, reverse=True)
     if data_dir == sample_dir:
-        points = np.log1p([list(row.values())[1:5] for row in result])
+        points = np.log1p([list(row.values())[1:5] for row in records])
         points = (points - points.mean(axis=0)) / points.std(axis=0)
         centres = [points[segment == number].mean(axis=0) for number in range(4)]
         distances = np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
@@ -165,7 +165,7 @@ def test_fewer_distinct_users_than_segments(spark):
     assert_rows(segmented.select("user_id", "segment"), [("a", 0), ("b", 0), ("c", 1)])
 
 
-def test_learn_recommendations(spark, data_dir, sample_dir):
+def test_learn_recommendations(result, data_dir, sample_dir):
     seen, later = defaultdict(set), defaultdict(set)
     for row in dataset(data_dir, "stored_sessions"):
         for page in row["pages_visited"] or []:
@@ -173,9 +173,9 @@ def test_learn_recommendations(spark, data_dir, sample_dir):
                 views = seen if before(row["start_time"], "2024-02-10") else later
                 views[row["user_id"]].add(page.replace("/products/", "prod_"))
     viewers = Counter(product for products in seen.values() for product in products)
-    result = rows(queries.learn_recommendations(spark, data_dir))
-    assert_rows(without(result, "recommended_products"), [(user, len(products)) for user, products in seen.items()])
-    lists = {row["user_id"]: row["recommended_products"] for row in result}
+    records = rows(result)
+    assert_rows(without(records, "recommended_products"), [(user, len(products)) for user, products in seen.items()])
+    lists = {row["user_id"]: row["recommended_products"] for row in records}
     for user, products in lists.items():
         unseen = viewers.keys() - seen[user]
         assert len(products) == len(unseen.intersection(products)) == min(5, len(unseen))

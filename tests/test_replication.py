@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from docmart.entities import DEVICE_FLAGS, ENTITIES, EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, TICKETS
-from docmart.plans import queries, replication, strict
+from docmart.plans import replication, strict
 from docmart.plans.quarantine import quarantine_table
 from docmart.sources import live, snapshot
 from docmart.sources.extracts import collection_path, read_collections
@@ -115,13 +115,13 @@ def staged_form(row):
     return json.loads(json.dumps(without_nulls(renamed), default=lambda time: str(time.replace(tzinfo=None))))
 
 
-def test_stage_snapshot(spark, data_dir):
+def test_stage_snapshot(result, data_dir):
     expected = [
         (entity.collection, *map(row.get, ("seq", "_id", entity.key, entity.time_field)), by_hand.canonical(row))
         for entity in ENTITIES
         for row in map(staged_form, dataset(data_dir, entity.dataset))
     ]
-    assert_rows(by_hand.with_canonical_json(rows(queries.stage_snapshot(spark, data_dir)), "document"), expected)
+    assert_rows(by_hand.with_canonical_json(rows(result), "document"), expected)
 
 
 def test_a_snapshot_restores_its_input_and_replaces_the_last_one(spark, warehouse, odd_dir):
@@ -136,14 +136,14 @@ def test_a_snapshot_restores_its_input_and_replaces_the_last_one(spark, warehous
     assert column(snapshot.list_snapshot(warehouse), "doc_key") == ["only"]
 
 
-def test_extract_live_collections(spark, data_dir):
+def test_extract_live_collections(result, data_dir):
     expected = []
     for entity in ENTITIES:
         by_arrival = {row.pop("seq"): staged_form(row) for row in dataset(data_dir, entity.dataset)}
         for number, (_, row) in enumerate(sorted(by_arrival.items()), start=1):
             expected.append((entity.collection, number, row["_id"], row.get(entity.key), by_hand.canonical(row)))
-    result = rows(queries.extract_live_collections(spark, data_dir))
-    assert_rows(by_hand.with_canonical_json(result, "document"), expected)
+    records = rows(result)
+    assert_rows(by_hand.with_canonical_json(records, "document"), expected)
 
 
 def test_a_connector_is_scanned_by_collection_and_ordered_by_object_id(spark, warehouse):

@@ -6,7 +6,7 @@ import pytest
 
 from docmart import entities
 from docmart.entities import EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, TICKETS
-from docmart.plans import queries, seeding
+from docmart.plans import seeding
 from docmart.sources import synthetic
 from docmart.sources.extracts import read_collections
 from docmart.sources.synthetic import synthetic_documents
@@ -105,7 +105,7 @@ def test_seeding_again_appends_later_versions_of_the_same_keys(spark, tmp_path):
     assert column(tickets, "ticket_id") == [f"ticket_{number:04d}" for number in range(50)] * 2
 
 
-def test_seed_collections(spark, data_dir):
+def test_seed_collections(result, data_dir):
     size = math.ceil(len(dataset(data_dir, "session_docs")) / 1000)
     shapes = {
         "UserSessions": (100, "sess", range(2, 6)),
@@ -114,7 +114,6 @@ def test_seed_collections(spark, data_dir):
         "UserRecommendations": (30, None, range(1, 6)),
         "ModerationQueue": (80, "rev", range(3)),
     }
-    result = queries.seed_collections(spark, data_dir)
     expected = [
         (collection, number, prefix and f"{prefix}_{number:04d}")
         for collection, (count, prefix, _) in shapes.items()
