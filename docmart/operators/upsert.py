@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmart.operators.combine import union_all
-from docmart.operators.joins import join_on
 
 # What a tracked table remembers of each key: its first and last arrival, and how many there were.
 FIRST_ARRIVAL = "_first_arrival"
@@ -41,25 +40,27 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, updated: Sequence[str]
     return collapse(versions, key, kept, updated, F.struct(order)).select(target.columns)
 
 
-def upsert_tracked(target: DataFrame, batch: DataFrame, key: str, updated: Sequence[str], arrival: Column) -> DataFrame:
-    """An upsert that gives the same table in whatever order the batches come.
+def tracked_changes(
+    target: DataFrame, batch: DataFrame, key: str, updated: Sequence[str], arrival: Column
+) -> DataFrame:
+    """The rows of the batch's keys after an upsert that gives the same table in whatever order batches come.
 
-    The result carries the ``TRACKING`` columns, so that a version which turns up after a later one
-    still takes its proper place. Target rows without them come before all arrivals.
+    They carry the ``TRACKING`` columns, so that a version which turns up after a later one still takes
+    its proper place. Target rows without these come before all arrivals.
     """
     columns = [name for name in target.columns if name not in TRACKING]
     kept = [name for name in columns if name != key and name not in updated]
-    stamps = [arrival.alias(FIRST_ARRIVAL), arrival.alias(LAST_ARRIVAL), F.lit(1).alias(ARRIVALS)]
+    stamps = {FIRST_ARRIVAL: arrival, LAST_ARRIVAL: arrival, ARRIVALS: F.lit(1), "_in_batch": F.lit(True)}
     merged = _collapse(
-        union_all([target, batch.select("*", *stamps)]),
+        union_all([target, batch.withColumns(stamps)]),
         key,
         [*kept, FIRST_ARRIVAL],
         F.struct(FIRST_ARRIVAL),
         [*updated, LAST_ARRIVAL],
         F.struct(LAST_ARRIVAL),
-        **{ARRIVALS: F.sum(ARRIVALS)},
+        **{ARRIVALS: F.sum(ARRIVALS), "_touched": F.bool_or("_in_batch")},
     )
-    return merged.select(*columns, *TRACKING)
+    return merged.filter("_touched").select(*columns, *TRACKING)
 
 
 def upsert_newest(target: DataFrame, batch: DataFrame, key: str, time: str, order: str = "seq") -> DataFrame:
@@ -106,11 +107,6 @@ def changed_rows(
     )
 
 
-def touched_rows(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows that a batch can change. A merge need not move any others."""
-    return join_on(target, batch.select(key).distinct(), [key], "left_semi")
-
-
 def _collapse(
     versions: DataFrame,
     key: str,

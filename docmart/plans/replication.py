@@ -17,7 +17,7 @@ from docmart.plans.quarantine import set_aside_keyless
 from docmart.plans.tables import table_rows
 from docmart.session import checkpointed, run_together
 from docmart.sources.extracts import read_collections
-from docmart.sources.snapshot import read_snapshot, write_snapshot
+from docmart.sources.snapshot import read_snapshot, staging_area, write_snapshot
 from docmart.sources.warehouse import Tables, Warehouse, no_rows
 
 
@@ -58,7 +58,7 @@ def stage_and_load(
     warehouse: Warehouse, collections: Mapping[Entity, DataFrame], staging_format: str = "parquet"
 ) -> Load:
     """Load from a snapshot, so that tables, quarantine and report agree even while the source changes."""
-    staging = Warehouse(warehouse.spark, f"{warehouse.root}/_staging")
+    staging = staging_area(warehouse)
     write_snapshot(staging, collections, staging_format)
     return load_documents(warehouse, read_snapshot(staging))
 

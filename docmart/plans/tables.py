@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docmart.entities import DEVICES, EVENTS, REVIEWS, SESSIONS, Entity
 from docmart.operators.normalize import conform, empty_to_null, int_or_default, normalize_json, one_hot
-from docmart.operators.upsert import collapse, touched_rows, upsert_tracked
+from docmart.operators.upsert import collapse, tracked_changes
 from docmart.sources.warehouse import Transaction
 
 _ARRIVAL = ("seq", "position", "object_id")
@@ -54,6 +54,7 @@ def merge_increment(transaction: Transaction, entity: Entity, documents: DataFra
         documents = documents.withColumn("position", F.lit(0))
     transaction.create(entity.table, entity.columns)
     batch = table_rows(entity, documents, _ARRIVAL)
-    before = touched_rows(transaction.read(entity.table), batch, entity.key)
-    merged = upsert_tracked(before, batch, entity.key, entity.updated, F.struct(*_ARRIVAL))
-    return before, transaction.patch(entity.table, merged, [entity.key])
+    stored = transaction.read(entity.table, near=batch.select(entity.key))
+    changes = tracked_changes(stored, batch, entity.key, entity.updated, F.struct(*_ARRIVAL))
+    after = transaction.patch(entity.table, changes, [entity.key])
+    return stored.join(after, entity.key, "left_semi"), after

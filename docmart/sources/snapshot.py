@@ -17,6 +17,11 @@ from docmart.session import run_together
 from docmart.sources.warehouse import Warehouse
 
 
+def staging_area(warehouse: Warehouse) -> Warehouse:
+    """Where the loads into ``warehouse`` keep their snapshot."""
+    return Warehouse(warehouse.spark, f"{warehouse.root}/_staging")
+
+
 def write_snapshot(staging: Warehouse, collections: Mapping[Entity, DataFrame], file_format: str = "json") -> None:
     """Stage the collections in place of the last snapshot.
 

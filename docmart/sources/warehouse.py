@@ -14,12 +14,12 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docmart.operators.combine import union_all
-from docmart.operators.joins import join_on
+from docmart.operators.joins import join_on, likely_matches
 from docmart.operators.normalize import conform
 from docmart.sources.files import Files
 
@@ -58,19 +58,28 @@ class Tables:
         """Every folder that the table needs."""
         return self._tables[name]["folders"] + self._tables[name]["patches"]
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A table's rows. Of a patched key, these are the rows of its latest patch.
+
+        With ``near``, only the ``likely_matches`` of its values are read, before anything is shuffled.
+        """
+        if name not in self._tables:
+            raise LookupError(f"There is no table {name!r}, only {self.names}.")
         table = self._tables[name]
-        schema = T.StructType.fromJson(table["schema"])
-        rows = self._scan(schema, table["folders"], table["format"])
+        schema, keys = T.StructType.fromJson(table["schema"]), table["keys"]
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if near is None else likely_matches(rows, near)
+
+        original = narrowed(self._scan(schema, table["folders"], table["format"]))
         if not table["patches"]:
-            return rows
-        keys = table["keys"]
+            return original
         changes = self._scan(T.StructType(schema.fields + _PATCH_COLUMNS), table["patches"])
-        untouched = join_on(rows, changes.select(keys), keys, "left_anti")
+        patched = narrowed(changes.filter(F.col("_removed").isNull()))
         if len(table["patches"]) > 1:
-            age = F.rank().over(Window.partitionBy(keys).orderBy(F.desc("_patch")))
-            changes = changes.withColumn("_age", age).filter(F.col("_age") == 1)
-        return untouched.unionByName(changes.filter(F.col("_removed").isNull()).select(schema.names))
+            latest = changes.groupBy(keys).agg(F.max("_patch").alias("_patch"))
+            patched = join_on(patched, latest, [*keys, "_patch"], "left_semi")
+        return join_on(original, changes.select(keys), keys, "left_anti").unionByName(patched.select(schema.names))
 
     def _scan(self, schema: T.StructType, folders: list[str], file_format: str = "parquet") -> DataFrame:
         if not folders:

@@ -76,19 +76,17 @@ def _with_neighbour_hour(moments: DataFrame, direction: int) -> DataFrame:
     return moments.withColumn("hour", F.explode(F.array("hour", F.col("hour") + direction)))
 
 
-def _near(moments: DataFrame, others: DataFrame, direction: int) -> DataFrame:
-    """The moments whose user has one of ``others`` in the same hour, or one hour against ``direction``."""
-    return lookup(moments, _with_neighbour_hour(others.select(_CELL), direction).distinct(), _CELL, "left_semi")
-
-
 def _apply(transaction: Transaction, batch: DataFrame) -> None:
     new = {TICKET_MOMENTS: batch.drop("session_id").dropna(), PURCHASE_MOMENTS: batch.drop("ticket_id").dropna()}
     run_together(transaction.spark, [partial(transaction.append, name, rows.distinct()) for name, rows in new.items()])
-    tickets, purchases = transaction.read(TICKET_MOMENTS), transaction.read(PURCHASE_MOMENTS)
 
-    affected = _near(tickets, new[PURCHASE_MOMENTS], +1).unionByName(new[TICKET_MOMENTS]).select("ticket_id").distinct()
-    tickets = checkpointed(lookup(tickets, affected, ["ticket_id"], "left_semi").distinct())
-    purchases = checkpointed(_near(purchases, tickets, -1).distinct())
+    def in_hours_of(table: str, moments: DataFrame, direction: int) -> DataFrame:
+        return transaction.read(table, near=_with_neighbour_hour(moments.select(_CELL), direction))
+
+    # These reads may return a few more users and tickets than asked for. Recounting those changes nothing.
+    affected = in_hours_of(TICKET_MOMENTS, new[PURCHASE_MOMENTS], +1).unionByName(new[TICKET_MOMENTS])
+    tickets = checkpointed(transaction.read(TICKET_MOMENTS, near=affected.select("ticket_id")).distinct())
+    purchases = checkpointed(in_hours_of(PURCHASE_MOMENTS, tickets, -1).distinct())
     transaction.patch(TICKETS_AFTER_PURCHASE, matches(tickets, purchases), ["ticket_id"])
 
 

@@ -47,10 +47,10 @@ def moderation_backlog(transaction: Transaction, change: Change) -> None:
 
     def backlog(reviews: DataFrame) -> DataFrame:
         counts = [F.count_if(status == waiting).alias(waiting) for waiting in WAITING_STATUSES]
-        return reviews.groupBy("product_id").agg(*counts, F.min("submitted_at").alias("oldest_waiting"))
+        queue = reviews.filter(status.isin(*WAITING_STATUSES))
+        return queue.groupBy("product_id").agg(*counts, F.min("submitted_at").alias("oldest_waiting"))
 
-    waiting = transaction.read(REVIEWS.table).filter(status.isin(*WAITING_STATUSES))
-    refresh_groups(transaction, MODERATION_BACKLOG, backlog, waiting, change.distinct("product_id"))
+    refresh_groups(transaction, MODERATION_BACKLOG, REVIEWS.table, backlog, change.distinct("product_id"))
 
 
 def overdue_tickets(transaction: Transaction, change: Change) -> None:

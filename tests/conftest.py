@@ -58,6 +58,7 @@ def _large_data_paths(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "HOT_KEYS", 3)
+        patch.setattr(joins, "FILTER_WORDS", 1)
         for module in (joins, graph):
             patch.setattr(module, "HOT_KEY_ROWS", 4)
         yield
@@ -65,7 +66,7 @@ def _large_data_paths(spark):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the paths of large data: no broadcasts, many ranges and hot keys."""
+    """Make small data take the paths of large data: no broadcasts, many ranges, hot keys and crowded filters."""
     with _large_data_paths(spark):
         yield
 

@@ -21,6 +21,7 @@ def test_from_seeding_to_publishing(spark, run, warehouse, tmp_path, capsys):
     source, target, as_of = tmp_path / "source", ("--warehouse", warehouse.root), ("--as-of", "2024-02-05T12:00")
     run("seed", "--source", source, "--size", 2)
     run("run-all", "--source", source, *target, *as_of)
+    run("replicate", "--source", source, *target)
     run("clean", *target)
     assert sum(column(warehouse.read(ACTIVITY_MART), "session_count")) == 200
     assert warehouse.read(AUDIT_LOG).count() == 4
@@ -41,7 +42,11 @@ def test_from_seeding_to_publishing(spark, run, warehouse, tmp_path, capsys):
 
     capsys.readouterr()
     run("show", *target)
-    assert SUPPORT_MART in json.loads(capsys.readouterr().out)
+    in_use = json.loads(capsys.readouterr().out)
+    run("superseded", *target, "--keep", 1)
+    superseded = capsys.readouterr().out.split()
+    assert SUPPORT_MART in in_use and sum("/_staging/" in folder for folder in superseded) == 5
+    assert not any(folder in superseded for folders in in_use.values() for folder in folders)
 
 
 def test_a_query_writes_its_result_to_a_new_folder_only(spark, run, odd_dir, tmp_path):

@@ -49,6 +49,15 @@ def test_lookup_broadcasts_a_table_only_if_its_measured_size_allows(spark, skewe
         assert ("Union" in physical_plan(joins.lookup(skewed, table, ["key"]))) == is_split
 
 
+def test_likely_matches_miss_nothing_and_let_little_else_through(spark, monkeypatch):
+    # As crowded as the real filter is with ten million keys.
+    monkeypatch.setattr(joins, "FILTER_WORDS", 2**21 // 1000)
+    everything = spark.range(-1, 200_000).select(F.nullif("id", F.lit(-1)).alias("key"))
+    found = set(column(joins.likely_matches(everything, everything.filter("key IS NULL OR key < 10000")), "key"))
+    assert found >= {None, *range(10_000)}
+    assert len(found) - 10_001 < 0.03 * 190_000
+
+
 @pytest.mark.parametrize("include_current", [True, False])
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_equals_a_window(skewed, as_if_large, keys, include_current):

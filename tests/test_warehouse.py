@@ -66,6 +66,8 @@ def test_patches_replace_and_clear_keys_whether_or_not_they_are_folded(spark, wa
             written = transaction.patch("table", frame(spark, SCHEMA, values), ["id"], cleared_keys)
         assert_rows(written, values)
     assert_rows(warehouse.read("table"), [("kept", 0), ("twice", 2), ("twice", 2), ("back", 3), (None, 1)])
+    early_values = frame(spark, "value int", [(0,), (1,)])
+    assert_rows(warehouse.tables().read("table", near=early_values), [("kept", 0), (None, 1)])
     assert len(warehouse.tables().folders("table")) <= max_folders
 
 
