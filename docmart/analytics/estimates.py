@@ -22,6 +22,8 @@ SKETCH_BITS = 14
 RANK_ACCURACY = 2_000
 # With this many counters, a page's count is off by about 0.02 percent of all visits at most.
 PAGE_COUNTERS = 10_000
+# One task merges the sketches of all others. With a task for each file split there would be far too many.
+SKETCHING_TASKS = 8_192
 
 
 def write_daily_user_sketches(warehouse: Warehouse, sessions: DataFrame) -> DataFrame:
@@ -31,6 +33,7 @@ def write_daily_user_sketches(warehouse: Warehouse, sessions: DataFrame) -> Data
     """
     days = (
         sessions.filter(present("user_id", "start_time"))
+        .coalesce(SKETCHING_TASKS)
         .groupBy(utc_date("start_time").alias("day"))
         .agg(F.count("*").alias("source_rows"), F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS).alias("users"))
     )
@@ -55,7 +58,7 @@ def active_users(daily_sketches: DataFrame) -> DataFrame:
 
 def session_lengths(sessions: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Percentiles of session length in seconds, for each device and for 'all'."""
-    timed = sessions.filter(present("start_time", "end_time"))
+    timed = sessions.filter(present("start_time", "end_time")).coalesce(SKETCHING_TASKS)
     lengths = timed.select(device_label().alias("device"), seconds_between("start_time", "end_time").alias("seconds"))
     estimates = F.percentile_approx("seconds", [percentile / 100 for percentile in percentiles], RANK_ACCURACY)
     devices = lengths.rollup("device").agg(F.count("*").alias("sessions"), estimates.alias("seconds"))
@@ -70,7 +73,8 @@ def frequent_pages(sessions: DataFrame, share: float = 0.0015) -> DataFrame:
     visits = sessions.select(F.explode("pages_visited").alias("page")).filter(present("page"))
     leaders = F.call_function("approx_top_k", F.col("page"), F.lit(PAGE_COUNTERS), F.lit(PAGE_COUNTERS))
     return (
-        visits.agg(leaders.alias("leaders"), F.count("*").alias("total_visits"))
+        visits.coalesce(SKETCHING_TASKS)
+        .agg(leaders.alias("leaders"), F.count("*").alias("total_visits"))
         .select(F.inline("leaders").alias("page", "visits_estimate"), "total_visits")
         .filter(F.col("visits_estimate") >= F.col("total_visits") * share)
     )
@@ -80,7 +84,7 @@ def user_overlap(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each two tables, their distinct users and the users that they share."""
     users = union_all(
         rows.filter(present("user_id")).select(F.xxhash64("user_id").alias(name)) for name, rows in tables.items()
-    )
+    ).coalesce(SKETCHING_TASKS)
     sketches = users.agg(*[F.theta_sketch_agg(name, SKETCH_BITS).alias(name) for name in tables])
 
     def compared(left: str, right: str) -> Column:

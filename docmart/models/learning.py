@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from docmart.functions.predicates import present
 from docmart.session import checkpointed
 
-# A model knows at most this many terms, the commonest, so its size does not grow with the data.
+# A model knows at most this many terms, each found in at least this share of the training examples, so
+# neither the model nor the choice of its terms grows with the data.
 VOCABULARY = 2**16
+RAREST_SHARE = 1e-5
 # The L2 penalty on the summed loss. It keeps rare terms from dominating and fades as examples grow.
 PENALTY = 5.0
 # Rarer terms than this get no weight in a regression. They say little and make it slow to converge.
@@ -45,7 +47,7 @@ def with_probability(examples: DataFrame, label: str, name: str, numbers: Sequen
     if positive in (0, seen):
         return examples.withColumn(name, F.lit((positive + 1) / (seen + 2)))
     assembler = VectorAssembler(inputCols=["term_flags", *numbers], outputCol="features")
-    vectors = assembler.transform(_with_term_flags(examples, FEWEST_EXAMPLES))
+    vectors = assembler.transform(_with_term_flags(examples, max(FEWEST_EXAMPLES, seen * RAREST_SHARE)))
     learner = LogisticRegression(regParam=PENALTY / seen, standardization=False, maxIter=50, tol=1e-4)
     model = learner.fit(vectors.filter("in_training").select("features", F.col(label).cast("double").alias("label")))
     return model.transform(vectors).select(*examples.columns, vector_to_array(F.col("probability"))[1].alias(name))
@@ -54,11 +56,11 @@ def with_probability(examples: DataFrame, label: str, name: str, numbers: Sequen
 def with_class(examples: DataFrame, label: str, name: str, default: str) -> DataFrame:
     """Add ``name``, the likeliest of the few values of ``label``, by naive Bayes; ``default`` if none was seen."""
     examples = checkpointed(examples)
-    classes = sorted(examples.filter("in_training").agg(F.collect_set(label)).first()[0])
+    seen, classes = examples.filter("in_training").agg(F.count("*"), F.sort_array(F.collect_set(label))).first()
     if len(classes) < 2:
         return examples.withColumn(name, F.lit(classes[0] if classes else default))
     # One term that every example has keeps the vocabulary from being empty when all texts are.
-    vectors = _with_term_flags(examples.withColumn("terms", F.array_append("terms", "")), fewest_examples=1)
+    vectors = _with_term_flags(examples.withColumn("terms", F.array_append("terms", "")), max(1, seen * RAREST_SHARE))
     training = vectors.filter("in_training").filter(present(label))
     class_number = (F.array_position(F.lit(classes), F.col(label)) - 1).alias("label")
     model = NaiveBayes(featuresCol="term_flags").fit(training.select("term_flags", class_number))
@@ -66,7 +68,7 @@ def with_class(examples: DataFrame, label: str, name: str, default: str) -> Data
     return model.transform(vectors).select(*examples.columns, predicted.alias(name))
 
 
-def _with_term_flags(examples: DataFrame, fewest_examples: int) -> DataFrame:
+def _with_term_flags(examples: DataFrame, fewest_examples: float) -> DataFrame:
     """Add a vector that says which terms of the training vocabulary each example has."""
     vocabulary = CountVectorizer(
         inputCol="terms", outputCol="term_flags", vocabSize=VOCABULARY, minDF=fewest_examples, binary=True

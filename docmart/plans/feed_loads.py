@@ -57,8 +57,8 @@ def load_waiting_bundles(
     with warehouse.transaction() as transaction:
         transaction.create(BUNDLE_LOG, BUNDLE_LOG_SCHEMA)
     shares = [load / loads for load in range(1, loads + 1)]
-    backlog = _waiting(bundles, transaction).agg(F.percentile_approx("bundle_id", shares), F.max("bundle_id"))
-    cuts, newest = backlog.first()
+    even_cuts = F.percentile_approx("bundle_id", shares, accuracy=100 * loads)
+    cuts, newest = _waiting(bundles, transaction).agg(even_cuts, F.max("bundle_id")).first()
     if newest is None:
         return
     for last_id in sorted({*cuts[:-1], newest})[:stop_after]:

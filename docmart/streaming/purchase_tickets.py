@@ -18,7 +18,7 @@ from docmart.functions.predicates import present
 from docmart.functions.shop import has_purchase
 from docmart.functions.times import HOUR, hour_number, shifted
 from docmart.operators.combine import union_all
-from docmart.operators.joins import lookup
+from docmart.operators.joins import likely_matches, lookup
 from docmart.operators.running import highest, running, total
 from docmart.session import checkpointed, run_together
 from docmart.sources.warehouse import Transaction, Warehouse
@@ -43,25 +43,30 @@ def match_streams(
 def matches(tickets: DataFrame, purchases: DataFrame) -> DataFrame:
     """For each ticket, the ``sessions`` of its user that began up to an hour before it, and the ``latest_start``.
 
-    Both inputs hold distinct moments: an id with ``user_id``, ``time`` and ``hour``.
+    Both inputs hold distinct moments: an id with ``user_id``, ``time`` and ``hour``. Nearly every ticket
+    has one moment, and its count is the number of sessions open then. Only where versions disagree on
+    owner or time can a session be met twice, and those tickets are counted again without repeats.
     """
-    timeline = union_all(
-        [
-            _open_and_close(purchases),
-            purchases.select("user_id", "time", "session_id", F.col("time").alias("start")),
-            tickets,
-        ]
+    moved = purchases.groupBy("session_id").agg((F.count("*") > 1).alias("moved")).filter("moved")
+    purchases = lookup(purchases, moved, ["session_id"]).fillna({"moved": False})
+    starts = purchases.select("user_id", "time", "session_id", F.col("time").alias("start"))
+    change, steady = F.col("change"), ~F.col("moved")
+    walked = running(
+        union_all([_open_and_close(purchases), starts, tickets]),
+        ["user_id"],
+        # At equal times sessions come first, having no ticket id.
+        ["time", "ticket_id", "session_id"],
+        sessions=total(change),
+        latest_start=highest(F.col("start")),
+        steady_opened=total((steady & (change > 0)).cast("int")),
+        steady_closed=total((steady & (change < 0)).cast("int")),
     )
-    # At equal times sessions come first, having no ticket id.
-    order = ["time", "ticket_id", "session_id"]
-    measures = {"sessions": total(F.col("change")), "latest_start": highest(F.col("start"))}
-    walked = running(timeline, ["user_id"], order, **measures)
-    hits = checkpointed(walked.filter(F.col("ticket_id").isNotNull() & (F.col("sessions") > 0)))
+    hits = checkpointed(walked.filter(present("ticket_id") & (F.col("sessions") > 0)))
     per_ticket = hits.groupBy("ticket_id").agg(
         F.count("*").alias("hits"), F.max("sessions").alias("sessions"), F.max("latest_start").alias("latest_start")
     )
-    several_hits = lookup(hits, per_ticket.filter(F.col("hits") > 1).select("ticket_id"), ["ticket_id"], "left_semi")
-    return per_ticket.join(_distinct_sessions(several_hits, purchases), "ticket_id", "left").select(
+    several_hits = likely_matches(hits, per_ticket.filter(F.col("hits") > 1).select("ticket_id"))
+    return per_ticket.join(_distinct_sessions(several_hits, purchases.filter("moved")), "ticket_id", "left").select(
         "ticket_id", F.coalesce("distinct_sessions", "sessions").alias("sessions"), "latest_start"
     )
 
@@ -96,7 +101,7 @@ def _open_and_close(purchases: DataFrame) -> DataFrame:
     The starts of one session within a clock hour make one span. A span begins no earlier than the
     session's previous one ends, so a session is never open twice.
     """
-    spans = purchases.groupBy("session_id", *_CELL).agg(
+    spans = purchases.groupBy("session_id", "moved", *_CELL).agg(
         F.min("time").alias("opens"), shifted(F.max("time"), HOUR + 1).alias("closes")
     )
     previous_close = F.lag("closes").over(Window.partitionBy("session_id", "user_id").orderBy("hour"))
@@ -105,13 +110,26 @@ def _open_and_close(purchases: DataFrame) -> DataFrame:
         return F.struct(F.col(time).alias("time"), F.lit(change).alias("change"))
 
     return spans.withColumn("opens", F.greatest("opens", previous_close)).select(
-        "user_id", "session_id", F.inline(F.array(mark("opens", 1), mark("closes", -1)))
+        "user_id", "session_id", "moved", F.inline(F.array(mark("opens", 1), mark("closes", -1)))
     )
 
 
-def _distinct_sessions(hits: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Count by a join, for the rare tickets whose versions differ in owner or time and match in more than one."""
-    spans = hits.groupBy("ticket_id", *_CELL).agg(F.min("time").alias("first"), F.max("time").alias("last"))
+def _distinct_sessions(hits: DataFrame, moved_purchases: DataFrame) -> DataFrame:
+    """The sessions that any of a ticket's hits meets, each counted once.
+
+    Steady sessions, which have one moment, close in the order in which they open. So a hit meets a range
+    of its user's steady sessions, and a ticket the union of its ranges. Only moved sessions are joined.
+    """
+    spans = hits.groupBy("ticket_id", *_CELL).agg(
+        F.min("time").alias("first"),
+        F.max("time").alias("last"),
+        F.min("steady_closed").alias("closed"),
+        F.max("steady_opened").alias("opened"),
+    )
+    counted_before = F.lag("opened").over(Window.partitionBy("ticket_id", "user_id").orderBy("hour"))
+    steady = spans.select("ticket_id", (F.col("opened") - F.greatest("closed", counted_before)).alias("met"))
+
     in_reach = F.col("time").between(shifted("first", -HOUR), F.col("last"))
-    met = _with_neighbour_hour(spans, -1).join(purchases, _CELL).filter(in_reach)
-    return met.groupBy("ticket_id").agg(F.count_distinct("session_id").alias("distinct_sessions"))
+    meetings = _with_neighbour_hour(spans, -1).join(moved_purchases, _CELL).filter(in_reach)
+    moved = meetings.groupBy("ticket_id").agg(F.count_distinct("session_id").alias("met"))
+    return steady.union(moved).groupBy("ticket_id").agg(F.sum("met").alias("distinct_sessions"))
