@@ -8,7 +8,7 @@ viewings AS (
     SELECT user_id, start_time, 'prod_' || page[11:] AS product_id
     FROM visits WHERE regexp_full_match(page, '/products/[0-9]+')
 ),
-judged AS (
+checked AS (
     SELECT product_id, EXISTS (
         FROM viewings v WHERE v.user_id = o.user_id AND v.product_id = o.product_id AND v.start_time >= o.last_updated
     ) AS hit
@@ -16,5 +16,5 @@ judged AS (
 )
 SELECT product_id, count(*) AS recommended_to, count(*) FILTER (hit) AS viewed_by,
     viewed_by / recommended_to AS hit_rate
-FROM judged
+FROM checked
 GROUP BY product_id

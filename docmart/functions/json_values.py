@@ -12,6 +12,9 @@ from docmart.functions.times import parse_time
 # Spark's names for the types inside a variant, and JSON's. Every other type is a number.
 _KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
+# The types of numbers written with a fraction of zero. Without one they would be BIGINT.
+_WHOLE_DECIMAL = r"^DECIMAL\((\d|1[0-8]),0\)"
+
 
 def allow_repeated_members(spark: SparkSession) -> None:
     """Let the last of an object's repeated member names count. By default Spark rejects such objects."""
@@ -53,25 +56,30 @@ def kind_of(value: Column) -> Column:
 
 def text_of(value: Column) -> Column:
     """A string unchanged, JSON null as null and any other value as its JSON text."""
-    return value.try_cast("string")
+    # Spark prints 5.0 as 5, which would make two keys one. Only the type still tells them apart.
+    lost_fraction = F.schema_of_variant(value).rlike(_WHOLE_DECIMAL)
+    return F.concat(value.try_cast("string"), F.when(lost_fraction, ".0").otherwise(""))
 
 
 def string_of(value: Column) -> Column:
     """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", text_of(value))
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
 def int_of(value: Column) -> Column:
     """A number cut toward zero, a boolean as 1 or 0, or a string of digits; else or beyond 32 bits null."""
     is_string = F.schema_of_variant(value) == "STRING"
-    return F.when(is_string, parse_int(text_of(value))).otherwise(value.try_cast("int"))
+    return F.when(is_string, parse_int(value.try_cast("string"))).otherwise(value.try_cast("int"))
+
+
+def is_missing(value: Column) -> Column:
+    """Whether there is no value or JSON null."""
+    return value.isNull() | F.is_variant_null(value)
 
 
 def member(document: Column, name: str, data_type: T.DataType = T.VariantType()) -> Column:
     """A top-level member as ``data_type``; null if it is missing or cannot be read as that type."""
-    if isinstance(data_type, T.TimestampType):
-        return parse_time(member(document, name, T.StringType()))
-    return F.try_variant_get(document, f'$["{name}"]', data_type.simpleString())
+    return _read_as(F.try_variant_get(document, f'$["{name}"]', "variant"), data_type)
 
 
 def payload_from_text(text: Column) -> Column:
@@ -82,3 +90,20 @@ def payload_from_text(text: Column) -> Column:
 def payload_from_value(value: Column) -> Column:
     """The value itself, unless it is a string that hides an object or array. JSON null becomes null."""
     return F.when(~F.is_variant_null(value), F.coalesce(parse_container(string_of(value)), value))
+
+
+def _read_as(value: Column, data_type: T.DataType) -> Column:
+    match data_type:
+        case T.VariantType():
+            return value
+        case T.StringType():
+            return text_of(value)
+        case T.TimestampType():
+            return parse_time(value.try_cast("string"))
+        case T.ArrayType():
+            return F.transform(value.try_cast("array<variant>"), lambda item: _read_as(item, data_type.elementType))
+        case T.StructType():
+            fields = [member(value, field.name, field.dataType).alias(field.name) for field in data_type]
+            return F.when(value.try_cast("map<string,variant>").isNotNull(), F.struct(*fields))
+        case _:
+            return value.try_cast(data_type)

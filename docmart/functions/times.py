@@ -62,11 +62,9 @@ def utc_date(time: Column | str) -> Column:
 
 def parse_time(text: Column) -> Column:
     """Read ``YYYY-MM-DD HH:MM:SS[.fraction][+HH:MM]``, UTC by default; anything else is null."""
-    return (
-        F.when(text.rlike(_DATE_AND_CLOCK + r"(\.\d+)?\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(_DATE_AND_CLOCK + r"(\.\d+)?[+-]\d\d:\d\d\z"), text)
-        .try_cast("timestamp")
-    )
+    well_formed = text.rlike(_DATE_AND_CLOCK + r"(\.\d+)?([+-]\d\d:\d\d)?\z")
+    has_offset = F.substring(text, -len("+03:00"), 1).isin("+", "-")
+    return F.when(well_formed, F.concat(text, F.when(has_offset, "").otherwise("Z"))).try_cast("timestamp")
 
 
 def parse_utc_time(text: Column) -> Column:

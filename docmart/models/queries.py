@@ -24,7 +24,7 @@ def learn_recommendations(
 
 
 def predict_purchase(spark: SparkSession, data_dir: str, train_before: datetime = datetime(2024, 2, 15)) -> DataFrame:
-    """How likely each stored session was to end in a purchase, judged from its first pages."""
+    """How likely each stored session was to end in a purchase, going by its first pages."""
     return predictions.purchase_chances(DataFolder(spark, data_dir).stored(SESSIONS), train_before)
 
 

@@ -34,14 +34,15 @@ def check_lines(lines: DataFrame) -> DataFrame:
     Besides what stops a load (an unknown collection, a body that is not one JSON object, no key), it
     finds keys beyond the length limit and time fields that are filled but name no real moment.
     """
-    document = F.col("document")
-    times = F.array(*[member(document, name, TEXT) for entity in ENTITIES for name in entity.time_fields])
+    times = schema_of(**{name: TEXT for entity in ENTITIES for name in entity.time_fields})
+    texts = [F.col("times")[name] for name in times.names]
     reason = F.coalesce(
         line_problem(),
         F.when(F.char_length(string_of(key_member())) > MAX_CODE_LENGTH, "long_key"),
-        F.when(F.exists(times, lambda text: text.isNotNull() & parse_time(text).isNull()), "bad_time"),
+        *[F.when(text.isNotNull() & parse_time(text).isNull(), "bad_time") for text in texts],
     )
-    return evaluate_once(parse_bodies(lines), "reason", reason).drop("document")
+    with_times = evaluate_once(parse_bodies(lines), "times", F.col("document").try_cast(times))
+    return evaluate_once(with_times, "reason", reason).drop("document", "times")
 
 
 def sort_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

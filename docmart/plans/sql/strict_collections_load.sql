@@ -1,5 +1,5 @@
 -- For each table, the rows that a strict load leaves and the documents that each rule refuses first.
-WITH judged (table_name, doc_key, seq, broken_rule) AS (
+WITH checked (table_name, doc_key, seq, broken_rule) AS (
     SELECT 'user_sessions', session_id, seq, CASE
         WHEN session_id IS NULL THEN 'null_key:session_id'
         WHEN user_id IS NULL THEN 'required:user_id'
@@ -50,5 +50,5 @@ WITH judged (table_name, doc_key, seq, broken_rule) AS (
 )
 SELECT table_name, coalesce(broken_rule, 'loaded') AS outcome,
     if(broken_rule IS NULL, count(DISTINCT doc_key), count(DISTINCT seq)) AS row_count
-FROM judged
+FROM checked
 GROUP BY table_name, broken_rule

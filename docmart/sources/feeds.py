@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docmart.entities import ENTITIES, TEXT, TIME, Entity, schema_of
-from docmart.functions.json_values import allow_repeated_members, member, parse_object, text_of
+from docmart.functions.json_values import allow_repeated_members, is_missing, member, parse_object
 from docmart.operators.normalize import evaluate_once
 
 EXPORT_SCHEMA = schema_of(line_id=T.LongType(), collection=TEXT, body=TEXT)
@@ -55,14 +55,14 @@ def line_problem() -> Column:
     return (
         F.when(~known.eqNullSafe(True), "unknown_collection")
         .when(F.col("document").isNull(), "malformed")
-        .when(text_of(key_member()).isNull(), "missing_key")
+        .when(is_missing(key_member()), "missing_key")
     )
 
 
 def export_feed(lines: DataFrame) -> DataFrame:
     """Export lines as a feed."""
-    judged = parse_bodies(lines).withColumn("reason", line_problem())
-    return judged.select(
+    checked = parse_bodies(lines).withColumn("reason", line_problem())
+    return checked.select(
         F.col("line_id").alias("seq"),
         F.lit(0).alias("position"),
         "collection",
@@ -94,7 +94,7 @@ def bundle_feed(bundles: DataFrame) -> DataFrame:
         )
         .select("seq", "unreadable", "collection", F.posexplode("documents").alias("position", "document"))
     )
-    reason = F.when(F.col("collection").isNull(), "malformed").when(text_of(key_member()).isNull(), "missing_key")
+    reason = F.when(F.col("collection").isNull(), "malformed").when(is_missing(key_member()), "missing_key")
     text = F.when(F.col("reason").isNotNull(), F.coalesce("unreadable", F.to_json(document)))
     return documents.withColumn("reason", reason).select(
         "seq", "position", "collection", "document", "reason", text.alias("rejected_text")

@@ -42,12 +42,15 @@ def start(
 
     def handle(batch: DataFrame, number: int) -> None:
         with warehouse.transaction() as transaction:
-            if number > transaction.progress.get(name, -1):
+            done = transaction.progress.get(name, -1)
+            if number == done + 1:
                 apply(transaction, batch)
                 transaction.progress[name] = number
-            else:
+            elif number == done:
                 # Stateful operators save their state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
+            else:
+                raise RuntimeError(f"The checkpoint of {name} is at batch {number}, but its tables are at {done}.")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()

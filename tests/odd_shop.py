@@ -107,7 +107,7 @@ class _Shop:
                 text = _time_text(value)
                 value = self.pick(text, text, text + "-03:30", self.pick(*JUNK_TIMES))
             if self.random.random() < (0.5 if name in ("details", "rating") else 0.1):
-                value = self.pick(404, 4.7, -1.5, 10**11, True, False, [5, None, "x"], {"page": "/a"}, {})
+                value = self.pick(404, 4.7, -1.5, 10**11, 10**25, True, False, [5, None, "x"], {"page": "/a"}, {})
             document[name] = value
         document = {name: value for name, value in document.items() if self.random.random() > 0.05}
         text = json.dumps(document | self.pick({}, {}, *EXTRA_MEMBERS), ensure_ascii=self.pick(True, False))

@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 
@@ -57,5 +58,6 @@ def test_a_query_writes_its_result_to_a_new_folder_only(spark, run, odd_dir, tmp
         run(*command)
 
 
-def test_every_query_says_what_it_returns():
-    assert all(query.__doc__ for query in all_queries().values())
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert all(query.__doc__ and f"`{name}`" in guide for name, query in all_queries().items())

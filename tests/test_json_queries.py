@@ -131,8 +131,8 @@ def test_validate_export_lines(result, data_dir):
             return "bad_time"
         return None
 
-    judged = [(line["line_id"], line["collection"], reason(line)) for line in dataset(data_dir, "export_lines")]
-    assert_rows(result, [line for line in judged if line[2]])
+    checked = [(line["line_id"], line["collection"], reason(line)) for line in dataset(data_dir, "export_lines")]
+    assert_rows(result, [line for line in checked if line[2]])
 
 
 def test_every_line_is_sorted_into_exactly_one_folder_unchanged(spark, odd_dir, warehouse):

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from docmart.entities import TEXT, TEXT_LIST, TIME, schema_of
+from docmart.functions.json_values import member
 from docmart.operators import normalize
 from docmart.operators.flatten import flatten, json_leaves
 from tests import by_hand
@@ -40,6 +41,13 @@ def test_typed_values_become_json_with_their_nulls(spark):
     assert_rows(typed, [('[{"a":null},null]', "true", "0.5")])
 
 
+def test_members_read_as_text_keep_the_form_of_their_numbers(spark):
+    numbers = ["5", "5.0", "-500.0", "0.0", "4.7", "1" + "0" * 25]
+    document = F.parse_json(F.lit(f'{{"key": 5.0, "items": [{", ".join(numbers)}, "5", null]}}'))
+    read = spark.range(1).select(member(document, "key", TEXT), member(document, "items", TEXT_LIST))
+    assert_rows(read, [("5.0", [*numbers, "5", None])])
+
+
 def test_one_hot_matches_exactly_and_tells_an_absent_column_from_null(spark):
     devices = frame(spark, "id int, device string", enumerate(["mobile", "other", "Mobile", None]))
     flags = normalize.one_hot(devices, "device", ["mobile", "other"])
