@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docmart.operators.joins import lookup
+from docmart.operators.combine import union_all
+from docmart.operators.joins import likely_matches, lookup
 from docmart.operators.ranking import top_rows
 from docmart.session import checkpointed
 
@@ -44,34 +45,48 @@ def _pair_counts(tiles: DataFrame) -> DataFrame:
 def _with_large_baskets(small_counts: DataFrame, large: DataFrame, count: int, tile_size: int) -> DataFrame:
     """Full counts for every pair that can be among an item's best."""
     contents = checkpointed(large.select("basket", F.explode("items").alias("item")).repartition("basket", "item"))
-    # A 128-bit fingerprint of the set of large baskets that hold the item.
-    fingerprint = F.concat_ws(":", *[F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in (0, 1)])
-    classes = checkpointed(contents.groupBy("item").agg(fingerprint.alias("item_class")))
+    classes = checkpointed(_classes(contents))
     partner_classes = classes.toDF("partner", "partner_class")
+    class_counts = checkpointed(_class_counts(lookup(contents, classes, ["item"]), tile_size))
     class_pair = ["item_class", "partner_class"]
-    shared = checkpointed(_class_counts(lookup(contents, classes, ["item"]), tile_size).toDF(*class_pair, "shared"))
 
     # One more than asked for, because an item finds itself among its class's partners.
-    smallest = top_rows(partner_classes, ["partner_class"], ["partner"], count + 1).drop("rank")
-    offers = lookup(shared, smallest, ["partner_class"]).withColumnRenamed("shared", "together")
-    from_large = lookup(classes, _best(offers, "item_class", count + 1), ["item_class"])
+    enough = count + 1
+    best_classes = _best(class_counts, "item", enough).drop("rank").toDF(*class_pair, "together")
+    smallest_members = top_rows(partner_classes, ["partner_class"], ["partner"], enough).drop("rank")
+    offers = _best(lookup(checkpointed(best_classes), smallest_members, ["partner_class"]), "item_class", enough)
+    from_large = lookup(classes, offers, ["item_class"])
+
+    half_classified = lookup(small_counts, classes, ["item"], "inner")
+    classified = checkpointed(lookup(half_classified, partner_classes, ["partner"], "inner"))
+    shared = likely_matches(class_counts.toDF(*class_pair, "shared"), classified.select(class_pair))
+    topped_up = F.col("together") + F.col("shared")
+    from_both = lookup(classified, shared, class_pair, "inner").withColumn("together", topped_up)
+
+    candidates = union_all([small_counts, from_large, from_both])
+    return candidates.groupBy("item", "partner").agg(F.max("together").alias("together"))
 
-    classified = checkpointed(lookup(lookup(small_counts, classes, ["item"]), partner_classes, ["partner"]))
-    topped_up = F.col("together") + F.zeroifnull("shared")
-    from_small = lookup(classified, shared, class_pair).withColumn("together", topped_up)
 
-    candidates = from_small.select(small_counts.columns).union(from_large.select(small_counts.columns))
-    return candidates.groupBy("item", "partner").agg(F.max("together").alias("together"))
+def _classes(contents: DataFrame) -> DataFrame:
+    """Each ``item`` with its ``item_class``: the smallest item that lies in just the same baskets."""
+    # 128 bits that stand for the set of baskets, which may be too large to collect.
+    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in (0, 1)])
+    items = checkpointed(contents.groupBy("item").agg(fingerprint.alias("baskets")))
+    leaders = items.groupBy("baskets").agg(F.min("item").alias("item_class"))
+    return lookup(items, leaders, ["baskets"]).drop("baskets")
 
 
 def _class_counts(contents: DataFrame, tile_size: int) -> DataFrame:
     """How many baskets each two classes share. A basket's classes are cut into blocks that tasks share out."""
-    present = checkpointed(contents.select("basket", "item_class").distinct())
-    sizes = present.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("blocks"))
+    members = checkpointed(contents.select("basket", "item_class").distinct())
+    sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("blocks"))
     blocks = (
-        lookup(present, sizes, ["basket"])
+        lookup(members, sizes, ["basket"])
         .groupBy("basket", "blocks", F.pmod(F.xxhash64("item_class"), "blocks").alias("row"))
         .agg(F.collect_list("item_class").alias("items"))
         .select("basket", "row", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("column"), "items")
     )
-    return _pair_counts(blocks.join(blocks.toDF("basket", "column", "row", "partners"), ["basket", "row", "column"]))
+    tile = ["basket", "row", "column"]
+    tiles = blocks.join(blocks.toDF("basket", "column", "row", "partners"), tile)
+    # Tiles are tiny beside the work that they stand for, so Spark would otherwise merge them into few tasks.
+    return _pair_counts(tiles.repartition(int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), *tile))

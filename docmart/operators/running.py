@@ -16,6 +16,7 @@ from docmart.operators.joins import join_on
 from docmart.session import checkpointed
 
 _RANGE = "_range"
+_EVERYTHING = "_everything"
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,9 @@ def running(
     Without keys all rows form one group. Rows that tie on ``order`` stay in one range and follow each
     other arbitrarily, so end ``order`` with a unique column or aggregate ties beforehand.
     """
+    if not keys:
+        one_group = rows.withColumn(_EVERYTHING, F.lit(True))
+        return running(one_group, [_EVERYTHING], order, include_current=include_current, **measures).drop(_EVERYTHING)
     # Range bounds come from a sample. The checkpoint fixes them for both readers below and for retries.
     ranged = checkpointed(rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id()))
     piece = [_RANGE, *keys]
@@ -82,7 +86,7 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: s
 def _carried_in(ranged: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     """For the first and last group of each range, the measures over that group's earlier ranges."""
     piece = [_RANGE, *keys]
-    if keys:
+    if _EVERYTHING not in keys:
         group = F.struct(*keys)
         edges = ranged.groupBy(_RANGE).agg(F.array(F.min(group), F.max(group)).alias("edges"))
         ranged = join_on(ranged, F.broadcast(edges.select(_RANGE, F.inline("edges"))), piece, "left_semi")

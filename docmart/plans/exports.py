@@ -36,13 +36,13 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """
     times = schema_of(**{name: TEXT for entity in ENTITIES for name in entity.time_fields})
     texts = [F.col("times")[name] for name in times.names]
-    reason = F.coalesce(
-        line_problem(),
-        F.when(F.char_length(string_of(key_member())) > MAX_CODE_LENGTH, "long_key"),
-        *[F.when(text.isNotNull() & parse_time(text).isNull(), "bad_time") for text in texts],
-    )
-    with_times = evaluate_once(parse_bodies(lines), "times", F.col("document").try_cast(times))
-    return evaluate_once(with_times, "reason", reason).drop("document", "times")
+    time_problem = F.coalesce(*[F.when(text.isNotNull() & parse_time(text).isNull(), "bad_time") for text in texts])
+    key_problem = F.when(F.char_length(string_of(key_member())) > MAX_CODE_LENGTH, "long_key")
+    # As one expression, the generated method would be too long for the JVM to compile.
+    checked = evaluate_once(parse_bodies(lines), "times", F.col("document").try_cast(times))
+    checked = evaluate_once(checked, "reason", time_problem)
+    checked = evaluate_once(checked, "reason", F.coalesce(line_problem(), key_problem, "reason"))
+    return checked.drop("document", "times")
 
 
 def sort_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def merge_increment(transaction: Transaction, entity: Entity, documents: DataFra
     Batches may come in any order. Returns the touched rows as they were before and as they are now.
     """
     if "position" not in documents.columns:
-        documents = documents.withColumn("position", F.lit(0))
+        # Outside a feed ``seq`` alone names a document, so its id need not be stored twice with every row.
+        documents = documents.withColumns({"position": F.lit(0), "object_id": F.lit(None).cast("string")})
     transaction.create(entity.table, entity.columns)
     batch = table_rows(entity, documents, _ARRIVAL)
     stored = transaction.read(entity.table, near=batch.select(entity.key))
