@@ -16,32 +16,31 @@ from docmart.session import cached, checkpointed, written
 STEPS_PER_CHECKPOINT = 5
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each node of the undirected ``edges`` (node, neighbour), with its component's ``smallest`` node and ``size``.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of the undirected ``edges`` (node, neighbour), with its component's ``smallest`` node.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member of its
-    neighbourhood that has the lowest hash. Each pass removes a constant share of the nodes in
-    expectation, so even a long chain takes a logarithmic number of passes over a shrinking graph.
-    A node that is only linked to itself is left out.
+    Connect, shortcut and alter (Liu and Tarjan, 2019): every node takes its lowest neighbour as parent and
+    skips to its grandparent, while all other edges move to the parents of their ends. Paths halve in each
+    pass, until every component is a star. A node that is only linked to itself is left out.
     """
-    node, neighbour, label = F.col("node"), F.col("neighbour"), F.col("label")
-    merges = []
-    while not (edges := written(_both_ways(edges))).isEmpty():
-        seed = F.lit(len(merges))
-        lots = [F.struct(F.xxhash64(seed, end).alias("lot"), end.alias("id")) for end in (node, neighbour)]
-        chosen = edges.groupBy(node).agg(F.min(F.least(*lots))["id"].alias("label"))
-        labels = LookupTable(chosen, ["node"], edges)
-        merges.append(labels.table)
-        # Relabel one end and reverse the edge, twice.
-        for _ in range(2):
-            edges = labels.join(edges).select(neighbour.alias("node"), label.alias("neighbour"))
-
-    members = merges.pop() if merges else edges.toDF("node", "label")
-    for earlier in reversed(merges):
-        merged_on = lookup(earlier, members.toDF("label", "final"), ["label"])
-        members = merged_on.select(node, F.coalesce("final", label).alias("label"))
-    components = members.groupBy(label).agg(F.min(node).alias("smallest"), F.count("*").alias("size"))
-    return lookup(members, components, ["label"]).drop("label")
+    node, neighbour, parent = F.col("node"), F.col("neighbour"), F.col("parent")
+    while True:
+        downwards = edges.select(F.greatest(node, neighbour), F.least(node, neighbour)).toDF("node", "neighbour")
+        edges = written(downwards.filter(node != neighbour).distinct())
+        ends = edges.union(edges.select(neighbour, node))
+        lowest = F.min(F.least(node, neighbour)).alias("parent")
+        parents = LookupTable(ends.groupBy(node).agg(lowest, F.count("*").alias("degree")), ["node"], ends)
+        if parents.table.filter((parent < node) & (F.col("degree") > 1)).isEmpty():
+            return parents.table.select(node, parent.alias("smallest"))
+        upper_end = F.when(parent == neighbour, node).otherwise(parent)
+        turned = parents.join(edges).select(neighbour.alias("node"), upper_end.alias("neighbour"))
+        edges = parents.join(turned).select(parent.alias("node"), neighbour)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Like ``component_labels``, with the ``size`` of each node's component."""
+    members = component_labels(edges)
+    return lookup(members, members.groupBy("smallest").agg(F.count("*").alias("size")), ["smallest"])
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -136,9 +135,3 @@ def _network(nodes: DataFrame, edges: DataFrame) -> Iterator[_Network]:
 def _own(value: Column) -> Column:
     """In a step, the receiving node's own value."""
     return F.max(F.when(F.col("is_own"), value))
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    node, neighbour = F.col("node"), F.col("neighbour")
-    ways = F.array(F.struct(node, neighbour), F.struct(neighbour.alias("node"), node.alias("neighbour")))
-    return edges.filter(node != neighbour).select(F.inline(ways)).distinct()

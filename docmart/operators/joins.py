@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docmart.session import checkpointed
+from docmart.session import checkpointed, written
 
 # A key is hot if it has at least HOT_KEY_ROWS rows and is among the HOT_KEYS largest. So the hot keys
 # always fit a broadcast, and no other key holds more than 1 / HOT_KEYS of a large table.
@@ -19,8 +18,6 @@ HOT_KEY_ROWS = 1_000
 # about 2 percent of the other keys through.
 FILTER_WORDS = 2**21
 
-_ROW_OVERHEAD_BYTES = 16
-
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal ``keys``, null matching null. The result has the left side's key columns only."""
@@ -60,12 +57,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 class LookupTable:
     """A table computed once for joining to frames whose keys are spread like those of ``rows``.
 
-    If it is measured to be within the session's broadcast threshold, it is broadcast. Otherwise only
+    If its Parquet files are within the session's broadcast threshold, it is broadcast. Otherwise only
     the hot keys' entries are, so that their rows are never shuffled, and the rest take an ordinary join.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], rows: DataFrame):
-        self.table = checkpointed(table)
+        self.table = written(table)
         self._keys = keys
         self._hot = None if _fits_broadcast(self.table) else checkpointed(hot_keys(rows, keys))
 
@@ -86,13 +83,6 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sizes.filter(F.col("key_rows") >= HOT_KEY_ROWS).orderBy(F.desc("key_rows"), *keys).limit(HOT_KEYS)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    limit = _broadcast_limit(table.sparkSession)
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    return limit > 0 and (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+def _fits_broadcast(stored: DataFrame) -> bool:
+    limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return stored._jdf.queryExecution().analyzed().stats().sizeInBytes() <= limit

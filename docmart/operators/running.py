@@ -69,7 +69,7 @@ def running(
     last_row = Window.currentRow if include_current else -1
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
     # Spark cannot see that each range already has a task to itself. Saying so keeps it that way.
-    by_range = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), _RANGE)
+    by_range = ranged.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _RANGE)
     local = by_range.withColumns({name: measure.aggregate.over(so_far) for name, measure in measures.items()})
 
     # At most two rows for each range, which bounds the broadcast.

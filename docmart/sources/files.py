@@ -41,13 +41,13 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, location: str, text: str) -> None:
+    def create(self, location: str, content: bytes) -> None:
         """Make a new file that appears whole or not at all. Fails if it exists."""
         system, path = self._locate(location)
         draft = self._path(path.getParent(), f".{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):

@@ -191,7 +191,7 @@ class Warehouse:
             version = latest["version"] + 1
             text = json.dumps({"version": version} | merged, indent=1)
             try:
-                self._files.create_text(self._listing_path(version), text)
+                self._files.create(self._listing_path(version), text.encode())
             except FileExistsError:
                 return False
         return True
