@@ -85,14 +85,44 @@ def reach(nodes: DataFrame, moves: DataFrame, target: str, within: int) -> DataF
     nearest = F.min(F.when(F.col("is_own"), distance).otherwise(distance + 1))
     with _network(nodes, backwards) as network:
         start = nodes.select("node", at_target.cast("double"), F.when(at_target, 0))
-        state, steps = network.attach(start.toDF("node", "probability", "distance")), 0
-        while steps < within or not state.filter(distance == steps).isEmpty():
-            for _ in range(STEPS_PER_CHECKPOINT):
-                steps += 1
-                chance = one_move_more if steps <= within else _own(probability)
-                state = network.step(state, probability=chance, distance=nearest)
+        state = network.attach(start.toDF("node", "probability", "distance"))
+        for done in range(0, within, STEPS_PER_CHECKPOINT):
+            for _ in range(min(STEPS_PER_CHECKPOINT, within - done)):
+                state = network.step(state, probability=one_move_more, distance=nearest)
             state = checkpointed(state)
+    # Unless the last move reached a new node, no node lies further away.
+    if state.filter(distance == within).isEmpty():
         return state.select("node", "probability", "distance")
+    beyond = distances_beyond(written(state.select("node", "distance").dropna()), moves).toDF("node", "further")
+    outlook = state.join(beyond, "node", "left")
+    return outlook.select("node", "probability", F.coalesce(distance, "further").alias("distance"))
+
+
+def distances_beyond(known: DataFrame, moves: DataFrame) -> DataFrame:
+    """The (node, distance) of every other node from which ``moves`` lead to one of the ``known`` (node, distance).
+
+    Moves first jump over the nodes that have only one way on, doubling their length in each pass, so a chain
+    of n nodes takes about log2(n) passes. After that only the nodes whose distance has just improved are sent.
+    """
+    node, length, distance = F.col("node"), F.col("length"), F.col("distance")
+    links = moves.select("origin", "destination", F.lit(1)).toDF("node", "next", "length").filter(node != F.col("next"))
+    links = written(lookup(links, known, ["node"], "left_anti"))
+    for _ in range(links.count().bit_length()):
+        ways = links.groupBy(node).agg(F.count("*"), F.min("next"), F.min(length)).toDF("next", "ways", "exit", "more")
+        jumped = written(lookup(links, ways.filter((F.col("ways") == 1) & (F.col("exit") != F.col("next"))), ["next"]))
+        if jumped.filter(F.col("exit").isNotNull()).isEmpty():
+            break
+        links = jumped.select(node, F.coalesce("exit", "next"), length + F.zeroifnull("more")).toDF(*links.columns)
+
+    found, frontier = known.limit(0), known
+    while True:
+        reached = lookup(links, frontier.toDF("next", "distance"), ["next"], "inner")
+        offers = reached.groupBy(node).agg(F.min(distance + length).alias("offer")).join(found, "node", "left")
+        improved = offers.filter(distance.isNull() | (F.col("offer") < distance))
+        frontier = written(improved.select(node, F.col("offer").alias("distance")))
+        if frontier.isEmpty():
+            return found
+        found = written(found.join(frontier, "node", "left_anti").union(frontier))
 
 
 class _Network:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from docmart.analytics import navigation
+from docmart.operators import graph
 from docmart.operators.graph import connected_components
 from tests import by_hand
 from tests.helpers import assert_rows, frame, rows
@@ -61,10 +62,17 @@ def test_checkout_reach_probability(result, data_dir):
 
 
 def test_fewest_clicks_go_on_beyond_the_ten_moves(spark):
-    paths = [[*map(str, range(23)), "/checkout", "/thanks"], ["2", "4", "4"], ["a", "b", "a"]]
+    paths = [[*map(str, range(23)), "/checkout", "/thanks"], ["2", "4", "4"], ["a", "b", "c", "a"], ["5", "3", "a"]]
     assert_rows(navigation.checkout_reach(as_sessions(spark, paths)), expected_reach(paths))
 
 
+def test_a_path_of_1500_pages_takes_a_few_dozen_passes(spark, monkeypatch):
+    paths, tables, written = [[*map(str, range(1499)), "/checkout"], ["700", "900"]], [], graph.written
+    monkeypatch.setattr(graph, "written", lambda table: tables.append(table) or written(table))
+    assert_rows(navigation.checkout_reach(as_sessions(spark, paths)), expected_reach(paths))
+    assert 0 < len(tables) < 30
+
+
 def test_components_of_a_chain_a_star_and_pairs(spark):
     names = random.Random(3).sample(range(1000), 260)
     chain, star, pairs = names[:150], names[150:250], [names[place : place + 2] for place in range(250, 260, 2)]
