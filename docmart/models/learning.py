@@ -6,10 +6,8 @@ alone and predicts for all.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +15,10 @@ from pyspark.sql import functions as F
 from docmart.functions.predicates import present
 from docmart.session import checkpointed
 
-# A model knows at most this many terms, each found in at least this share of the training examples, so
-# neither the model nor the choice of its terms grows with the data.
-VOCABULARY = 2**16
-RAREST_SHARE = 1e-5
+# Every term, however rare, is hashed to one of so many features, so a model does not grow with the data.
+FEATURES = 2**16
 # The L2 penalty on the summed loss. It keeps rare terms from dominating and fades as examples grow.
 PENALTY = 5.0
-# Rarer terms than this get no weight in a regression. They say little and make it slow to converge.
-FEWEST_EXAMPLES = 5
 
 
 def words(text: Column | str) -> Column:
@@ -37,8 +31,8 @@ def term(name: str, *values: Column) -> Column:
     return F.concat_ws("=", F.lit(name), *values, F.lit(""))
 
 
-def with_probability(examples: DataFrame, label: str, name: str, numbers: Sequence[str] = ()) -> DataFrame:
-    """Add ``name``, the chance that the boolean ``label`` is true, by logistic regression on terms and ``numbers``.
+def with_probability(examples: DataFrame, label: str, name: str) -> DataFrame:
+    """Add ``name``, the chance that the boolean ``label`` is true, by logistic regression on the terms.
 
     Without training examples of both outcomes, every row gets their smoothed overall rate.
     """
@@ -46,8 +40,7 @@ def with_probability(examples: DataFrame, label: str, name: str, numbers: Sequen
     seen, positive = examples.filter("in_training").agg(F.count("*"), F.count_if(label)).first()
     if positive in (0, seen):
         return examples.withColumn(name, F.lit((positive + 1) / (seen + 2)))
-    assembler = VectorAssembler(inputCols=["term_flags", *numbers], outputCol="features")
-    vectors = assembler.transform(_with_term_flags(examples, max(FEWEST_EXAMPLES, seen * RAREST_SHARE)))
+    vectors = _with_term_flags(examples).withColumnRenamed("term_flags", "features")
     learner = LogisticRegression(regParam=PENALTY / seen, standardization=False, maxIter=50, tol=1e-4)
     model = learner.fit(vectors.filter("in_training").select("features", F.col(label).cast("double").alias("label")))
     return model.transform(vectors).select(*examples.columns, vector_to_array(F.col("probability"))[1].alias(name))
@@ -56,11 +49,14 @@ def with_probability(examples: DataFrame, label: str, name: str, numbers: Sequen
 def with_class(examples: DataFrame, label: str, name: str, default: str) -> DataFrame:
     """Add ``name``, the likeliest of the few values of ``label``, by naive Bayes; ``default`` if none was seen."""
     examples = checkpointed(examples)
-    seen, classes = examples.filter("in_training").agg(F.count("*"), F.sort_array(F.collect_set(label))).first()
+    (classes,) = examples.filter("in_training").agg(F.sort_array(F.collect_set(label))).first()
     if len(classes) < 2:
         return examples.withColumn(name, F.lit(classes[0] if classes else default))
-    # One term that every example has keeps the vocabulary from being empty when all texts are.
-    vectors = _with_term_flags(examples.withColumn("terms", F.array_append("terms", "")), max(1, seen * RAREST_SHARE))
+    vectors = _with_term_flags(examples)
+    # Features that no training example has would take nearly all of the smoothing.
+    in_use = VarianceThresholdSelector(featuresCol="term_flags", outputCol="used").fit(vectors.filter("in_training"))
+    if in_use.selectedFeatures:
+        vectors = in_use.transform(vectors).withColumn("term_flags", F.col("used"))
     training = vectors.filter("in_training").filter(present(label))
     class_number = (F.array_position(F.lit(classes), F.col(label)) - 1).alias("label")
     model = NaiveBayes(featuresCol="term_flags").fit(training.select("term_flags", class_number))
@@ -68,9 +64,6 @@ def with_class(examples: DataFrame, label: str, name: str, default: str) -> Data
     return model.transform(vectors).select(*examples.columns, predicted.alias(name))
 
 
-def _with_term_flags(examples: DataFrame, fewest_examples: float) -> DataFrame:
-    """Add a vector that says which terms of the training vocabulary each example has."""
-    vocabulary = CountVectorizer(
-        inputCol="terms", outputCol="term_flags", vocabSize=VOCABULARY, minDF=fewest_examples, binary=True
-    )
-    return vocabulary.fit(examples.filter("in_training")).transform(examples)
+def _with_term_flags(examples: DataFrame) -> DataFrame:
+    """Add a vector that says which features each example's terms are hashed to."""
+    return HashingTF(inputCol="terms", outputCol="term_flags", numFeatures=FEATURES, binary=True).transform(examples)

@@ -25,8 +25,8 @@ from docmart.operators.running import running, total
 PRIOR_EXAMPLES = 5
 # How many pages into a session its purchase is predicted.
 OPENING_PAGES = 3
-
-_HISTORY = ("earlier_sessions", "earlier_purchases")
+# A share becomes one term for each of so many steps that it reaches.
+SHARE_STEPS = 20
 
 
 def purchase_chances(sessions: DataFrame, train_before: datetime) -> DataFrame:
@@ -47,7 +47,10 @@ def purchase_chances(sessions: DataFrame, train_before: datetime) -> DataFrame:
         _in_training(purchased, "start_time", train_before),
         terms.alias("terms"),
     )
-    scored = with_probability(_with_history(examples), "purchased", "probability", _HISTORY)
+    earlier, bought = F.col("earlier_sessions"), F.col("earlier_purchases")
+    record = F.concat(_steps("bought", bought, earlier), _steps("left", earlier - bought, earlier))
+    examples = _with_history(examples).withColumn("terms", F.concat("terms", record))
+    scored = with_probability(examples, "purchased", "probability")
     return scored.select("session_id", "purchased", "in_training", "probability")
 
 
@@ -67,9 +70,9 @@ def rejection_risks(reviews: DataFrame, train_before: datetime) -> DataFrame:
     # A training review is taken out of its author's record, or the record would give its outcome away.
     rejections = F.zeroifnull("rejections") - (in_training & rejected).cast("int")
     decisions = F.zeroifnull("decisions") - in_training.cast("int")
-    record = rejections / (decisions + PRIOR_EXAMPLES)
-    examples = lookup(examples, authors, ["user_id"]).withColumn("author_record", record)
-    scored = with_probability(examples, "rejected", "risk", ["author_record"])
+    record = _steps("rejected before", rejections, decisions)
+    examples = lookup(examples, authors, ["user_id"]).withColumn("terms", F.concat("terms", record))
+    scored = with_probability(examples, "rejected", "risk")
     return scored.select("review_id", "rejected", "in_training", "risk")
 
 
@@ -116,6 +119,12 @@ def resolution_hours(tickets: DataFrame, train_before: datetime) -> DataFrame:
     return typed.select("ticket_id", "actual_hours", "in_training", predicted.alias("predicted_hours"))
 
 
+def _steps(name: str, part: Column, whole: Column) -> Column:
+    """Terms that stand for a share, which is drawn toward 0 while the whole is small."""
+    reached = F.floor(SHARE_STEPS * part / (whole + PRIOR_EXAMPLES))
+    return F.transform(F.sequence(F.lit(0), reached), lambda step: term(name, step))
+
+
 def _in_training(outcome: Column, time: str, train_before: datetime) -> Column:
     return (outcome.isNotNull() & (F.col(time) < instant(train_before))).eqNullSafe(True).alias("in_training")
 
@@ -125,7 +134,7 @@ def _known_issue() -> Column:
 
 
 def _with_history(sessions: DataFrame) -> DataFrame:
-    """Add the logarithms of how many of the user's training sessions began strictly earlier, and how many bought."""
+    """Add how many of the user's training sessions began strictly earlier, and how many bought."""
     outcome = F.col("outcome")
     outcomes = sessions.filter(F.col("in_training") & F.col("user_id").isNotNull()).select(
         "session_id", "user_id", "start_time", F.col("purchased").cast("int").alias("outcome")
@@ -138,4 +147,4 @@ def _with_history(sessions: DataFrame) -> DataFrame:
         earlier_sessions=total(outcome.isNotNull().cast("int")),
         earlier_purchases=total(outcome),
     )
-    return timeline.filter(outcome.isNull()).withColumns({name: F.log1p(name) for name in _HISTORY})
+    return timeline.filter(outcome.isNull())
