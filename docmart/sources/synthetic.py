@@ -20,8 +20,8 @@ USERS_PER_UNIT = 50
 FIRST_DAY = datetime(2024, 1, 1)
 EVENT_PAGES = ("/home", "/products", "/cart", "/checkout")
 REVIEW_TEXTS = (
-    "Works just as described.",
-    "The colour is darker than in the photo.",
+    "Работает ровно так, как написано в описании.",
+    "Цвет оказался темнее, чем на фотографии.",
     "Доставили быстро, упаковка целая.",
     "Через неделю сломалась застёжка.",
 )

@@ -86,6 +86,7 @@ def test_reviews(made):
     assert_hours_in_january([row["submitted_at"] for row in reviews])
     assert_even((row["rating"] for row in reviews), "12345")
     assert_even((row["review_text"] for row in reviews), synthetic.REVIEW_TEXTS)
+    assert len({row["review_text"] for row in reviews if "А" <= row["review_text"][0] <= "Я"}) == 4
     assert_even((row["moderation_status"] for row in reviews), entities.MODERATION_STATUSES)
     assert_samples([row["flags"] for row in reviews], entities.REVIEW_FLAGS, range(3))
 
