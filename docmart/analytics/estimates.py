@@ -12,6 +12,7 @@ from docmart.functions.predicates import present
 from docmart.functions.shop import device_label
 from docmart.functions.times import seconds_between, utc_date
 from docmart.operators.combine import union_all
+from docmart.session import checkpointed
 from docmart.sources.warehouse import Warehouse
 
 DAILY_USER_SKETCHES = "daily_user_sketches"
@@ -31,14 +32,14 @@ def write_daily_user_sketches(warehouse: Warehouse, sessions: DataFrame) -> Data
 
     Returns the sketches of all days.
     """
-    days = (
+    days = checkpointed(
         sessions.filter(present("user_id", "start_time"))
         .coalesce(SKETCHING_TASKS)
         .groupBy(utc_date("start_time").alias("day"))
         .agg(F.count("*").alias("source_rows"), F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS).alias("users"))
     )
     with warehouse.transaction() as transaction:
-        transaction.patch(DAILY_USER_SKETCHES, days, ["day"])
+        transaction.replace_keys(DAILY_USER_SKETCHES, days.select("day"), days)
     return transaction.read(DAILY_USER_SKETCHES)
 
 

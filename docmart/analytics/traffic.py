@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docmart.entities import EVENTS
-from docmart.functions.json_values import allow_repeated_members, member, parse_object, string_of
+from docmart.entities import EVENTS, schema_of
+from docmart.functions.exact_json import VALUE
 from docmart.functions.predicates import present
 from docmart.functions.times import hour_number, hour_start, utc_date
-from docmart.operators.normalize import evaluate_once
+from docmart.operators.json_reading import with_object
 from docmart.operators.running import running, total
 from docmart.operators.upsert import collapse
 
@@ -39,11 +39,10 @@ def hourly_peaks(sessions: DataFrame) -> DataFrame:
 
 def page_traffic(event_documents: DataFrame) -> DataFrame:
     """Events for each day, type and page. The page is the payload if that is a path, else its member "page"."""
-    allow_repeated_members(event_documents.sparkSession)
     details = F.col("details")
     # The page is taken out before versions are merged, so that large payloads are not shuffled.
-    named = evaluate_once(event_documents, "named_page", member(parse_object(details), "page"))
-    paged = named.withColumn("page", F.when(details.startswith("/"), details).otherwise(string_of(F.col("named_page"))))
+    named = with_object(event_documents, "payload", details, schema_of(page=VALUE))
+    paged = named.withColumn("page", F.when(details.startswith("/"), details).otherwise(F.col("payload.page.string")))
     events = collapse(paged, EVENTS.key, kept=["event_type"], updated=["timestamp", "page"])
     return events.groupBy(utc_date("timestamp").alias("day"), "event_type", "page").agg(F.count("*").alias("events"))
 

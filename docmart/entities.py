@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
+from docmart.functions.exact_json import VALUE
+
 TEXT = T.StringType()
 TIME = T.TimestampType()
 TEXT_LIST = T.ArrayType(TEXT)
@@ -25,6 +27,8 @@ DEVICE_FLAGS = tuple(f"device_{device}" for device in DEVICES)
 
 # The longest key or code, in code points, that the strict table definitions accept.
 MAX_CODE_LENGTH = 50
+# The columns besides keys that a relational database stores as such codes.
+CODE_COLUMNS = ("user_id", "product_id", "event_type", "status", "issue_type", "moderation_status")
 
 
 def schema_of(**columns: T.DataType) -> T.StructType:
@@ -46,6 +50,7 @@ class Entity:
         columns: the columns of the table.
         updated: the columns that a later document overwrites; the others keep their first value.
         required: the fields besides the key that the strict table definition insists on.
+        payload: the column, if any, that a relational database stores as JSON.
     """
 
     collection: str
@@ -57,6 +62,7 @@ class Entity:
     columns: T.StructType = field(repr=False)
     updated: tuple[str, ...] = field(repr=False)
     required: tuple[str, ...] = field(repr=False)
+    payload: str | None = field(default=None, repr=False)
 
     @property
     def document_schema(self) -> T.StructType:
@@ -67,6 +73,14 @@ class Entity:
     def time_fields(self) -> list[str]:
         return [column.name for column in self.fields if column.dataType == TIME]
 
+    def with_any_payload(self) -> Entity:
+        """The entity for sources whose payload takes any JSON shape. Its table holds the payload as JSON text."""
+
+        def retyped(schema: T.StructType, data_type: T.DataType) -> T.StructType:
+            return schema_of(**{c.name: data_type if c.name == self.payload else c.dataType for c in schema})
+
+        return replace(self, fields=retyped(self.fields, VALUE), columns=retyped(self.columns, TEXT))
+
 
 SESSIONS = Entity(
     collection="UserSessions",
@@ -107,6 +121,7 @@ EVENTS = Entity(
     columns=_EVENT,
     updated=("timestamp", "details"),
     required=("timestamp", "event_type"),
+    payload="details",
 )
 
 _TICKET = schema_of(
@@ -128,6 +143,7 @@ TICKETS = Entity(
     columns=_TICKET,
     updated=("status", "messages", "updated_at"),
     required=("user_id", "status", "issue_type", "created_at", "updated_at"),
+    payload="messages",
 )
 
 _RECOMMENDATION = schema_of(user_id=TEXT, recommended_products=TEXT_LIST, last_updated=TIME)
@@ -141,6 +157,7 @@ RECOMMENDATIONS = Entity(
     columns=_RECOMMENDATION,
     updated=("recommended_products", "last_updated"),
     required=("last_updated",),
+    payload="recommended_products",
 )
 
 
@@ -167,6 +184,7 @@ REVIEWS = Entity(
     columns=_review(rating=T.IntegerType()),
     updated=("moderation_status", "flags"),
     required=("user_id", "product_id", "moderation_status", "submitted_at"),
+    payload="flags",
 )
 
 ENTITIES = (SESSIONS, EVENTS, TICKETS, RECOMMENDATIONS, REVIEWS)

@@ -1,31 +1,29 @@
-"""Strict JSON parsing and typed access to schemaless values, on Spark's variant type."""
+"""Column expressions on JSON values: as Spark's variants while they are parsed, and as text afterwards."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from docmart.functions.numbers import parse_int
-from docmart.functions.times import parse_time
-
-# Spark's names for the types inside a variant, and JSON's. Every other type is a number.
-_KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
-# The types of numbers written with a fraction of zero. Without one they would be BIGINT.
-_WHOLE_DECIMAL = r"^DECIMAL\((\d|1[0-8]),0\)"
+# JSON's types by Spark's name for them inside a variant, and by their first character. All else is a number.
+_VARIANT_KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+_TEXT_KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
-def allow_repeated_members(spark: SparkSession) -> None:
-    """Let the last of an object's repeated member names count. By default Spark rejects such objects."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value once however often it is used; null if the value is."""
+    return F.transform(F.array(value), lambda bound: F.when(bound.isNotNull(), use(bound)))[0]
 
 
-def parse_value(text: Column) -> Column:
-    """The JSON value that makes up the whole of ``text``; null if there is none.
+def parse_variant(text: Column) -> Column:
+    """The JSON value that makes up the whole of ``text``; null if there is none or Spark's parser refuses it.
 
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first element
-    of a list whose second is the text's own hash: any trailing content displaces or hides that hash.
+    That parser ignores whatever follows the first value. So the text is parsed as the first element of a list
+    whose second is the text's own hash: any trailing content displaces or hides that hash.
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
@@ -33,77 +31,34 @@ def parse_value(text: Column) -> Column:
     def unseal(pair: Column) -> Column:
         return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.variant_get(pair, "$[0]", "variant"))
 
-    # Passing the list through a lambda parses it once, although it is used twice.
-    return F.transform(F.array(sealed), unseal)[0]
-
+    return let(sealed, unseal)
 
-def parse_object(text: Column) -> Column:
-    """The JSON object that makes up the whole of ``text``; null if it is anything else."""
-    return F.when(text.rlike(r"^\s*+\{"), parse_value(text))
 
+def variant_kind(variant: Column) -> Column:
+    return _kind(_VARIANT_KINDS, F.substring_index(F.schema_of_variant(variant), "<", 1))
 
-def parse_container(text: Column) -> Column:
-    """The JSON object or array that makes up the whole of ``text``; null if it is anything else."""
-    return F.when(text.rlike(r"^\s*+[\[{]"), parse_value(text))
 
+def as_value(variant: Column) -> Column:
+    """A variant as an ``exact_json.VALUE``: its ``json`` text, and its content if it is a ``string``."""
 
-def kind_of(value: Column) -> Column:
-    """'object', 'array', 'string', 'number', 'boolean' or 'null'; SQL null for a missing value."""
-    kinds = F.create_map(*[F.lit(name) for pair in _KINDS.items() for name in pair])
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(kinds, spark_type), F.lit("number")))
+    def described(text: Column) -> Column:
+        string = F.when(text.startswith('"'), variant.try_cast("string"))
+        return F.when(text != "null", F.struct(text.alias("json"), string.alias("string")))
 
+    return let(F.to_json(variant), described)
 
-def text_of(value: Column) -> Column:
-    """A string unchanged, JSON null as null and any other value as its JSON text."""
-    # Spark prints 5.0 as 5, which would make two keys one. Only the type still tells them apart.
-    lost_fraction = F.schema_of_variant(value).rlike(_WHOLE_DECIMAL)
-    return F.concat(value.try_cast("string"), F.when(lost_fraction, ".0").otherwise(""))
 
-
-def string_of(value: Column) -> Column:
-    """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def kind_of(json_text: Column) -> Column:
+    """'object', 'array', 'string', 'number', 'boolean' or 'null' for compact JSON text; null for null."""
+    return _kind(_TEXT_KINDS, F.left(json_text, F.lit(1)))
 
 
 def int_of(value: Column) -> Column:
-    """A number cut toward zero, a boolean as 1 or 0, or a string of digits; else or beyond 32 bits null."""
-    is_string = F.schema_of_variant(value) == "STRING"
-    return F.when(is_string, parse_int(value.try_cast("string"))).otherwise(value.try_cast("int"))
-
-
-def is_missing(value: Column) -> Column:
-    """Whether there is no value or JSON null."""
-    return value.isNull() | F.is_variant_null(value)
-
-
-def member(document: Column, name: str, data_type: T.DataType = T.VariantType()) -> Column:
-    """A top-level member as ``data_type``; null if it is missing or cannot be read as that type."""
-    return _read_as(F.try_variant_get(document, f'$["{name}"]', "variant"), data_type)
-
-
-def payload_from_text(text: Column) -> Column:
-    """The object or array that ``text`` spells out; any other text becomes a JSON string."""
-    return F.coalesce(parse_container(text), text.cast("variant"))
-
-
-def payload_from_value(value: Column) -> Column:
-    """The value itself, unless it is a string that hides an object or array. JSON null becomes null."""
-    return F.when(~F.is_variant_null(value), F.coalesce(parse_container(string_of(value)), value))
+    """Of a ``VALUE``: a number cut toward zero, a boolean as 1 or 0, or a string of digits; else null."""
+    other = F.coalesce(value["json"].try_cast("double"), value["json"].try_cast("boolean").cast("double"))
+    return F.coalesce(parse_int(value["string"]), other.try_cast("int"))
 
 
-def _read_as(value: Column, data_type: T.DataType) -> Column:
-    match data_type:
-        case T.VariantType():
-            return value
-        case T.StringType():
-            return text_of(value)
-        case T.TimestampType():
-            return parse_time(value.try_cast("string"))
-        case T.ArrayType():
-            return F.transform(value.try_cast("array<variant>"), lambda item: _read_as(item, data_type.elementType))
-        case T.StructType():
-            fields = [member(value, field.name, field.dataType).alias(field.name) for field in data_type]
-            return F.when(value.try_cast("map<string,variant>").isNotNull(), F.struct(*fields))
-        case _:
-            return value.try_cast(data_type)
+def _kind(kinds: dict[str, str], sign: Column) -> Column:
+    table = F.create_map(*[F.lit(name) for pair in kinds.items() for name in pair])
+    return let(sign, lambda found: F.coalesce(F.try_element_at(table, found), F.lit("number")))

@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docmart.entities import DEVICE_FLAGS, DEVICES, OPEN_STATUSES
-from docmart.functions.json_values import member, string_of
 from docmart.functions.lists import holds
 
 CHECKOUT_PAGE = "/checkout"
@@ -46,8 +45,3 @@ def product_shown(page: Column) -> Column:
 def products_viewed() -> Column:
     """The products on a session's pages, in visit order and with repeats."""
     return F.array_compact(F.transform("pages_visited", product_shown))
-
-
-def payload_page(payload: Column) -> Column:
-    """The page of an event's JSON payload: the payload itself or its member "page", if that is a string."""
-    return string_of(F.coalesce(member(payload, "page"), payload))

@@ -1,4 +1,7 @@
-"""Recommendation lists from the products that visitors view close together."""
+"""Recommendation lists from aisles: groups of products that visitors view in the same sessions.
+
+Every view counts and no two products are ever paired, so the work grows only in step with the views.
+"""
 
 from __future__ import annotations
 
@@ -8,23 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmart.entities import RECOMMENDATIONS
-from docmart.functions.predicates import present
 from docmart.functions.shop import products_viewed
 from docmart.functions.times import instant
 from docmart.operators.combine import union_all
 from docmart.operators.joins import lookup
-from docmart.operators.normalize import evaluate_once, stamp
+from docmart.operators.normalize import stamp
 from docmart.operators.ranking import top_rows
 from docmart.operators.running import numbered
 from docmart.session import checkpointed
 from docmart.sources.warehouse import Warehouse
 
-# Products are related when a session shows them at most this many products apart.
-VIEW_DISTANCE = 3
-# The model keeps this many related products for each product.
-NEIGHBOURS = 20
-# Added to a product's related views, so that one seen only a few times has a weaker vote.
+# How often labels pass from products to sessions and back. Each pass makes the aisles wider.
+PASSES = 3
+# Added to an aisle's viewers, so that one seen only a few times has a weaker say.
 SHRINKAGE = 5
+# Overall popularity counts as much as so many of a user's own products.
+POPULARITY_WEIGHT = 10
 
 _PLACES_PER_ROW = 10_000
 
@@ -32,20 +34,24 @@ _PLACES_PER_ROW = 10_000
 def recommend(sessions: DataFrame, train_before: datetime, count: int = 5) -> DataFrame:
     """For each user with a product view before ``train_before``, the best ``count`` products they have not viewed.
 
-    Each product that a user viewed votes for its neighbours. Overall popularity adds to the votes and
-    fills the list: a user who has seen n products finds enough new ones among the n + ``count`` most popular.
+    Each product that a user viewed votes for the products of its aisles, by their share of the aisle's viewers.
+    The whole shop is one more aisle of every user, and fills the list. A user who has seen n products of an
+    aisle finds its best new ones among its n + ``count`` most viewed.
     """
     early = sessions.filter(F.col("user_id").isNotNull() & (F.col("start_time") < instant(train_before)))
-    viewed = evaluate_once(early, "products", F.array_distinct(products_viewed()))
-    trails = checkpointed(viewed.filter(F.array_size("products") > 0).select("user_id", "products"))
-    seen = checkpointed(trails.select("user_id", F.explode("products").alias("product")).distinct())
+    product = F.explode(F.array_distinct(products_viewed())).alias("product")
+    views = checkpointed(early.select("session_id", "user_id", product))
+    seen = checkpointed(views.select("user_id", "product").distinct())
     users = seen.groupBy("user_id").agg(F.count("*").alias("products_seen"))
 
-    votes = lookup(seen, _neighbours(trails), ["product"], "inner").select("user_id", F.inline("neighbours"))
-    places = _places_up_to(users, F.col("products_seen") + count)
-    popular = lookup(places, _popularity(seen), ["place"], "inner").drop("place")
+    aisles, is_shop = checkpointed(_aisles(views)), F.col("aisle").isNull()
+    visits = lookup(seen, aisles, ["product"]).groupBy("user_id", "aisle").agg(F.count("*").alias("seen_here"))
+    places = _places_up_to(visits, F.col("seen_here") + count)
+    offers = lookup(places, _shelves(seen, aisles), ["aisle", "place"], "inner")
+    weight = F.when(is_shop, POPULARITY_WEIGHT).otherwise(F.col("seen_here"))
+    votes = offers.select("user_id", "product", (weight * F.col("share")).alias("score"))
     candidates = (
-        union_all([votes, popular, seen.withColumn("is_seen", F.lit(True))])
+        union_all([votes, seen.withColumn("is_seen", F.lit(True))])
         .groupBy("user_id", "product")
         .agg(F.round(F.sum("score"), 12).alias("score"), F.count("is_seen").alias("times_seen"))
         .filter(F.col("times_seen") == 0)
@@ -61,44 +67,40 @@ def store_lists(warehouse: Warehouse, lists: DataFrame, made_at: datetime | None
     """Put the lists into ``user_recommendations``. Other users keep theirs."""
     rows = stamp(lists, RECOMMENDATIONS.time_field, made_at).select(RECOMMENDATIONS.columns.names)
     with warehouse.transaction() as transaction:
-        transaction.patch(RECOMMENDATIONS.table, rows, [RECOMMENDATIONS.key])
+        transaction.replace_keys(RECOMMENDATIONS.table, rows.select(RECOMMENDATIONS.key), rows)
 
 
-def _neighbours(trails: DataFrame) -> DataFrame:
-    """Each ``product`` with its list of ``neighbours``, as (product, score)."""
-    distances = [distance for distance in range(-VIEW_DISTANCE, VIEW_DISTANCE + 1) if distance]
+def _aisles(views: DataFrame) -> DataFrame:
+    """Each ``product`` with its ``aisle`` after every pass of label propagation, and with null for the whole shop.
 
-    def with_surroundings(product: Column, place: Column) -> Column:
-        near = F.array(*[F.get("products", place + distance) for distance in distances])
-        return F.struct(product.alias("product"), near.alias("near"))
+    A session takes the commonest label of its products, and a product the commonest of its sessions.
+    """
 
-    def scored(entry: Column) -> Column:
-        return F.struct(entry["neighbour"].alias("product"), (entry["count"] / F.col("weight")).alias("score"))
+    def commonest(labels: DataFrame, known_for: str, wanted_for: str) -> DataFrame:
+        votes = lookup(views, labels, [known_for]).groupBy(wanted_for, "label").agg(F.sum("weight").alias("votes"))
+        # A session of a single product says next to nothing about which products belong together.
+        weight = F.when(F.lit(wanted_for == "session_id") & (F.sum("votes") > 1), 100).otherwise(1)
+        winner = F.max_by("label", F.struct("votes", "label"))
+        return votes.groupBy(wanted_for).agg(winner.alias("label"), weight.alias("weight"))
 
-    counts = (
-        trails.select(F.inline(F.transform("products", with_surroundings)))
-        .select("product", F.explode("near").alias("neighbour"))
-        .filter(present("neighbour"))
-        .groupBy("product", "neighbour")
-        .count()
-    )
-    closest = top_rows(counts, ["product"], [F.desc("count"), "neighbour"], NEIGHBOURS)
-    lists = closest.groupBy("product").agg(
-        F.collect_list(F.struct("neighbour", "count")).alias("counts"), (F.sum("count") + SHRINKAGE).alias("weight")
-    )
-    return lists.select("product", F.transform("counts", scored).alias("neighbours"))
+    products = views.select("product").distinct()
+    labels, aisles = products.withColumns({"label": F.xxhash64("product"), "weight": F.lit(1)}), [products]
+    for number in range(PASSES):
+        labels = checkpointed(commonest(commonest(labels, "product", "session_id"), "session_id", "product"))
+        aisles.append(labels.select("product", F.xxhash64(F.lit(number), "label").alias("aisle")))
+    return union_all(aisles)
 
 
-def _places_up_to(users: DataFrame, last: Column) -> DataFrame:
-    """Each user with every ``place`` from 1 to ``last``. A long count is cut into runs that tasks share out."""
-    firsts = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))
-    runs = users.withColumn("first", F.explode(firsts)).repartition("user_id", "first")
-    places = F.sequence("first", F.least(F.col("first") + _PLACES_PER_ROW - 1, last))
-    return runs.select("user_id", F.explode(places).alias("place"))
+def _shelves(seen: DataFrame, aisles: DataFrame) -> DataFrame:
+    """Each aisle's products with their ``place`` by distinct viewers and their ``share`` of its viewers."""
+    viewers = checkpointed(aisles.join(seen.groupBy("product").agg((-F.count("*")).alias("most_first")), "product"))
+    totals = viewers.groupBy("aisle").agg((SHRINKAGE - F.sum("most_first")).alias("total"))
+    ranked = lookup(numbered(viewers, ["aisle"], ["most_first", "product"], "place"), totals, ["aisle"])
+    return ranked.select("aisle", "place", "product", (-F.col("most_first") / F.col("total")).alias("share"))
 
 
-def _popularity(seen: DataFrame) -> DataFrame:
-    """Each ``product`` with its ``place`` by distinct viewers, and its share of all viewers as ``score``."""
-    viewers = seen.groupBy("product").agg((-F.count("*")).alias("most_first"))
-    ranked = numbered(viewers, [], ["most_first", "product"], "place")
-    return ranked.select("place", "product", (-F.col("most_first") / max(seen.count(), 1)).alias("score"))
+def _places_up_to(visits: DataFrame, last: Column) -> DataFrame:
+    """Each row with every ``place`` from 1 to ``last``. A long count is cut into runs that tasks share out."""
+    firsts = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))
+    runs = visits.withColumn("first", F.explode(firsts)).repartition("user_id", "aisle", "first")
+    return runs.withColumn("place", F.explode(F.sequence("first", F.least(F.col("first") + _PLACES_PER_ROW - 1, last))))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmart.operators.combine import union_all
-from docmart.operators.joins import likely_matches, lookup
+from docmart.operators.joins import lookup
 from docmart.operators.ranking import top_rows
 from docmart.session import checkpointed
 
@@ -22,13 +22,16 @@ def top_partners(baskets: DataFrame, count: int, small_basket: int = SMALL_BASKE
     The items of a large basket are not paired. Items that lie in just the same large baskets form a
     class and are interchangeable there, so large baskets are counted between classes. A partner can then
     be among the best only by sharing a small basket too, or by being among the smallest of its class.
+    A partner that lies in fewer baskets than an item already shares with ``count`` others is not counted at all.
     """
     size = F.array_size("items")
     baskets = checkpointed(baskets.filter(size > 1))
     large = baskets.filter(size > small_basket)
-    counts = _pair_counts(baskets.filter(size <= small_basket).select("items", F.col("items").alias("partners")))
+    small = baskets.filter(size <= small_basket).select(F.explode("items").alias("item"), "items")
+    counts = _pair_counts(small, F.col("items")).filter(F.col("item") != F.col("partner"))
     if not large.isEmpty():
-        counts = _with_large_baskets(checkpointed(counts), large, count, small_basket)
+        counts = checkpointed(counts)
+        counts = _with_large_baskets(counts, large, _limits(baskets, counts, count), count, small_basket)
     return _best(counts.filter(F.col("item") != F.col("partner")), "item", count)
 
 
@@ -36,18 +39,30 @@ def _best(counts: DataFrame, key: str, count: int) -> DataFrame:
     return top_rows(counts, [key], [F.desc("together"), "partner"], count)
 
 
-def _pair_counts(tiles: DataFrame) -> DataFrame:
-    """How many tiles hold each item among their ``items`` and each partner among their ``partners``."""
-    pairs = tiles.withColumn("item", F.explode("items")).withColumn("partner", F.explode("partners"))
+def _pair_counts(items: DataFrame, partners: Column) -> DataFrame:
+    """How many rows have each ``item`` and each partner among their ``partners``."""
+    pairs = items.select("item", F.explode(partners).alias("partner"))
     return pairs.groupBy("item", "partner").agg(F.count("*").alias("together"))
 
 
-def _with_large_baskets(small_counts: DataFrame, large: DataFrame, count: int, tile_size: int) -> DataFrame:
+def _limits(baskets: DataFrame, small_counts: DataFrame, count: int) -> DataFrame:
+    """Each ``item`` with the ``most`` baskets that it can share, and the ``least`` that its best partners share."""
+    most = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("most"))
+    last_of_best = _best(small_counts, "item", count).filter(F.col("rank") == count)
+    return most.join(last_of_best.select("item", F.col("together").alias("least")), "item", "left").fillna({"least": 1})
+
+
+def _with_large_baskets(
+    small_counts: DataFrame, large: DataFrame, limits: DataFrame, count: int, tile_size: int
+) -> DataFrame:
     """Full counts for every pair that can be among an item's best."""
     contents = checkpointed(large.select("basket", F.explode("items").alias("item")).repartition("basket", "item"))
     classes = checkpointed(_classes(contents))
     partner_classes = classes.toDF("partner", "partner_class")
-    class_counts = checkpointed(_class_counts(lookup(contents, classes, ["item"]), tile_size))
+    loosest = [F.max("most").alias("most"), F.min("least").alias("least")]
+    class_limits = classes.join(limits, "item").groupBy("item_class").agg(*loosest)
+    members = lookup(contents, classes, ["item"]).select("basket", "item_class").distinct()
+    class_counts = checkpointed(_class_counts(checkpointed(lookup(members, class_limits, ["item_class"])), tile_size))
     class_pair = ["item_class", "partner_class"]
 
     # One more than asked for, because an item finds itself among its class's partners.
@@ -59,7 +74,8 @@ def _with_large_baskets(small_counts: DataFrame, large: DataFrame, count: int, t
 
     half_classified = lookup(small_counts, classes, ["item"], "inner")
     classified = checkpointed(lookup(half_classified, partner_classes, ["partner"], "inner"))
-    shared = likely_matches(class_counts.toDF(*class_pair, "shared"), classified.select(class_pair))
+    needed = classified.select(class_pair).distinct()
+    shared = lookup(class_counts.toDF(*class_pair, "shared"), needed, class_pair, "left_semi")
     topped_up = F.col("together") + F.col("shared")
     from_both = lookup(classified, shared, class_pair, "inner").withColumn("together", topped_up)
 
@@ -76,17 +92,18 @@ def _classes(contents: DataFrame) -> DataFrame:
     return lookup(items, leaders, ["baskets"]).drop("baskets")
 
 
-def _class_counts(contents: DataFrame, tile_size: int) -> DataFrame:
+def _class_counts(members: DataFrame, tile_size: int) -> DataFrame:
     """How many baskets each two classes share. A basket's classes are cut into blocks that tasks share out."""
-    members = checkpointed(contents.select("basket", "item_class").distinct())
     sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("blocks"))
     blocks = (
         lookup(members, sizes, ["basket"])
         .groupBy("basket", "blocks", F.pmod(F.xxhash64("item_class"), "blocks").alias("row"))
-        .agg(F.collect_list("item_class").alias("items"))
+        .agg(F.collect_list(F.struct(F.col("item_class").alias("item"), "most", "least")).alias("items"))
         .select("basket", "row", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("column"), "items")
     )
     tile = ["basket", "row", "column"]
     tiles = blocks.join(blocks.toDF("basket", "column", "row", "partners"), tile)
     # Tiles are tiny beside the work that they stand for, so Spark would otherwise merge them into few tasks.
-    return _pair_counts(tiles.repartition(int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), *tile))
+    spread = tiles.repartition(int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), *tile)
+    in_reach = F.filter("partners", lambda partner: partner["most"] >= F.col("least"))["item"]
+    return _pair_counts(spread.select(F.inline("items"), "partners"), in_reach)

@@ -1,13 +1,22 @@
-"""Stacking frames."""
+"""Stacking frames and adding costly columns."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly expression.
+
+    Spark copies a projected expression into each filter that uses it, but never a generator's.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docmart.functions.json_values import allow_repeated_members, kind_of, parse_object
+from docmart.entities import TEXT, schema_of
+from docmart.functions import exact_json
+from docmart.functions.json_values import variant_kind
+from docmart.operators.json_reading import OBJECT, with_parsed
+
+_MEMBERS = T.ArrayType(schema_of(path=TEXT, kind=TEXT, text=TEXT, size=T.IntegerType()))
 
 
 def flatten(rows: DataFrame, separator: str = ".", keep: Sequence[str] = ()) -> DataFrame:
@@ -27,11 +33,12 @@ def flatten(rows: DataFrame, separator: str = ".", keep: Sequence[str] = ()) ->
 
 
 def json_leaves(rows: DataFrame, column: str) -> DataFrame:
-    """Replace JSON text by a row for each member, at any depth, that is not an object: ``path``, ``kind``, ``value``.
+    """Replace JSON text by a row for each member, at any depth, that is not an object.
 
+    It has its ``path`` and ``kind``, its ``text`` (a string's content, any other value's JSON) and a list's ``size``.
     Text that is not exactly one JSON object gives no row.
     """
-    return _spread(rows, column, _fields(F.col(column))).filter(F.col("kind") != "object")
+    return _spread(rows, column, lambda members: members).filter(F.col("kind") != "object")
 
 
 def json_shapes(rows: DataFrame, column: str) -> DataFrame:
@@ -39,17 +46,21 @@ def json_shapes(rows: DataFrame, column: str) -> DataFrame:
 
     The document itself is listed with a null path. Text that is not exactly one JSON object gives no row.
     """
-    shapes = F.array_distinct(F.transform(_fields(F.col(column)), lambda field: field.dropFields("value")))
-    root = F.struct(F.lit(None).cast("string").alias("path"), F.lit("object").alias("kind"))
-    return _spread(rows, column, F.array_append(shapes, root))
+
+    def shapes(members: Column) -> Column:
+        root = F.struct(F.lit(None).cast("string").alias("path"), F.lit("object").alias("kind"))
+        return F.array_append(F.array_distinct(F.transform(members, lambda m: m.dropFields("text", "size"))), root)
+
+    return _spread(rows, column, shapes)
 
 
-def _spread(rows: DataFrame, column: str, fields: Column) -> DataFrame:
-    allow_repeated_members(rows.sparkSession)
-    return rows.select(*rows.drop(column).columns, F.inline(fields))
+def _spread(rows: DataFrame, column: str, pick: Callable[[Column], Column]) -> DataFrame:
+    text = F.col(column)
+    parsed = with_parsed(rows, "_members", text, OBJECT, _MEMBERS, partial(_fields, text), exact_json.members)
+    return parsed.select(*rows.drop(column).columns, F.inline(pick(F.col("_members"))))
 
 
-def _fields(text: Column) -> Column:
+def _fields(text: Column, document: Column) -> Column:
     """All members of an object as a list, found level by level within the row, so depth costs no extra pass."""
 
     def members(prefix: Column, parent: Column) -> Column:
@@ -57,7 +68,7 @@ def _fields(text: Column) -> Column:
             F.map_entries(parent.cast("map<string,variant>")),
             lambda entry: F.struct(
                 F.concat(prefix, entry["key"]).alias("path"),
-                kind_of(entry["value"]).alias("kind"),
+                variant_kind(entry["value"]).alias("kind"),
                 entry["value"].alias("value"),
             ),
         )
@@ -68,6 +79,15 @@ def _fields(text: Column) -> Column:
         below = F.transform(objects, lambda field: members(F.concat(field["path"], F.lit(".")), field["value"]))
         return F.when(F.array_size(deepest) > 0, F.concat(levels, F.array(F.flatten(below)))).otherwise(levels)
 
+    def described(field: Column) -> Column:
+        kind, value = field["kind"], field["value"]
+        return F.struct(
+            field["path"].alias("path"),
+            kind.alias("kind"),
+            F.when(kind != "object", value.try_cast("string")).alias("text"),
+            F.when(kind == "array", F.array_size(value.try_cast("array<variant>"))).alias("size"),
+        )
+
     # No object nests deeper than its text has opening braces, and spare steps do nothing.
     steps = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"\{")) - 1)
-    return F.aggregate(steps, F.array(members(F.lit(""), parse_object(text))), descend, F.flatten)
+    return F.transform(F.aggregate(steps, F.array(members(F.lit(""), document)), descend, F.flatten), described)

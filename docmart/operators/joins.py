@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmart.session import checkpointed, written
@@ -14,9 +14,8 @@ from docmart.session import checkpointed, written
 HOT_KEYS = 10_000
 HOT_KEY_ROWS = 1_000
 
-# The most 64-bit words in a key filter, which bounds its broadcast. With ten million keys in it, it lets
-# about 2 percent of the other keys through.
-FILTER_WORDS = 2**21
+# Without compression and dictionaries a table's files are about as large as its rows are in memory.
+_PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,26 +25,6 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(names), condition, how).drop(*names.values())
 
 
-def likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose key is among the ``wanted``, and all rows of a few other keys, found without a shuffle.
-
-    The columns of ``wanted`` are the key and must have the same types in ``rows``. Each wanted key sets two
-    bits in a table of fixed size, a Bloom filter, which can be broadcast however many keys there are.
-    """
-    digest = F.xxhash64(*wanted.columns)
-
-    def digest_part(skipped_bits: int, values: int) -> Column:
-        return F.pmod(F.shiftright(digest, skipped_bits), F.lit(values)).cast("int")
-
-    def bit(place: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-
-    word, bits = digest_part(12, FILTER_WORDS), bit(digest_part(0, 64)).bitwiseOR(bit(digest_part(6, 64)))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    has_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), has_bits, "left_semi")
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` that has a bounded number of rows for each key.
 
@@ -62,7 +41,7 @@ class LookupTable:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], rows: DataFrame):
-        self.table = written(table)
+        self.table = written(table, **_PLAIN_PARQUET)
         self._keys = keys
         self._hot = None if _fits_broadcast(self.table) else checkpointed(hot_keys(rows, keys))
 
@@ -83,6 +62,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sizes.filter(F.col("key_rows") >= HOT_KEY_ROWS).orderBy(F.desc("key_rows"), *keys).limit(HOT_KEYS)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate. For a plain scan it is the size of the files, and for a join it errs on the high side."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _fits_broadcast(stored: DataFrame) -> bool:
     limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return stored._jdf.queryExecution().analyzed().stats().sizeInBytes() <= limit
+    return estimated_bytes(stored) <= limit

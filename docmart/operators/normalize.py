@@ -9,17 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docmart.functions.json_values import allow_repeated_members, int_of, payload_from_text, payload_from_value
+from docmart.functions import exact_json
+from docmart.functions.json_values import as_value, int_of
 from docmart.functions.numbers import parse_int
 from docmart.functions.times import instant, parse_time
-
-
-def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a costly expression.
-
-    Spark copies a projected expression into each filter that uses it, but never a generator's.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
+from docmart.operators.json_reading import CONTAINER, with_parsed
 
 
 def conform(rows: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
@@ -62,20 +56,19 @@ def normalize_json(rows: DataFrame, column: str) -> DataFrame:
     """Turn a column of any type into valid JSON text. Null stays null.
 
     A string that is exactly one JSON object or array is taken as that value. Every other string,
-    even ``42`` or ``true``, becomes a JSON string.
+    even ``42`` or ``true``, becomes a JSON string. Numbers in JSON text stay as they were written.
     """
-    allow_repeated_members(rows.sparkSession)
-    value = F.col(column)
-    match rows.schema[column].dataType:
-        case T.StringType():
-            payload = payload_from_text(value)
-        case T.VariantType():
-            payload = payload_from_value(value)
-        case T.ArrayType() | T.MapType() | T.StructType():
-            payload = value
-        case _:
-            payload = value.cast("variant")
-    return rows.withColumn(column, F.to_json(payload, {"ignoreNullFields": "false"}))
+    value, data_type = _values(rows, column)
+    if data_type == exact_json.VALUE:
+        string, as_json = value["string"], value["json"]
+    elif isinstance(data_type, T.StringType):
+        string, as_json = value, F.to_json(value.cast("variant"))
+    else:
+        is_nested = isinstance(data_type, (T.ArrayType, T.MapType, T.StructType))
+        as_json = F.to_json(value if is_nested else value.cast("variant"), {"ignoreNullFields": "false"})
+        return rows.withColumn(column, as_json)
+    rows = with_parsed(rows, "_spelt_out", string, CONTAINER, T.StringType(), F.to_json, exact_json.dumps)
+    return rows.withColumn(column, F.coalesce("_spelt_out", as_json)).drop("_spelt_out")
 
 
 def int_or_default(rows: DataFrame, column: str, default: int = 0) -> DataFrame:
@@ -84,14 +77,11 @@ def int_or_default(rows: DataFrame, column: str, default: int = 0) -> DataFrame:
     Numbers are cut toward zero, booleans are 1 or 0, and text must spell a whole number. Everything
     else, null included, becomes ``default``.
     """
-    value = F.col(column)
-    match rows.schema[column].dataType:
-        case T.StringType():
-            number = parse_int(value)
-        case T.VariantType():
-            number = int_of(value)
-        case _:
-            number = value.try_cast("int")
+    value, data_type = _values(rows, column)
+    if data_type == exact_json.VALUE:
+        number = int_of(value)
+    else:
+        number = parse_int(value) if isinstance(data_type, T.StringType) else value.try_cast("int")
     return rows.withColumn(column, F.coalesce(number, F.lit(default)))
 
 
@@ -103,3 +93,11 @@ def empty_to_null(rows: DataFrame, column: str) -> DataFrame:
 def stamp(rows: DataFrame, column: str, moment: datetime | None = None) -> DataFrame:
     """Add a column that holds ``moment``, by default the present."""
     return rows.withColumn(column, instant(moment))
+
+
+def _values(rows: DataFrame, column: str) -> tuple[Column, T.DataType]:
+    """A column and its type, with JSON values of mixed types in the one form ``exact_json.VALUE``."""
+    data_type = rows.schema[column].dataType
+    if isinstance(data_type, T.VariantType):
+        return as_value(F.col(column)), exact_json.VALUE
+    return F.col(column), data_type.toNullable() if isinstance(data_type, T.StructType) else data_type

@@ -25,7 +25,7 @@ def collapse(
     versions: DataFrame, key: str, kept: Sequence[str], updated: Sequence[str], order: Column | str = "seq"
 ) -> DataFrame:
     """One row per key, with ``kept`` from its first version in ``order`` and ``updated`` from its last."""
-    return _collapse(versions, key, kept, order, updated, order)
+    return _collapse(versions, key, [(F.min_by, kept, order), (F.max_by, updated, order)])
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str, updated: Sequence[str], order: str = "seq") -> DataFrame:
@@ -40,27 +40,33 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, updated: Sequence[str]
     return collapse(versions, key, kept, updated, F.struct(order)).select(target.columns)
 
 
-def tracked_changes(
-    target: DataFrame, batch: DataFrame, key: str, updated: Sequence[str], arrival: Column
+def tracked_upsert(
+    target: DataFrame, batch: DataFrame, key: str, updated: Sequence[str], arrival: Column, reload: bool = False
 ) -> DataFrame:
-    """The rows of the batch's keys after an upsert that gives the same table in whatever order batches come.
+    """``target`` after an upsert that gives the same table in whatever order batches come.
 
-    They carry the ``TRACKING`` columns, so that a version which turns up after a later one still takes
-    its proper place. Target rows without these come before all arrivals.
+    Rows carry the ``TRACKING`` columns, so that a version which turns up after a later one still takes its
+    proper place. Rows without them come before all arrivals. Columns that the batch lacks keep their values.
+
+    A ``reload`` is a whole extract, which repeats earlier documents and may number them anew. So its versions
+    are not counted and come after the stored row, unless ordinary batches have already taken that row further.
     """
     columns = [name for name in target.columns if name not in TRACKING]
-    kept = [name for name in columns if name != key and name not in updated]
-    stamps = {FIRST_ARRIVAL: arrival, LAST_ARRIVAL: arrival, ARRIVALS: F.lit(1), "_in_batch": F.lit(True)}
-    merged = _collapse(
-        union_all([target, batch.withColumns(stamps)]),
-        key,
-        [*kept, FIRST_ARRIVAL],
-        F.struct(FIRST_ARRIVAL),
-        [*updated, LAST_ARRIVAL],
-        F.struct(LAST_ARRIVAL),
-        **{ARRIVALS: F.sum(ARRIVALS), "_touched": F.bool_or("_in_batch")},
-    )
-    return merged.filter("_touched").select(*columns, *TRACKING)
+    absent = [name for name in columns if name not in batch.columns]
+    kept = [name for name in columns if name not in (key, *updated, *absent)]
+    count = F.lit(None if reload else 1).cast("long")
+    stamps = {FIRST_ARRIVAL: arrival, LAST_ARRIVAL: arrival, ARRIVALS: count, "_is_new": F.lit(True)}
+    first, last, is_new = F.col(FIRST_ARRIVAL), F.col(LAST_ARRIVAL), F.col("_is_new")
+    if reload:
+        first, last = F.when(is_new, first), F.when(is_new | F.col(ARRIVALS).isNotNull(), last)
+    # Null sorts first inside a struct, so of equal arrivals the stored one is the earlier.
+    picks = [
+        (F.min_by, [*kept, FIRST_ARRIVAL], F.struct(first, is_new)),
+        (F.max_by, [*updated, LAST_ARRIVAL], F.struct(last, is_new)),
+        (F.min_by, absent, F.struct(is_new)),
+    ]
+    merged = _collapse(union_all([target, batch.withColumns(stamps)]), key, picks, **{ARRIVALS: F.sum(ARRIVALS)})
+    return merged.select(*columns, *TRACKING)
 
 
 def upsert_newest(target: DataFrame, batch: DataFrame, key: str, time: str, order: str = "seq") -> DataFrame:
@@ -107,20 +113,9 @@ def changed_rows(
     )
 
 
-def _collapse(
-    versions: DataFrame,
-    key: str,
-    kept: Sequence[str],
-    first_by: Column | str,
-    updated: Sequence[str],
-    last_by: Column | str,
-    **extras: Column,
-) -> DataFrame:
-    ends = {}
-    if kept:
-        ends["_first"] = F.min_by(F.struct(*kept), first_by)
-    if updated:
-        ends["_last"] = F.max_by(F.struct(*updated), last_by)
+def _collapse(versions: DataFrame, key: str, picks: Sequence[tuple], **extras: Column) -> DataFrame:
+    """One row per key. Each pick is ``min_by`` or ``max_by``, the columns that it takes, and its order."""
+    ends = {f"_end_{n}": pick(F.struct(*names), order) for n, (pick, names, order) in enumerate(picks) if names}
     aggregates = [aggregate.alias(name) for name, aggregate in (ends | extras).items()]
     groups = versions.filter(F.col(key).isNotNull()).groupBy(key).agg(*aggregates)
     return groups.select(key, *[f"{end}.*" for end in ends], *extras)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docmart.entities import ENTITIES, EVENTS, MAX_CODE_LENGTH, SESSIONS, TEXT, TEXT_LIST, Entity, schema_of
-from docmart.functions.json_values import kind_of, member, payload_from_value, string_of, text_of
+from docmart.functions.exact_json import VALUE
+from docmart.functions.json_values import kind_of
 from docmart.functions.predicates import present
-from docmart.functions.shop import payload_page
 from docmart.functions.times import parse_time
+from docmart.operators.combine import evaluate_once
 from docmart.operators.flatten import flatten, json_leaves
-from docmart.operators.normalize import evaluate_once
+from docmart.operators.json_reading import CONTAINER, with_object, with_outline
 from docmart.plans.quarantine import set_aside
 from docmart.plans.tables import table_rows
 from docmart.sources.feeds import export_feed, key_member, line_problem, parse_bodies, typed_documents
@@ -34,15 +35,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
     Besides what stops a load (an unknown collection, a body that is not one JSON object, no key), it
     finds keys beyond the length limit and time fields that are filled but name no real moment.
     """
-    times = schema_of(**{name: TEXT for entity in ENTITIES for name in entity.time_fields})
-    texts = [F.col("times")[name] for name in times.names]
+    times = {name: TEXT for entity in ENTITIES for name in entity.time_fields}
+    texts = [F.col("document")[name] for name in times]
     time_problem = F.coalesce(*[F.when(text.isNotNull() & parse_time(text).isNull(), "bad_time") for text in texts])
-    key_problem = F.when(F.char_length(string_of(key_member())) > MAX_CODE_LENGTH, "long_key")
+    key_problem = F.when(F.char_length(key_member()["string"]) > MAX_CODE_LENGTH, "long_key")
+    members = schema_of(**{entity.key: VALUE for entity in ENTITIES}, **times)
     # As one expression, the generated method would be too long for the JVM to compile.
-    checked = evaluate_once(parse_bodies(lines), "times", F.col("document").try_cast(times))
-    checked = evaluate_once(checked, "reason", time_problem)
-    checked = evaluate_once(checked, "reason", F.coalesce(line_problem(), key_problem, "reason"))
-    return checked.drop("document", "times")
+    checked = evaluate_once(with_object(lines, "document", F.col("body"), members), "reason", time_problem)
+    return evaluate_once(checked, "reason", F.coalesce(line_problem(), key_problem, "reason")).drop("document")
 
 
 def sort_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def sort_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 def exported_rows(lines: DataFrame, entity: Entity) -> DataFrame:
     """Each readable line of one collection in the shape of its table, with ``line_id``. Nothing is merged."""
-    return table_rows(entity, typed_documents(parse_bodies(lines), entity), keep=["line_id"])
+    return table_rows(entity, _documents(lines, entity), keep=["line_id"])
 
 
 def read_export(warehouse: Warehouse, lines: DataFrame, entity: Entity) -> DataFrame:
@@ -71,35 +71,38 @@ def read_export(warehouse: Warehouse, lines: DataFrame, entity: Entity) -> DataF
 
 def exported_payloads(lines: DataFrame) -> DataFrame:
     """Each exported event's payload as valid JSON, with its JSON type before and after, and its page."""
-    events = typed_documents(parse_bodies(lines), EVENTS)
-    details, payload = F.col("details"), F.col("payload")
-    return evaluate_once(events, "payload", payload_from_value(details)).select(
+    own, string = F.col("details.json"), F.col("details.string")
+    events = with_outline(_documents(lines, EVENTS), "container", F.coalesce(string, own), CONTAINER)
+    payload, is_container = F.coalesce("container.json", own), F.col("container").isNotNull()
+    return events.select(
         "line_id",
-        F.when(payload.isNotNull(), kind_of(details)).alias("source_kind"),
-        F.to_json(payload).alias("details"),
+        kind_of(own).alias("source_kind"),
+        payload.alias("details"),
         kind_of(payload).alias("details_kind"),
-        payload_page(payload).alias("page"),
+        F.when(is_container, F.col("container.page")).otherwise(string).alias("page"),
     )
 
 
 def session_clients(lines: DataFrame) -> DataFrame:
     """The nested ``client`` object of each exported session that has one, as flat columns. A load drops it."""
-    document = F.col("document")
-    sessions = parse_bodies(lines.filter(F.col("collection") == SESSIONS.collection))
-    with_client = evaluate_once(sessions, "client", member(document, "client", CLIENT)).filter(present("client"))
-    session_id = member(document, SESSIONS.key, TEXT).alias(SESSIONS.key)
-    return flatten(with_client.select("line_id", session_id, "client"), separator="_")
+    sessions = lines.filter(F.col("collection") == SESSIONS.collection)
+    parsed = with_object(sessions, "document", F.col("body"), schema_of(session_id=TEXT, client=CLIENT))
+    return flatten(parsed.select("line_id", "document.*").filter(present("client")), separator="_")
 
 
 def document_leaves(lines: DataFrame) -> DataFrame:
     """One row for each member, at any depth, that is not itself an object, with its value in a typed column."""
-    kind, value = F.col("kind"), F.col("value")
+    kind, text = F.col("kind"), F.col("text")
     return json_leaves(lines, "body").select(
         "line_id",
         "path",
         "kind",
-        F.when(kind.isin("string", "boolean"), text_of(value)).alias("text_value"),
-        F.when(kind == "number", value.try_cast("double")).alias("number_value"),
-        F.when(kind == "array", F.array_size(value.try_cast("array<variant>"))).alias("list_size"),
-        F.when(kind == "array", F.to_json(value)).alias("list_json"),
+        F.when(kind.isin("string", "boolean"), text).alias("text_value"),
+        F.when(kind == "number", text.cast("double")).alias("number_value"),
+        F.col("size").alias("list_size"),
+        F.when(kind == "array", text).alias("list_json"),
     )
+
+
+def _documents(lines: DataFrame, entity: Entity) -> DataFrame:
+    return typed_documents(parse_bodies(lines, [entity]), entity)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,32 +14,56 @@ from docmart.operators.combine import union_all
 from docmart.operators.running import running, total
 from docmart.operators.upsert import ARRIVALS, FIRST_ARRIVAL, LAST_ARRIVAL
 from docmart.plans.quarantine import set_aside
-from docmart.plans.tables import merge_increment
+from docmart.plans.tables import arrival_by, merge
 from docmart.session import cached, run_together
-from docmart.sources.feeds import bundle_feed, typed_documents
+from docmart.sources.feeds import bundle_feed, export_feed, list_bundle_files, read_bundle_files, typed_documents
 from docmart.sources.warehouse import Tables, Transaction, Warehouse
 
 BUNDLE_LOG = "bundle_log"
 BUNDLE_LOG_SCHEMA = schema_of(
     bundle_id=T.LongType(), status=TEXT, documents=T.LongType(), inserted=T.LongType(), rows_after=T.LongType()
 )
+BUNDLE_FILES = "bundle_files"
+BUNDLE_FILES_SCHEMA = schema_of(path=TEXT, bundle_id=T.LongType())
 
+EXPORTED_ENTITIES = tuple(entity.with_any_payload() for entity in ENTITIES)
 
-def load_feed(transaction: Transaction, source: str, feed: DataFrame) -> DataFrame:
-    """Route a cached feed to the five tables and the quarantine.
+
+def load_feed(
+    transaction: Transaction,
+    source: str,
+    feed: DataFrame,
+    entities: Sequence[Entity] = ENTITIES,
+    arrival: Column | None = None,
+) -> DataFrame:
+    """Route a cached feed to the five tables and the quarantine, by default in the feed's own order.
 
     Returns the ``seq`` that brought each key which its table did not have before.
     """
+    if arrival is None:
+        arrival = arrival_by(seq=F.col("seq"), position=F.col("position"), object_id=F.col("object_id"))
 
     def load(entity: Entity) -> DataFrame:
-        before, after = merge_increment(transaction, entity, typed_documents(feed, entity))
+        documents = typed_documents(feed.filter(F.col("reason").isNull()), entity)
+        before, after = merge(transaction, entity, documents, arrival)
         return after.join(before, entity.key, "left_anti").select(f"{FIRST_ARRIVAL}.seq")
 
-    steps = [partial(load, entity) for entity in ENTITIES]
+    steps = [partial(load, entity) for entity in entities]
     *inserted, _ = run_together(transaction.spark, [*steps, partial(set_aside, transaction, source, feed)])
     return union_all(inserted)
 
 
+def load_exports(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Upsert a document store's own exports, in the order of their ``_id``, into all five tables or none.
+
+    Payloads, threads, product lists and flags may take any JSON shape and are stored as JSON text, so use a
+    warehouse that no other load writes. Lines that cannot be loaded or have no ``_id`` are quarantined.
+    """
+    arrival = arrival_by(object_id=F.col("object_id"), line_id=F.col("seq"))
+    with cached(export_feed(lines, EXPORTED_ENTITIES, needs_id=True)) as feed, warehouse.transaction() as transaction:
+        load_feed(transaction, "document_exports", feed, EXPORTED_ENTITIES, arrival)
+
+
 def load_bundles(warehouse: Warehouse, bundles: DataFrame) -> None:
     """Upsert the documents of all bundles, in order of ``bundle_id`` and then of list position."""
     with cached(bundle_feed(bundles)) as feed, warehouse.transaction() as transaction:
@@ -66,7 +91,28 @@ def load_waiting_bundles(
             taken = _waiting(bundles, transaction).filter(F.col("bundle_id") <= last_id)
             with cached(bundle_feed(taken)) as feed:
                 inserted = load_feed(transaction, "staged_bundles", feed)
-                transaction.append(BUNDLE_LOG, _log_rows(taken, feed, inserted, transaction.read(BUNDLE_LOG)))
+                entries = _log_rows(taken, feed, inserted, transaction.read(BUNDLE_LOG))
+                transaction.rewrite(BUNDLE_LOG, taken.select("bundle_id"), entries.unionByName)
+
+
+def load_bundle_files(warehouse: Warehouse, path: str, loads: int = 1) -> None:
+    """Load each file under ``path`` once, whatever it is called, and read no file that is done.
+
+    ``bundle_files`` gives every new path the next ``bundle_id``, in the order of the names.
+    """
+    spark = warehouse.spark
+    present = list_bundle_files(spark, path)
+    with warehouse.transaction() as transaction:
+        transaction.create(BUNDLE_LOG, BUNDLE_LOG_SCHEMA)
+        transaction.create(BUNDLE_FILES, BUNDLE_FILES_SCHEMA)
+        listed = spark.createDataFrame([(address, place) for place, address in enumerate(present)], BUNDLE_FILES_SCHEMA)
+        known = transaction.read(BUNDLE_FILES)
+        if new := listed.join(known, "path", "left_anti").orderBy("bundle_id").collect():
+            numbered = [(row["path"], number) for number, row in enumerate(new, known.count())]
+            entries = spark.createDataFrame(numbered, BUNDLE_FILES_SCHEMA)
+            transaction.rewrite(BUNDLE_FILES, entries.select("bundle_id"), entries.unionByName)
+    waiting = _waiting(transaction.read(BUNDLE_FILES), transaction).select("path", "bundle_id")
+    load_waiting_bundles(warehouse, read_bundle_files(spark, path, dict(waiting.collect())), loads)
 
 
 def key_origins(tables: Tables) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docmart.entities import TEXT, Entity, schema_of
-from docmart.operators.joins import join_on
 from docmart.sources.snapshot import as_json_documents
 from docmart.sources.warehouse import Transaction
 
@@ -25,23 +24,27 @@ def quarantine_table(source: str) -> str:
 
 def set_aside(transaction: Transaction, source: str, feed: DataFrame) -> None:
     """Quarantine the rows that have a ``reason``. One that comes again, now or in a later load, is kept once."""
-    table, columns = quarantine_table(source), QUARANTINE_SCHEMA.names
+    table = quarantine_table(source)
     transaction.create(table, QUARANTINE_SCHEMA)
-    entries = feed.filter(F.col("reason").isNotNull()).select(columns).distinct()
-    transaction.append(table, join_on(entries, transaction.read(table), columns, "left_anti"))
+    entries = feed.filter(F.col("reason").isNotNull()).select(QUARANTINE_SCHEMA.names)
+    transaction.rewrite(table, entries.select("seq"), lambda stored: stored.union(entries).distinct())
 
 
-def set_aside_documents(transaction: Transaction, entity: Entity, documents: DataFrame, reason: Column) -> None:
-    """Quarantine, as JSON, the typed documents for which ``reason`` is not null."""
+def quarantine_entries(entity: Entity, documents: DataFrame, reason: Column) -> DataFrame:
+    """Typed documents as JSON in the columns of a quarantine."""
     rejected = as_json_documents(documents.withColumn("_reason", reason))
-    entries = rejected.select(
+    return rejected.select(
         F.lit(entity.collection).alias("collection"),
         "seq",
         F.lit(0).alias("position"),
         F.col("_reason").alias("reason"),
         F.to_json(F.struct(*rejected.drop("_reason").columns)).alias("rejected_text"),
     )
-    set_aside(transaction, entity.dataset, entries)
+
+
+def set_aside_documents(transaction: Transaction, entity: Entity, documents: DataFrame, reason: Column) -> None:
+    """Quarantine the typed documents for which ``reason`` is not null."""
+    set_aside(transaction, entity.dataset, quarantine_entries(entity, documents, reason))
 
 
 def set_aside_keyless(transaction: Transaction, entity: Entity, documents: DataFrame) -> None:

@@ -15,11 +15,22 @@ from pyspark.sql import functions as F
 
 from docmart.entities import AUDIT_LOG, ENTITIES, EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, TICKETS, Entity
 from docmart.functions.json_values import kind_of
-from docmart.functions.shop import payload_page
 from docmart.operators.combine import union_all
 from docmart.operators.joins import join_on
-from docmart.operators.normalize import evaluate_once
-from docmart.plans import cleaning, exports, feed_loads, full_run, layouts, marts, replication, seeding, strict
+from docmart.operators.json_reading import with_outline
+from docmart.operators.upsert import FIRST_ARRIVAL, LAST_ARRIVAL
+from docmart.plans import (
+    cleaning,
+    deliveries,
+    exports,
+    feed_loads,
+    full_run,
+    layouts,
+    marts,
+    replication,
+    seeding,
+    strict,
+)
 from docmart.plans.tables import loaded_table
 from docmart.session import checkpointed, new_work_folder, run_together
 from docmart.sources import jdbc, live, snapshot
@@ -49,9 +60,18 @@ def replicate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after a load, with the JSON type of each payload and the page that it names."""
-    payload = F.col("payload")
-    events = evaluate_once(_replicated(spark, data_dir, EVENTS), "payload", F.parse_json("details"))
-    return events.withColumns({"details_kind": kind_of(payload), "page": payload_page(payload)}).drop("payload")
+    return _with_kind_and_page(_replicated(spark, data_dir, EVENTS))
+
+
+def _with_kind_and_page(events: DataFrame) -> DataFrame:
+    described = {"details_kind": kind_of(F.col("details")), "page": F.col("payload.page")}
+    return with_outline(events, "payload", F.col("details")).withColumns(described).drop("payload")
+
+
+def _labelled(entity: Entity, rows: DataFrame) -> DataFrame:
+    """A table's rows under column names that all five tables can share."""
+    values = [name for name in rows.columns if name != entity.key or name == "user_id"]
+    return rows.select(F.lit(entity.table).alias("table_name"), F.col(entity.key).alias("row_key"), *values)
 
 
 def replicate_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,15 +163,61 @@ def resume_staged_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_to_database(spark: SparkSession, data_dir: str, database: jdbc.Database | None = None) -> DataFrame:
     """Deliver the ticket table to a database, by default an in-process one, and return what it then holds."""
-    database = database or jdbc.in_process_database(spark)
-    jdbc.write_table(DataFolder(spark, data_dir).stored(TICKETS), database, TICKETS.table)
-    delivered = checkpointed(jdbc.read_table(spark, database, TICKETS.table, split_by="created_at"))
+    with jdbc.given_or_in_process(spark, database) as database:
+        jdbc.write_table(DataFolder(spark, data_dir).stored(TICKETS), database, TICKETS.table)
+        delivered = checkpointed(jdbc.read_table(spark, database, TICKETS.table, split_by="created_at"))
     message_count = F.json_array_length("messages").alias("message_count")
     return delivered.select(
         "ticket_id", "user_id", "status", "issue_type", "messages", message_count, "created_at", "updated_at"
     )
 
 
+def replicate_to_database(spark: SparkSession, data_dir: str, database: jdbc.Database | None = None) -> DataFrame:
+    """The hourly job against a database, by default an in-process one. Returns the rows of its five keyed tables."""
+    warehouse = DataFolder(spark, data_dir).new_warehouse(*_STORED_TABLES)
+    with jdbc.given_or_in_process(spark, database) as database:
+        deliveries.replicate_to_database(warehouse, database, read_collections(spark, data_dir))
+        replicas = {entity: deliveries.read_replica(spark, database, entity) for entity in ENTITIES}
+        replicas[EVENTS] = _with_kind_and_page(replicas[EVENTS])
+        return checkpointed(union_all(_labelled(*item) for item in replicas.items()))
+
+
+def publish_marts(
+    spark: SparkSession, data_dir: str, database: jdbc.Database | None = None, as_of: datetime = REPORTING_TIME
+) -> DataFrame:
+    """Deliver both marts to a database, by default an in-process one, and return the rows that it then holds."""
+    warehouse = DataFolder(spark, data_dir).new_warehouse(SESSIONS.table, TICKETS.table)
+    split_columns = {marts.ACTIVITY_MART: "session_count", marts.SUPPORT_MART: "days_created"}
+    with jdbc.given_or_in_process(spark, database) as database:
+        deliveries.publish_marts(warehouse, database, as_of)
+        tables = {mart: jdbc.read_table(spark, database, mart, column) for mart, column in split_columns.items()}
+        return checkpointed(union_all(rows.select(F.lit(mart).alias("mart"), "*") for mart, rows in tables.items()))
+
+
+def load_document_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export in the order of its object ids, keeping payloads of any shape. Returns all five tables."""
+    data = DataFolder(spark, data_dir)
+    warehouse = data.new_warehouse()
+    feed_loads.load_exports(warehouse, data.export_lines())
+
+    def described(entity: Entity) -> DataFrame:
+        rows = warehouse.tables().read(entity.table)
+        payload, size = F.lit(None).cast("string"), F.lit(None).cast("int")
+        if entity.payload:
+            payload, size = F.col(entity.payload), F.col("outline.size")
+            rows = with_outline(rows, "outline", payload)
+        return rows.select(
+            F.col(FIRST_ARRIVAL)["object_id"].alias("first_id"),
+            F.col(LAST_ARRIVAL)["object_id"].alias("last_id"),
+            payload.alias("payload"),
+            kind_of(payload).alias("payload_kind"),
+            size.alias("payload_size"),
+            *[name for name in entity.columns.names if name != entity.payload],
+        )
+
+    return union_all(_labelled(entity, described(entity)) for entity in feed_loads.EXPORTED_ENTITIES)
+
+
 def clean_warehouse(spark: SparkSession, data_dir: str, executed_at: datetime = REPORTING_TIME) -> DataFrame:
     """The cleaning job. Returns the audit log with the run's two new rows."""
     warehouse = DataFolder(spark, data_dir).new_warehouse(SESSIONS.table, RECOMMENDATIONS.table, AUDIT_LOG)

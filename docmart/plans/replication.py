@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from docmart.entities import ENTITIES, RECOMMENDATIONS, Entity
 from docmart.operators.combine import union_all
-from docmart.operators.constraints import compare_keys
-from docmart.operators.upsert import TRACKING, upsert, upsert_newest
+from docmart.operators.normalize import conform
+from docmart.operators.upsert import TRACKING, upsert_newest
 from docmart.plans.quarantine import set_aside_keyless
-from docmart.plans.tables import table_rows
+from docmart.plans.tables import merge, table_rows
 from docmart.session import checkpointed, run_together
 from docmart.sources.extracts import read_collections
 from docmart.sources.snapshot import read_snapshot, staging_area, write_snapshot
@@ -26,24 +26,27 @@ class Load:
     """A finished load: what it read, and the tables before and after it."""
 
     collections: Mapping[Entity, DataFrame]
-    before: Mapping[Entity, DataFrame]
+    before: Tables
     after: Tables
 
     def report(self) -> DataFrame:
-        """What the load did to each of the five tables. It reads key columns only."""
+        """What the load did to each of the five tables. It shuffles only the distinct keys of the documents."""
         return union_all(self._table_report(entity) for entity in ENTITIES)
 
     def _table_report(self, entity: Entity) -> DataFrame:
-        after = self.after.read(entity.table)
         documents = self.collections.get(entity) or no_rows(self.after.spark, entity.fields)
-        return compare_keys(documents, self.before.get(entity, after), entity.key).select(
+        per_key = documents.groupBy(F.col(entity.key).alias("key")).count()
+        states = {"before": self.before, "after": self.after}
+        sizes = [tables.read(entity.table).agg(F.count("*").alias(name)) for name, tables in states.items()]
+        before, after = F.sum("before"), F.sum("after")
+        return union_all([per_key, *sizes]).select(
             F.lit(entity.table).alias("table_name"),
-            "source_rows",
-            F.col("null_key_rows").alias("rejected"),
-            F.col("target_rows").alias("rows_before"),
-            F.col("only_in_source").alias("inserted"),
-            (F.col("source_keys") - F.col("only_in_source")).alias("matched"),
-            after.agg(F.count("*")).scalar().alias("rows_after"),
+            F.zeroifnull(F.sum("count")).alias("source_rows"),
+            F.zeroifnull(F.sum(F.when(F.col("key").isNull(), F.col("count")))).alias("rejected"),
+            before.alias("rows_before"),
+            (after - before).alias("inserted"),
+            (F.count("key") - (after - before)).alias("matched"),
+            after.alias("rows_after"),
         )
 
 
@@ -67,20 +70,14 @@ def load_documents(warehouse: Warehouse, collections: Mapping[Entity, DataFrame]
     """Upsert whole collections into their tables and quarantine the documents without a key.
 
     Missing tables are created and empty collections skipped. All tables change together, and loading
-    the same documents again changes none. A full reload touches most keys, so each table is rewritten
-    with a single shuffle.
+    the same documents again changes none.
     """
     collections = {entity: documents for entity, documents in collections.items() if not documents.isEmpty()}
     with warehouse.transaction() as transaction:
         for entity in ENTITIES:
             transaction.create(entity.table, entity.columns)
-        before = {entity: transaction.read(entity.table).drop(*TRACKING) for entity in collections}
-
-        def load(entity: Entity) -> None:
-            batch = table_rows(entity, collections[entity])
-            transaction.replace(entity.table, upsert(before[entity], batch, entity.key, entity.updated))
-
-        loads = [partial(load, entity) for entity in collections]
+        before = Tables(warehouse.spark, transaction.pointer())
+        loads = [partial(merge, transaction, *item, reload=True) for item in collections.items()]
         quarantines = [partial(set_aside_keyless, transaction, *item) for item in collections.items()]
         run_together(warehouse.spark, loads + quarantines)
     return Load(collections, before, transaction)
@@ -95,8 +92,9 @@ def load_newest_recommendations(warehouse: Warehouse, documents: DataFrame) -> D
     entity = RECOMMENDATIONS
     with warehouse.transaction() as transaction:
         transaction.create(entity.table, entity.columns)
-        stored = transaction.read(entity.table).select(entity.columns.names)
-        merged = checkpointed(upsert_newest(stored, table_rows(entity, documents), entity.key, entity.time_field))
+        stored = transaction.read(entity.table)
+        batch = conform(table_rows(entity, documents), stored.schema, keep=["seq"])
+        merged = checkpointed(upsert_newest(stored, batch, entity.key, entity.time_field))
         run_together(
             warehouse.spark,
             [
@@ -104,4 +102,4 @@ def load_newest_recommendations(warehouse: Warehouse, documents: DataFrame) -> D
                 lambda: set_aside_keyless(transaction, entity, documents),
             ],
         )
-    return merged
+    return merged.drop(*TRACKING)

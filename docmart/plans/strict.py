@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmart.entities import EVENTS, MAX_CODE_LENGTH, SESSIONS, TEXT, Entity
+from docmart.functions.times import instant
 from docmart.operators import constraints
-from docmart.operators.normalize import conform, stamp
-from docmart.operators.upsert import upsert
 from docmart.plans.quarantine import quarantine_table, set_aside_documents
-from docmart.plans.tables import table_rows
+from docmart.plans.tables import merge
 from docmart.session import run_together
 from docmart.sources.warehouse import Warehouse
 
@@ -40,16 +39,13 @@ def load_strictly(
     A refused document counts as never having arrived. A row keeps the load time of its first load.
     """
     broken_rule = constraints.first_broken(strict_rules(entity))
-    batch = table_rows(entity, documents.filter(broken_rule.isNull()))
-    if entity in _STAMPED:
-        batch = stamp(batch, LOAD_TIME, loaded_at)
+    accepted = documents.filter(broken_rule.isNull())
+    stamps = {LOAD_TIME: instant(loaded_at)} if entity in _STAMPED else {}
     with warehouse.transaction() as transaction:
-        transaction.create(entity.table, entity.columns)
-        stored = conform(transaction.read(entity.table), batch.drop("seq").schema)
         run_together(
             warehouse.spark,
             [
-                lambda: transaction.replace(entity.table, upsert(stored, batch, entity.key, entity.updated)),
+                lambda: merge(transaction, entity, accepted, reload=True, **stamps),
                 lambda: set_aside_documents(transaction, entity, documents, broken_rule),
             ],
         )

@@ -4,18 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docmart.entities import DEVICES, EVENTS, REVIEWS, SESSIONS, Entity
+from docmart.entities import DEVICES, REVIEWS, SESSIONS, TEXT, Entity
 from docmart.operators.normalize import conform, empty_to_null, int_or_default, normalize_json, one_hot
-from docmart.operators.upsert import collapse, tracked_changes
+from docmart.operators.upsert import collapse, tracked_upsert
 from docmart.sources.warehouse import Transaction
 
-_ARRIVAL = ("seq", "position", "object_id")
+# What orders the documents of a key, weightiest first. Each kind of source fills in the parts that it has.
+_ARRIVAL = {"seq": "long", "position": "int", "object_id": "string", "line_id": "long"}
 
 
-def table_rows(entity: Entity, documents: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFrame:
+def arrival_by(**parts: Column) -> Column:
+    return F.struct(*[parts.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _ARRIVAL.items()])
+
+
+def extract_arrival() -> Column:
+    """The order of extracted documents: ``seq``, or else the object id, which begins with the time of insertion.
+
+    A document with neither cannot be put in order and fails the job.
+    """
+    object_id = F.coalesce("object_id", F.raise_error("A document has neither seq nor _id, so its order is unknown."))
+    return arrival_by(seq=F.col("seq"), position=F.lit(0), object_id=F.when(F.col("seq").isNull(), object_id))
+
+
+def table_rows(entity: Entity, documents: DataFrame, keep: Sequence[Column | str] = ("seq",)) -> DataFrame:
     """Each document in the shape of the entity's table, after the columns in ``keep``."""
     absent = {
         column.name: F.lit(None).cast(column.dataType)
@@ -23,39 +37,49 @@ def table_rows(entity: Entity, documents: DataFrame, keep: Sequence[str] = ("seq
         if column.name in entity.columns.names and column.name not in documents.columns
     }
     rows = documents.withColumns(absent) if absent else documents
-    if entity is SESSIONS:
+    if entity.table == SESSIONS.table:
         rows = one_hot(rows, "device", DEVICES)
-    elif entity is EVENTS:
-        rows = normalize_json(rows, "details")
-    elif entity is REVIEWS:
+    elif entity.table == REVIEWS.table:
         rows = empty_to_null(int_or_default(rows, "rating"), "review_text")
+    if entity.payload and entity.columns[entity.payload].dataType == TEXT:
+        rows = normalize_json(rows, entity.payload)
     return conform(rows, entity.columns, keep)
 
 
-def current_values(entity: Entity, versions: DataFrame, *columns: str) -> DataFrame:
+def current_values(entity: Entity, versions: DataFrame, *columns: str, order: str = "seq") -> DataFrame:
     """The key and ``columns`` as a load into an empty table would leave them, without normalising."""
     kept = [name for name in columns if name not in entity.updated]
     updated = [name for name in columns if name in entity.updated]
-    return collapse(versions, entity.key, kept, updated).select(entity.key, *columns)
+    return collapse(versions, entity.key, kept, updated, order).select(entity.key, *columns)
 
 
 def loaded_table(entity: Entity, documents: DataFrame) -> DataFrame:
     """The table that the documents give when they are loaded into an empty one."""
     values = [name for name in entity.columns.names if name != entity.key]
-    return current_values(entity, table_rows(entity, documents), *values)
+    versions = table_rows(entity, documents, [extract_arrival().alias("_arrival")])
+    return current_values(entity, versions, *values, order="_arrival")
 
 
-def merge_increment(transaction: Transaction, entity: Entity, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert a batch that is small beside its table, writing only the rows that it touches.
+def merge(
+    transaction: Transaction,
+    entity: Entity,
+    documents: DataFrame,
+    arrival: Column | None = None,
+    reload: bool = False,
+    **stamps: Column,
+) -> tuple[DataFrame, DataFrame]:
+    """Upsert documents into their table, as every load and stream does. See ``tracked_upsert`` for ``reload``.
 
-    Batches may come in any order. Returns the touched rows as they were before and as they are now.
+    Only the key ranges that the documents touch are read and rewritten; their rows before and after are
+    returned. ``arrival`` defaults to the order of extracts, and ``stamps`` are further columns for new rows.
     """
-    if "position" not in documents.columns:
-        # Outside a feed ``seq`` alone names a document, so its id need not be stored twice with every row.
-        documents = documents.withColumns({"position": F.lit(0), "object_id": F.lit(None).cast("string")})
     transaction.create(entity.table, entity.columns)
-    batch = table_rows(entity, documents, _ARRIVAL)
-    stored = transaction.read(entity.table, near=batch.select(entity.key))
-    changes = tracked_changes(stored, batch, entity.key, entity.updated, F.struct(*_ARRIVAL))
-    after = transaction.patch(entity.table, changes, [entity.key])
-    return stored.join(after, entity.key, "left_semi"), after
+    keyed = documents.filter(F.col(entity.key).isNotNull())
+    order = (extract_arrival() if arrival is None else arrival).alias("_arrival")
+    batch = table_rows(entity, keyed, [order, *[value.alias(name) for name, value in stamps.items()]])
+
+    def upserted(stored: DataFrame) -> DataFrame:
+        unset = {name: F.lit(None).cast(batch.schema[name].dataType) for name in stamps if name not in stored.columns}
+        return tracked_upsert(stored.withColumns(unset), batch, entity.key, entity.updated, F.col("_arrival"), reload)
+
+    return transaction.rewrite(entity.table, keyed.select(entity.key), upserted)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmart.entities import Entity
 from docmart.functions.predicates import present
-from docmart.functions.times import utc_date
+from docmart.functions.times import DAY, HOUR, SECOND, utc_date
+from docmart.operators.combine import union_all
 from docmart.operators.flatten import json_shapes
 from docmart.operators.joins import lookup
+from docmart.operators.running import running, total
 from docmart.plans.cleaning import SESSION_LISTS, with_gaps_filled
 from docmart.session import checkpointed
 
@@ -42,16 +44,51 @@ def ignored_edits(entity: Entity, documents: DataFrame) -> DataFrame:
     )
 
 
-def stale_last_arrivals(documents: DataFrame, key: str, time: str) -> DataFrame:
-    """The keys that a load sets back in time, because their last document has an older ``time`` or none."""
-    per_key = (
-        documents.filter(present(key))
-        .groupBy(F.col(key).alias("doc_key"))
-        .agg(
-            F.max("seq").alias("last_seq"), F.max_by(time, "seq").alias("loaded_time"), F.max(time).alias("newest_time")
-        )
+def stale_last_arrivals(stored: DataFrame, documents: DataFrame, key: str, time: str) -> DataFrame:
+    """The keys that a load sets back: their last document has no ``time``, or an older one than another version."""
+    versions = union_all([stored.select(key, time), documents.select(key, time, "seq")]).filter(present(key))
+    per_key = versions.groupBy(F.col(key).alias("doc_key")).agg(
+        F.max("seq").alias("last_seq"), F.max_by(time, "seq").alias("loaded_time"), F.max(time).alias("newest_time")
+    )
+    return per_key.filter(present("last_seq") & ~F.col("loaded_time").eqNullSafe(F.col("newest_time")))
+
+
+def arrival_lags(documents: DataFrame, time: str) -> DataFrame:
+    """Each distinct document's ``day`` of arrival, and its ``lag`` in seconds behind its own ``time``.
+
+    An object id of 24 hexadecimal digits begins with the second of arrival. Any other id gives nulls.
+    """
+    object_id = F.col("object_id")
+    arrival = F.when(object_id.rlike(r"^\p{XDigit}{24}\z"), F.conv(F.left(object_id, F.lit(8)), 16, 10).cast("long"))
+    day, lag = utc_date(F.timestamp_seconds(arrival)), arrival - F.unix_seconds(time)
+    return documents.select("seq", day.alias("day"), lag.alias("lag")).distinct().drop("seq")
+
+
+def lag_summary(lags: DataFrame, keys: list[str]) -> DataFrame:
+    """For each group, how many lags exceed an hour and a day, and their exact median, 99th percentile and maximum.
+
+    The percentiles come from running counts over the distinct lags, so no group has to fit one task.
+    """
+    lag, count = F.col("lag"), F.col("count")
+
+    def documents(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, count)))
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("so_far") >= percent * F.col("group_timed"), lag))
+
+    histogram = checkpointed(lags.groupBy(*keys, lag).count())
+    counted = running(histogram, keys, ["lag"], so_far=total(F.when(lag.isNotNull(), count)))
+    sized = lookup(counted, histogram.groupBy(keys).agg(documents(lag.isNotNull()).alias("group_timed")), keys)
+    return sized.groupBy(keys).agg(
+        F.sum(count).alias("documents"),
+        documents(lag.isNotNull()).alias("timed"),
+        documents(lag > HOUR // SECOND).alias("over_hour"),
+        documents(lag > DAY // SECOND).alias("over_day"),
+        percentile(50).alias("median_seconds"),
+        percentile(99).alias("p99_seconds"),
+        F.max(lag).alias("max_seconds"),
     )
-    return per_key.filter(~F.col("loaded_time").eqNullSafe(F.col("newest_time")))
 
 
 def gaps_by_day(sessions: DataFrame) -> DataFrame:

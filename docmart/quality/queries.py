@@ -17,6 +17,15 @@ from docmart.quality import checks
 from docmart.session import run_together
 from docmart.sources.data_folder import DataFolder
 
+# The field that tells when each kind of document last changed.
+_CHANGE_TIMES = {
+    SESSIONS: "end_time",
+    EVENTS: "timestamp",
+    TICKETS: "updated_at",
+    RECOMMENDATIONS: "last_updated",
+    REVIEWS: "submitted_at",
+}
+
 
 def _for_each(
     data: DataFolder, check: Callable[[Entity, DataFrame], DataFrame], entities: Sequence[Entity] = ENTITIES
@@ -69,13 +78,19 @@ def session_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions, tickets and recommendations in which a late document overwrites a newer one."""
-    change_times = {SESSIONS: "end_time", TICKETS: "updated_at", RECOMMENDATIONS: "last_updated"}
+    """The sessions, tickets and recommendations in which a late document overwrites a newer one or a newer row."""
+    data = DataFolder(spark, data_dir)
 
     def check(entity: Entity, documents: DataFrame) -> DataFrame:
-        return checks.stale_last_arrivals(documents, entity.key, change_times[entity])
+        return checks.stale_last_arrivals(data.stored(entity), documents, entity.key, _CHANGE_TIMES[entity])
+
+    return _for_each(data, check, (SESSIONS, TICKETS, RECOMMENDATIONS))
+
 
-    return _for_each(DataFolder(spark, data_dir), check, list(change_times))
+def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each collection and day, how late documents reach the source: what loads and marts have not yet seen."""
+    lags = _for_each(DataFolder(spark, data_dir), lambda entity, rows: checks.arrival_lags(rows, _CHANGE_TIMES[entity]))
+    return checks.lag_summary(lags, ["source_table", "day"])
 
 
 def cleaning_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from docmart.sources.files import Files
+
 Result = TypeVar("Result")
 
 SETTINGS = {
@@ -27,6 +34,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCK = threading.Lock()
+# For each session and setting that open blocks have changed: the session's own value, then each block's.
+_CHANGED: dict[tuple[str, str], dict[object, str | None]] = {}
+_SHIPPED_TO: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs also run on a session made elsewhere."""
@@ -36,18 +48,29 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for the length of a block."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
+    """Change settings for the length of a block. Blocks in different threads may overlap and end in any order."""
+    session, block = spark._jsparkSession.sessionUUID(), object()
+
+    def apply_latest(name: str) -> None:
+        *earlier, value = _CHANGED[session, name].values()
+        if not earlier:
+            del _CHANGED[session, name]
+        if value is None:
+            spark.conf.unset(name)
+        else:
             spark.conf.set(name, value)
+
+    with _LOCK:
+        for name, value in settings.items():
+            _CHANGED.setdefault((session, name), {None: spark.conf.get(name, None)})[block] = value
+            apply_latest(name)
+    try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _LOCK:
+            for name in settings:
+                del _CHANGED[session, name][block]
+                apply_latest(name)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,20 +94,36 @@ def new_work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/docmart-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once for each application."""
+    package = Path(__file__).parent
+    with _LOCK:
+        # A package that was itself imported from an archive came through --py-files and is there already.
+        if spark.sparkContext in _SHIPPED_TO or not package.is_dir():
+            return
+        with zipfile.ZipFile(archive := io.BytesIO(), "w") as sources:
+            for source in package.rglob("*.py"):
+                sources.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        files, location = Files(spark), f"{new_work_folder(spark)}.zip"
+        files.create(location, archive.getvalue())
+        spark.sparkContext.addPyFile(files.absolute(location))
+        _SHIPPED_TO.add(spark.sparkContext)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, **options: str) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table, whose real size the planner then knows.
 
     A checkpoint hands on the planner's estimate instead. In a loop that joins a table to itself the
     estimate is squared on every pass, until multiplying it takes longer than the job.
     """
     folder = new_work_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -3,50 +3,83 @@
 Both are parsed into one shape, called a feed here, with a row for each document:
 
 - ``seq`` and ``position``: the line's or bundle's id and the place in the bundle's list, in arrival order;
-- ``collection`` and ``document``, a variant;
+- ``collection`` and ``document``, a struct of ``_id`` and the fields of all collections;
 - ``reason``: why it cannot be loaded, or null if it can;
 - ``rejected_text``: the text to set aside, for the rows with a reason.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docmart.entities import ENTITIES, TEXT, TIME, Entity, schema_of
-from docmart.functions.json_values import allow_repeated_members, is_missing, member, parse_object
-from docmart.operators.normalize import evaluate_once
+from docmart.functions.exact_json import VALUE
+from docmart.operators.combine import union_all
+from docmart.operators.json_reading import with_object
+from docmart.sources.files import Files
 
 EXPORT_SCHEMA = schema_of(line_id=T.LongType(), collection=TEXT, body=TEXT)
 BUNDLE_SCHEMA = schema_of(bundle_id=T.LongType(), staged_at=TIME, body=TEXT)
 
-# Fields whose JSON type decides how they are normalised. They stay variants until then.
-_MIXED_FIELDS = ("details", "rating")
+# Fields whose JSON type decides how they are normalised.
+_MIXED_FIELDS = {"details": VALUE, "rating": VALUE}
+
+
+def list_bundle_files(spark: SparkSession, path: str) -> list[str]:
+    """The files under ``path`` in the order of their names, with numbers by value. A missing path is an error."""
+
+    def natural(address: str) -> tuple[list, str]:
+        return [int(part) if place % 2 else part for place, part in enumerate(re.split(r"(\d+)", address))], address
+
+    listing = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+    return sorted((address for (address,) in listing.collect()), key=natural)
 
 
-def read_bundle_files(spark: SparkSession, path: str) -> DataFrame:
-    """Files of the form ``{collection: [documents]}`` as bundles. A missing path is an error.
+def read_bundle_files(spark: SparkSession, path: str, ids: Mapping[str, int] | None = None) -> DataFrame:
+    """Files of the form ``{collection: [documents]}`` as bundles. Each file is parsed by one task.
 
-    The last number in a file's name is its ``bundle_id``. Each file is parsed by one task.
+    ``ids`` gives the ``bundle_id`` of each file to read. By default all files are numbered in name order.
     """
-    return spark.read.text(path, wholetext=True).select(
-        F.regexp_extract("_metadata.file_name", r"(\d+)\D*$", 1).cast("bigint").alias("bundle_id"),
-        F.col("_metadata.file_modification_time").alias("staged_at"),
-        F.col("value").alias("body"),
-    )
+    if ids is None:
+        ids = {address: number for number, address in enumerate(list_bundle_files(spark, path))}
+    files = spark.read.text(path, wholetext=True).filter(F.col("_metadata.file_path").isin(list(ids)))
+    bundles = files.select("_metadata.file_path", "_metadata.file_modification_time", "value")
+    numbers = F.broadcast(spark.createDataFrame(list(ids.items()), "path string, bundle_id long"))
+    return bundles.toDF("path", "staged_at", "body").join(numbers, "path").select(BUNDLE_SCHEMA.names)
+
+
+def read_export_files(spark: SparkSession, root: str) -> DataFrame:
+    """The JSON Lines files or folders ``<collection>.json*`` under ``root`` as export lines, without blank lines.
+
+    Absent collections are skipped, and a missing ``root`` is an error. Files do not number their lines, so
+    ``line_id`` is a short hash of the line, the same however the files are split.
+    """
+    files = Files(spark)
+    if not files.exists(root):
+        raise FileNotFoundError(root)
+
+    def lines(collection: str) -> DataFrame:
+        bodies = spark.read.text(files.matches(f"{root}/{collection}.json*")).filter(F.col("value") != "")
+        return bodies.select(F.pmod(F.xxhash64("value"), F.lit(10**6)), F.lit(collection), "value")
+
+    return union_all(lines(entity.collection).toDF(*EXPORT_SCHEMA.names) for entity in ENTITIES)
 
 
-def parse_bodies(rows: DataFrame) -> DataFrame:
+def parse_bodies(rows: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """The rows with their parsed ``document``, which is null unless ``body`` is exactly one JSON object."""
-    allow_repeated_members(rows.sparkSession)
-    return evaluate_once(rows, "document", parse_object(F.col("body")))
+    fields = {field.name: _MIXED_FIELDS.get(field.name, field.dataType) for each in entities for field in each.fields}
+    return with_object(rows, "document", F.col("body"), schema_of(_id=VALUE, **fields))
 
 
 def key_member() -> Column:
     """The member of ``document`` that is the key in its ``collection``."""
     document, collection = F.col("document"), F.col("collection")
-    return F.coalesce(*[F.when(collection == entity.collection, member(document, entity.key)) for entity in ENTITIES])
+    return F.coalesce(*[F.when(collection == entity.collection, document[entity.key]) for entity in ENTITIES])
 
 
 def line_problem() -> Column:
@@ -55,62 +88,46 @@ def line_problem() -> Column:
     return (
         F.when(~known.eqNullSafe(True), "unknown_collection")
         .when(F.col("document").isNull(), "malformed")
-        .when(is_missing(key_member()), "missing_key")
+        .when(key_member().isNull(), "missing_key")
     )
 
 
-def export_feed(lines: DataFrame) -> DataFrame:
-    """Export lines as a feed."""
-    checked = parse_bodies(lines).withColumn("reason", line_problem())
-    return checked.select(
-        F.col("line_id").alias("seq"),
-        F.lit(0).alias("position"),
-        "collection",
-        "document",
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("body")).alias("rejected_text"),
-    )
+def export_feed(lines: DataFrame, entities: Sequence[Entity] = ENTITIES, needs_id: bool = False) -> DataFrame:
+    """Export lines as a feed. With ``needs_id``, a document whose ``_id`` is no string is rejected too."""
+    problem = line_problem().when(F.lit(needs_id) & F.col("document._id.string").isNull(), "missing_id")
+    checked = parse_bodies(lines, entities).withColumn("reason", problem)
+    return _as_feed(checked.withColumns({"seq": F.col("line_id"), "position": F.lit(0)}))
 
 
 def bundle_feed(bundles: DataFrame) -> DataFrame:
-    """Bundles as a feed. An unreadable bundle gives one rejected row; unknown collections give none."""
-    bundle, document = F.col("bundle"), F.col("document")
-
-    def listing(collection: Column, documents: Column) -> Column:
-        return F.struct(collection.alias("collection"), documents.alias("documents"))
-
-    lists = [
-        listing(F.lit(entity.collection), member(bundle, entity.collection, T.ArrayType(T.VariantType())))
-        for entity in ENTITIES
-    ]
-    placeholder = listing(F.lit(None).cast("string"), F.array(bundle))
-    documents = (
-        parse_bodies(bundles)
-        .withColumnRenamed("document", "bundle")
-        .select(
-            F.col("bundle_id").alias("seq"),
-            F.when(bundle.isNull(), F.col("body")).alias("unreadable"),
-            F.inline(F.when(bundle.isNull(), F.array(placeholder)).otherwise(F.array(*lists))),
-        )
-        .select("seq", "unreadable", "collection", F.posexplode("documents").alias("position", "document"))
-    )
-    reason = F.when(F.col("collection").isNull(), "malformed").when(is_missing(key_member()), "missing_key")
-    text = F.when(F.col("reason").isNotNull(), F.coalesce("unreadable", F.to_json(document)))
-    return documents.withColumn("reason", reason).select(
-        "seq", "position", "collection", "document", "reason", text.alias("rejected_text")
+    """Bundles of any size as a feed. An unreadable bundle gives one rejected row; unknown collections give none."""
+    bundle = F.col("bundle")
+
+    def listing(collection: str | None, bodies: Column) -> Column:
+        return F.struct(F.lit(collection).cast("string").alias("collection"), bodies.alias("bodies"))
+
+    shape = schema_of(**{entity.collection: T.ArrayType(VALUE) for entity in ENTITIES})
+    lists = F.array(*[listing(collection, bundle[collection]["json"]) for collection in shape.names])
+    contents = F.when(bundle.isNull(), F.array(listing(None, F.array("body")))).otherwise(lists)
+    bodies = (
+        with_object(bundles, "bundle", F.col("body"), shape)
+        .select(F.col("bundle_id").alias("seq"), F.inline(contents))
+        .select("seq", "collection", F.posexplode("bodies").alias("position", "body"))
+        .fillna({"body": "null"})
     )
+    reason = F.when(F.col("collection").isNull(), "malformed").when(key_member().isNull(), "missing_key")
+    return _as_feed(parse_bodies(bodies).withColumn("reason", reason))
 
 
 def typed_documents(parsed: DataFrame, entity: Entity) -> DataFrame:
-    """The readable documents of one collection, with ``document`` replaced by its declared fields.
-
-    Other members are dropped. A member that is missing, null or of the wrong shape gives null, except
-    that any value can be read as text.
-    """
+    """The readable documents of one collection, with ``document`` replaced by ``object_id`` and its fields."""
     document = F.col("document")
-    fields = {
-        column.name: member(document, column.name, T.VariantType() if column.name in _MIXED_FIELDS else column.dataType)
-        for column in entity.fields
-    }
+    fields = {name: document[name] for name in entity.fields.names}
+    object_id = F.coalesce(document["_id"]["string"], document["_id"]["json"])
     readable = parsed.filter((F.col("collection") == entity.collection) & document.isNotNull())
-    return readable.withColumns({"object_id": member(document, "_id", TEXT), **fields}).drop("document")
+    return readable.withColumns({"object_id": object_id, **fields}).drop("document")
+
+
+def _as_feed(checked: DataFrame) -> DataFrame:
+    rejected_text = F.when(F.col("reason").isNotNull(), F.col("body")).alias("rejected_text")
+    return checked.select("seq", "position", "collection", "document", "reason", rejected_text)

@@ -27,11 +27,10 @@ class Files:
         system, path = self._locate(location)
         return system.makeQualified(path).toString().rstrip("/")
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last path in name order that matches a glob pattern."""
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, in name order."""
         system, path = self._locate(pattern)
-        matches = system.globStatus(path)
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+        return [status.getPath().toString() for status in system.globStatus(path) or []]
 
     def read_text(self, location: str) -> str:
         system, path = self._locate(location)
@@ -52,3 +51,10 @@ class Files:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(location) if system.exists(path) else OSError(f"Could not create {location}")
+
+    def move(self, location: str, destination: str) -> None:
+        """Rename a file or folder to a path that does not exist yet."""
+        system, path = self._locate(destination)
+        system.mkdirs(path.getParent())
+        if system.exists(path) or not system.rename(self._path(location), path):
+            raise OSError(f"Could not move {location} to {destination}")

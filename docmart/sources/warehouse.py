@@ -1,9 +1,11 @@
 """Named tables in plain folders, changed together or not at all.
 
-Parquet cannot be updated in place, and overwriting a folder loses its rows if the write fails. So every
-write is an ordinary Spark write into a new folder, and a small numbered JSON file then lists the folders
-that make up each table. Until that file exists, readers see the earlier tables. No file is ever
-overwritten or deleted; ``superseded_folders`` tells a retention policy what it may remove.
+Parquet cannot be updated in place, and overwriting a folder loses its rows if the write fails. So every write
+is an ordinary Spark write into a new folder, and one small pointer file then names the folders of all tables.
+Until it exists, readers see the earlier tables. A table is always just the rows in its folders.
+
+A table that jobs change in part is partitioned by ranges of its key, and a job reads and rewrites only the
+ranges that it touches. Ids are numbered as they are issued, so recent ones lie in few ranges.
 """
 
 from __future__ import annotations
@@ -11,80 +13,80 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docmart.operators.combine import union_all
-from docmart.operators.joins import join_on, likely_matches
+from docmart.operators.joins import estimated_bytes, join_on, lookup
 from docmart.operators.normalize import conform
+from docmart.operators.upsert import TRACKING
+from docmart.session import session_settings
 from docmart.sources.files import Files
 
-# After this many appends or patches a table is rewritten as one folder, which keeps reads cheap.
-MAX_FOLDERS = 24
+# A range holds so many consecutive key numbers. The range numbers wrap around, which bounds a table's folders.
+KEYS_PER_RANGE = 1_000_000
+RANGES = 10_000
 
-_PATCH_COLUMNS = [T.StructField("_patch", T.IntegerType()), T.StructField("_removed", T.BooleanType())]
+_RANGE = "key_range"
+# Larger writes are regrouped by range first, or each of many tasks would put a small file into every range.
+_FEW_TASKS_BYTES = 256 << 20
+# Spark's default encoding of times has no statistics, so filters on time could skip nothing.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _COMMITTING = threading.Lock()
 
 
 class ConflictError(RuntimeError):
-    """Another writer changed a table that this transaction changed too. The job can be run again."""
+    """Another job changed the same table in the meantime. Nothing was committed, and the job can be run again."""
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return conform(spark.range(0).limit(0).drop("id"), schema)
+    return conform(spark.range(1).filter(F.lit(False)).drop("id"), schema)
 
 
 class Tables:
     """The tables as they stood at one moment. Later changes do not show through."""
 
-    def __init__(self, spark: SparkSession, listing: dict):
+    def __init__(self, spark: SparkSession, pointer: dict):
         self.spark = spark
-        self._tables = dict(listing["tables"])
-        self.progress = dict(listing["progress"])
+        self._tables = dict(pointer["tables"])
+        self.progress = dict(pointer["progress"])
 
     @property
     def names(self) -> list[str]:
         return sorted(self._tables)
 
-    def listing(self) -> dict:
+    def pointer(self) -> dict:
         return {"tables": self._tables, "progress": self.progress}
 
     def folders(self, name: str) -> list[str]:
-        """Every folder that the table needs."""
-        return self._tables[name]["folders"] + self._tables[name]["patches"]
-
-    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
-        """A table's rows. Of a patched key, these are the rows of its latest patch.
-
-        With ``near``, only the ``likely_matches`` of its values are read, before anything is shuffled.
-        """
         if name not in self._tables:
             raise LookupError(f"There is no table {name!r}, only {self.names}.")
-        table = self._tables[name]
-        schema, keys = T.StructType.fromJson(table["schema"]), table["keys"]
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if near is None else likely_matches(rows, near)
-
-        original = narrowed(self._scan(schema, table["folders"], table["format"]))
-        if not table["patches"]:
-            return original
-        changes = self._scan(T.StructType(schema.fields + _PATCH_COLUMNS), table["patches"])
-        patched = narrowed(changes.filter(F.col("_removed").isNull()))
-        if len(table["patches"]) > 1:
-            latest = changes.groupBy(keys).agg(F.max("_patch").alias("_patch"))
-            patched = join_on(patched, latest, [*keys, "_patch"], "left_semi")
-        return join_on(original, changes.select(keys), keys, "left_anti").unionByName(patched.select(schema.names))
-
-    def _scan(self, schema: T.StructType, folders: list[str], file_format: str = "parquet") -> DataFrame:
+        return self._tables[name]["folders"]
+
+    def read(self, name: str) -> DataFrame:
+        return self._scan(name, self.folders(name))
+
+    def matching(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The rows that equal a row of ``wanted`` in its columns. If the key is one of them, few ranges are read."""
+        return lookup(self._scan(name, self._touched(name, wanted)), wanted.distinct(), wanted.columns, "left_semi")
+
+    def _touched(self, name: str, keys: DataFrame) -> list[str]:
+        folders, layout = self.folders(name), self._tables[name]["ranges"]
+        if not folders or not layout or layout["key"] not in keys.columns:
+            return folders
+        ranges = {f"{_RANGE}={number}" for (number,) in keys.select(_key_range(keys, **layout)).distinct().collect()}
+        return [folder for folder in folders if folder.rpartition("/")[2] in ranges]
+
+    def _scan(self, name: str, folders: list[str]) -> DataFrame:
+        schema = T.StructType.fromJson(self._tables[name]["schema"])
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).format(file_format).load(folders)
+        return self.spark.read.schema(schema).format(self._tables[name]["format"]).load(folders)
 
 
 class Transaction(Tables):
@@ -93,8 +95,8 @@ class Transaction(Tables):
     ``progress`` holds small values, such as a stream's last batch, that are committed with the tables.
     """
 
-    def __init__(self, spark: SparkSession, listing: dict, root: str):
-        super().__init__(spark, listing)
+    def __init__(self, spark: SparkSession, pointer: dict, root: str):
+        super().__init__(spark, pointer)
         self._root = root
 
     def create(self, name: str, schema: T.StructType, folder: str | None = None) -> None:
@@ -108,113 +110,121 @@ class Transaction(Tables):
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as written."""
-        self._tables[name] = _entry(rows.schema, [self._write(name, rows, partition_by, file_format)], file_format)
+        """Make ``rows`` the whole table, and return them as written. A table in key ranges stays in them."""
+        layout = self._tables.get(name, {}).get("ranges")
+        if layout and not partition_by and file_format == "parquet":
+            self._tables[name] = _entry(rows.schema, self._write_ranges(name, rows, layout), layout)
+        else:
+            folder = self._write(name, rows, partition_by, file_format)
+            self._tables[name] = _entry(rows.schema, [folder], None, file_format)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to the table, creating it if missing."""
+        """Add ``rows`` to the table in a folder of their own, creating the table if missing."""
         self.create(name, rows.schema)
-        table = self._tables[name]
-        if table["patches"] or len(table["folders"]) >= MAX_FOLDERS:
-            self.replace(name, self.read(name).unionByName(rows))
-        else:
-            self._tables[name] = table | {"folders": [*table["folders"], self._write(name, rows)]}
+        layout = self._tables[name]["ranges"]
+        added = self._write_ranges(name, rows, layout) if layout else [self._write(name, rows)]
+        self._tables[name] = self._tables[name] | {"folders": self.folders(name) + added}
 
-    def patch(self, name: str, rows: DataFrame, keys: list[str], cleared: DataFrame | None = None) -> DataFrame:
-        """Put ``rows`` in place of those with the same ``keys``, and return them as written.
+    def rewrite(
+        self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame], width: int | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Replace the ranges that hold the first column of ``keys`` by what ``change`` makes of their rows.
 
-        No other row is rewritten. Keys in ``cleared`` lose their rows even if ``rows`` has none for
-        them. Null is a key.
+        Returns these ranges' rows before and after. A table that is not yet in such ranges is rewritten whole,
+        once. ``change`` may add columns but not lose any. ``width`` replaces ``KEYS_PER_RANGE``.
         """
+        layout, folders = {"key": keys.columns[0], "width": width or KEYS_PER_RANGE}, self.folders(name)
+        touched = self._touched(name, keys) if self._tables[name]["ranges"] == layout else folders
+        before = self._scan(name, touched)
+        rows = change(before)
+        if lost := set(before.columns).difference(rows.columns):
+            raise ValueError(f"The table {name} would lose its columns {sorted(lost)}.")
+        written = self._write_ranges(name, rows, layout)
+        self._tables[name] = _entry(rows.schema, sorted(set(folders).difference(touched)) + written, layout)
+        return before, self._scan(name, written)
+
+    def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows``, which all have one of ``keys``, in place of the rows of these keys. Null is a key."""
         self.create(name, rows.schema)
-        table = self._tables[name]
-        if not table["folders"]:
-            return self.replace(name, rows)
-        changes = rows.withColumn("_removed", F.lit(None).cast("boolean"))
-        if cleared is not None:
-            changes = union_all([changes, cleared.select(*keys, F.lit(True).alias("_removed"))])
-        changes = changes.withColumn("_patch", F.lit(len(table["patches"])))
-        patches = [*table["patches"], self._write(name, changes)]
-        self._tables[name] = table | {"schema": rows.schema.jsonValue(), "keys": keys, "patches": patches}
-        if len(patches) >= MAX_FOLDERS:
-            self.replace(name, self.read(name))
-        return self._scan(changes.schema, patches[-1:]).filter(F.col("_removed").isNull()).select(rows.columns)
+        self.rewrite(name, keys, lambda stored: union_all([join_on(stored, keys, keys.columns, "left_anti"), rows]))
+
+    def _write_ranges(self, name: str, rows: DataFrame, layout: dict) -> list[str]:
+        ranged = rows.withColumn(_RANGE, _key_range(rows, **layout))
+        grouped = ranged if estimated_bytes(rows) <= _FEW_TASKS_BYTES else ranged.hint("rebalance", _RANGE)
+        return Files(self.spark).matches(f"{self._write(name, grouped, [_RANGE])}/{_RANGE}=*")
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> str:
         folder = f"{self._root}/{name}/{uuid.uuid4().hex}"
-        rows.write.format(file_format).partitionBy(*partition_by).save(folder)
+        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+            rows.write.format(file_format).partitionBy(*partition_by).save(folder)
         return folder
 
 
 class Warehouse:
-    """The tables under one root folder."""
+    """The tables under one root folder. No file in it is ever overwritten or deleted."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._files = Files(spark)
         self.root = self._files.absolute(root)
-        # Spark's default encoding of times has no statistics, so filters on time could skip nothing.
-        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
     def tables(self) -> Tables:
         return Tables(self.spark, self._latest())
 
     def read(self, name: str) -> DataFrame:
-        return self.tables().read(name)
+        """A table as it stands, without the columns in which loads keep track of arrivals."""
+        return self.tables().read(name).drop(*TRACKING)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Commit the block's changes when it ends, unless it raises."""
+        """Commit the block's changes when it ends, unless it raises. Jobs on other tables may run meanwhile."""
         begun = self._latest()
         transaction = Transaction(self.spark, begun, self.root)
         yield transaction
         with _COMMITTING:
-            while not self._commit(begun, transaction.listing()):
-                pass
-
-    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
-        """The folders that the warehouse wrote and that none of its last ``keep_versions`` states needs."""
-        if keep_versions < 1:
-            raise ValueError("The present state must be kept.")
-        listings = [self._listing(version) for version in range(self._latest()["version"], 0, -1)]
-        states = [Tables(self.spark, listing) for listing in listings]
-        needs = [{folder for name in state.names for folder in state.folders(name)} for state in states]
-        unused = set().union(*needs[keep_versions:]).difference(*needs[:keep_versions])
-        return sorted(folder for folder in unused if folder.startswith(f"{self.root}/") and self._files.exists(folder))
-
-    def _commit(self, begun: dict, ours: dict) -> bool:
-        """Add our changes to the latest state. False if another process took the next version first."""
-        latest = self._latest()
-        merged = {part: _merge(begun[part], entries, latest[part]) for part, entries in ours.items()}
-        if latest | merged != latest:
-            version = latest["version"] + 1
-            text = json.dumps({"version": version} | merged, indent=1)
-            try:
-                self._files.create(self._listing_path(version), text.encode())
-            except FileExistsError:
-                return False
-        return True
+            latest = self._latest()
+            changed = {part: _applied(begun[part], ours, latest[part]) for part, ours in transaction.pointer().items()}
+            if latest | changed != latest:
+                text = json.dumps(changed | {"version": latest["version"] + 1}, indent=1)
+                self._files.create(self._pointer_path(latest["version"] + 1), text.encode())
 
     def _latest(self) -> dict:
-        path = self._files.last_match(f"{self.root}/_versions/*.json")
-        return json.loads(self._files.read_text(path)) if path else {"version": 0, "tables": {}, "progress": {}}
+        """The newest pointer. They are numbered without gaps, so doubling and halving a step finds it unlisted."""
+        version, step = 0, 1
+        while self._files.exists(self._pointer_path(step)):
+            version, step = step, 2 * step
+        step = version
+        while step := step // 2:
+            version += step * self._files.exists(self._pointer_path(version + step))
+        if not version:
+            return {"version": 0, "tables": {}, "progress": {}}
+        return json.loads(self._files.read_text(self._pointer_path(version)))
+
+    def _pointer_path(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:012d}.json"
 
-    def _listing(self, version: int) -> dict:
-        return json.loads(self._files.read_text(self._listing_path(version)))
 
-    def _listing_path(self, version: int) -> str:
-        return f"{self.root}/_versions/{version:012d}.json"
+def _key_range(rows: DataFrame, key: str, width: int) -> Column:
+    """The range of a number, of a time's second, of a date's day or of the last number in a text; -1 without one."""
+    match rows.schema[key].dataType:
+        case T.StringType():
+            number = F.regexp_substr(key, F.lit(r"\d{1,18}+(?=\D*+\z)"))
+        case T.DateType():
+            number = F.unix_date(key)
+        case _:
+            number = F.col(key)
+    return F.coalesce(F.pmod(F.call_function("div", number.cast("long"), F.lit(width)), F.lit(RANGES)), F.lit(-1))
 
 
-def _entry(schema: T.StructType, folders: list[str], file_format: str = "parquet") -> dict:
-    return {"format": file_format, "folders": folders, "keys": [], "patches": [], "schema": schema.jsonValue()}
+def _entry(schema: T.StructType, folders: list[str], ranges: dict | None = None, file_format: str = "parquet") -> dict:
+    return {"format": file_format, "folders": folders, "ranges": ranges, "schema": schema.jsonValue()}
 
 
-def _merge(begun: dict, ours: dict, latest: dict) -> dict:
-    """``latest`` with our changes since ``begun``, provided that nobody else changed the same entries."""
+def _applied(begun: dict, ours: dict, latest: dict) -> dict:
+    """``latest`` with the entries that we changed since ``begun``, which nobody else may have changed."""
     changed = {name for name in begun | ours if begun.get(name) != ours.get(name)}
     if clashes := sorted(name for name in changed if begun.get(name) != latest.get(name)):
-        raise ConflictError(f"Changed by another writer in the meantime: {', '.join(clashes)}")
+        raise ConflictError(f"Changed by another job in the meantime: {', '.join(clashes)}")
     theirs = {name: entry for name, entry in latest.items() if name not in changed}
     return theirs | {name: entry for name, entry in ours.items() if name in changed}

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docmart.functions.predicates import present
-from docmart.operators.joins import join_on
 from docmart.session import checkpointed, session_settings
 from docmart.sources.warehouse import Transaction, Warehouse
 from docmart.streaming import runner
@@ -73,5 +72,8 @@ def count_events(
 def _add_to_counts(transaction: Transaction, new_events: DataFrame) -> None:
     added = checkpointed(window_counts(new_events))
     transaction.create(EVENT_COUNTS, added.schema)
-    stored = join_on(transaction.read(EVENT_COUNTS), added, _WINDOW, "left_semi")
-    transaction.patch(EVENT_COUNTS, stored.union(added).groupBy(_WINDOW).agg(F.sum("events").alias("events")), _WINDOW)
+
+    def summed(stored: DataFrame) -> DataFrame:
+        return stored.union(added).groupBy(_WINDOW).agg(F.sum("events").alias("events"))
+
+    transaction.rewrite(EVENT_COUNTS, added.select("window_start"), summed)

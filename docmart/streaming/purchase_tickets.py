@@ -18,7 +18,7 @@ from docmart.functions.predicates import present
 from docmart.functions.shop import has_purchase
 from docmart.functions.times import HOUR, hour_number, shifted
 from docmart.operators.combine import union_all
-from docmart.operators.joins import likely_matches, lookup
+from docmart.operators.joins import LookupTable, lookup
 from docmart.operators.running import highest, running, total
 from docmart.session import checkpointed, run_together
 from docmart.sources.warehouse import Transaction, Warehouse
@@ -27,6 +27,12 @@ from docmart.streaming import runner
 TICKETS_AFTER_PURCHASE = "tickets_after_purchase"
 TICKET_MOMENTS = "ticket_moments"
 PURCHASE_MOMENTS = "purchase_moments"
+# The same rows as TICKET_MOMENTS, in ranges of ticket ids instead of hours.
+TICKET_VERSIONS = "ticket_versions"
+
+HOURS_PER_RANGE = 7 * 24
+# How many of a user's tickets in one hour a task pairs with that hour's moved sessions.
+TICKETS_PER_SHARD = 100
 
 _CELL = ["user_id", "hour"]
 
@@ -65,7 +71,8 @@ def matches(tickets: DataFrame, purchases: DataFrame) -> DataFrame:
     per_ticket = hits.groupBy("ticket_id").agg(
         F.count("*").alias("hits"), F.max("sessions").alias("sessions"), F.max("latest_start").alias("latest_start")
     )
-    several_hits = likely_matches(hits, per_ticket.filter(F.col("hits") > 1).select("ticket_id"))
+    recounted = per_ticket.filter(F.col("hits") > 1).select("ticket_id")
+    several_hits = lookup(hits, recounted, ["ticket_id"], "left_semi")
     return per_ticket.join(_distinct_sessions(several_hits, purchases.filter("moved")), "ticket_id", "left").select(
         "ticket_id", F.coalesce("distinct_sessions", "sessions").alias("sessions"), "latest_start"
     )
@@ -82,17 +89,27 @@ def _with_neighbour_hour(moments: DataFrame, direction: int) -> DataFrame:
 
 
 def _apply(transaction: Transaction, batch: DataFrame) -> None:
-    new = {TICKET_MOMENTS: batch.drop("session_id").dropna(), PURCHASE_MOMENTS: batch.drop("ticket_id").dropna()}
-    run_together(transaction.spark, [partial(transaction.append, name, rows.distinct()) for name, rows in new.items()])
+    batch = checkpointed(batch.distinct())
+    new_tickets, new_purchases = batch.drop("session_id").dropna(), batch.drop("ticket_id").dropna()
+
+    def store(table: str, moments: DataFrame, key: str, width: int | None = None) -> None:
+        transaction.create(table, moments.schema)
+        transaction.rewrite(table, moments.select(key), lambda stored: stored.union(moments).distinct(), width)
 
     def in_hours_of(table: str, moments: DataFrame, direction: int) -> DataFrame:
-        return transaction.read(table, near=_with_neighbour_hour(moments.select(_CELL), direction))
+        return transaction.matching(table, _with_neighbour_hour(moments.select(_CELL), direction))
 
-    # These reads may return a few more users and tickets than asked for. Recounting those changes nothing.
-    affected = in_hours_of(TICKET_MOMENTS, new[PURCHASE_MOMENTS], +1).unionByName(new[TICKET_MOMENTS])
-    tickets = checkpointed(transaction.read(TICKET_MOMENTS, near=affected.select("ticket_id")).distinct())
-    purchases = checkpointed(in_hours_of(PURCHASE_MOMENTS, tickets, -1).distinct())
-    transaction.patch(TICKETS_AFTER_PURCHASE, matches(tickets, purchases), ["ticket_id"])
+    stores = [
+        partial(store, TICKET_MOMENTS, new_tickets, "hour", HOURS_PER_RANGE),
+        partial(store, PURCHASE_MOMENTS, new_purchases, "hour", HOURS_PER_RANGE),
+        partial(store, TICKET_VERSIONS, new_tickets, "ticket_id"),
+    ]
+    run_together(transaction.spark, stores)
+    affected = in_hours_of(TICKET_MOMENTS, new_purchases, +1).unionByName(new_tickets)
+    tickets = checkpointed(transaction.matching(TICKET_VERSIONS, affected.select("ticket_id")))
+    purchases = checkpointed(in_hours_of(PURCHASE_MOMENTS, tickets, -1))
+    recounted = tickets.select("ticket_id").distinct()
+    transaction.replace_keys(TICKETS_AFTER_PURCHASE, recounted, matches(tickets, purchases))
 
 
 def _open_and_close(purchases: DataFrame) -> DataFrame:
@@ -130,6 +147,18 @@ def _distinct_sessions(hits: DataFrame, moved_purchases: DataFrame) -> DataFrame
     steady = spans.select("ticket_id", (F.col("opened") - F.greatest("closed", counted_before)).alias("met"))
 
     in_reach = F.col("time").between(shifted("first", -HOUR), F.col("last"))
-    meetings = _with_neighbour_hour(spans, -1).join(moved_purchases, _CELL).filter(in_reach)
+    meetings = _paired_in_cells(_with_neighbour_hour(spans, -1), moved_purchases).filter(in_reach)
     moved = meetings.groupBy("ticket_id").agg(F.count_distinct("session_id").alias("met"))
     return steady.union(moved).groupBy("ticket_id").agg(F.sum("met").alias("distinct_sessions"))
+
+
+def _paired_in_cells(tickets: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Join on user and hour. A busy cell's tickets are cut into shards, and its sessions are copied to each."""
+    shards, tile = F.col("shards"), [*_CELL, "shard"]
+    sizes = tickets.groupBy(_CELL).agg(F.ceil(F.count("*") / TICKETS_PER_SHARD).alias("shards"))
+    cells = LookupTable(sizes, _CELL, tickets.select(_CELL).union(sessions.select(_CELL)))
+    sharded = cells.join(tickets).withColumn("shard", F.pmod(F.xxhash64("ticket_id"), shards))
+    copied = cells.join(sessions, "inner").withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    # Shards are tiny beside the pairs that they stand for, so Spark would otherwise merge them into few tasks.
+    spread = sharded.repartition(int(tickets.sparkSession.conf.get("spark.sql.shuffle.partitions")), *tile)
+    return spread.join(copied.drop("shards").hint("merge"), tile)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docmart.entities import Entity
 from docmart.plans.feed_loads import load_feed
 from docmart.plans.quarantine import set_aside_keyless
-from docmart.plans.tables import merge_increment
+from docmart.plans.tables import merge
 from docmart.session import cached, run_together
 from docmart.sources.feeds import export_feed
 from docmart.sources.warehouse import Transaction, Warehouse
@@ -24,9 +24,10 @@ from docmart.streaming import runner
 
 @dataclass(frozen=True)
 class Change:
-    """One batch's documents, and the table rows that they touched as they were before and are now."""
+    """One batch's documents, their distinct keys, and these keys' rows as they were before and are now."""
 
     documents: DataFrame
+    keys: DataFrame
     before: DataFrame
     after: DataFrame
 
@@ -48,12 +49,13 @@ def replicate_stream(
     """Upsert a stream of one collection's documents, and update ``views`` of its table in the same commit."""
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        def merge() -> None:
-            change = Change(batch, *merge_increment(transaction, entity, batch))
+        def load() -> None:
+            keys = batch.select(entity.key).dropna().distinct()
+            touched = [rows.join(keys, entity.key, "left_semi") for rows in merge(transaction, entity, batch)]
             for update in views:
-                update(transaction, change)
+                update(transaction, Change(batch, keys, *touched))
 
-        run_together(warehouse.spark, [merge, lambda: set_aside_keyless(transaction, entity, batch)])
+        run_together(warehouse.spark, [load, lambda: set_aside_keyless(transaction, entity, batch)])
 
     return runner.start(warehouse, entity.dataset, documents, apply, trigger)
 

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from docmart.session import new_work_folder, run_together
+from docmart.sources.files import Files
 from docmart.sources.warehouse import Transaction, Warehouse
 
 # Work off what has landed, then stop. Pass {"processingTime": "5 minutes"} instead to keep running.
@@ -63,13 +64,19 @@ def backfill(histories: Sequence[DataFrame], start_job: Callable[..., StreamingQ
     so rows come in no particular order. The job stops after each delivery and restarts for the next.
     """
     spark = histories[0].sparkSession
-    folders = [new_work_folder(spark) for _ in histories]
+    files, sources = Files(spark), [(history, new_work_folder(spark)) for history in histories]
 
-    def land(delivery: int, history: DataFrame, folder: str) -> None:
-        share = history.filter(F.pmod(F.xxhash64(history[0]), F.lit(deliveries)) == delivery)
-        share.write.mode("append").parquet(folder)
+    def cut(history: DataFrame, folder: str) -> None:
+        shares = history.withColumn("delivery", F.pmod(F.xxhash64(history[0]), F.lit(deliveries)))
+        shares.write.partitionBy("delivery").parquet(f"{folder}/waiting")
 
+    run_together(spark, [partial(cut, *source) for source in sources])
     for delivery in range(deliveries):
-        run_together(spark, [partial(land, delivery, *source) for source in zip(histories, folders)])
-        streams = [landed_files(spark, folder, history.schema) for history, folder in zip(histories, folders)]
+        for history, folder in sources:
+            waiting, landed = f"{folder}/waiting/delivery={delivery}", f"{folder}/landed/{delivery}"
+            if files.exists(waiting):
+                files.move(waiting, landed)
+            else:
+                history.limit(0).write.parquet(landed)
+        streams = [landed_files(spark, f"{folder}/landed/*", history.schema) for history, folder in sources]
         start_job(*streams).awaitTermination()

@@ -1,6 +1,6 @@
 """Marts and work lists that follow a replicated table.
 
-Each is built whole by the first batch that finds it missing. Later batches rewrite only the rows that
+Each is built whole by the first batch that finds it missing. Later batches recompute only the rows that
 they can have changed.
 """
 
@@ -16,6 +16,7 @@ from docmart.functions.predicates import present
 from docmart.functions.shop import is_open
 from docmart.functions.times import HOUR, shifted
 from docmart.plans.marts import SUPPORT_MART, refresh_groups, refresh_users, support_efficiency
+from docmart.session import checkpointed
 from docmart.sources.warehouse import Transaction
 from docmart.streaming.replication import Change
 
@@ -36,7 +37,7 @@ def activity_mart(transaction: Transaction, change: Change) -> None:
 def support_mart(transaction: Transaction, change: Change, as_of: datetime | None = None) -> None:
     """Follows tickets. Without a fixed ``as_of``, a ticket's age is that of its last change or the last rebuild."""
     if SUPPORT_MART in transaction.names:
-        transaction.patch(SUPPORT_MART, support_efficiency(change.after, as_of), [TICKETS.key])
+        transaction.replace_keys(SUPPORT_MART, change.keys, support_efficiency(change.after, as_of))
     else:
         transaction.replace(SUPPORT_MART, support_efficiency(transaction.read(TICKETS.table), as_of))
 
@@ -76,5 +77,5 @@ def overdue_tickets(transaction: Transaction, change: Change) -> None:
         transaction.replace(OVERDUE_TICKETS, overdue(tickets))
     else:
         due_earlier = due_before(earlier_clock)
-        rows = overdue(tickets.filter(~due_earlier)).union(overdue(change.after.filter(due_earlier)))
-        transaction.patch(OVERDUE_TICKETS, rows, [TICKETS.key], cleared=change.after)
+        rows = checkpointed(overdue(tickets.filter(~due_earlier)).union(overdue(change.after.filter(due_earlier))))
+        transaction.replace_keys(OVERDUE_TICKETS, change.keys.union(rows.select(TICKETS.key)), rows)

@@ -1,20 +1,21 @@
 from __future__ import annotations
 
 import os
-import re
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from docmart.catalog import all_queries
 from docmart.operators import graph, joins
 from docmart.session import checkpointed, create_session, session_settings
+from docmart.sources import warehouse as warehouse_module
 from docmart.sources.warehouse import Warehouse
+from docmart.streaming import purchase_tickets
 from tests import odd_shop
-from tests.helpers import physical_plan, write_data_folder
+from tests.helpers import assert_scalable_plan, write_data_folder
 
 # On tiny tables the optimising compiler costs more time than it saves.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -40,6 +41,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -58,15 +61,42 @@ def _large_data_paths(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "HOT_KEYS", 3)
-        patch.setattr(joins, "FILTER_WORDS", 1)
+        patch.setattr(purchase_tickets, "TICKETS_PER_SHARD", 2)
+        for name, value in {"KEYS_PER_RANGE": 7, "RANGES": 3, "_FEW_TASKS_BYTES": 0}.items():
+            patch.setattr(warehouse_module, name, value)
         for module in (joins, graph):
             patch.setattr(module, "HOT_KEY_ROWS", 4)
         yield
 
 
+@contextmanager
+def _every_plan_checked(spark):
+    """Check the plan of whatever is written, checkpointed or collected, not only of what a query returns."""
+
+    def checking(action):
+        def checked(subject, *arguments, **options):
+            assert_scalable_plan(subject if isinstance(subject, DataFrame) else subject._df)
+            return action(subject, *arguments, **options)
+
+        return checked
+
+    actions = {type(spark.range(0)): "checkpoint collect count isEmpty", DataFrameWriter: "save parquet"}
+    with pytest.MonkeyPatch.context() as patch:
+        for kind, names in actions.items():
+            for name in names.split():
+                patch.setattr(kind, name, checking(getattr(kind, name)))
+        yield
+
+
+@pytest.fixture
+def checked_plans(spark):
+    with _every_plan_checked(spark):
+        yield
+
+
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the paths of large data: no broadcasts, many ranges, hot keys and crowded filters."""
+    """Make small data take the paths of large data: no broadcasts, several ranges, hot keys and shards."""
     with _large_data_paths(spark):
         yield
 
@@ -79,16 +109,17 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="session")
 def query_runs(request, spark, data_dir, odd_dir) -> dict[str, Future]:
-    """The queries that the selected tests need, run several at a time. The odd folder is treated as large."""
+    """The queries that the selected tests need, run several at a time.
+
+    The odd folder is treated as large. On the others every plan is checked.
+    """
     queries = all_queries()
 
     def run(name: str) -> DataFrame:
-        rows = queries[name](spark, data_dir)
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(rows))
-        return checkpointed(rows)
+        return checkpointed(queries[name](spark, data_dir))
 
     names = {_query_name(test) for test in request.session.items if "result" in test.fixturenames}
-    with _large_data_paths(spark) if data_dir == odd_dir else nullcontext(), ThreadPoolExecutor(6) as pool:
+    with (_large_data_paths if data_dir == odd_dir else _every_plan_checked)(spark), ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in sorted(names)}
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable
 from datetime import datetime, timezone
 from pathlib import Path
@@ -106,5 +107,11 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable_plan(result: DataFrame) -> None:
+    """No join compares all pairs, and no Python runs row by row."""
+    plan = result._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+
+
 def local_path(address: str) -> Path:
     return Path(address.removeprefix("file:"))

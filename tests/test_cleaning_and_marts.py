@@ -99,11 +99,13 @@ def test_an_incremental_refresh_writes_only_the_affected_users(spark, warehouse)
         sessions = [{"session_id": key, "user_id": user} for key, user in owners.items()]
         return marts.load_and_refresh_activity(warehouse, documents(spark, SESSIONS, *sessions))
 
-    load(a="leaves", b="stays", c=None)
-    assert set(column(load(a="arrives", b="stays", d=None), "user_id")) == {"leaves", "arrives", None}
+    load(a="leaves", b="stays 7000000", c=None)
+    load(e="leaves")
+    folders = warehouse.tables().folders(marts.ACTIVITY_MART)
+    assert set(column(load(a="arrives", b="stays 7000000", d=None), "user_id")) == {"leaves", "arrives", None}
     assert_rows(warehouse.read(marts.ACTIVITY_MART), rows(marts.user_activity(warehouse.read(SESSIONS.table))))
-    newest_folder = warehouse.tables().folders(marts.ACTIVITY_MART)[-1]
-    assert "stays" not in column(spark.read.parquet(newest_folder), "user_id")
+    (new_folder,) = set(warehouse.tables().folders(marts.ACTIVITY_MART)).difference(folders)
+    assert "stays 7000000" not in column(spark.read.parquet(new_folder), "user_id")
 
 
 def test_a_full_run_can_be_repeated_after_a_stop_at_any_step(spark, warehouse, odd_dir, tmp_path, monkeypatch):

@@ -44,10 +44,22 @@ def test_from_seeding_to_publishing(spark, run, warehouse, tmp_path, capsys):
     capsys.readouterr()
     run("show", *target)
     in_use = json.loads(capsys.readouterr().out)
-    run("superseded", *target, "--keep", 1)
-    superseded = capsys.readouterr().out.split()
-    assert SUPPORT_MART in in_use and sum("/_staging/" in folder for folder in superseded) == 5
-    assert not any(folder in superseded for folders in in_use.values() for folder in folders)
+    assert {SUPPORT_MART, SESSIONS.table, SESSIONS.collection} <= in_use.keys()
+    assert spark.read.parquet(*in_use[SESSIONS.table]).count() == 200
+
+
+def test_the_jobs_on_a_database_and_on_export_files(spark, run, warehouse, tmp_path):
+    database, settings = jdbc.in_process_database(spark), tmp_path / "database.json"
+    settings.write_text(json.dumps({"url": database.url}))
+    ticket = json.dumps({"_id": "01", "ticket_id": "t", "created_at": "2024-01-01 00:00:00"})
+    for name in (TICKETS.dataset, TICKETS.collection):
+        (tmp_path / f"{name}.json").write_text(f"{ticket}\n\n")
+    places = ("--source", tmp_path, "--warehouse", warehouse.root)
+    run("replicate-to-database", *places, "--format", "json", "--settings", settings)
+    run("load-exports", *places)
+    run("publish-marts", *places[2:], "--settings", settings, "--as-of", "2024-01-04")
+    assert column(jdbc.read_table(spark, database, TICKETS.table, "created_at"), "ticket_id") == ["t"]
+    assert column(jdbc.read_table(spark, database, SUPPORT_MART, "days_created"), "days_created") == [3]
 
 
 def test_a_query_writes_its_result_to_a_new_folder_only(spark, run, odd_dir, tmp_path):

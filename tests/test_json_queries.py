@@ -6,14 +6,14 @@ from itertools import accumulate
 
 import pytest
 
-from docmart.entities import EVENTS, REVIEWS, SESSIONS
+from docmart.entities import ENTITIES, EVENTS, REVIEWS, SESSIONS
 from docmart.plans import exports, feed_loads, queries
 from docmart.plans.quarantine import quarantine_table
 from docmart.sources.data_folder import DataFolder
-from docmart.sources.feeds import read_bundle_files
+from docmart.sources.feeds import EXPORT_SCHEMA, read_bundle_files
 from tests import by_hand
 from tests.by_hand import KINDS, assert_tables_hold, with_canonical_json
-from tests.helpers import assert_rows, column, contents, dataset, rows
+from tests.helpers import assert_rows, column, contents, dataset, frame, rows
 
 
 def lines_of(data_dir, entity):
@@ -217,6 +217,66 @@ def test_bundle_files_load_in_the_order_of_their_numbers(spark, tmp_path, wareho
     assert column(quarantine, "rejected_text")[::2] == ['{"status":"open"}', '{"SupportTickets": [{"ticket_id": "t2"}']
 
 
+def test_each_bundle_file_loads_once_whatever_it_is_called(tmp_path, warehouse):
+    folder = tmp_path / "staged files"
+    folder.mkdir()
+    for name in ("2024-01-05", "2024-02-05", "data", None):
+        if name:
+            (folder / f"{name}.json").write_text(json.dumps({"EventLogs": [{"event_id": "e", "details": name}]}))
+        feed_loads.load_bundle_files(warehouse, str(folder))
+    assert column(warehouse.read(feed_loads.BUNDLE_LOG), "status") == ["LOADED"] * 3
+    assert column(feed_loads.key_origins(warehouse.tables()), "documents") == [3]
+    assert column(warehouse.read(EVENTS.table), "details") == ['"data"']
+
+
+def test_a_bundle_of_140_megabytes_is_loaded_and_a_cut_off_one_is_not(tmp_path, warehouse):
+    folder = tmp_path / "staged"
+    folder.mkdir()
+    body = json.dumps({"ModerationQueue": [{"review_id": f"r{n}", "trace": "x" * 14_000} for n in range(10_000)]})
+    (folder / "1.json").write_text(body)
+    # A file cut off on purpose.
+    (folder / "2.json").write_text(body[: 20 << 20])
+    feed_loads.load_bundle_files(warehouse, str(folder))
+    expected = [(0, "LOADED", 10_000, 10_000, 10_000), (1, "FAILED", 0, 0, 10_000)]
+    assert_rows(warehouse.read(feed_loads.BUNDLE_LOG), expected)
+
+
+def test_valid_lines_beyond_the_limits_of_sparks_parser_are_read(spark):
+    extras = ['"a":' + '{"a":' * 1_001 + "1" + "}" * 1_001, '"a":' + "7" * 1_100, f'"{"n" * 60_000}":1']
+    bodies = [f'{{"event_id": "e", "details": {{"page": "/a", {extra}}}}}' for extra in extras]
+    lines = frame(spark, EXPORT_SCHEMA, [(number, EVENTS.collection, body) for number, body in enumerate(bodies)])
+    assert column(exports.check_lines(lines), "reason") == [None] * 3
+    expected = [(n, "object", f'{{{extra},"page":"/a"}}', "object", "/a") for n, extra in enumerate(extras)]
+    assert_rows(exports.exported_payloads(lines), expected)
+    paths = column(exports.document_leaves(lines).filter("kind = 'number'").orderBy("line_id"), "path")
+    assert paths == ["details" + ".a" * 1_002, "details.a", "details." + "n" * 60_000]
+
+
+def test_load_document_exports(result, data_dir):
+    identified = [line for line in by_hand.readable_lines(data_dir) if isinstance(line[2].get("_id"), str)]
+    expected = []
+    for (collection, key), found in by_hand.by_key(sorted(identified, key=lambda line: line[2]["_id"])).items():
+        entity, (_, first), (_, last) = by_hand.ENTITY_OF[collection], found[0], found[-1]
+        (row,) = by_hand.upsert([by_hand.table_row(entity, each) for each in (first, last)], entity.key, entity.updated)
+        payload = by_hand.payload(last.get(entity.payload))
+        size = len(payload) if isinstance(payload, list) else None
+        head = (entity.table, key, first["_id"], last["_id"], *described(last.get(entity.payload))[:2], size)
+        expected.append((*head, *map(row.get, result.columns[len(head) :])))
+    assert_rows(with_canonical_json(rows(result), "payload"), expected)
+
+
+def test_a_second_export_merges_by_object_id_and_a_line_without_one_is_quarantined(spark, warehouse):
+    def load(*reviews):
+        lines = [(n, REVIEWS.collection, json.dumps({"review_id": "r"} | review)) for n, review in enumerate(reviews)]
+        feed_loads.load_exports(warehouse, frame(spark, EXPORT_SCHEMA, lines))
+
+    load({"_id": "0b", "rating": 5, "flags": {"spam": [1.5]}})
+    load({"_id": "0a", "rating": 1, "flags": []}, {"_id": 7})
+    assert_rows(warehouse.read(REVIEWS.table).select("rating", "flags"), [(1, '{"spam":[1.5]}')])
+    assert column(warehouse.read(quarantine_table("document_exports")), "reason") == ["missing_id"]
+    assert {entity.table for entity in ENTITIES} < set(warehouse.tables().names)
+
+
 def test_missing_bundles_are_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         queries.load_staged_bundles(spark, str(tmp_path))

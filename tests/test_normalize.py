@@ -6,9 +6,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from docmart.entities import TEXT, TEXT_LIST, TIME, schema_of
-from docmart.functions.json_values import member
-from docmart.operators import normalize
+from docmart.operators import json_reading, normalize
 from docmart.operators.flatten import flatten, json_leaves
+from docmart.operators.json_reading import with_object
 from tests import by_hand
 from tests.helpers import assert_rows, column, frame, rows, utc
 from tests.odd_shop import PAYLOADS
@@ -42,10 +42,25 @@ def test_typed_values_become_json_with_their_nulls(spark):
 
 
 def test_members_read_as_text_keep_the_form_of_their_numbers(spark):
-    numbers = ["5", "5.0", "-500.0", "0.0", "4.7", "1" + "0" * 25]
-    document = F.parse_json(F.lit(f'{{"key": 5.0, "items": [{", ".join(numbers)}, "5", null]}}'))
-    read = spark.range(1).select(member(document, "key", TEXT), member(document, "items", TEXT_LIST))
-    assert_rows(read, [("5.0", [*numbers, "5", None])])
+    values = ["5", "5.0", "-500.0", "0.0", "-0", "4.7", "0.0000001", "1" + "0" * 25, "7" * 42, "12345678.5e0", "[5.0]"]
+    bodies = frame(spark, "body string", [(f'{{"key": {value}, "items": [{value} , "5", null]}}',) for value in values])
+    read = with_object(bodies, "document", F.col("body"), schema_of(key=TEXT, items=TEXT_LIST))
+    assert_rows(read.select("document.*"), [(value, [value, "5", None]) for value in values])
+
+
+def test_extreme_payloads_come_back_unchanged(spark):
+    members = ["1e400", "1e-400", "7" * 42, "7" * 1_100, '"\\ud83d"', '"\\\\ud83d\\udc00"', "[" * 30_000 + "]" * 30_000]
+    payloads = [(f'{{"a":{member}}}',) for member in members] + [(f'{{"{"n" * 60_000}":1}}',)]
+    assert_rows(normalize.normalize_json(frame(spark, "payload string", payloads), "payload"), payloads)
+
+
+def test_both_parsers_give_the_same_text(spark, monkeypatch):
+    payloads = [*PAYLOADS, r'{"b": "\u001f\\u00e9\n/é", "Ａ": [true, {"z": -1.5, "a": {}}], "🎁": "\ud83c\udf81"}']
+    texts = frame(spark, "id int, payload string", enumerate(payloads))
+    by_spark = [rows(normalize.normalize_json(texts, "payload")), rows(json_leaves(texts, "payload"))]
+    monkeypatch.setattr(json_reading, "_LARGE_BYTES", -1)
+    assert_rows(normalize.normalize_json(texts, "payload"), by_spark[0])
+    assert_rows(json_leaves(texts, "payload"), by_spark[1])
 
 
 def test_one_hot_matches_exactly_and_tells_an_absent_column_from_null(spark):

@@ -8,6 +8,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader
 from docmart.entities import DEVICE_FLAGS, ENTITIES, EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, TICKETS
 from docmart.plans import replication, strict
 from docmart.plans.quarantine import quarantine_table
+from docmart.session import session_settings
 from docmart.sources import live, snapshot
 from docmart.sources.extracts import collection_path, read_collections
 from tests import by_hand
@@ -76,6 +77,20 @@ def test_json_extracts_are_read_in_utc(spark, tmp_path):
     assert_rows(collections[RECOMMENDATIONS], [(1, "a", "u", None, utc("2024-03-10 02:30"))])
 
 
+@pytest.mark.parametrize("split_bytes", ["100", "128m"])
+def test_json_extracts_without_seq_load_in_the_order_of_their_ids(spark, warehouse, tmp_path, split_bytes):
+    def replicate(*lines):
+        Path(collection_path(str(tmp_path), TICKETS, "json")).write_text("\n".join(map(json.dumps, lines)))
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            replication.replicate(warehouse, str(tmp_path), "json")
+
+    ids = {"last": "0c", "first": {"$oid": "0a"}, "between": "0b"}
+    replicate(*[{"_id": given, "ticket_id": "t", "user_id": name, "status": name} for name, given in ids.items()])
+    with pytest.raises(Exception, match="neither seq nor _id"):
+        replicate({"ticket_id": "t", "status": "unordered"})
+    assert_rows(warehouse.read(TICKETS.table).select("user_id", "status"), [("first", "last")])
+
+
 def test_an_old_list_that_comes_late_wins_only_in_arrival_order(spark, warehouse):
     new, old = ({"user_id": "u", "last_updated": utc(day)} for day in ("2024-01-05", "2024-01-02"))
     arrivals = documents(spark, RECOMMENDATIONS, new, old, {})

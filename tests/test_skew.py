@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from docmart.operators import joins
 from docmart.operators.baskets import top_partners
 from docmart.operators.running import highest, lowest, numbered, running, total
-from docmart.session import session_settings
+from docmart.session import session_settings, written
+from docmart.streaming import purchase_tickets
 from tests.helpers import assert_rows, column, frame, physical_plan, rows
 
 
@@ -49,13 +50,13 @@ def test_lookup_broadcasts_a_table_only_if_its_measured_size_allows(spark, skewe
         assert ("Union" in physical_plan(joins.lookup(skewed, table, ["key"]))) == is_split
 
 
-def test_likely_matches_miss_nothing_and_let_little_else_through(spark, monkeypatch):
-    # As crowded as the real filter is with ten million keys.
-    monkeypatch.setattr(joins, "FILTER_WORDS", 2**21 // 1000)
-    everything = spark.range(-1, 200_000).select(F.nullif("id", F.lit(-1)).alias("key"))
-    found = set(column(joins.likely_matches(everything, everything.filter("key IS NULL OR key < 10000")), "key"))
-    assert found >= {None, *range(10_000)}
-    assert len(found) - 10_001 < 0.03 * 190_000
+def test_one_busy_hour_of_one_account_is_paired_in_many_tasks(spark, as_if_large):
+    def moments(key):
+        return spark.range(200).select(F.col("id").alias(key), F.lit("guest").alias("user_id"), F.lit(1).alias("hour"))
+
+    pairs = purchase_tickets._paired_in_cells(written(moments("ticket_id")), written(moments("session_id")))
+    assert pairs.select("ticket_id", "session_id").distinct().count() == pairs.count() == 200 * 200
+    assert largest_share(pairs) < 0.3
 
 
 @pytest.mark.parametrize("include_current", [True, False])

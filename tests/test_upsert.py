@@ -2,7 +2,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from docmart.operators.upsert import ARRIVALS, changed_rows, tracked_changes, upsert
+from docmart.operators.upsert import ARRIVALS, changed_rows, tracked_upsert, upsert
 from tests import by_hand
 from tests.helpers import assert_rows, frame, physical_plan, rows
 
@@ -48,10 +48,8 @@ def test_upsert_equals_applying_rows_one_at_a_time_even_if_they_repeat(spark, st
 def test_tracked_upserts_do_not_depend_on_the_cut_or_order_of_batches(spark, stored, batch, random):
     shuffled, table = random.sample(in_arrival_order(batch), len(batch)), frame(spark, TABLE, stored)
     for part in range(3):
-        changes = tracked_changes(table, frame(spark, BATCH, shuffled[part::3]), "id", ["updated"], F.col("seq"))
-        changed = {row["id"]: row for row in rows(changes)}
-        assert changed.keys() == {row[0] for row in shuffled[part::3]} - {None}
-        table = frame(spark, changes.schema, ({row["id"]: row for row in rows(table)} | changed).values())
+        merged = tracked_upsert(table, frame(spark, BATCH, shuffled[part::3]), "id", ["updated"], F.col("seq"))
+        table = frame(spark, merged.schema, rows(merged))
     keys = [row[0] for row in batch]
     expected = [row | {ARRIVALS: keys.count(row["id"]) or None} for row in one_at_a_time(stored, batch)]
     assert_rows(table.select("id", "kept", "updated", ARRIVALS), expected)

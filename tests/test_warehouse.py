@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from docmart.session import shared_folder
+from docmart.session import session_settings, shared_folder
 from docmart.sources import warehouse as warehouse_module
 from docmart.sources.warehouse import ConflictError, Warehouse
 from tests.helpers import assert_rows, frame, local_path
@@ -51,33 +51,61 @@ def test_a_table_can_be_replaced_from_itself_while_earlier_readers_go_on(warehou
     assert files and all(path.exists() for path in files)
 
 
-@pytest.mark.parametrize("max_folders", [2, 24])
-def test_patches_replace_and_clear_keys_whether_or_not_they_are_folded(spark, warehouse, put, monkeypatch, max_folders):
-    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", max_folders)
-    put("table", [("kept", 0), ("twice", 0), ("twice", 0), ("gone", 0), ("back", 0), (None, 0)])
-    steps = [
-        ([("twice", 1), (None, 1), ("brief", 1)], ["gone", "back", "twice"]),
-        ([("twice", 2), ("twice", 2)], ["brief"]),
-        ([("back", 3)], []),
-    ]
+@pytest.mark.parametrize("keys_per_range", [2, 1_000])
+def test_keys_are_replaced_and_cleared_however_the_table_is_cut(spark, warehouse, put, monkeypatch, keys_per_range):
+    monkeypatch.setattr(warehouse_module, "KEYS_PER_RANGE", keys_per_range)
+    kept, twice, gone, back, brief = "kept 1", "twice 0 ", "gone 4", "back", "brief " + "9" * 30
+    put("table", [(kept, 0), (twice, 0), (twice, 0), (gone, 0), (back, 0), (None, 0)])
+    steps = [([(twice, 1), (None, 1), (brief, 1)], [gone, back]), ([(twice, 2)] * 2, [brief]), ([(back, 3)], [])]
     for values, cleared in steps:
-        cleared_keys = frame(spark, "id string", zip(cleared))
+        keys = frame(spark, "id string", zip([key for key, _ in values] + cleared))
         with warehouse.transaction() as transaction:
-            written = transaction.patch("table", frame(spark, SCHEMA, values), ["id"], cleared_keys)
-        assert_rows(written, values)
-    assert_rows(warehouse.read("table"), [("kept", 0), ("twice", 2), ("twice", 2), ("back", 3), (None, 1)])
-    early_values = frame(spark, "value int", [(0,), (1,)])
-    assert_rows(warehouse.tables().read("table", near=early_values), [("kept", 0), (None, 1)])
-    assert len(warehouse.tables().folders("table")) <= max_folders
+            transaction.replace_keys("table", keys, frame(spark, SCHEMA, values))
+    assert_rows(warehouse.read("table"), [(kept, 0), (twice, 2), (twice, 2), (back, 3), (None, 1)])
+    for wanted in (frame(spark, "value int", [(0,), (1,)]), frame(spark, "id string", zip([kept, None, gone]))):
+        assert_rows(warehouse.tables().matching("table", wanted), [(kept, 0), (None, 1)])
 
 
-def test_appends_keep_all_rows_in_a_bounded_number_of_folders(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 2)
-    for value in range(4):
+def test_a_rewrite_may_not_lose_a_column(spark, warehouse, put):
+    put("table", [("a", 1)])
+    with pytest.raises(ValueError, match="value"), warehouse.transaction() as transaction:
+        transaction.rewrite("table", warehouse.read("table"), lambda stored: stored.drop("value"))
+
+
+def test_appends_leave_the_earlier_folders_alone(spark, warehouse):
+    folders = []
+    for value in range(3):
         with warehouse.transaction() as transaction:
             transaction.append("log", frame(spark, SCHEMA, [("a", value)]))
-    assert_rows(warehouse.read("log"), [("a", value) for value in range(4)])
-    assert len(warehouse.tables().folders("log")) <= 2
+        assert transaction.folders("log")[:-1] == folders
+        folders = transaction.folders("log")
+    assert_rows(warehouse.read("log"), [("a", value) for value in range(3)])
+
+
+def test_the_newest_pointer_is_found_in_a_few_probes(warehouse, monkeypatch):
+    for step in range(70):
+        with warehouse.transaction() as transaction:
+            assert transaction.progress.get("step", -1) == step - 1
+            transaction.progress["step"] = step
+    probes, exists = [], warehouse._files.exists
+    monkeypatch.setattr(warehouse._files, "exists", lambda path: probes.append(path) or exists(path))
+    assert warehouse.tables().progress == {"step": 69} and len(probes) <= 14
+
+
+def test_writes_and_overlapping_blocks_leave_the_settings_as_they_were(spark, put):
+    before, name = spark.conf.getAll, "spark.sql.shuffle.partitions"
+    put("table", [("a", 1)])
+    first, second = session_settings(spark, {name: "2"}), session_settings(spark, {name: "3"})
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "3"
+    assert spark.conf.getAll == before
+
+
+def test_the_plan_check_sees_a_cross_join_that_is_written_away(spark, warehouse, checked_plans):
+    with pytest.raises(AssertionError, match="NestedLoopJoin"), warehouse.transaction() as transaction:
+        transaction.replace("pairs", spark.range(2).crossJoin(spark.range(2).toDF("other")))
 
 
 def test_writers_of_different_tables_both_succeed(spark, warehouse, put):
@@ -94,25 +122,13 @@ def test_the_later_of_two_writers_of_one_table_fails(spark, warehouse, put):
     assert_rows(warehouse.read("table"), [("b", 2)])
 
 
-def test_a_commit_that_loses_the_race_for_a_version_takes_the_next(spark, warehouse, put, monkeypatch):
-    with warehouse.transaction() as slow:
+def test_a_commit_that_another_process_overtakes_fails_and_changes_nothing(spark, warehouse, put, monkeypatch):
+    with pytest.raises(FileExistsError), warehouse.transaction() as slow:
         slow.replace("ours", frame(spark, SCHEMA, [("a", 1)]))
         stale, latest = [warehouse._latest()], warehouse._latest
         put("theirs", [("b", 2)])
         monkeypatch.setattr(warehouse, "_latest", lambda: stale.pop() if stale else latest())
-    assert warehouse.tables().names == ["ours", "theirs"]
-
-
-def test_superseded_folders_leave_out_those_in_use_and_those_of_others(warehouse, put, odd_dir):
-    put("steady", [("a", 1)])
-    with warehouse.transaction() as transaction:
-        transaction.create("changing", warehouse.read("steady").schema, f"{odd_dir}/stored_log.parquet")
-    written = []
-    for value in range(3):
-        put("changing", [("a", value)])
-        written += warehouse.tables().folders("changing")
-    assert warehouse.superseded_folders() == sorted(written[:2])
-    assert warehouse.superseded_folders(keep_versions=2) == written[:1]
+    assert warehouse.tables().names == ["theirs"]
 
 
 def test_a_cluster_must_name_its_shared_folder():
