@@ -63,7 +63,7 @@ def merged(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
 
 @dataclass(frozen=True)
 class ChosenPathSearch:
-    """Connects each pair of ``threshold`` similarity with the probability ``recall``, and more similar ones likelier."""
+    """Connects a pair of ``threshold`` similarity with the probability ``recall``, and a closer one more surely."""
 
     threshold: float = 0.8
     recall: float = 0.999

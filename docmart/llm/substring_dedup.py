@@ -82,6 +82,9 @@ def repeated_windows(texts: DataFrame, through: int) -> Iterator[tuple[int, Data
     while (half := math.ceil(ahead[-1] / 2)) >= SHORTEST_WINDOW:
         ahead.append(half)
     scratch, length, shorter = Scratch(texts.sparkSession), ahead.pop(), None
+    # Which window stands for a name depends on the order of the rows, and a retried task must choose the same.
+    if "Exchange" in texts._jdf.queryExecution().executedPlan().toString():
+        texts = scratch.write(texts)
     buckets = buckets_for((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD)
     candidates = per_slice(texts, partial(_all_windows, length, buckets), _CANDIDATES)
     while True:
@@ -126,7 +129,8 @@ def _survivors(buckets: int, group: pa.Table) -> Columns:
 def _in_text_order(group: pa.Table) -> Records:
     """The windows by document and start, with a rising ``place`` that leaves wide gaps between documents."""
     windows = unpack(group)
-    windows["place"] = (factorised(windows["row"])[1].astype(np.int64) << 32) + windows["start"]
+    rows, codes = factorised(windows["row"])
+    windows["place"] = (np.argsort(np.argsort(rows))[codes] << 32) + windows["start"]
     order = np.argsort(windows["place"])
     return {field: values[order] for field, values in windows.items()}
 
