@@ -12,6 +12,7 @@ from docmart.functions.times import HOUR
 from docmart.operators.audit import assign_ids, audit_counts
 from docmart.operators.cleaning import backfill_time, fill_empty_arrays, keep_latest
 from docmart.operators.normalize import stamp
+from docmart.operators.upsert import ARRIVALS
 from docmart.session import run_together
 from docmart.sources.warehouse import Transaction, Warehouse
 
@@ -35,10 +36,12 @@ def with_gaps_filled(sessions: DataFrame) -> DataFrame:
 def clean_table(transaction: Transaction, entity: Entity) -> DataFrame:
     """Replace one table by its cleaned rows. Gaps are filled last, so a guessed time supersedes nothing."""
     transaction.create(entity.table, entity.columns)
-    rows = without_superseded(entity, transaction.read(entity.table))
+    stored = transaction.read(entity.table)
+    # A table that counts arrivals came out of an upsert, which leaves one row for each key.
+    rows = stored if ARRIVALS in stored.columns else without_superseded(entity, stored)
     if entity is SESSIONS:
         rows = with_gaps_filled(rows)
-    return transaction.replace(entity.table, rows)
+    return stored if rows is stored else transaction.replace(entity.table, rows)
 
 
 def clean(warehouse: Warehouse, executed_at: datetime | None = None) -> None:

@@ -40,8 +40,8 @@ def extract_collections(spark: SparkSession, scan: Scan) -> dict[Entity, DataFra
         documents = scan(entity)
         if documents is None or documents.isEmpty():
             return None
-        order = "seq" if "seq" in documents.columns else "object_id"
-        counted = numbered(documents.dropDuplicates([order]), [], [order], "_number")
+        order = [name for name in ("seq", "object_id") if name in documents.columns]
+        counted = numbered(documents.dropDuplicates(order), [], order, "_number")
         return counted.drop("seq").withColumnRenamed("_number", "seq")
 
     extracted = run_together(spark, [partial(extract, entity) for entity in ENTITIES])
