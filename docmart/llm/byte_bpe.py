@@ -38,13 +38,20 @@ def load_ranks(path: str) -> Ranks:
 
 
 def encode(
-    documents: DataFrame, ranks: Ranks, frequent_words: int = FREQUENT_WORDS, doc_id: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    ranks: Ranks,
+    frequent_words: int = FREQUENT_WORDS,
+    round_trip: bool = False,
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Add ``token_ids``. Special tokens are ordinary text, and a null or empty text has no ids.
 
     One shuffle finds the corpus's distinct pre-tokens, or words, and each is encoded once. The ids are then
     joined back to the words' positions. The most frequent words would be hot keys, so they are joined by
     broadcast; all others are exploded with their positions and take a shuffle join.
+
+    ``round_trip`` also adds what ``decode`` would, without a second Python worker for every task.
     """
     spark = documents.sparkSession
     corpus, scratch = Corpus(documents, doc_id, text), Scratch(spark)
@@ -59,7 +66,8 @@ def encode(
     scratch.release(words)
 
     def reassembled(slots: Column, found: Column) -> Column:
-        return per_row(partial(_reassemble, frequent), "token_ids array<int>", slots, found["ids"])
+        reassemble = partial(_reassemble, frequent, _token_table(spark, ranks) if round_trip else None)
+        return per_row(reassemble, "token_ids array<int>" + ", decoded binary" * round_trip, slots, found["ids"])
 
     slots = per_row(partial(_slot_lists, frequent), "slots array<int>", corpus.text)["slots"]
     return corpus.with_results(rare, reassembled, slots)
@@ -70,8 +78,7 @@ def decode(encoded: DataFrame, ranks: Ranks, token_ids: str = "token_ids") -> Da
 
     The token-byte table is broadcast and joined to the ids inside each batch, which keeps them in position.
     """
-    table = pa.record_batch({"id": pa.array(ranks.values(), pa.int64()), "bytes": pa.array(ranks, pa.large_binary())})
-    join = partial(_join_bytes, encoded.sparkSession.sparkContext.broadcast(table))
+    join = partial(_join_bytes, _token_table(encoded.sparkSession, ranks))
     return with_fields(encoded, per_row(join, "decoded binary", F.coalesce(token_ids, F.array().cast("array<int>"))))
 
 
@@ -139,13 +146,19 @@ def _rare_words(frequent: Broadcast, batch: pa.RecordBatch) -> Columns:
     return {"row": batch["row"].take(texts), "position": places - bounds[texts], "word": words.take(places)}
 
 
-def _reassemble(frequent: Broadcast, slot_lists: pa.Array, rare_ids: pa.Array) -> Columns:
+def _reassemble(frequent: Broadcast, tokens: Broadcast | None, slot_lists: pa.Array, rare_ids: pa.Array) -> Columns:
     frequent_ids, slots = frequent.value["ids"], slot_lists.flatten().to_numpy().copy()
     gaps = np.flatnonzero(slots == _RARE)
     slots[gaps] = len(frequent_ids) + np.arange(len(gaps))
     by_word = pa.concat_arrays([frequent_ids, rare_ids.flatten().cast(frequent_ids.type)]).take(slots)
     bounds = slot_lists.offsets.to_numpy()
-    return {"token_ids": lists(by_word.offsets.to_numpy()[bounds - bounds[0]], by_word.values)}
+    token_ids = lists(by_word.offsets.to_numpy()[bounds - bounds[0]], by_word.values)
+    return {"token_ids": token_ids} | (_join_bytes(tokens, token_ids) if tokens else {})
+
+
+def _token_table(spark: SparkSession, ranks: Ranks) -> Broadcast:
+    table = pa.record_batch({"id": pa.array(ranks.values(), pa.int64()), "bytes": pa.array(ranks, pa.large_binary())})
+    return spark.sparkContext.broadcast(table)
 
 
 def _join_bytes(table: Broadcast, id_lists: pa.Array) -> Columns:

@@ -61,8 +61,7 @@ def maximal_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of BPE tokens, and digests of their ids and of the bytes that they decode to."""
-    ranks = default_ranks()
-    return byte_bpe.decode(byte_bpe.encode(table(spark, data_dir, "documents"), ranks), ranks).select(
+    return byte_bpe.encode(table(spark, data_dir, "documents"), default_ranks(), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
