@@ -17,7 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmart.llm.sorted_hashes import SortedHashes
-from docmart.llm.support.arrays import bounds_of, bucket_of, combine, padded, row_sums, sliding, window_starts
+from docmart.llm.support.arrays import (
+    bounds_of,
+    bucket_of,
+    combine,
+    factorised,
+    padded,
+    row_sums,
+    sliding,
+    window_starts,
+)
 from docmart.llm.support.batches import Columns, per_group, per_row, per_slice
 from docmart.llm.support.frames import whole_text, with_fields
 from docmart.llm.support.mapped import ArrayFolder
@@ -83,13 +92,16 @@ class LanguageModel:
 
         chances = np.full(len(tokens), 1 / outcomes)
         once, twice, *often = self.orders[0].spectrum
-        as_context = np.array([[self.orders[0].total], [once], [twice], [sum(often)]])
+        # The empty context, and then for each order the n-grams of the one below.
+        contexts, context_of = np.array([[self.orders[0].total, once, twice, sum(often)]]), 0
         for length, order in enumerate(self.orders, 1):
-            found = order.table.get(combine(*sliding(ids, length)))[1]
-            counts, total, discounts = found[0, tokens - length + 1], as_context[0], order.discounts
-            mass = counts - discounts[np.minimum(counts, 3)] + discounts[1:] @ as_context[1:] * chances
-            chances = np.where(total > 0, mass / np.maximum(total, 1), chances)
-            as_context = found[1:, tokens - length]
+            _, grams, gram_of = order.table.get(combine(*sliding(ids, length)))
+            discounts, totals = order.discounts, contexts[:, 0]
+            kept = grams[:, 0] - discounts[np.minimum(grams[:, 0], 3)]
+            freed = np.where(totals > 0, contexts @ discounts, 1)
+            mass = kept[gram_of[tokens - length + 1]] + freed[context_of] * chances
+            chances = mass / np.maximum(totals, 1)[context_of]
+            contexts, context_of = grams[:, 1:], gram_of[tokens - length]
 
         base = (uses[tokens] + BASE_SMOOTHING) / (self.vocabulary.total + BASE_SMOOTHING * outcomes)
         score = row_sums(np.log10(chances), bounds)
@@ -117,7 +129,8 @@ def fit_language_model(documents: DataFrame, order: int = 3, text: str = "text")
     buckets, counted = buckets_for(vocabulary.total), {}
     parts = per_slice(texts, partial(_longest_grams, vocabulary.table, order, buckets), _schema(order, order))
     for length in range(order, 0, -1):
-        counted[length] = sums = scratch.write(per_group(parts, ["bucket"], _sum_bucket, _schema(length, order)))
+        sums = per_group(parts, ["bucket"], partial(_sum_bucket, length), _schema(length, order))
+        counted[length] = sums = scratch.write(sums)
         if length > 1:
             parts = per_slice(sums, partial(_shorter_grams, length, buckets), _schema(length - 1, order))
 
@@ -184,7 +197,8 @@ def _summaries(rows: list[tuple]) -> Columns:
 def _tokens(vocabulary: SortedHashes, texts: pa.Array, context: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids and training counts of all tokens, each text after ``context`` start marks, and the texts' bounds."""
     words = Words(pc.ascii_lower(texts))
-    entries, (uses,) = vocabulary.get(np.append(hashed(words.vocabulary), hashed(_END)))
+    entries, uses, answer_of = vocabulary.get(np.append(hashed(words.vocabulary), hashed(_END)))
+    entries, uses = entries[answer_of], uses[answer_of, 0]
     codes, bounds = padded(words.codes + 1, words.bounds, context, 1)
     codes[bounds[1:] - 1] = len(entries)
     return np.append(0, entries + _FIRST_WORD)[codes], np.append(0, uses)[codes], bounds
@@ -198,36 +212,43 @@ def _schema(length: int, order: int) -> str:
     return packed_schema([*_word_fields(length), "count", *(_AS_CONTEXT if length < order else ())])
 
 
-def _summed(grams: Records) -> Records:
-    words = [field for field in grams if field.startswith("word_")]
-    sums = pa.table(grams).group_by(words, use_threads=False).aggregate([(f, "sum") for f in grams if f not in words])
-    return {field: sums[field if field in words else f"{field}_sum"].to_numpy().view(np.int64) for field in grams}
-
-
-def _by_gram(grams: Records, length: int, buckets: int) -> Columns:
-    return pack(grams, bucket_of(combine(*[grams[field] for field in _word_fields(length)]), buckets))
+def _summed(words: list[np.ndarray], counts: Records) -> tuple[Records, np.ndarray]:
+    """The distinct n-grams with the sums of their counts, and their hashes."""
+    hashes, codes = factorised(combine(*words))
+    examples = np.empty(len(hashes), np.int64)
+    examples[codes] = np.arange(len(codes))
+    grams = {field: column[examples] for field, column in zip(_word_fields(len(words)), words, strict=True)}
+    return grams | {field: np.bincount(codes, values).astype(np.int64) for field, values in counts.items()}, hashes
 
 
 def _longest_grams(vocabulary: SortedHashes, order: int, buckets: int, batch: pa.RecordBatch) -> Columns:
     ids, _, bounds = _tokens(vocabulary, batch["text"], order - 1)
     starts = window_starts(bounds, order)
-    grams = {field: ids[starts + place] for place, field in enumerate(_word_fields(order))}
-    return _by_gram(_summed(grams | {"count": np.ones(len(starts), np.int8)}), order, buckets)
+    grams, hashes = _summed([ids[starts + place] for place in range(order)], {"count": np.ones(len(starts))})
+    return pack(grams, bucket_of(hashes, buckets))
 
 
-def _sum_bucket(group: pa.Table) -> Columns:
-    grams = _summed(unpack(group))
-    return pack(grams, np.full(len(grams["count"]), group["bucket"][0].as_py()))
+def _sum_bucket(length: int, group: pa.Table) -> Columns:
+    parts = unpack(group)
+    grams, hashes = _summed([parts.pop(field) for field in _word_fields(length)], parts)
+    return pack(grams, np.full(len(hashes), group["bucket"][0].as_py()))
 
 
 def _shorter_grams(length: int, buckets: int, longer: pa.RecordBatch) -> Columns:
-    """Each n-gram counts once for its suffix, and is a follower of its prefix."""
+    """Each n-gram counts once for its suffix, and is a follower of its prefix.
+
+    The two go in rows of their own, where the fields that are all zero take no room.
+    """
     grams = unpack(longer)
     seen = grams["count"] > 0
     words, counts = [grams[field][seen] for field in _word_fields(length)], grams["count"][seen]
-    nothing = np.zeros(len(counts), np.int8)
-    shorter = {field: np.append(words[i + 1], words[i]) for i, field in enumerate(_word_fields(length - 1))}
-    shorter["count"] = np.append(nothing + 1, nothing)
-    for field, values in zip(_AS_CONTEXT, (counts, counts == 1, counts == 2, counts > 2), strict=True):
-        shorter[field] = np.append(nothing, values)
-    return _by_gram(_summed(shorter), length - 1, buckets)
+
+    def sent(shorter: list[np.ndarray], values: Records) -> pa.RecordBatch:
+        sums, hashes = _summed(shorter, values)
+        fields = [*_word_fields(length - 1), "count", *_AS_CONTEXT]
+        complete = dict.fromkeys(fields, np.zeros(len(hashes), np.int8)) | sums
+        return pa.record_batch(pack(complete, bucket_of(hashes, buckets)))
+
+    as_follower = dict(zip(_AS_CONTEXT, (counts, counts == 1, counts == 2, counts > 2), strict=True))
+    rows = pa.concat_batches([sent(words[1:], {"count": np.ones(len(counts))}), sent(words[:-1], as_follower)])
+    return dict(zip(rows.schema.names, rows.columns, strict=True))

@@ -29,23 +29,27 @@ class SortedHashes:
         distinct, codes = factorised(combine(*[column + 1 for column in counts]))
         examples = np.empty(len(distinct), np.int64)
         examples[codes] = np.arange(len(codes))
-        tuples = np.concatenate([column[examples] for column in counts])
+        tuples = np.column_stack([column[examples] for column in counts]).ravel()
         narrow_codes = codes[order].astype(np.min_scalar_type(len(distinct)))
         self.folder.write(str(shard), keys=keys[order], codes=narrow_codes, tuples=tuples)
 
-    def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each key's unique entry number, or -1, and its counts column by column, or zeros."""
-        order = np.argsort(keys)
+    def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Answers, and which answer is each key's. An answer is a unique entry number and counts, or -1 and zeros."""
+        # Sorting by the high bits, with each key's place in the low ones, is three times as fast as an argsort.
+        low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+        order = (np.sort(keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)) & low_bits).view(np.int64)
         keys = keys[order]
+        is_new, answer_of = np.append(True, keys[1:] != keys[:-1]), np.empty(len(keys), np.int64)
+        answer_of[order], keys = np.cumsum(is_new) - 1, keys[is_new]
+
         shards = bucket_of(keys, self.shards)
         edges = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(keys)).tolist()
-        entries, counts = np.full(len(keys), -1), np.zeros((self.width, len(keys)), np.int64)
-        for start, end in zip(edges, edges[1:]):
-            if (shard := int(shards[start])) not in self.empty:
+        entries, counts = np.full(len(keys), -1), np.empty((len(keys), self.width), np.int64)
+        for part in map(slice, edges, edges[1:]):
+            if (shard := int(shards[part.start])) not in self.empty:
                 stored = self.folder.read(str(shard))
-                places = np.minimum(np.searchsorted(stored["keys"], keys[start:end]), len(stored["keys"]) - 1)
-                found = stored["keys"][places] == keys[start:end]
-                asked, places = order[start:end][found], places[found]
-                entries[asked] = places * self.shards + shard
-                counts[:, asked] = stored["tuples"].reshape(self.width, -1)[:, stored["codes"][places]]
-        return entries, counts
+                places = np.searchsorted(stored["keys"][:-1], keys[part])
+                entries[part] = np.where(stored["keys"][places] == keys[part], places * self.shards + shard, -1)
+                counts[part] = stored["tuples"].reshape(-1, self.width).take(stored["codes"][places], axis=0)
+        counts[entries < 0] = 0
+        return entries, counts, answer_of

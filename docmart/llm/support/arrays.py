@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 
 
 def combine(*parts: np.ndarray) -> np.ndarray:
@@ -70,8 +70,8 @@ def covered(count: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def factorised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order of appearance, and the place of each value among them."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    codes, distinct = pd.factorize(values)
+    return distinct, codes
 
 
 def is_repeated(values: np.ndarray) -> np.ndarray:
