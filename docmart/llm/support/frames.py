@@ -28,7 +28,8 @@ def with_fields(documents: DataFrame, result: Column) -> DataFrame:
     """Add each field of the struct ``result`` as a column, in place of any column of that name."""
     name = free_name(documents, "result")
     extended = documents.withColumn(name, result)
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = {field: F.col(name)[field] for field in extended.schema[name].dataType.names}
+    return extended.withColumns(fields).drop(name)
 
 
 class Corpus:
@@ -66,7 +67,10 @@ class Corpus:
         documents = self.documents if carried is None else self.documents.withColumn(kept, carried)
         by_row = facts.select(F.col("row").alias(self._row), F.struct(*facts.drop("row").columns).alias(found))
         fields = result(self.text if carried is None else F.col(kept), F.col(found))
-        return with_fields(documents.join(by_row, self._row, "left"), fields).drop(self._row, found, kept)
+        # Facts grow with the corpus and compress so well that their files understate them, so they are never
+        # broadcast. A hash join also spares the texts a sort.
+        joined = documents.join(by_row.hint("shuffle_hash"), self._row, "left")
+        return with_fields(joined, fields).drop(self._row, found, kept)
 
 
 def _identifies_rows(documents: DataFrame, doc_id: str) -> bool:
