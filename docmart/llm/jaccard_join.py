@@ -14,6 +14,7 @@ from docmart.llm.chosen_path import SKETCHES, ChosenPathSearch, merged, sketches
 from docmart.llm.support.arrays import bounds_of, combine, factorised, owners, padded, ranges, sliding
 from docmart.llm.support.batches import Columns, per_group, per_row
 from docmart.llm.support.frames import Corpus, with_fields
+from docmart.llm.support.packed import buckets_for
 from docmart.llm.support.scratch import Scratch
 from docmart.llm.support.words import Words
 from docmart.operators.graph import component_labels
@@ -52,13 +53,13 @@ def join_similar(
     distinct = scratch.write(sketched.groupBy("digest").agg(F.min("row").alias("row"), F.count("*").alias("copies")))
     sets = scratch.write(sketched.drop("digest").join(distinct, "row", "left_semi"))
 
-    clusters = component_labels(search.candidate_links(sets)).toDF("row", "cluster")
+    clusters = _components(search.candidate_links(sets), scratch).toDF("row", "cluster")
     scratch.release(sets)
     members = scratch.write(corpus.texts.join(clusters.join(distinct.drop("digest"), "row"), "row"))
     verified = scratch.write(_verified(members, search.threshold, shingle_words, scratch))
     scratch.release(members)
 
-    classes = component_labels(verified.select("row", "linked_to").toDF("node", "neighbour")).toDF("row", "lowest")
+    classes = _components(verified.select("row", "linked_to"), scratch).toDF("row", "lowest")
     links = verified.groupBy("row").agg(F.sum("links").alias("links"))
     by_text = distinct.join(links, "row", "left").join(classes, "row", "left").select(
         "digest",
@@ -71,6 +72,22 @@ def join_similar(
     return corpus.with_results(by_row, lambda _, found: found)
 
 
+def _components(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each linked row with the lowest of its component.
+
+    Every run finds much the same links. So each bucket of them is first thinned to a spanning forest (Lattanzi
+    and others, 2011), which connects the same rows with about one link each.
+    """
+    links = scratch.write(links.toDF("node", "neighbour"))
+    bucketed = links.withColumn("bucket", F.pmod(F.xxhash64("node"), F.lit(buckets_for(links.count()))))
+    return component_labels(per_group(bucketed, ["bucket"], _spanning_forest, "node long, neighbour long"))
+
+
+def _spanning_forest(links: pa.Table) -> Columns:
+    rows, ends = np.unique(np.append(links["node"].to_numpy(), links["neighbour"].to_numpy()), return_inverse=True)
+    return {"node": rows, "neighbour": rows[merged(np.arange(len(rows)), *np.split(ends, 2))]}
+
+
 def _verified(members: DataFrame, threshold: float, shingle_words: int, scratch: Scratch) -> DataFrame:
     """Rows (row, links, linked_to) whose links add up to each text's, and that connect what the true links connect.
 
@@ -116,7 +133,7 @@ def _shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
 def _incidences(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a shingle's number and a text's number, in rising order."""
     hashes, bounds = _shingles(texts, length)
-    pairs = np.sort((factorised(hashes)[1].astype(np.int64) << 32) + owners(bounds))
+    pairs = np.sort((factorised(hashes)[1] << 32) + owners(bounds))
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     return pairs >> 32, pairs & 0xFFFFFFFF
 
