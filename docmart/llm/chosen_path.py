@@ -16,11 +16,11 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docmart.llm.support.arrays import combine
-from docmart.llm.support.batches import Columns, per_row, per_slice, slices
+from docmart.llm.support.arrays import combine, owners, ranges
+from docmart.llm.support.batches import Columns, lists, per_row, per_slice, slices
 from docmart.llm.support.scratch import Scratch
 from docmart.llm.support.words import flat_bytes, from_bytes
 from docmart.operators.combine import union_all
@@ -31,7 +31,11 @@ SKETCHES = "tokens binary, sketch binary"
 
 # The first runs are planned for so many splits in a row. If buckets go deeper, more runs follow.
 PLANNED_DEPTH = 6
+# Spark splits a bucket until it has at most so many sets, under 3 MB of sketches. One task then finishes it.
+TASK_SETS = 20_000
 
+_PATHS = "paths array<long>"
+_STEP = f"near boolean, {_PATHS}"
 _TOKEN_BYTES = 4
 _MULTIPLIERS = combine(np.arange(1, SKETCH_SIZE + 1)) | np.uint64(1)
 
@@ -107,76 +111,88 @@ class ChosenPathSearch:
         return SKETCH_SIZE - int(np.searchsorted(np.cumsum(self._agreement_chances), (1 - self.recall) / 100))
 
     def _search(self, sets: DataFrame, runs: range) -> tuple[DataFrame, int]:
-        """The links of some runs, which descend together level by level, and the number of levels."""
+        """The links of some runs, which descend together, and the depth of their deepest bucket."""
         scratch, size = Scratch(sets.sparkSession), F.col("size")
-        roots = sets.withColumn("path", F.explode(F.array([F.lit(run).cast("long") for run in runs])))
+        roots = sets.select("row", per_row(partial(self._first_paths, runs), _PATHS, F.col("tokens")).alias("step"))
         # Most sets are alone after the first split, so their sketches are only fetched after it.
-        branches = roots.select("row", self._split("tokens", _TOKEN_BYTES))
-        small, links = [], []
+        branches = scratch.write(roots).select("row", F.explode("step.paths").alias("path"))
+        levels, links = [], []
         while True:
-            branches = scratch.write(branches)
             pivot = F.min_by("row", F.xxhash64("path", "row")).alias("pivot")
             buckets = branches.groupBy("path").agg(F.count("*").alias("size"), pivot).filter(size > 1)
-            members = lookup(branches, buckets, ["path"], "inner")
-            members = scratch.write(members if small else members.join(sets.select("row", "sketch"), "row"))
-            scratch.release(branches)
-            small.append(members.filter(size <= self.bucket_size))
-            crowded = members.filter(size > self.bucket_size)
-            if crowded.isEmpty():
-                return union_all([*links, self._compared(union_all(small))]), len(small)
-            near, unsettled = self._around_pivots(crowded, len(small), scratch)
-            links.append(near)
-            branches = unsettled.select("row", "sketch", self._split("sketch", 1))
-
-    def _split(self, tokens: str, width: int) -> Column:
-        """A set's next paths: 1 / threshold of them on average, so that a similar pair shares one on average."""
-        path = F.col("path")
-        count = F.floor(1 / self.threshold + F.pmod(F.xxhash64(path), F.lit(1024)) / 1024).cast("int")
-
-        def extended(draw: int) -> Column:
-            place = F.pmod(F.xxhash64(path, F.lit(draw)), F.lit(SKETCH_SIZE)).cast("int")
-            return F.xxhash64(path, F.lit(draw), F.substring(tokens, place * width + 1, width))
-
-        draws = F.array([extended(draw) for draw in range(math.ceil(1 / self.threshold))])
-        return F.explode(F.slice(draws, 1, count)).alias("path")
-
-    def _around_pivots(self, crowded: DataFrame, depth: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-        """Take out the sets that no split would separate: those close to a random member of their bucket.
-
-        By the triangle inequality, all their candidates are within one more radius of that pivot, and are linked
-        to it. What counts as close widens with depth. Returns the links and the sets that go on.
-        """
-        is_pivot, distance = F.col("row") == F.col("pivot"), F.col("distance")
-        pivots = crowded.filter(is_pivot).select("path", F.col("sketch").alias("pivot_sketch"))
-        apart = per_row(_distances, "distance int", F.col("sketch"), F.col("pivot_sketch"))["distance"]
-        measured = scratch.write(lookup(crowded, pivots, ["path"]).withColumn("distance", apart).drop("pivot_sketch"))
-        close = min(depth, 3) * self._radius // 3
-        near = measured.filter(distance <= close + self._radius).select("row", "pivot").toDF("node", "neighbour")
-        return near, measured.filter(distance > close)
-
-    def _compared(self, members: DataFrame) -> DataFrame:
+            members = lookup(branches, buckets, ["path"], "inner").withColumn("depth", F.lit(len(levels) + 1))
+            members = scratch.write(members if levels else members.join(sets.select("row", "sketch"), "row"))
+            levels.append(members.filter(size <= TASK_SETS))
+            if (huge := members.filter(size > TASK_SETS)).isEmpty():
+                break
+            pivots = huge.filter(F.col("row") == F.col("pivot")).select("path", F.col("sketch").alias("pivot_sketch"))
+            step = per_row(self._step_rows, _STEP, *map(F.col, ("depth", "path", "sketch", "pivot_sketch")))
+            stepped = scratch.write(lookup(huge, pivots, ["path"]).select("row", "pivot", "sketch", step.alias("step")))
+            links.append(stepped.filter("step.near").select("row", "pivot").toDF("node", "neighbour"))
+            branches = stepped.select("row", "sketch", F.explode("step.paths").alias("path"))
+
         in_order = F.sort_array(F.collect_list(F.struct("row", "sketch"))).alias("members")
-        buckets = members.repartition("path").groupBy("path").agg(in_order).select("members")
-        return per_slice(buckets, partial(_spanning_links, self._radius), "node long, neighbour long")
+        buckets = union_all(levels).repartition("path").groupBy("path", "depth").agg(in_order)
+        found = scratch.write(per_slice(buckets, self._finish, "node long, neighbour long, depth long"))
+        return union_all([*links, found.drop("depth")]), max(found.agg(F.max("depth")).first()[0] or 0, len(levels))
 
+    def _split(self, paths: np.ndarray, tokens: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next paths of ``sets``, which index ``tokens``, and whose they are.
 
-def _matrix(sketch_column: pa.Array) -> np.ndarray:
-    return flat_bytes(sketch_column)[0].reshape(-1, SKETCH_SIZE)
+        A set gets 1 / threshold paths on average, so that a similar pair shares one on average.
+        """
+        counts = (1 / self.threshold + combine(paths) % 1024 / 1024).astype(np.int64)
+        draws, sets = combine(np.repeat(paths, counts), ranges(np.ones_like(counts), counts)), np.repeat(sets, counts)
+        return combine(draws, tokens[sets, draws % SKETCH_SIZE]).view(np.int64), sets
 
+    def _step(self, depths: np.ndarray, paths: np.ndarray, own: np.ndarray, pivots: np.ndarray) -> tuple:
+        """One level for sets in crowded buckets: which are linked to their pivot, the next paths, and whose they are.
 
-def _distances(left: pa.Array, right: pa.Array) -> Columns:
-    return {"distance": np.count_nonzero(_matrix(left) != _matrix(right), axis=1)}
+        No split would separate the sets that are close to the pivot, a random member, so they stop here. By the
+        triangle inequality all their candidates are within one more radius of it. Closeness widens with depth.
+        """
+        distances, close = np.count_nonzero(own != pivots, axis=1), np.minimum(depths, 3) * self._radius // 3
+        going_on = np.flatnonzero(distances > close)
+        return distances <= close + self._radius, *self._split(paths[going_on], own, going_on)
+
+    def _first_paths(self, runs: range, token_column: pa.Array) -> Columns:
+        tokens = flat_bytes(token_column)[0].view(np.uint32).reshape(-1, SKETCH_SIZE)
+        paths, sets = self._split(np.tile(runs, len(tokens)), tokens, np.arange(len(tokens)).repeat(len(runs)))
+        return {"paths": lists(np.searchsorted(sets, np.arange(len(tokens) + 1)), paths)}
+
+    def _step_rows(self, depths: pa.Array, paths: pa.Array, own: pa.Array, pivots: pa.Array) -> Columns:
+        near, paths, sets = self._step(depths.to_numpy(), paths.to_numpy(), _matrix(own), _matrix(pivots))
+        return {"near": near, "paths": lists(np.searchsorted(sets, np.arange(len(near) + 1)), paths)}
+
+    def _finish(self, buckets: pa.RecordBatch) -> Columns:
+        """Take whole buckets down to small ones, and link every set to the lowest that it is connected with."""
+        members, bounds = buckets["members"].flatten(), buckets["members"].offsets.to_numpy()
+        rows, matrix = members.field("row").to_numpy(), _matrix(members.field("sketch"))
+        paths, depths = (buckets[name].to_numpy()[owners(bounds)] for name in ("path", "depth"))
+        sets, labels, deepest = np.arange(len(rows)), np.arange(len(rows)), 0
+        while len(sets):
+            order = np.lexsort((combine(paths, rows[sets]), paths))
+            sets, paths, depths, deepest = sets[order], paths[order], depths[order], max(deepest, depths.max())
+            firsts, ends = (np.searchsorted(paths, paths, side) for side in ("left", "right"))
+            crowded = ends - firsts > self.bucket_size
+            labels = self._compared(labels, matrix, sets, np.where(crowded, 0, ends))
+            sets, pivots, depths = sets[crowded], sets[firsts[crowded]], depths[crowded]
+            near, paths, going_on = self._step(depths, paths[crowded], matrix[sets], matrix[pivots])
+            labels, sets, depths = merged(labels, sets[near], pivots[near]), sets[going_on], depths[going_on] + 1
+        # The first set is linked to itself, so that the depth is reported even without a link.
+        linked = np.append(0, np.flatnonzero(labels != np.arange(len(rows))))
+        return {"node": rows[linked], "neighbour": rows[labels[linked]], "depth": np.full(len(linked), deepest)}
+
+    def _compared(self, labels: np.ndarray, matrix: np.ndarray, sets: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """``labels`` after comparing each of ``sets`` with those after it, up to its place in ``ends``."""
+        places, gap = np.arange(len(sets)), 1
+        while len(places := places[places + gap < ends[places]]):
+            open_pairs = places[labels[sets[places]] != labels[sets[places + gap]]]
+            left, right = sets[open_pairs], sets[open_pairs + gap]
+            near = (matrix[left] != matrix[right]).sum(axis=1, dtype=np.uint8) <= self._radius
+            labels, gap = merged(labels, left[near], right[near]), gap + 1
+        return labels
 
 
-def _spanning_links(radius: int, batch: pa.RecordBatch) -> Columns:
-    """Compare the sketches within each small bucket, and link every set to the lowest that it is connected with."""
-    members, bounds = batch["members"].flatten(), batch["members"].offsets.to_numpy()
-    rows, matrix = members.field("row").to_numpy(), _matrix(members.field("sketch"))
-    ends = np.repeat(bounds[1:] - bounds[0], np.diff(bounds))
-    labels, left, gap = np.arange(len(rows)), np.arange(len(rows)), 1
-    while len(left := left[left + gap < ends[left]]):
-        open_pairs = left[labels[left] != labels[left + gap]]
-        near = open_pairs[(matrix[open_pairs] != matrix[open_pairs + gap]).sum(axis=1, dtype=np.uint8) <= radius]
-        labels, gap = merged(labels, near, near + gap), gap + 1
-    linked = labels != np.arange(len(rows))
-    return {"node": rows[linked], "neighbour": rows[labels[linked]]}
+def _matrix(sketch_column: pa.Array) -> np.ndarray:
+    return flat_bytes(sketch_column)[0].reshape(-1, SKETCH_SIZE)

@@ -50,18 +50,18 @@ def join_similar(
     digested = corpus.texts.withColumn("digest", F.unhex(F.md5("text")))
     sketch = per_row(lambda texts: sketches(*_shingles(texts, shingle_words)), SKETCHES, F.col("text"))
     sketched = scratch.write(with_fields(digested, sketch).drop("text"))
-    distinct = scratch.write(sketched.groupBy("digest").agg(F.min("row").alias("row"), F.count("*").alias("copies")))
-    sets = scratch.write(sketched.drop("digest").join(distinct, "row", "left_semi"))
+    any_sketch = [F.any_value(name).alias(name) for name in ("tokens", "sketch")]
+    sets = sketched.groupBy("digest").agg(F.min("row").alias("row"), F.count("*").alias("copies"), *any_sketch)
+    sets = scratch.write(sets)
 
-    clusters = _components(search.candidate_links(sets), scratch).toDF("row", "cluster")
-    scratch.release(sets)
-    members = scratch.write(corpus.texts.join(clusters.join(distinct.drop("digest"), "row"), "row"))
+    clusters = _components(search.candidate_links(sets)).toDF("row", "cluster")
+    members = scratch.write(corpus.texts.join(clusters.join(sets.select("row", "copies"), "row"), "row"))
     verified = scratch.write(_verified(members, search.threshold, shingle_words, scratch))
     scratch.release(members)
 
-    classes = _components(verified.select("row", "linked_to"), scratch).toDF("row", "lowest")
+    classes = _components(verified.select("row", "linked_to")).toDF("row", "lowest")
     links = verified.groupBy("row").agg(F.sum("links").alias("links"))
-    by_text = distinct.join(links, "row", "left").join(classes, "row", "left").select(
+    by_text = sets.join(links, "row", "left").join(classes, "row", "left").select(
         "digest",
         F.coalesce("lowest", "row").alias("class_id"),
         (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
@@ -72,13 +72,13 @@ def join_similar(
     return corpus.with_results(by_row, lambda _, found: found)
 
 
-def _components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def _components(links: DataFrame) -> DataFrame:
     """Each linked row with the lowest of its component.
 
     Every run finds much the same links. So each bucket of them is first thinned to a spanning forest (Lattanzi
     and others, 2011), which connects the same rows with about one link each.
     """
-    links = scratch.write(links.toDF("node", "neighbour"))
+    links = links.toDF("node", "neighbour")
     bucketed = links.withColumn("bucket", F.pmod(F.xxhash64("node"), F.lit(buckets_for(links.count()))))
     return component_labels(per_group(bucketed, ["bucket"], _spanning_forest, "node long, neighbour long"))
 

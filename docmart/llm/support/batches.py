@@ -86,7 +86,8 @@ def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
 def _sizes(values: pa.Array) -> np.ndarray:
     """About the bytes of each value."""
     if pa.types.is_list(values.type):
-        return 8 * pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64)
+        element_bytes = max(8, values.values.nbytes // max(len(values.values), 1))
+        return element_bytes * pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64)
     if values.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
         return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
     return np.full(len(values), 8)

@@ -34,7 +34,8 @@ def edited(draw, words, edits):
     return words
 
 
-def test_links_and_classes_equal_comparing_all_pairs(spark, as_if_large, monkeypatch):
+def test_links_and_classes_equal_comparing_all_pairs(spark, as_if_large, small_buckets, monkeypatch):
+    monkeypatch.setattr(chosen_path, "TASK_SETS", 60)
     monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 16)
     draw = random.Random(9)
     original, passage, chain, short = prose(draw, 200), prose(draw, 60), prose(draw, 400), prose(draw, 9)
