@@ -26,5 +26,7 @@ def all_queries() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL over the folder's datasets that gives the query's rows; None where SQL cannot state them."""
-    statement = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
+    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
