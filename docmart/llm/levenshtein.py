@@ -20,6 +20,8 @@ MAX_EDITS = len(LETTERS_FOR_EDITS)
 LONGEST_WORD = 63
 
 _ONE = np.uint64(1)
+# Bounds the memory of a walk, which holds one array for each letter and each open node.
+_WORDS_PER_WALK = 40_000
 
 
 def allowed_edits(term: str) -> int:
@@ -54,6 +56,15 @@ class TermTrie:
 
     def matches(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The word number, term number and distance of every pair within the term's allowed edits."""
+        found = [
+            (first + places, terms, distances)
+            for first in range(0, len(words) + 1, _WORDS_PER_WALK)
+            for places, terms, distances in self._walk(words[first : first + _WORDS_PER_WALK])
+        ]
+        word_numbers, term_numbers, distances = map(np.concatenate, zip(*found))
+        return word_numbers, term_numbers, distances
+
+    def _walk(self, words: pa.Array) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         too_long = pc.utf8_length(words).to_numpy() > LONGEST_WORD
         equal = pc.index_in(words.filter(too_long), pa.array(self._terms, words.type)).fill_null(-1).to_numpy()
         found = [(np.flatnonzero(too_long)[equal >= 0], equal[equal >= 0], np.zeros((equal >= 0).sum(), np.int64))]
@@ -71,7 +82,11 @@ class TermTrie:
                 np.add.at(masks[letter], word_of[at], _ONE << (at - bounds[word_of[at]] + 1).astype(np.uint64))
             return masks[letter]
 
-        def descend(node: _Node, alive: np.ndarray, rows: list[np.ndarray], swaps: list[np.ndarray]) -> None:
+        short = np.flatnonzero(~too_long)
+        start = [np.full(len(short), 2 ** (edits + 1) - 1, np.uint64) for edits in range(MAX_EDITS + 1)]
+        pending = [(self._root, short, start, [np.zeros(len(short), np.uint64)] * MAX_EDITS)]
+        while pending:
+            node, alive, rows, swaps = pending.pop()
             for letter, child in node.children.items():
                 after, half_swapped = _step(rows[: child.edits + 1], swaps, places_of(letter)[alive])
                 left = np.flatnonzero(after[-1])
@@ -82,13 +97,8 @@ class TermTrie:
                     within = np.array(after[: allowed_edits(self._terms[child.term]) + 1]) & final[still] > 0
                     near = within[-1]
                     found.append((still[near], np.full(near.sum(), child.term), within.argmax(axis=0)[near]))
-                descend(child, still, after, [row[left] for row in half_swapped])
-
-        short = np.flatnonzero(~too_long)
-        start = [np.full(len(short), 2 ** (edits + 1) - 1, np.uint64) for edits in range(MAX_EDITS + 1)]
-        descend(self._root, short, start, [np.zeros(len(short), np.uint64)] * MAX_EDITS)
-        word_numbers, term_numbers, distances = map(np.concatenate, zip(*found))
-        return word_numbers, term_numbers, distances
+                pending.append((child, still, after, [row[left] for row in half_swapped]))
+        return found
 
 
 def _step(rows: list[np.ndarray], swaps: list[np.ndarray], places: np.ndarray) -> tuple[list, list]:
