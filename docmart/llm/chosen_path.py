@@ -16,7 +16,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docmart.llm.support.arrays import combine, owners, ranges
@@ -24,7 +24,7 @@ from docmart.llm.support.batches import Columns, lists, per_row, per_slice, slic
 from docmart.llm.support.scratch import Scratch
 from docmart.llm.support.words import flat_bytes, from_bytes
 from docmart.operators.combine import union_all
-from docmart.operators.joins import lookup
+from docmart.operators.joins import LookupTable, lookup
 
 SKETCH_SIZE = 128
 SKETCHES = "tokens binary, sketch binary"
@@ -119,15 +119,19 @@ class ChosenPathSearch:
         levels, links = [], []
         while True:
             pivot = F.min_by("row", F.xxhash64("path", "row")).alias("pivot")
-            buckets = branches.groupBy("path").agg(F.count("*").alias("size"), pivot).filter(size > 1)
-            members = lookup(branches, buckets, ["path"], "inner").withColumn("depth", F.lit(len(levels) + 1))
-            members = scratch.write(members if levels else members.join(sets.select("row", "sketch"), "row"))
-            levels.append(members.filter(size <= TASK_SETS))
-            if (huge := members.filter(size > TASK_SETS)).isEmpty():
+            huge = branches.groupBy("path").agg(F.count("*").alias("size"), pivot).filter(size > TASK_SETS)
+            huge, depth = LookupTable(huge, ["path"], branches), F.lit(len(levels) + 1).alias("depth")
+            others = huge.join(branches, "left_anti").withColumn("size", F.count("*").over(Window.partitionBy("path")))
+            others, members = others.filter(size > 1), huge.join(branches, "inner")
+            if not levels:
+                others, members = (rows.join(sets.select("row", "sketch"), "row") for rows in (others, members))
+            levels.append(others.select("path", depth, "row", "sketch"))
+            if huge.table.isEmpty():
                 break
-            pivots = huge.filter(F.col("row") == F.col("pivot")).select("path", F.col("sketch").alias("pivot_sketch"))
-            step = per_row(self._step_rows, _STEP, *map(F.col, ("depth", "path", "sketch", "pivot_sketch")))
-            stepped = scratch.write(lookup(huge, pivots, ["path"]).select("row", "pivot", "sketch", step.alias("step")))
+            members = scratch.write(members)
+            pivots = members.filter(F.col("row") == F.col("pivot")).select("path", F.col("sketch").alias("other"))
+            step = per_row(self._step_rows, _STEP, depth, F.col("path"), F.col("sketch"), F.col("other")).alias("step")
+            stepped = scratch.write(lookup(members, pivots, ["path"]).select("row", "pivot", "sketch", step))
             links.append(stepped.filter("step.near").select("row", "pivot").toDF("node", "neighbour"))
             branches = stepped.select("row", "sketch", F.explode("step.paths").alias("path"))
 

@@ -17,8 +17,9 @@ from docmart.llm.support.frames import Corpus, with_fields
 from docmart.llm.support.packed import buckets_for
 from docmart.llm.support.scratch import Scratch
 from docmart.llm.support.words import Words
+from docmart.operators.combine import union_all
 from docmart.operators.graph import component_labels
-from docmart.operators.joins import lookup
+from docmart.operators.joins import LookupTable, lookup
 
 # A task compares two blocks of a cluster. A block holds about so many bytes of text, and at most about so many texts.
 BLOCK_BYTES, BLOCK_TEXTS = 2 << 20, 512
@@ -67,8 +68,7 @@ def join_similar(
         (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
     )
     by_row = lookup(sketched.select("row", "digest"), by_text, ["digest"]).drop("digest")
-    by_row = scratch.write(by_row.withColumn("is_first", F.col("row") == F.col("class_id")))
-    scratch.release(sketched)
+    by_row = by_row.withColumn("is_first", F.col("row") == F.col("class_id"))
     return corpus.with_results(by_row, lambda _, found: found)
 
 
@@ -91,19 +91,26 @@ def _spanning_forest(links: pa.Table) -> Columns:
 def _verified(members: DataFrame, threshold: float, shingle_words: int, scratch: Scratch) -> DataFrame:
     """Rows (row, links, linked_to) whose links add up to each text's, and that connect what the true links connect.
 
-    Jaccard distance is a metric, so the texts within half the allowed distance of a cluster's first text, its
-    core, are all linked to each other without being compared. All other pairs are compared block against block.
+    Most clusters fit one block, which is compared with itself. Jaccard distance is a metric, so in a larger one
+    the texts within half the allowed distance of its first text, its core, are all linked to each other without
+    being compared. All its other pairs are compared block against block.
     """
     row, core, block = F.col("row"), F.col("in_core"), F.col("block")
+
+    def blocks(condition: Column) -> Column:
+        load = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // BLOCK_TEXTS))
+        return F.ceil(F.sum(F.when(condition, load).otherwise(0)) / BLOCK_BYTES)
+
+    large = members.groupBy("cluster").agg(blocks(F.lit(True)).alias("blocks")).filter(F.col("blocks") > 1)
+    large = LookupTable(large, ["cluster"], members)
+    whole = large.join(members, "left_anti").withColumns(dict.fromkeys(("block", "other"), F.lit(0)))
+    members = large.join(members, "left_semi")
+
     firsts = members.filter(row == F.col("cluster")).select("cluster", F.col("text").alias("first_text"))
     to_first = per_row(partial(_row_similarities, shingle_words), "value double", F.col("first_text"), F.col("text"))
     in_core = to_first["value"] > (1 + threshold) / 2
     members = scratch.write(lookup(members, firsts, ["cluster"]).withColumn("in_core", in_core).drop("first_text"))
 
-    def blocks(condition: Column) -> Column:
-        load = F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS))
-        return F.ceil(F.sum(F.when(condition, load).otherwise(0)))
-
     rim_blocks, core_blocks = F.col("rim_blocks"), F.col("core_blocks")
     core_copies = F.sum(F.when(core, F.col("copies"))).alias("core_copies")
     sizes = members.groupBy("cluster").agg(
@@ -117,7 +124,7 @@ def _verified(members: DataFrame, threshold: float, shingle_words: int, scratch:
     partners = F.sequence(F.lit(0).cast("long"), rim_blocks + F.when(core, 0).otherwise(core_blocks) - 1)
     paired = members.filter(rim_blocks > 0).withColumn("block", own_block).withColumn("other", F.explode(partners))
     tile = {"left": F.least(block, "other"), "right": F.greatest(block, "other")}
-    tiles = paired.withColumns(tile).select("cluster", *tile, "block", "row", "copies", "text")
+    tiles = union_all([whole, paired]).withColumns(tile).select("cluster", *tile, "block", "row", "copies", "text")
     compare = partial(_compare_blocks, threshold, shingle_words)
     return per_group(tiles, ["cluster", *tile], compare, "row long, links long, linked_to long").union(within_core)
 
