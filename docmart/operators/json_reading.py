@@ -30,15 +30,12 @@ _OUTLINE = T.StructType().add("json", T.StringType()).add("page", T.StringType()
 # Spark's parser is not even tried on a longer text, as it could fail only after filling its buffer.
 _LARGE_BYTES = 16 << 20
 
-# What Spark would not print as it was written. A match inside a string costs time and does no harm.
-_ALTERED = "|".join(
-    [
-        # A number with an exponent, very many digits, or a fraction that ends in 0 or starts with six; minus zero.
-        r"[:,\[]\s*+(?=[-\d][-+.\deE]*+\s*+[,\]}])(?:-?[\d.]++[eE]|-?[\d.]{30}|-?\d++\.(?:0{6}|\d++(?<=0))|-0(?!\.))",
-        # Half of a surrogate pair.
-        r"\\u[dD](?:[89abAB]..(?!\\u[dD][c-fC-F])|[c-fC-F](?<![^\\]\\u[dD][89abAB]..\\u..))",
-    ]
+# What Spark would not print as it was written; a match inside a string costs time and does no harm. The numbers
+# are those with an exponent, very many digits, or a fraction that ends in 0 or starts with six, and minus zero.
+_ALTERED_NUMBER = (
+    r"[:,\[]\s*+(?=[-\d][-+.\deE]*+\s*+[,\]}])(?:-?[\d.]++[eE]|-?[\d.]{30}|-?\d++\.(?:0{6}|\d++(?<=0))|-0(?!\.))"
 )
+_LONE_SURROGATE = r"\\u[dD](?:[89abAB]..(?!\\u[dD][c-fC-F])|[c-fC-F](?<![^\\]\\u[dD][89abAB]..\\u..))"
 
 
 def with_parsed(
@@ -55,7 +52,8 @@ def with_parsed(
     ``of_variant`` makes it from Spark's parse, and ``of_value`` makes the same from Python's.
     """
     ship_package(rows.sparkSession)
-    is_plain = text.rlike(beginning) & (F.octet_length(text) <= _LARGE_BYTES) & ~text.rlike(_ALTERED)
+    is_altered = text.rlike(_ALTERED_NUMBER) | (text.contains("\\u") & text.rlike(_LONE_SURROGATE))
+    is_plain = text.rlike(beginning) & (F.octet_length(text) <= _LARGE_BYTES) & ~is_altered
     rows = evaluate_once(rows, "_parsed", F.when(is_plain, let(parse_variant(text), of_variant)))
     arrow_type = to_arrow_type(result)
 
