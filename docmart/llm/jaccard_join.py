@@ -16,7 +16,7 @@ from docmart.llm.support.batches import Columns, per_group, per_row
 from docmart.llm.support.frames import Corpus, with_fields
 from docmart.llm.support.packed import buckets_for
 from docmart.llm.support.scratch import Scratch
-from docmart.llm.support.words import Words
+from docmart.llm.support.words import Words, flat_bytes
 from docmart.operators.combine import union_all
 from docmart.operators.graph import component_labels
 from docmart.operators.joins import LookupTable, lookup
@@ -91,9 +91,8 @@ def _spanning_forest(links: pa.Table) -> Columns:
 def _verified(members: DataFrame, threshold: float, shingle_words: int, scratch: Scratch) -> DataFrame:
     """Rows (row, links, linked_to) whose links add up to each text's, and that connect what the true links connect.
 
-    Most clusters fit one block, which is compared with itself. Jaccard distance is a metric, so in a larger one
-    the texts within half the allowed distance of its first text, its core, are all linked to each other without
-    being compared. All its other pairs are compared block against block.
+    Most clusters fit one block, which is compared with itself. In a larger one, the texts of its core are all
+    linked to each other without being compared, and all its other pairs are compared block against block.
     """
     row, core, block = F.col("row"), F.col("in_core"), F.col("block")
 
@@ -101,32 +100,47 @@ def _verified(members: DataFrame, threshold: float, shingle_words: int, scratch:
         load = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // BLOCK_TEXTS))
         return F.ceil(F.sum(F.when(condition, load).otherwise(0)) / BLOCK_BYTES)
 
+    def compared(texts: DataFrame) -> DataFrame:
+        tile = {"left": F.least(block, "other"), "right": F.greatest(block, "other")}
+        tiles = texts.withColumns(tile).select("cluster", *tile, "block", "row", "copies", "text")
+        compare = partial(_compare_blocks, threshold, shingle_words)
+        return per_group(tiles, ["cluster", *tile], compare, "row long, links long, linked_to long")
+
     large = members.groupBy("cluster").agg(blocks(F.lit(True)).alias("blocks")).filter(F.col("blocks") > 1)
     large = LookupTable(large, ["cluster"], members)
     whole = large.join(members, "left_anti").withColumns(dict.fromkeys(("block", "other"), F.lit(0)))
-    members = large.join(members, "left_semi")
-
-    firsts = members.filter(row == F.col("cluster")).select("cluster", F.col("text").alias("first_text"))
-    to_first = per_row(partial(_row_similarities, shingle_words), "value double", F.col("first_text"), F.col("text"))
-    in_core = to_first["value"] > (1 + threshold) / 2
-    members = scratch.write(lookup(members, firsts, ["cluster"]).withColumn("in_core", in_core).drop("first_text"))
+    if large.table.isEmpty():
+        return compared(whole)
+    members = scratch.write(_with_cores(large.join(members, "inner"), threshold, shingle_words))
 
     rim_blocks, core_blocks = F.col("rim_blocks"), F.col("core_blocks")
-    core_copies = F.sum(F.when(core, F.col("copies"))).alias("core_copies")
     sizes = members.groupBy("cluster").agg(
-        blocks(~core).alias("rim_blocks"), blocks(core).alias("core_blocks"), core_copies
+        blocks(~core).alias("rim_blocks"),
+        blocks(core).alias("core_blocks"),
+        F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
+        F.min(F.when(core, row)).alias("core_first"),
     )
     members = lookup(members, sizes, ["cluster"])
-    within_core = members.filter(core).select(row, F.col("core_copies") - F.col("copies"), "cluster")
+    within_core = members.filter(core).select(row, F.col("core_copies") - F.col("copies"), "core_first")
 
     lot = F.xxhash64(row)
     own_block = F.when(core, rim_blocks + F.pmod(lot, core_blocks)).otherwise(F.pmod(lot, rim_blocks))
     partners = F.sequence(F.lit(0).cast("long"), rim_blocks + F.when(core, 0).otherwise(core_blocks) - 1)
     paired = members.filter(rim_blocks > 0).withColumn("block", own_block).withColumn("other", F.explode(partners))
-    tile = {"left": F.least(block, "other"), "right": F.greatest(block, "other")}
-    tiles = union_all([whole, paired]).withColumns(tile).select("cluster", *tile, "block", "row", "copies", "text")
-    compare = partial(_compare_blocks, threshold, shingle_words)
-    return per_group(tiles, ["cluster", *tile], compare, "row long, links long, linked_to long").union(within_core)
+    return compared(union_all([whole, paired])).union(within_core)
+
+
+def _with_cores(members: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """Add ``in_core``: whether a text is so near its cluster's centre that any two such texts must be linked.
+
+    The centre is the shingles that most texts of one block have. For edited copies that is their original, even if
+    the corpus lacks it. Any set would give the same links; a central one only leaves fewer pairs to compare.
+    """
+    own_block, first_block = (F.pmod(F.xxhash64(name), "blocks") for name in ("row", "cluster"))
+    voters = members.filter(own_block == first_block).select("cluster", "text")
+    centres = per_group(voters, ["cluster"], partial(_centre, shingle_words), "cluster long, centre binary")
+    near = per_row(partial(_near_centre, threshold, shingle_words), "in_core boolean", F.col("centre"), F.col("text"))
+    return with_fields(lookup(members, centres, ["cluster"]), near).drop("centre", "blocks")
 
 
 def _shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,26 +151,40 @@ def _shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     return combine(*sliding(hashes, length))[ranges(bounds[:-1], counts)], bounds_of(counts)
 
 
-def _incidences(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a shingle's number and a text's number, in rising order."""
-    hashes, bounds = _shingles(texts, length)
-    pairs = np.sort((factorised(hashes)[1] << 32) + owners(bounds))
+def _incidences(hashes: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a shingle's number, by first appearance, and a text's number, in rising order."""
+    pairs = np.sort((factorised(hashes)[1] << 32) + texts)
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _row_similarities(length: int, left: pa.Array, right: pa.Array) -> Columns:
-    shingles, texts = _incidences(pa.concat_arrays([left, right]), length)
-    rows = texts % len(left)
-    in_either = np.bincount(factorised((shingles << 32) + rows)[0] & 0xFFFFFFFF)
-    return {"value": (np.bincount(rows) - in_either) / in_either}
+def _centre(length: int, block: pa.Table) -> Columns:
+    hashes, bounds = _shingles(block["text"].combine_chunks(), length)
+    holders = np.bincount(_incidences(hashes, owners(bounds))[0])
+    majority = np.sort(factorised(hashes)[0][2 * holders > len(block)])
+    return {"cluster": [block["cluster"][0].as_py()], "centre": [majority.tobytes()]}
+
+
+def _near_centre(threshold: float, length: int, centres: pa.Array, texts: pa.Array) -> Columns:
+    """Whether a text would be linked to one that differs as much from the centre, but in other shingles.
+
+    Two texts share at least the centre without what either is missing, out of at most the centre and what either
+    has extra. So any two that pass are linked.
+    """
+    (hashes, bounds), (data, byte_bounds) = _shingles(texts, length), flat_bytes(centres)
+    rows, centre_bounds = owners(bounds), byte_bounds // hashes.itemsize
+    in_either = _incidences(np.append(hashes, data.view(hashes.dtype)), np.append(rows, owners(centre_bounds)))
+    own, either, centre = np.bincount(_incidences(hashes, rows)[1]), np.bincount(in_either[1]), np.diff(centre_bounds)
+    missing, extra = either - own, either - centre
+    return {"in_core": (centre - 2 * missing) / (centre + 2 * extra) >= threshold}
 
 
 def _compare_blocks(threshold: float, length: int, tile: pa.Table) -> Columns:
     tile = tile.sort_by("row")
     rows, copies, blocks = (tile[name].to_numpy() for name in ("row", "copies", "block"))
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("left", "right"))
-    shingles, texts = _incidences(tile["text"].combine_chunks(), length)
+    hashes, bounds = _shingles(tile["text"].combine_chunks(), length)
+    shingles, texts = _incidences(hashes, owners(bounds))
     sizes = np.bincount(texts)
 
     is_shared = np.bincount(shingles) > 1

@@ -1,6 +1,8 @@
 import random
 from collections import Counter, defaultdict
+from itertools import compress
 
+import pyarrow as pa
 import pytest
 
 from docmart.llm import chosen_path, jaccard_join, queries
@@ -49,6 +51,38 @@ def test_links_and_classes_equal_comparing_all_pairs(spark, as_if_large, small_b
     assert in_order(result, "class_id", "n_links") == all_pairs(texts)
 
 
+def test_a_large_family_of_edited_copies_is_linked_without_comparing_any_pair(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("Two blocks were compared.")
+
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 16)
+    monkeypatch.setattr(jaccard_join, "_compare_blocks", refuse)
+    draw = random.Random(12)
+    # The original is not among them, and two copies are little more similar than the threshold.
+    original = prose(draw, 200)
+    texts = [" ".join(edited(draw, original, 2)) for _ in range(150)]
+    result = join_similar(corpus(spark, texts, range(len(texts))))
+    assert in_order(result, "class_id", "n_links") == all_pairs(texts) == [(0, 149)] * 150
+
+
+@pytest.mark.parametrize("voters", [1, 2, 5, 80])
+def test_all_texts_near_a_centre_are_linked_whichever_texts_chose_it(voters):
+    draw = random.Random(13)
+    original = prose(draw, 150)
+    variants = [edited(draw, original[draw.randrange(15) :], draw.randrange(4)) for _ in range(80)]
+    texts = [" ".join(original)] * 2 + [" ".join(words + prose(draw, draw.randrange(15))) for words in variants]
+    centre = jaccard_join._centre(5, pa.table({"cluster": [0] * voters, "text": texts[:voters]}))["centre"]
+    in_core = jaccard_join._near_centre(0.8, 5, pa.array(centre * len(texts)), pa.array(texts))["in_core"]
+    core = list(compress(texts, in_core))
+    assert 2 < len(core) < len(texts) and all_pairs(core) == [(0, len(core) - 1)] * len(core)
+
+
+def test_texts_without_a_common_shingle_have_no_core():
+    texts = pa.array(["one", "two", ""])
+    centre = jaccard_join._centre(5, pa.table({"cluster": [0] * 3, "text": texts}))["centre"]
+    assert not jaccard_join._near_centre(0.8, 5, pa.array(centre * 3), texts)["in_core"].any()
+
+
 def test_repeated_rows_and_long_texts_leave_one_first_document_in_each_class(spark):
     long = prose(random.Random(10), 200_000)
     texts = ["same", "same", "other", None, "", " ".join(long), " ".join(long[1_000:])]
