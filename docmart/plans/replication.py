@@ -72,7 +72,8 @@ def load_documents(warehouse: Warehouse, collections: Mapping[Entity, DataFrame]
     Missing tables are created and empty collections skipped. All tables change together, and loading
     the same documents again changes none.
     """
-    collections = {entity: documents for entity, documents in collections.items() if not documents.isEmpty()}
+    are_empty = run_together(warehouse.spark, [documents.isEmpty for documents in collections.values()])
+    collections = dict(item for item, is_empty in zip(collections.items(), are_empty, strict=True) if not is_empty)
     with warehouse.transaction() as transaction:
         for entity in ENTITIES:
             transaction.create(entity.table, entity.columns)
