@@ -48,6 +48,8 @@ def load_feed(
         before, after = merge(transaction, entity, documents, arrival)
         return after.join(before, entity.key, "left_anti").select(f"{FIRST_ARRIVAL}.seq")
 
+    # The cache is filled first, or the jobs below could each parse the same part of the feed on another executor.
+    feed.count()
     steps = [partial(load, entity) for entity in entities]
     *inserted, _ = run_together(transaction.spark, [*steps, partial(set_aside, transaction, source, feed)])
     return union_all(inserted)
