@@ -16,6 +16,7 @@ from docmart.llm.line_dedup import drop_common_lines
 from docmart.llm.quality import fit_quality
 from docmart.llm.secret_scan import PLAIN_RULES, scan_secrets
 from docmart.llm.substring_dedup import remove_repeats
+from docmart.llm.support.frames import spread
 from docmart.llm.toxicity import ToxicityModel, fit_toxicity
 
 # The probability from which a document counts as toxic.
@@ -23,7 +24,7 @@ TOXIC_FROM = 0.5
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spread(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
 def default_ranks(tokenizer_dir: str | None = None) -> byte_bpe.Ranks:

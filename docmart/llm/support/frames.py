@@ -8,8 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docmart.operators.joins import estimated_bytes
 from docmart.session import written
 
+# A lone file is dealt out in parts of at least the first size. Beyond the second it has several row groups.
+_PART_BYTES, _ROW_GROUP_BYTES = 1 << 20, 128 << 20
+
+
+def spread(stored: DataFrame) -> DataFrame:
+    """The same rows, dealt over the cores if they lie in one small file.
+
+    Spark cannot split a row group, so one task would otherwise do all the work on that file's texts.
+    """
+    size = estimated_bytes(stored)
+    parts = min(size // _PART_BYTES, stored.sparkSession.sparkContext.defaultParallelism)
+    is_lone = parts > 1 and size <= _ROW_GROUP_BYTES and len(stored.inputFiles()) == 1
+    return stored.repartition(parts) if is_lone else stored
+
 
 def whole_text(name: str) -> Column:
     """A text column as the operators read it: never null, and valid UTF-8."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from docmart.llm.quality import measure_texts
 from docmart.llm.support.batches import slices
+from docmart.llm.support.frames import spread
 from docmart.llm.support.packed import pack, unpack
 from docmart.llm.support.scratch import Scratch
 from tests.helpers import assert_rows, local_path
@@ -36,3 +37,12 @@ def test_a_result_replaces_a_column_of_its_name_and_broken_bytes_are_one_charact
     # The text is corrupted on purpose.
     documents = spark.range(1).select(F.lit(b"a\xff b").cast("string").alias("text"), F.lit("old").alias("N_WORDS"))
     assert_rows(measure_texts(documents).select("n_words", "word_chars"), [(2, 3)])
+
+
+def test_only_a_lone_file_is_dealt_over_the_cores(spark):
+    texts = spark.range(40_000).select("id", F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    lone, several = (Scratch(spark).write(texts.repartition(files)) for files in (1, 2))
+    assert spread(several) is several
+    parts = spread(lone).select(F.spark_partition_id()).distinct().count()
+    assert parts >= min(2, spark.sparkContext.defaultParallelism)
+    assert spread(lone).exceptAll(texts).isEmpty() and spread(lone).count() == texts.count()
