@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docmart.llm.suffix_automaton import ROOT, SuffixAutomaton
-from docmart.llm.support.arrays import bounds_of, covered, padded, row_sums
+from docmart.llm.suffix_automaton import ROOT, Matcher, SuffixAutomaton
+from docmart.llm.support.arrays import bounds_of, covered, padded, ranges, row_sums
 from docmart.llm.support.batches import Columns, per_group, per_row
 from docmart.llm.support.frames import whole_text, with_fields
 from docmart.llm.support.mapped import ArrayFolder
 from docmart.llm.support.words import SPANS, Words, byte_class, flat_bytes, from_bytes
 
-# A benchmark is cut into automata of about so many bytes of text, which bounds a worker's memory.
+# A benchmark is cut into automata of about so many bytes of text, which bounds the memory that building one takes.
 AUTOMATON_BYTES = 1 << 20
 
 # Everything but ASCII punctuation, white space and control characters. Capitals are lowered beforehand.
@@ -77,7 +78,7 @@ def _build(folder: ArrayFolder, min_words: int, min_item_share: float, items: pa
     (word_bytes, word_bounds), (id_bytes, id_bounds) = flat_bytes(words.vocabulary), flat_bytes(ids)
     folder.write(
         shard := items["shard"][0].as_py(),
-        **automaton.to_arrays(),
+        **automaton.matcher()._asdict(),
         state_windows=state_windows,
         nearest=nearest,
         window_lengths=lengths,
@@ -92,14 +93,16 @@ def _build(folder: ArrayFolder, min_words: int, min_item_share: float, items: pa
 
 
 class _Shard:
-    """A saved automaton with its items."""
+    """A saved automaton with its items. It is mapped and not loaded, so opening it costs next to nothing."""
 
     def __init__(self, folder: ArrayFolder, name: str):
         self._arrays = arrays = folder.read(name)
-        self.automaton = SuffixAutomaton.from_arrays(arrays)
+        self.automaton = Matcher(*[arrays[field] for field in Matcher._fields])
         self.vocabulary = from_bytes(arrays["word_bytes"], arrays["word_bounds"])
-        self.ends_window = arrays["nearest"] != ROOT
-        self._ids = from_bytes(arrays["id_bytes"], arrays["id_bounds"]).to_numpy(zero_copy_only=False)
+        self._ids = from_bytes(arrays["id_bytes"], arrays["id_bounds"])
+
+    def may_end_window(self, states: np.ndarray) -> np.ndarray:
+        return self._arrays["nearest"][states] != ROOT
 
     def windows(self, state: int, matched: int) -> Iterator[tuple[int, int]]:
         """The number and length of each window that a match ends with."""
@@ -108,12 +111,11 @@ class _Shard:
             yield from ((at, lengths[at]) for at in range(bounds[state], bounds[state + 1]) if lengths[at] <= matched)
             state = self.automaton.links[state]
 
-    def item_ids(self, window: int) -> np.ndarray:
-        start, end = self._arrays["window_item_bounds"][window : window + 2]
-        return self._ids[self._arrays["window_items"][start:end]]
-
-
-_shard = lru_cache(maxsize=2)(_Shard)
+    def item_ids(self, windows: np.ndarray) -> list[str]:
+        """The ids of the items that have any of the ``windows``."""
+        bounds = self._arrays["window_item_bounds"]
+        items = self._arrays["window_items"][ranges(bounds[windows], bounds[windows + 1] - bounds[windows])]
+        return self._ids.take(np.unique(items)).to_pylist()
 
 
 @dataclass
@@ -130,17 +132,17 @@ def _matches(folder: ArrayFolder, shards: list[str], texts: pa.Array) -> _Matche
     codes, bounds = padded(words.codes + 1, words.bounds, 1, 0)
     longest, item_ids = np.zeros(len(texts), np.int64), [set() for _ in range(len(texts))]
     hit_lengths = np.zeros(len(words), np.int64)
-    for shard in (_shard(folder, name) for name in shards):
+    for shard in (_Shard(folder, name) for name in shards):
         symbols = np.append(-1, pc.index_in(words.vocabulary, shard.vocabulary).fill_null(-1).to_numpy())
-        states, matched = shard.automaton.stream(symbols[codes].tolist())
+        states, matched = shard.automaton.stream(symbols[codes])
         longest = np.maximum(longest, np.maximum.reduceat(matched, bounds[:-1]))
-        places, found = np.flatnonzero(shard.ends_window[states]), set()
+        places, found = np.flatnonzero(shard.may_end_window(states)), defaultdict(set)
         for place, text in zip(places.tolist(), (np.searchsorted(bounds, places) - 1).tolist(), strict=True):
             for window, length in shard.windows(states[place], matched[place]):
                 hit_lengths[place - text - 1] = max(hit_lengths[place - text - 1], length)
-                found.add((text, window))
-        for text, window in found:
-            item_ids[text].update(shard.item_ids(window))
+                found[text].add(window)
+        for text, windows in found.items():
+            item_ids[text].update(shard.item_ids(np.fromiter(windows, np.int64)))
     ends = np.flatnonzero(hit_lengths) + 1
     return _Matches(words, covered(len(words), ends - hit_lengths[ends - 1], ends), longest, item_ids)
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,6 +14,8 @@ from docmart.llm.support.arrays import bounds_of
 ROOT = 0
 
 _SYMBOL_BITS = 32
+# Matches of up to so many words are found with array operations. Any value gives the same result.
+_SHORT_MATCH = 4
 
 
 @dataclass
@@ -60,31 +64,9 @@ class SuffixAutomaton:
         moves = {state << _SYMBOL_BITS | word: to for state, out in enumerate(exits) for word, to in out.items()}
         return cls(moves, links, lengths)
 
-    def to_arrays(self) -> dict[str, np.ndarray]:
-        parts = {"moves": self.moves, "targets": self.moves.values(), "links": self.links, "lengths": self.lengths}
-        return {name: np.fromiter(values, np.int64, len(values)) for name, values in parts.items()}
-
-    @classmethod
-    def from_arrays(cls, arrays: dict[str, np.ndarray]) -> SuffixAutomaton:
-        moves = dict(zip(arrays["moves"].tolist(), arrays["targets"].tolist(), strict=True))
-        return cls(moves, arrays["links"].tolist(), arrays["lengths"].tolist())
-
-    def stream(self, words: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-        """After each word, the state and length of the longest match that ends there. -1 matches nothing."""
-        move, links, lengths = self.moves.get, self.links, self.lengths
-        states, matched = [], []
-        state = length = ROOT
-        for word in words:
-            if word < 0:
-                state = length = ROOT
-            else:
-                while (target := move(state << _SYMBOL_BITS | word)) is None and state != ROOT:
-                    state = links[state]
-                    length = lengths[state]
-                state, length = (ROOT, 0) if target is None else (target, length + 1)
-            states.append(state)
-            matched.append(length)
-        return np.array(states, np.int64), np.array(matched, np.int64)
+    def matcher(self) -> Matcher:
+        moves, targets = np.array([*sorted(self.moves.items()), (np.iinfo(np.int64).max, ROOT)], np.int64).T
+        return Matcher(moves.copy(), targets.copy(), np.array(self.links), np.array(self.lengths))
 
     def suffix_states(self, sequence: Sequence[int], length: int) -> Iterator[int]:
         """The state of each run of ``length`` words in a sequence that was added."""
@@ -103,3 +85,52 @@ class SuffixAutomaton:
         for state in np.argsort(self.lengths)[1:].tolist():
             nearest[state] = state if counts[state] else nearest[self.links[state]]
         return bounds_of(counts), np.array(nearest)
+
+
+class Matcher(NamedTuple):
+    """A finished automaton in flat arrays, which can be used straight from a mapped file.
+
+    ``moves`` is sorted and ends with a value above all others, so that every search lands on an entry.
+    """
+
+    moves: np.ndarray
+    targets: np.ndarray
+    links: np.ndarray
+    lengths: np.ndarray
+
+    def stream(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """After each word, the state and length of the longest match that ends there. -1 matches nothing.
+
+        Nearly all matches in clean text are short, so these are grown at all places at once. The longer ones are
+        then followed word by word, falling back along the suffix links.
+        """
+        states = self._moved(ROOT, np.arange(-1, words.max(initial=0) + 1))[words + 1]
+        matched = (states != ROOT).astype(np.int64)
+        for length in range(1, _SHORT_MATCH):
+            places = _may_grow(matched, length)
+            reached = self._moved(states[places - 1], words[places])
+            grown = reached != ROOT
+            states[places[grown]], matched[places[grown]] = reached[grown], length + 1
+        self._follow(*map(memoryview, (_may_grow(matched, _SHORT_MATCH), words, states, matched)))
+        return states, matched
+
+    def _moved(self, states: np.ndarray | int, words: np.ndarray) -> np.ndarray:
+        """The state after each word, or ``ROOT`` where there is no such move."""
+        wanted = states << _SYMBOL_BITS | words
+        found = np.searchsorted(self.moves, wanted)
+        return np.where(self.moves[found] == wanted, self.targets[found], ROOT)
+
+    def _follow(self, places: memoryview, words: memoryview, states: memoryview, matched: memoryview) -> None:
+        """Carry the match before each of the rising ``places`` on through the word there, which is a known one."""
+        moves, targets, links, lengths = map(memoryview, self)
+        for place in places:
+            state, length, word = states[place - 1], matched[place - 1], words[place]
+            while moves[found := bisect_left(moves, wanted := state << _SYMBOL_BITS | word)] != wanted:
+                state = links[state]
+                length = lengths[state]
+            states[place], matched[place] = targets[found], length + 1
+
+
+def _may_grow(matched: np.ndarray, length: int) -> np.ndarray:
+    """The places where a longer match can end: one of ``length`` words ends both there and a word earlier."""
+    return np.flatnonzero((matched[:-1] == length) & (matched[1:] == length)) + 1

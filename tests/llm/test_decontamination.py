@@ -2,9 +2,10 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 
-from docmart.llm import decontamination
+from docmart.llm import decontamination, suffix_automaton
 from docmart.llm.decontamination import decontaminate
 from docmart.llm.suffix_automaton import SuffixAutomaton
 from tests.helpers import frame
@@ -17,7 +18,9 @@ def plain_words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
 
 
-def test_the_automaton_tracks_the_longest_match():
+@pytest.mark.parametrize("short_match", [1, 2, 4, 20])
+def test_the_automaton_tracks_the_longest_match(monkeypatch, short_match):
+    monkeypatch.setattr(suffix_automaton, "_SHORT_MATCH", short_match)
     draw = random.Random(7)
     for _ in range(200):
         items = [draw.choices(range(3), k=draw.randrange(12)) for _ in range(draw.randint(1, 5))]
@@ -25,7 +28,7 @@ def test_the_automaton_tracks_the_longest_match():
         words = draw.choices(range(-1, 4), [1, 9, 9, 9, 1], k=40)
         longest = [max(n for n in range(end + 1) if tuple(words[end - n : end]) in known) for end in range(1, 41)]
         automaton = SuffixAutomaton.of(items)
-        assert automaton.stream(words)[1].tolist() == longest
+        assert automaton.matcher().stream(np.array(words))[1].tolist() == longest
         assert len(automaton.links) <= 2 * sum(map(len, items)) + 1
 
 
