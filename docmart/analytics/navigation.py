@@ -43,14 +43,24 @@ def funnel(sessions: DataFrame) -> DataFrame:
 
 
 def transitions(sessions: DataFrame) -> DataFrame:
-    """How often each page leads to each other, and in how many sessions. A null ``to_page`` is the exit."""
-    moves, _ = _move_graph(sessions, F.count_distinct("session_id").alias("sessions"))
+    """How often each page leads to each other, and in how many sessions. A null ``to_page`` is the exit.
+
+    Each row is one session, as in the session table. So repeated moves are found within the row, where sorting
+    makes them neighbours, and no task has to remember which sessions it has counted for a move.
+    """
+
+    def marked(step: Column, place: Column) -> Column:
+        return step.withField("is_first", ~step.eqNullSafe(F.get("steps", place - 1)))
+
+    in_order = _paths(sessions).select(F.sort_array("steps").alias("steps"))
+    paths = in_order.select(F.transform("steps", marked).alias("steps"))
+    moves, _ = _move_graph(paths, F.count_if("is_first").alias("sessions"))
     return moves.select("from_page", "to_page", "moves", "sessions", (F.col("moves") / F.col("visits")).alias("share"))
 
 
 def importance(sessions: DataFrame) -> DataFrame:
     """Each page's PageRank, with links weighted by the moves along them, and the moves that end on it."""
-    moves, pages = _move_graph(sessions)
+    moves, pages = _move_graph(_paths(sessions))
     inside = moves.filter(present("to_page"))
     links = inside.select("from_page", "to_page", F.col("moves") / F.col("onward")).toDF("sender", "receiver", "weight")
     ranks = page_rank(pages.select(F.col("from_page").alias("node")), links).toDF("page", "importance")
@@ -60,26 +70,28 @@ def importance(sessions: DataFrame) -> DataFrame:
 
 def checkout_reach(sessions: DataFrame, clicks: int = 10) -> DataFrame:
     """For each page, the chance of reaching checkout within ``clicks`` moves, and the fewest that it takes."""
-    moves, pages = _move_graph(sessions)
+    moves, pages = _move_graph(_paths(sessions))
     chain = moves.filter(present("to_page")).select("from_page", "to_page", F.col("moves") / F.col("visits"))
     visits = pages.select(F.col("from_page").alias("node"), "visits")
     outlook = reach(visits, chain.toDF("origin", "destination", "probability"), CHECKOUT_PAGE, clicks)
     return visits.join(outlook, "node").toDF("page", "visits", "reach_probability", "fewest_clicks")
 
 
-def _move_graph(sessions: DataFrame, *measures: Column) -> tuple[DataFrame, DataFrame]:
+def _paths(sessions: DataFrame) -> DataFrame:
+    """Each session's ``steps`` from one page to the next. Null elements are no pages and are stepped over."""
+    pages = F.col("pages")
+    steps = F.arrays_zip(pages.alias("from_page"), F.slice(pages, 2, F.array_size(pages)).alias("to_page"))
+    return sessions.withColumn("pages", F.array_compact("pages_visited")).select(steps.alias("steps"))
+
+
+def _move_graph(paths: DataFrame, *measures: Column) -> tuple[DataFrame, DataFrame]:
     """The ``moves`` between each two pages, and each page's ``visits`` and ``onward`` moves.
 
-    The moves carry their first page's totals too. Null elements are no pages and are stepped over.
+    The moves carry their first page's totals too.
     """
-    pages = F.col("pages")
-    steps = F.arrays_zip(pages.alias("from_page"), F.slice(pages, 2, F.array_size(pages)).alias("to_page"))
-    moves = checkpointed(
-        sessions.withColumn("pages", F.array_compact("pages_visited"))
-        .select("session_id", F.inline(steps))
-        .groupBy("from_page", "to_page")
-        .agg(F.count("*").alias("moves"), *measures)
-    )
+    # With a plain inline Spark would build every path once more, only to test whether it is empty.
+    steps = paths.select(F.inline_outer("steps")).filter(F.col("from_page").isNotNull())
+    moves = checkpointed(steps.groupBy("from_page", "to_page").agg(F.count("*").alias("moves"), *measures))
     onward = F.when(F.col("to_page").isNotNull(), F.col("moves"))
     per_page = moves.groupBy("from_page").agg(F.sum("moves").alias("visits"), F.sum(onward).alias("onward"))
     totals = LookupTable(per_page, ["from_page"], moves)
