@@ -29,6 +29,8 @@ SHRINKAGE = 5
 POPULARITY_WEIGHT = 10
 
 _PLACES_PER_ROW = 10_000
+# About how many votes one task adds up.
+_VOTES_PER_TASK = 500_000
 
 
 def recommend(sessions: DataFrame, train_before: datetime, count: int = 5) -> DataFrame:
@@ -46,12 +48,15 @@ def recommend(sessions: DataFrame, train_before: datetime, count: int = 5) -> Da
 
     aisles, is_shop = checkpointed(_aisles(views)), F.col("aisle").isNull()
     visits = lookup(seen, aisles, ["product"]).groupBy("user_id", "aisle").agg(F.count("*").alias("seen_here"))
-    places = _places_up_to(visits, F.col("seen_here") + count)
+    visits, last_place = checkpointed(visits), F.col("seen_here") + count
+    tasks = _tasks_for(visits, last_place)
+    places = _places_up_to(visits, last_place, tasks)
     offers = lookup(places, _shelves(seen, aisles), ["aisle", "place"], "inner")
     weight = F.when(is_shop, POPULARITY_WEIGHT).otherwise(F.col("seen_here"))
     votes = offers.select("user_id", "product", (weight * F.col("share")).alias("score"))
     candidates = (
         union_all([votes, seen.withColumn("is_seen", F.lit(True))])
+        .repartition(tasks, "user_id", "product")
         .groupBy("user_id", "product")
         .agg(F.round(F.sum("score"), 12).alias("score"), F.count("is_seen").alias("times_seen"))
         .filter(F.col("times_seen") == 0)
@@ -99,8 +104,17 @@ def _shelves(seen: DataFrame, aisles: DataFrame) -> DataFrame:
     return ranked.select("aisle", "place", "product", (-F.col("most_first") / F.col("total")).alias("share"))
 
 
-def _places_up_to(visits: DataFrame, last: Column) -> DataFrame:
+def _tasks_for(visits: DataFrame, votes: Column) -> int:
+    """Enough tasks for the ``votes`` of all visits, and at least one for each core.
+
+    Spark would go by the compressed size of the visits, which is a small part of the memory that their votes take.
+    """
+    (total,) = visits.agg(F.zeroifnull(F.sum(votes))).first()
+    return max(total // _VOTES_PER_TASK + 1, visits.sparkSession.sparkContext.defaultParallelism)
+
+
+def _places_up_to(visits: DataFrame, last: Column, tasks: int) -> DataFrame:
     """Each row with every ``place`` from 1 to ``last``. A long count is cut into runs that tasks share out."""
     firsts = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))
-    runs = visits.withColumn("first", F.explode(firsts)).repartition("user_id", "aisle", "first")
+    runs = visits.withColumn("first", F.explode(firsts)).repartition(tasks, "user_id", "aisle", "first")
     return runs.withColumn("place", F.explode(F.sequence("first", F.least(F.col("first") + _PLACES_PER_ROW - 1, last))))

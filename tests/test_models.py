@@ -8,6 +8,7 @@ from statistics import mean, median
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from docmart.entities import ISSUE_TYPES, RECOMMENDATIONS, REVIEWS, SESSIONS, TICKETS
 from docmart.models import predictions, recommender, segments
@@ -189,6 +190,25 @@ def test_learn_recommendations(result, data_dir, sample_dir):
         assert hits(lists) > 1.25 * hits(popular)
 
 
+def test_votes_are_added_up_in_tasks_of_bounded_size(spark, monkeypatch):
+    def session(number):
+        pages = [f"/products/{(7 * number + step) % 90}" for step in range(3)]
+        ids = {"session_id": f"s{number}", "user_id": f"u{number % 100}"}
+        return ids | {"start_time": utc("2024-01-01"), "pages_visited": pages}
+
+    def measured(candidates, *rest):
+        sizes.update(column(candidates.withColumn("task", F.spark_partition_id()), "task"))
+        return top_rows(candidates, *rest)
+
+    sessions = frame(spark, SESSIONS.columns, map(session, range(200)))
+    sizes, top_rows = Counter(), recommender.top_rows
+    monkeypatch.setattr(recommender, "_VOTES_PER_TASK", 150)
+    monkeypatch.setattr(recommender, "top_rows", measured)
+    lists = column(recommender.recommend(sessions, utc("2024-02-01")), "recommended_products")
+    assert [len(set(products)) for products in lists] == [5] * 100
+    assert sum(sizes.values()) > 600 and max(sizes.values()) <= 150
+
+
 def test_stored_lists_replace_only_their_own_users(spark, warehouse):
     schema = "user_id string, recommended_products array<string>"
     recommender.store_lists(warehouse, frame(spark, schema, [("a", ["p1"]), ("b", ["p2"])]), utc("2024-01-01"))
