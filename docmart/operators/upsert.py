@@ -41,7 +41,13 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, updated: Sequence[str]
 
 
 def tracked_upsert(
-    target: DataFrame, batch: DataFrame, key: str, updated: Sequence[str], arrival: Column, reload: bool = False
+    target: DataFrame,
+    batch: DataFrame,
+    key: str,
+    updated: Sequence[str],
+    arrival: Column,
+    reload: bool = False,
+    **sorted_by: Column,
 ) -> DataFrame:
     """``target`` after an upsert that gives the same table in whatever order batches come.
 
@@ -50,6 +56,9 @@ def tracked_upsert(
 
     A ``reload`` is a whole extract, which repeats earlier documents and may number them anew. So its versions
     are not counted and come after the stored row, unless ordinary batches have already taken that row further.
+
+    ``sorted_by`` are further columns, computed from the key, in whose order the result comes. The shuffle that
+    brings a key's versions together then gives that order too, so stored rows are still shuffled only once.
     """
     columns = [name for name in target.columns if name not in TRACKING]
     absent = [name for name in columns if name not in batch.columns]
@@ -65,8 +74,14 @@ def tracked_upsert(
         (F.max_by, [*updated, LAST_ARRIVAL], F.struct(last, is_new)),
         (F.min_by, absent, F.struct(is_new)),
     ]
-    merged = _collapse(union_all([target, batch.withColumns(stamps)]), key, picks, **{ARRIVALS: F.sum(ARRIVALS)})
-    return merged.select(*columns, *TRACKING)
+    arrived, counted = batch.withColumns(stamps), {ARRIVALS: F.sum(ARRIVALS)}
+    if sorted_by:
+        # A range shuffle reduces nothing beforehand, so the batch is first cut down to one row for each key.
+        arrived = _collapse(arrived, key, picks[:2], **counted).withColumn("_is_new", F.lit(True))
+        versions = union_all([target, arrived]).withColumns(sorted_by).repartitionByRange(*sorted_by, key)
+    else:
+        versions = union_all([target, arrived])
+    return _collapse(versions, key, picks, list(sorted_by), **counted).select(*columns, *TRACKING, *sorted_by)
 
 
 def upsert_newest(target: DataFrame, batch: DataFrame, key: str, time: str, order: str = "seq") -> DataFrame:
@@ -113,9 +128,11 @@ def changed_rows(
     )
 
 
-def _collapse(versions: DataFrame, key: str, picks: Sequence[tuple], **extras: Column) -> DataFrame:
+def _collapse(
+    versions: DataFrame, key: str, picks: Sequence[tuple], within: Sequence[str] = (), **extras: Column
+) -> DataFrame:
     """One row per key. Each pick is ``min_by`` or ``max_by``, the columns that it takes, and its order."""
     ends = {f"_end_{n}": pick(F.struct(*names), order) for n, (pick, names, order) in enumerate(picks) if names}
     aggregates = [aggregate.alias(name) for name, aggregate in (ends | extras).items()]
-    groups = versions.filter(F.col(key).isNotNull()).groupBy(key).agg(*aggregates)
-    return groups.select(key, *[f"{end}.*" for end in ends], *extras)
+    groups = versions.filter(F.col(key).isNotNull()).groupBy(*within, key).agg(*aggregates)
+    return groups.select(*within, key, *[f"{end}.*" for end in ends], *extras)

@@ -78,8 +78,9 @@ def merge(
     order = (extract_arrival() if arrival is None else arrival).alias("_arrival")
     batch = table_rows(entity, keyed, [order, *[value.alias(name) for name, value in stamps.items()]])
 
-    def upserted(stored: DataFrame) -> DataFrame:
+    def upserted(stored: DataFrame, **sorted_by: Column) -> DataFrame:
         unset = {name: F.lit(None).cast(batch.schema[name].dataType) for name in stamps if name not in stored.columns}
-        return tracked_upsert(stored.withColumns(unset), batch, entity.key, entity.updated, F.col("_arrival"), reload)
+        target = stored.withColumns(unset)
+        return tracked_upsert(target, batch, entity.key, entity.updated, F.col("_arrival"), reload, **sorted_by)
 
-    return transaction.rewrite(entity.table, keyed.select(entity.key), upserted)
+    return transaction.rewrite(entity.table, keyed.select(entity.key), upserted, can_sort=True)

@@ -127,12 +127,20 @@ class Transaction(Tables):
         self._tables[name] = self._tables[name] | {"folders": self.folders(name) + added}
 
     def rewrite(
-        self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame], width: int | None = None
+        self,
+        name: str,
+        keys: DataFrame,
+        change: Callable[..., DataFrame],
+        width: int | None = None,
+        can_sort: bool = False,
     ) -> tuple[DataFrame, DataFrame]:
         """Replace the ranges that hold the first column of ``keys`` by what ``change`` makes of their rows.
 
         Returns these ranges' rows before and after. A table that is not yet in such ranges is rewritten whole,
         once. ``change`` may add columns but not lose any. ``width`` replaces ``KEYS_PER_RANGE``.
+
+        A change that ``can_sort`` also takes a column as a keyword, adds it under that name and returns its rows
+        in that column's order. This spares a large write a shuffle of its own.
         """
         layout, folders = {"key": keys.columns[0], "width": width or KEYS_PER_RANGE}, self.folders(name)
         touched = self._touched(name, keys) if self._tables[name]["ranges"] == layout else folders
@@ -140,7 +148,10 @@ class Transaction(Tables):
         rows = change(before)
         if lost := set(before.columns).difference(rows.columns):
             raise ValueError(f"The table {name} would lose its columns {sorted(lost)}.")
-        written = self._write_ranges(name, rows, layout)
+        if can_sort and estimated_bytes(rows) > _FEW_TASKS_BYTES:
+            written = self._write_grouped(name, change(before, **{_RANGE: _key_range(rows, **layout)}))
+        else:
+            written = self._write_ranges(name, rows, layout)
         self._tables[name] = _entry(rows.schema, sorted(set(folders).difference(touched)) + written, layout)
         return before, self._scan(name, written)
 
@@ -152,6 +163,9 @@ class Transaction(Tables):
     def _write_ranges(self, name: str, rows: DataFrame, layout: dict) -> list[str]:
         ranged = rows.withColumn(_RANGE, _key_range(rows, **layout))
         grouped = ranged if estimated_bytes(rows) <= _FEW_TASKS_BYTES else ranged.hint("rebalance", _RANGE)
+        return self._write_grouped(name, grouped)
+
+    def _write_grouped(self, name: str, grouped: DataFrame) -> list[str]:
         return Files(self.spark).matches(f"{self._write(name, grouped, [_RANGE])}/{_RANGE}=*")
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> str:
